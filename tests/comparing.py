@@ -1,16 +1,24 @@
-"""Comparing a DataFrame with the rows of a DuckDB statement."""
+"""Evaluating column functions, and comparing results with expected rows."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from titlemart.operators.sets import literal_rows
 from titlemart.sources.tables import SCHEMAS
 
 
+def evaluate(spark: SparkSession, function: Callable, values: Sequence, data_type: str = "string"):
+    """What a column function gives for each of the values, in order."""
+    rows = literal_rows(spark, [(value,) for value in values], f"value {data_type}")
+    return [row[0] for row in rows.coalesce(1).select(function("value")).collect()]
+
+
 def sql_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables in a folder."""
     connection = duckdb.connect()

@@ -54,7 +54,16 @@ _PLACEHOLDER = re.compile(r"\$([a-z]\w*)(?:\(([\w., ]+)\))?")
 
 def expected_sql(query: Callable) -> str:
     """The complete statement for one of the library's queries."""
-    return _expand(Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql"))
+    return _expand(_sql_file(query))
+
+
+def has_expected_sql(query: Callable) -> bool:
+    """Whether a statement exists; estimates and models have none."""
+    return _sql_file(query).exists()
+
+
+def _sql_file(query: Callable) -> Path:
+    return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
 
 
 def _expand(source: Path | str) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from functools import lru_cache, wraps
 
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -57,9 +57,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` as a selected column that later filters cannot copy and compute again."""
-    return F.explode(F.array(value))
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters must use as it is.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, once
+    for every mention. It cannot do so through a generator.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:

@@ -20,8 +20,8 @@ _CP1252_SIGNS = "".join(sign or latin1 for latin1, sign in _HIGH_BYTES.items())
 _UNASSIGNED = "".join(latin1 for latin1, sign in _HIGH_BYTES.items() if not sign)
 
 # Possessive quantifiers keep matching linear and off the stack for fields of any length.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_PLAIN_TEXT = '[^",]*+'
+_QUOTED_TEXT = '(?:[^"]+|"")*+'
+_PLAIN_TEXT = '[^",]*'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _COMMA_AND_FIELD = f',"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})'
@@ -81,16 +81,9 @@ def without_final_cr(raw: Column) -> Column:
 
 @column_function
 def split_record(line: Column) -> Column:
-    """The fields of a line without their outer quotes; null if the line breaks the quoting."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    return (
-        F.when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(_RECORD), fields)
+    """The unquoted fields of a line, empty ones as null; null if the line breaks the quoting."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), with_quotes)
+    return F.transform(
+        fields, lambda field: F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
     )
-
-
-@column_function
-def field_at(fields: Column, index: int) -> Column:
-    """One value of ``split_record`` with doubled quotes undone; null if absent or empty."""
-    field = F.get(fields, index)
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -22,6 +22,7 @@ DATE_FORMATS = {
 # A period is a month of the years 2000 to 2100. There are only 1,212, which bounds every table,
 # array and window that has one row per period.
 FIRST_YEAR, LAST_YEAR = 2000, 2100
+_YEARS, _MONTHS = range(FIRST_YEAR, LAST_YEAR + 1), range(1, 13)
 _PERIOD_YEAR = r"\+?0*+(?:20[0-9]{2}|2100)"
 _PERIOD_MONTH = r"\+?0*+(?:1[0-2]|[1-9])"
 
@@ -29,12 +30,15 @@ _PERIOD_MONTH = r"\+?0*+(?:1[0-2]|[1-9])"
 @column_function
 def as_date(text: Column) -> Column:
     """A real day written in one of ``DATE_FORMATS``, English month names in any case."""
-    return F.coalesce(
+    # Spark parses a date as its midnight. In UTC, unlike some session time zones, every day has one.
+    in_utc = F.concat(trimmed(text), F.lit(" Z"))
+    midnight = F.coalesce(
         *[
-            F.when(looks_like(text, shape), F.try_to_date(trimmed(text), date_format))
+            F.when(looks_like(text, shape), F.try_to_timestamp(in_utc, F.lit(f"{date_format} X")))
             for date_format, shape in DATE_FORMATS.items()
         ]
     )
+    return F.date_from_unix_date((F.unix_seconds(midnight) / 86_400).cast("int"))
 
 
 @column_function
@@ -46,8 +50,10 @@ def is_before(moment: Column, cutoff: datetime) -> Column:
 @built_once
 def has_period() -> Column:
     """Whether the text columns ``year`` and ``month`` name a period; never null."""
-    fits = looks_like("year", _PERIOD_YEAR) & looks_like("month", _PERIOD_MONTH)
-    return F.coalesce(fits, F.lit(False))
+    years, months = (tuple(map(str, values)) for values in (_YEARS, _MONTHS))
+    plainly_written = F.expr(f"year in {years} and month in {months}")
+    padded_or_signed = looks_like("year", _PERIOD_YEAR) & looks_like("month", _PERIOD_MONTH)
+    return F.coalesce(plainly_written | padded_or_signed, F.lit(False))
 
 
 @built_once

@@ -17,11 +17,11 @@ from titlemart.functions.base import column_function, let, named, or_empty
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING_TEXT = r'(?:[^"\\]++|\\.)*+'
+_STRING_TEXT = r'(?:[^"\\]+|\\.)*+'
 _MEMBER_NAME = rf'"{_STRING_TEXT}"\s*+:'
 _WHOLE_FIGURE = r"-?[0-9]++(?![.eE])"
 _FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?!\s*+:)"
-_LEFT_ALONE = rf'(?:[^"0-9-]++|{_MEMBER_NAME}|{_WHOLE_FIGURE})*+'
+_LEFT_ALONE = rf'(?:[^"0123456789-]+|{_MEMBER_NAME}|{_WHOLE_FIGURE})*+'
 _NEXT_VALUE = rf'\G({_LEFT_ALONE})(?:"({_STRING_TEXT})"|({_FRACTION}))'
 
 
@@ -31,13 +31,16 @@ def tag_values(json: Column) -> Column:
     return F.regexp_replace(json, _NEXT_VALUE, r'$1"$3\\"$2"')
 
 
+@column_function
+def is_object(json: Column) -> Column:
+    """Whether a text is one valid JSON object; never null. Far cheaper than ``parse_object``."""
+    return _sole_value(json, "struct<unused: string>").isNotNull()
+
+
 @column_function
 def parse_object(json: Column) -> Column:
     """The members of a JSON text as ``(key, value)`` tokens; null unless it is one valid object."""
-    # from_json stops after the first value. Inside an array, anything that follows is an error.
-    enclosed = F.concat(F.lit("["), tag_values(json), F.lit(",{}]"))
-    values = F.from_json(enclosed, "array<map<string,string>>", _STRICT)
-    return let(values, lambda found: F.when(F.size(found) == 2, F.map_entries(found[0])))
+    return F.map_entries(_sole_value(tag_values(json), "map<string, string>"))
 
 
 @column_function
@@ -105,3 +108,10 @@ def last_per_key(pairs: Column) -> Column:
         return F.when(has_repeats, kept).otherwise(given)
 
     return let(pairs, without_repeats)
+
+
+def _sole_value(json: Column, data_type: str) -> Column:
+    # from_json stops after the first value. Inside an array, anything that follows is an error.
+    enclosed = F.concat(F.lit("["), json, F.lit(",{}]"))
+    values = F.from_json(enclosed, f"array<{data_type}>", _STRICT)
+    return let(values, lambda found: F.when(F.size(found) == 2, found[0]))

@@ -10,12 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from titlemart.functions.base import ColumnOrName, column_function
-from titlemart.functions.text import looks_like, trimmed
+from titlemart.functions.text import looks_like
 
 INTEGER = r"[+-]?[0-9]++"
 COUNT = r"\+?[0-9]++|-0++"
 NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?"
 RANGE_SEPARATOR = " - "
+RANGE = rf"(?:{COUNT})[ \t\r\n]*{RANGE_SEPARATOR}[ \t\r\n]*+(?:{COUNT})"
 
 
 def _read(text: Column, pattern: str, data_type: str, default: float | None) -> Column:
@@ -62,9 +63,9 @@ def as_score(text: Column) -> Column:
 @column_function
 def as_range(text: Column) -> Column:
     """Text like ``20000 - 50000`` as a struct of ``min`` and ``max``; null unless both are counts."""
-    bounds = F.split(trimmed(text), RANGE_SEPARATOR, 2)
-    low, high = as_count(F.get(bounds, 0)), as_count(F.get(bounds, 1))
-    return F.when(low.isNotNull() & high.isNotNull(), F.struct(low.alias("min"), high.alias("max")))
+    low, high = (F.substring_index(text, RANGE_SEPARATOR, end).try_cast("bigint") for end in (1, -1))
+    both_fit = looks_like(text, RANGE) & low.isNotNull() & high.isNotNull()
+    return F.when(both_fit, F.struct(low.alias("min"), high.alias("max")))
 
 
 @column_function

@@ -18,6 +18,9 @@ LEGAL_MARKS = "™®©"
 ACCENTED_LETTERS = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
 PLAIN_LETTERS = "aaaaaaceeeeiiiinooooouuuuyy"
 
+# Words with single spaces between them are passed over in one match, so most titles need only one.
+_GAP_AND_WORDS = r"\P{Alnum}*(\p{Alnum}*(?: \p{Alnum}+)*+)"
+
 
 @column_function
 def trimmed(text: Column) -> Column:
@@ -61,27 +64,32 @@ def title_key(title: Column) -> Column:
 
     Null, punctuation and non-Latin titles all give the empty key, which must never be joined on.
     """
-    text = F.lower(F.coalesce(title, F.lit("")))
+    unmarked = F.coalesce(title, F.lit(""))
     for mark in LEGAL_MARKS:
-        text = F.replace(text, F.lit(mark))
-    return F.trim(F.regexp_replace(text, "[^a-z0-9]+", " "))
+        unmarked = F.replace(unmarked, F.lit(mark))
+    text = F.coalesce(F.when(_is_ascii(title), title), unmarked)
+    return F.trim(F.regexp_replace(F.lower(text), _GAP_AND_WORDS, " $1"))
 
 
 @column_function
 def has_title_key(title: Column) -> Column:
     """Whether ``title_key`` is not empty, without the cost of building it; never null."""
     # The dotted capital I and the Kelvin sign are the two other letters that lower-case to ASCII.
-    return title.isNotNull() & title.rlike("[A-Za-z0-9\u0130\u212a]")
+    return title.isNotNull() & (title.between("A", "Zz") | title.rlike("[A-Za-z0-9\u0130\u212a]"))
+
+
+@column_function
+def digits_of(text: Column) -> Column:
+    """The digits in a text, in order. They tell numbered sequels apart."""
+    return F.regexp_replace(text, r"\D+", "")
 
 
 @column_function
 def folded(text: Column) -> Column:
     """The text in lower case and without accents."""
     lowered = F.lower(text)
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, lowered).otherwise(
-        F.translate(lowered, ACCENTED_LETTERS, PLAIN_LETTERS)
-    )
+    plain = F.translate(lowered, ACCENTED_LETTERS, PLAIN_LETTERS)
+    return F.when(_is_ascii(text), lowered).otherwise(plain)
 
 
 @column_function
@@ -117,3 +125,7 @@ def table_cell(text: Column, width: int = 60) -> Column:
     cut = F.concat(F.left(text, F.lit(width - 3)), F.lit("..."))
     shown = F.when(F.length(text) > width, cut).otherwise(F.coalesce(text, F.lit("")))
     return F.replace(F.replace(shown, F.lit("|"), F.lit("\\|")), F.lit("\n"), F.lit(" "))
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)

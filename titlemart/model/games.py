@@ -48,7 +48,8 @@ def games(catalogue: DataFrame) -> DataFrame:
 
 def titled(games: DataFrame) -> DataFrame:
     """The games that other sources can be linked to."""
-    return games.where("title_key != ''")
+    # Spark would copy a comparison with '' to the other side of a join and build its keys twice.
+    return games.withColumn("title_key", null_if_empty("title_key")).where("title_key is not null")
 
 
 def games_per_title(games: DataFrame) -> DataFrame:

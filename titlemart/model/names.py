@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemart.functions.base import built_once, computed_once, named
+from titlemart.functions.base import built_once, named, with_column_once
 from titlemart.functions.text import (
     LANGUAGE_PADDING,
     WHITE_SPACE,
@@ -59,8 +59,8 @@ def with_name_ids(names: DataFrame) -> DataFrame:
 
 def tag_sets(games: DataFrame, min_tags: int = 1) -> DataFrame:
     """``app_id`` and the sorted distinct keys ``tags`` of the games that have enough of them."""
-    tagged = games.select("app_id", computed_once(F.sort_array(list_keys("tags"))).alias("tags"))
-    return tagged.where(F.size("tags") >= min_tags)
+    tagged = with_column_once(games, "tags", F.sort_array(list_keys("tags")))
+    return tagged.where(F.size("tags") >= min_tags).select("app_id", "tags")
 
 
 def _elements(games: DataFrame, parse: Callable[..., Column], kinds: Iterable[str]) -> DataFrame:

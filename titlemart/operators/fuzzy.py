@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from titlemart.functions.text import digits_of
 from titlemart.operators.joins import lookup
 
 
@@ -24,12 +25,14 @@ def one_edit_matches(keys: DataFrame, targets: DataFrame) -> DataFrame:
     meetings = _open_places(keys, "key", True).join(_open_places(targets, "target"), "signature")
     shortened = _deletions(keys, "key").selectExpr("key_hash", "xxhash64(rest) as target_hash")
     candidates = meetings.select("key_hash", "target_hash").unionByName(shortened)
-    pairs = candidates.join(_hashed(targets, "target"), "target_hash").join(
-        _hashed(keys, "key"), "key_hash"
+    pairs = (
+        candidates.distinct()
+        .join(_hashed(targets, "target"), "target_hash")
+        .join(_hashed(keys, "key"), "key_hash")
     )
-    same_digits = F.regexp_replace("key", "[^0-9]+", "") == F.regexp_replace("target", "[^0-9]+", "")
-    confirmed = pairs.where((F.levenshtein("key", "target", 1) == 1) & same_digits)
-    return confirmed.select("key", "target").distinct()
+    same_digits = digits_of("key") == digits_of("target")
+    confirmed = pairs.where(same_digits & (F.levenshtein("key", "target", 1) == 1))
+    return confirmed.select("key", "target")
 
 
 def longest_stems(keys: DataFrame, stems: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -24,37 +24,43 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column], cou
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def running_sum(
+    rows: DataFrame, group: Sequence[str], stretch: str, order: str, amount: str
+) -> DataFrame:
+    """Add the sums of ``amount`` over a group's earlier rows, ``sum_before``, and ``sum_of_all``.
+
+    Rows follow each other by ``stretch``, then by ``order``, without ties. Each stretch is sorted
+    on its own, and only the stretches' totals of one group meet in one task.
+    """
+    stretches = Window.partitionBy(*group).orderBy(stretch)
+    all_stretches = stretches.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = named(
+        _offset=F.sum("size").over(stretches) - F.col("size"),
+        sum_of_all=F.sum("size").over(all_stretches),
+    )
+    sizes = rows.groupBy(*group, stretch).agg(F.sum(amount).alias("size"))
+    in_stretch = F.sum(amount).over(Window.partitionBy(*group, stretch).orderBy(order))
+    return (
+        rows.drop("sum_of_all")
+        .withColumn("sum_before", in_stretch - F.col(amount))
+        .join(sizes.select(*group, stretch, *sums), [*group, stretch])
+        .withColumn("sum_before", F.expr("sum_before + _offset"))
+        .drop("_offset")
+    )
+
+
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Where each distinct value of a numeric column stands in its group. Neither may be null.
 
     ``ties`` counts the group's rows with the value, ``below`` those with a smaller one and
-    ``group_size`` all of them. Ties collapse before the shuffle, each band of values is sorted on
-    its own, and only the bands' totals meet in one task.
+    ``group_size`` all of them. Ties collapse before the shuffle, and each band of values is
+    sorted on its own.
     """
     figure = as_double(value)
     band = F.floor(F.signum(figure) * F.log1p(F.abs(figure)) * BANDS_PER_E_FOLD)
     values = rows.groupBy(*group, value).agg(F.count("*").alias("ties")).withColumn("_band", band)
-
-    bands = Window.partitionBy(*group).orderBy("_band")
-    all_bands = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        values.groupBy(*group, "_band")
-        .agg(F.sum("ties").alias("size"))
-        .select(
-            *group,
-            "_band",
-            *named(
-                _offset=F.sum("size").over(bands) - F.col("size"),
-                group_size=F.sum("size").over(all_bands),
-            ),
-        )
-    )
-    in_band = F.sum("ties").over(Window.partitionBy(*group, "_band").orderBy(value))
-    return (
-        values.withColumn("below", in_band - F.col("ties"))
-        .join(offsets, [*group, "_band"])
-        .withColumn("below", F.col("below") + F.col("_offset"))
-        .select(*group, value, "ties", "below", "group_size")
+    return running_sum(values, group, "_band", value, "ties").selectExpr(
+        *group, value, "ties", "sum_before as below", "sum_of_all as group_size"
     )
 
 

@@ -39,12 +39,14 @@ def logistic_estimate(training: DataFrame, shrinkage: float) -> Column:
     return 1 / (1 + F.exp(-_weighted_sum(model)))
 
 
-def linear_estimate(training: DataFrame, shrinkage: float, default: float) -> Column:
+def linear_estimate(training: DataFrame, default: float) -> Column:
     """Fit ``label`` to the array ``features`` by ridge regression; return the fit's expression.
 
-    The normal equations take one pass. Without training rows, every row gets ``default``.
+    The fewer examples there are per feature, the more the weights are shrunk. Without any, every
+    row gets ``default``.
     """
-    if training.isEmpty():
+    shrinkage = training.selectExpr("stddev_pop(label) * max(size(features)) / count(*)").first()[0]
+    if shrinkage is None:
         return F.lit(default)
     model = LinearRegression(solver="normal", regParam=shrinkage).fit(_examples(training))
     return _weighted_sum(model)

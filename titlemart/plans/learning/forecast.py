@@ -32,7 +32,7 @@ def next_month_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     training = months.where((F.col("at") < target) & F.col("actual_hours").isNotNull())
     departure = _ordinary(F.log1p("actual_hours") - F.col("level"))
-    estimate = F.col("level") + linear_estimate(training.withColumn("label", departure), 1e-3, 0.0)
+    estimate = F.col("level") + linear_estimate(training.withColumn("label", departure), 0.0)
     return months.where(F.col("at") == target).select(
         "title_key",
         *named(year=year_at("at"), month=month_at("at"), previous_hours="hours_watched"),

@@ -37,7 +37,7 @@ def critic_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     games = with_holdout(games, F.col("title_key"), F.col("meta_score").isNotNull())
 
     training = games.where("meta_score is not null and not held_out")
-    estimate = linear_estimate(training.withColumnRenamed("meta_score", "label"), 0.5, TYPICAL_SCORE)
+    estimate = linear_estimate(training.withColumnRenamed("meta_score", "label"), TYPICAL_SCORE)
     predicted = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(100.0))
     return games.select("app_id", "meta_score", "held_out", predicted.alias("predicted_score"))
 
@@ -58,18 +58,19 @@ def game_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     games = materialize(tag_sets(Model.read(spark, data_dir).games), "tagged-games")
     sets = materialize(games.groupBy("tags").count(), "tag-sets")
     set_count = sets.count()
-    if set_count:
-        # The seeded start depends on how the rows are laid out, so only the data decides that.
-        tasks = 1 + set_count // TAG_SETS_PER_TASK
+    if set_count <= SEGMENTS:
+        own_segments = sets.selectExpr("posexplode(sort_array(collect_list(tags))) (segment, tags)")
+        games = games.join(F.broadcast(own_segments), "tags")
+    else:
         stages = [
             HashingTF(inputCol="tags", outputCol="present", numFeatures=TAG_COORDINATES),
             Normalizer(inputCol="present", outputCol="features"),
             KMeans(k=SEGMENTS, seed=1, tol=1e-2, weightCol="count", predictionCol="segment"),
         ]
+        # The seeded start depends on how the rows are laid out, so only the data decides that.
+        tasks = 1 + set_count // TAG_SETS_PER_TASK
         laid_out = sets.repartition(tasks, "tags").sortWithinPartitions("tags")
         games = Pipeline(stages=stages).fit(laid_out).transform(games)
-    else:
-        games = games.withColumn("segment", F.lit(0))
     return games.selectExpr("app_id", "size(tags) as tag_count", "segment")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.base import built_once, named, or_zero
 from titlemart.functions.numbers import as_double, ratio
-from titlemart.functions.text import folded, name_key, title_key
+from titlemart.functions.text import digits_of, folded, title_key
 from titlemart.plans.learning.fitting import logistic_estimate, with_holdout
 from titlemart.sources.tables import read_table
 from titlemart.storage.scratch import materialize
@@ -23,15 +23,17 @@ def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "title_labels").fillna("")
     pairs = materialize(_compared(labels), "title-pairs")
     pairs = with_holdout(pairs, F.col("pair_hash"), F.col("same_game").isNotNull())
-    is_example = F.expr("same_game is not null and not held_out")
-
-    word_flags = [f"double(array_contains(odd_words, '{word}'))" for word in _telling_words(pairs)]
-    features = F.concat("measures", F.expr(f"array({', '.join(word_flags)})"))
-    pairs = pairs.withColumns({"features": features, "label": as_double("same_game")})
     # However often a judgement is repeated, it is one example.
-    training = pairs.where(is_example).select("pair_hash", "features", "label").distinct()
+    examples = pairs.where("same_game is not null and not held_out").drop("pair_id").distinct()
+    examples = materialize(examples, "examples")
+
+    words = F.split(F.lit(" ".join(_telling_words(examples))), " ")
+    word_flags = F.transform(words, lambda word: as_double(F.array_contains("odd_words", word)))
+    features = F.concat("measures", word_flags)
+    training = examples.select(*named(features=features, label=as_double("same_game")))
     probability = logistic_estimate(training, 0.02).alias("probability")
-    return pairs.select("pair_id", "same_game", "held_out", probability)
+    scored = pairs.withColumn("features", features)
+    return scored.select("pair_id", "same_game", "held_out", probability)
 
 
 def _telling_words(pairs: DataFrame) -> list[str]:
@@ -40,14 +42,17 @@ def _telling_words(pairs: DataFrame) -> list[str]:
 
 
 def _compared(labels: DataFrame) -> DataFrame:
-    keyed = labels.withColumns(
-        {"a": title_key(folded("source_title")), "b": title_key(folded("store_title"))}
-    ).withColumns({"a_words": F.split("a", " "), "b_words": F.split("b", " ")})
-    odd_words = F.concat(F.array_except("a_words", "b_words"), F.array_except("b_words", "a_words"))
-    pair_hash = F.xxhash64(F.sort_array(F.array("source_title", "store_title")))
-    return keyed.select(
-        "pair_id", "same_game", *named(pair_hash=pair_hash, odd_words=odd_words, measures=_measures())
+    """Each pair's numeric ``measures``, and the ``odd_words`` that only one of its titles has."""
+    titles = F.array("source_title", "store_title")
+    keyed = (
+        labels.withColumn("keys", F.transform(titles, lambda title: title_key(folded(title))))
+        .withColumns({"a": F.expr("keys[0]"), "b": F.expr("keys[1]")})
+        .withColumns({"a_words": F.split("a", " "), "b_words": F.split("b", " ")})
     )
+    odd_words = F.concat(F.array_except("a_words", "b_words"), F.array_except("b_words", "a_words"))
+    pair_hash = F.xxhash64(F.sort_array(titles))
+    traits = named(pair_hash=pair_hash, odd_words=odd_words, measures=_measures())
+    return keyed.select("pair_id", "same_game", *traits)
 
 
 @built_once
@@ -56,16 +61,16 @@ def _measures() -> Column:
     errors = F.levenshtein(a, b, MAX_TYPING_ERRORS)
     shared_words = F.size(F.array_intersect("a_words", "b_words"))
     measures = {
-        "same_name": name_key("source_title") == name_key("store_title"),
+        "same_text": F.col("source_title") == F.col("store_title"),
         "same_key": (a == b) & (a != ""),
         "lacks_key": (a == "") | (b == ""),
         "one_error": errors == 1,
         "few_errors": errors >= 0,
-        "same_digits": F.regexp_replace(a, "[^0-9]+", "") == F.regexp_replace(b, "[^0-9]+", ""),
+        "same_digits": digits_of(a) == digits_of(b),
         "same_word_count": F.size("a_words") == F.size("b_words"),
         "adds_ending": (a != b) & (a.startswith(b) | b.startswith(a)),
         "adds_opening": (a != b) & (a.endswith(b) | b.endswith(a)),
         "word_overlap": ratio(shared_words, F.size(F.array_union("a_words", "b_words"))),
         "length_gap": F.log1p(F.abs(F.length(a) - F.length(b))),
     }
-    return F.array(*[or_zero(as_double(measure)) for measure in measures.values()])
+    return F.transform(F.array(*map(as_double, measures.values())), or_zero)

@@ -34,7 +34,7 @@ def relational_elt(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def mart_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the 18 model tables from the staged sources, and count their rows and games."""
-    return row_counts(_rebuilt(spark, data_dir, output_dir), MODEL_TABLES)
+    return row_counts(_rebuilt(spark, data_dir, output_dir), MODEL_TABLES).drop("comment")
 
 
 def mart_integrity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

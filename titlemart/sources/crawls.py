@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemart.functions.base import built_once, computed_once, named
+from titlemart.functions.base import built_once, named, with_column_once
 from titlemart.functions.json_values import (
+    is_object,
     last_per_key,
     names_or_elements,
     parse_object,
@@ -39,8 +40,7 @@ CRAWL_ORDER = ("fetched_at", "dump_id")
 
 def unreadable_dumps(dumps: DataFrame) -> DataFrame:
     """The dumps whose body is null, cut off or not a JSON object."""
-    judged = dumps.withColumn("unreadable", computed_once(parse_object("body").isNull()))
-    return judged.where("unreadable").drop("unreadable")
+    return dumps.where(~is_object("body"))
 
 
 def raw_listings(dumps: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def current_listings(dumps: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -
 
 def _with_fields(dumps: DataFrame, fields: Sequence[str]) -> DataFrame:
     tokens = pick_fields(F.col("listing"), fields)
-    return raw_listings(dumps).withColumn("tokens", tokens).drop("listing")
+    return with_column_once(raw_listings(dumps), "tokens", tokens).drop("listing")
 
 
 def _unpacked(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemart.functions.base import built_once, computed_once
+from titlemart.functions.base import built_once, with_column_once
 from titlemart.functions.csv_records import (
-    field_at,
     from_cp1252,
     from_utf8,
     is_utf8,
@@ -26,32 +25,32 @@ def parse_lines(source_lines: DataFrame) -> DataFrame:
     A line is ``broken`` if its source is unknown, its bytes are not valid or it breaks the quoting.
     Otherwise it is ``ok``, ``short`` or ``long`` by its number of fields.
     """
-    split = source_lines.where("line_pos > 1").withColumn("fields", computed_once(_fields()))
+    decoded = (
+        source_lines.where("line_pos > 1")
+        .withColumn("line", without_final_cr("raw_line"))
+        .withColumn("line", _decoded("line"))
+    )
+    split = with_column_once(decoded, "fields", split_record("line")).drop("line")
     return split.withColumn("status", _status()).withColumn("reason", _reason())
 
 
-def records(source_lines: DataFrame, source: str) -> DataFrame:
-    """One source's data lines: ``line_no``, ``status`` and its text columns, filled by position.
+def loaded_records(source_lines: DataFrame, source: str, *carried: str) -> DataFrame:
+    """One source's lines that are not broken: ``line_no``, ``status`` and its text columns.
 
-    Header names are ignored, because the catalogue's header lacks a comma. Absent fields are
-    null, extra ones are dropped, and a broken line has only nulls.
+    Fields fill the columns by position. Header names are ignored, because the catalogue's header
+    lacks a comma. Absent fields are null and extra ones are dropped.
     """
     lines = parse_lines(source_lines.where(F.col("source_name") == source))
-    return lines.select(F.col("line_id").alias("line_no"), "status", *_text_columns(source))
-
-
-def loaded_records(source_lines: DataFrame, source: str) -> DataFrame:
-    """One source's lines that are not broken, in the shape of its staged table."""
-    return records(source_lines, source).where("status != 'broken'")
+    columns = [f"get(fields, {at}) as {name}" for at, name in enumerate(TEXT_COLUMNS[source])]
+    loaded = lines.where("status != 'broken'")
+    return loaded.selectExpr("line_id as line_no", "status", *columns, *carried)
 
 
 @built_once
-def _fields() -> Column:
-    source, raw = F.col("source_name"), without_final_cr("raw_line")
-    return (
-        F.when(source.isin(*CP1252_SOURCES), split_record(from_cp1252(raw)))
-        .when(source.isin(*TEXT_COLUMNS), split_record(from_utf8(raw)))
-    )
+def _decoded(raw: str) -> Column:
+    source = F.col("source_name")
+    as_utf8 = F.when(source.isin(*TEXT_COLUMNS), from_utf8(raw))
+    return F.when(source.isin(*CP1252_SOURCES), from_cp1252(raw)).otherwise(as_utf8)
 
 
 @built_once
@@ -79,8 +78,3 @@ def _reason() -> Column:
         .when(~source.isin(*CP1252_SOURCES) & ~is_utf8("raw_line"), "invalid UTF-8")
         .otherwise("bad quoting")
     )
-
-
-@built_once
-def _text_columns(source: str) -> tuple[Column, ...]:
-    return tuple(field_at("fields", at).alias(name) for at, name in enumerate(TEXT_COLUMNS[source]))

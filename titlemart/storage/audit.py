@@ -15,7 +15,7 @@ from titlemart.storage.warehouse import TableSpec, Warehouse
 
 
 def row_counts(warehouse: Warehouse, tables: Sequence[TableSpec]) -> DataFrame:
-    """Per ``table_name``, empty tables too: ``row_count``, and ``app_ids`` if keyed by game."""
+    """Per ``table_name``: its ``comment``, ``row_count`` and, if keyed by game, ``app_ids``."""
 
     def game_ids(table: TableSpec) -> DataFrame:
         app_id = "app_id" if "app_id" in table.key else "cast(null as bigint) as app_id"
@@ -28,11 +28,12 @@ def row_counts(warehouse: Warehouse, tables: Sequence[TableSpec]) -> DataFrame:
     )
     listed = literal_rows(
         warehouse.spark,
-        [(table.name, "app_id" in table.key) for table in tables],
-        "table_name string, keyed_by_game boolean",
+        [(table.name, table.comment, "app_id" in table.key) for table in tables],
+        "table_name string, comment string, keyed_by_game boolean",
     )
     return listed.join(counts, "table_name", "left").select(
         "table_name",
+        "comment",
         *named(
             row_count=or_zero("row_count"),
             app_ids=F.when(F.col("keyed_by_game"), or_zero("app_ids")),

@@ -29,7 +29,10 @@ DEFAULT_BUCKETS = 8
 
 _COMMIT = re.compile(r"commit=(?P<number>\d+)\.(?P<mode>[a-z]+)(?:\.batch(?P<batch>\d+))?")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"},
+}
 
 
 @dataclass(frozen=True, eq=False)
