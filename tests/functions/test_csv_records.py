@@ -27,7 +27,8 @@ def test_split_record_on_all_short_lines(spark):
 def test_a_very_long_quoted_field_survives(spark):
     field = 'He said "go", twice. ' * 50_000
     line = '1,"' + field.replace('"', '""') + '", x '
-    assert evaluate(spark, csv_records.split_record, [line, line[:-6]]) == [["1", field, " x "], None]
+    whole, cut_off = evaluate(spark, csv_records.split_record, [line, line[:-6]])
+    assert (whole, cut_off) == (["1", field, " x "], None)
 
 
 def test_every_byte_decodes_as_windows_1252_or_keeps_its_code_point(spark):

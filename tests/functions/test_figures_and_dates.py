@@ -7,14 +7,17 @@ from tests.comparing import evaluate
 from titlemart.functions import dates, numbers
 from titlemart.operators.sets import literal_rows
 
-NO_FIGURES = dict.fromkeys([None, "", "12abc", "1,200", "1e3", "nan", "inf", "5d", "٣", "\x0b5", "+"])
+NO_FIGURES = dict.fromkeys(
+    [None, "", "12abc", "1,200", "1e3", "nan", "inf", "5d", "٣", "\x0b5", "+"]
+)
 MARCH_7 = date(2019, 3, 7)
 
 
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (numbers.as_integer, {" -5\r\n": -5, "+007": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None}),
+        (numbers.as_integer, {" -5\r\n": -5, "+007": 7}),
+        (numbers.as_integer, {str(2**63 - 1): 2**63 - 1, str(2**63): None}),
         (numbers.as_count, {"42": 42, "-0": 0, "-5": None, "12.7": None, "12.0": None}),
         (numbers.as_number, {"-1.50": -1.5, "9" * 23: float("9" * 23), "5.": None, ".5": None}),
         (numbers.as_id, {"007": 7, " 7": None, "7\n": None, "+7": None, "8" * 20: None}),

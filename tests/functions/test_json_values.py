@@ -56,7 +56,9 @@ def test_the_last_of_repeated_members_counts(spark):
 
 def test_a_damaged_body_is_readable_exactly_if_it_is_a_valid_object(spark):
     # Made-up bodies, corrupted at random.
-    whole = '{"1": {"a": [1.5, -2e3, "x\\"}"], "b": null}, "2": "y", "3": {"c": {"d": true}}, "4": 0}'
+    whole = (
+        '{"1": {"a": [1.5, -2e3, "x\\"}"], "b": null}, "2": "y", "3": {"c": {"d": true}}, "4": 0}'
+    )
     draw = Random(5)
     bodies = [whole[:cut] for cut in range(len(whole) + 1)] + ["[]", "null", "{'a': 1}", "{} {}"]
     for _ in range(20_000):
@@ -77,4 +79,4 @@ def test_a_damaged_body_is_readable_exactly_if_it_is_a_valid_object(spark):
     names = evaluate(spark, lambda body: json_values.parse_object(body)["key"], bodies)
     verdicts = evaluate(spark, json_values.is_object, bodies)
     assert [body for body, found in zip(bodies, names) if found != expected[body]] == []
-    assert [body for body, valid in zip(bodies, verdicts) if valid == (expected[body] is None)] == []
+    assert verdicts == [expected[body] is not None for body in bodies]

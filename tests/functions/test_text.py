@@ -8,7 +8,8 @@ from titlemart.functions import text
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
-    return ["".join(chars) for size in range(longest + 1) for chars in product(alphabet, repeat=size)]
+    sizes = range(longest + 1)
+    return ["".join(chars) for size in sizes for chars in product(alphabet, repeat=size)]
 
 
 @pytest.mark.parametrize(
@@ -24,7 +25,7 @@ def all_texts(alphabet: str, longest: int) -> list[str]:
                 None: "",
             },
         ),
-        (text.name_key, {" ÉLAN\tVital\r\n": "elan\tvital", "Øst": "øst", "\x0ba": "\x0ba", None: ""}),
+        (text.name_key, {" ÉLAN\tVital\r\n": "elan\tvital", "Øst": "øst", "\va": "\va", None: ""}),
         (text.is_blank, {" \t\r\n": True, None: True, " ": False, "0": False}),
         (text.is_set, {" TRUE\n": True, "1": False, "truely": False, None: False}),
         (text.list_keys, {"Élan, elan,,B ,": ["elan", "b"], " ": [], None: []}),

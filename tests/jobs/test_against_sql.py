@@ -1,21 +1,25 @@
 """Every query whose result plain SQL can state, compared with that statement in DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from tests.comparing import assert_matches_sql
 from titlemart.expected_sql import expected_sql, has_expected_sql
 from titlemart.jobs import JOBS
+from titlemart.session import concurrently
 
 # The similarity search may miss pairs and has a test of its own.
 EXACT = [name for name, job in JOBS.items() if has_expected_sql(job)]
 EXACT.remove("similar_games_by_tags")
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_returns_the_rows_of_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(JOBS[name]), data_dir)
+def test_query_returns_the_rows_of_its_sql(spark, small_dir, odd_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(JOBS[name]), data_dir)
+
+    concurrently(spark, [partial(check, folder) for folder in (small_dir, odd_dir, empty_dir)])
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - set(EXACT)))

@@ -23,7 +23,7 @@ from titlemart.plans.documents.reads import (
     language_support_search,
     timeline_share,
 )
-from titlemart.plans.documents.rebuild import document_elt
+from titlemart.plans.documents.rebuild import document_elt, game_documents_load
 from titlemart.plans.documents.rules import document_rule_violations
 from titlemart.plans.documents.totals import (
     REFUSED_TOTALS,
@@ -57,12 +57,11 @@ def test_a_document_holds_its_listing_reviews_and_sorted_timeline(spark, tmp_pat
         ],
         critic_reviews=[{"name": "IRON HARBOR", "platform": " PC", "user_review": "tbd"}],
     )
-    document_elt(spark, data_dir, tmp_path)
-    (document,) = Warehouse(spark, tmp_path)[GAME_DOCUMENTS].read().collect()
+    (document,) = game_documents_load(spark, data_dir).collect()
 
     assert document[:12] == (
-        10, 1, datetime(2025, 1, 1), "Iron Harbor™", "iron harbor", date(2019, 3, 7), 0, 4.99, 10, 0,
-        None, None,
+        10, 1, datetime(2025, 1, 1), "Iron Harbor™", "iron harbor", date(2019, 3, 7),
+        0, 4.99, 10, 0, None, None,
     )
     assert (document.owners, document.platforms) == ((0, 20000), (True, False, False))
     assert (document.store_scores, document.playtime_min) == ((None, 80, 5, 0), (0, 30))
@@ -146,12 +145,14 @@ def test_the_showcase_is_the_first_wanted_title_that_all_sources_hold(spark, tmp
             {"app_id": "1", "name": "Émber II", "discount": "101"},
             {"app_id": "09", "supported_languages": "['Aldric', \"N'karo\"]", **game},
             {"app_id": "3", "name": "Émber II"},
-            *({"app_id": f"2{at}", "name": n} for at, n in enumerate(("???", "Unreviewed", "Moss"))),
+            {"app_id": "20", "name": "???"},
+            {"app_id": "21", "name": "Unreviewed"},
+            {"app_id": "22", "name": "Moss"},
         ],
         monthly_stats=[
             *({"game": "émber ii", "year": str(y), "month": str(m)} for y, m in months),
             {"game": "émber ii", "year": "2018", "month": "1", "hours_watched": "-5"},
-            *({"game": title, "year": "1999"} for title in ("émber ii", "???", "Unreviewed", "Moss")),
+            *({"game": name, "year": "1999"} for name in ("émber ii", "???", "Unreviewed", "Moss")),
         ],
         monthly_totals=[{"year": "year"}, {"year": "2020", "month": "5"}],
         critic_reviews=[{"name": title} for title in ("Émber II", "Émber II", "???", "Moss")],

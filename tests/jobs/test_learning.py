@@ -29,7 +29,7 @@ def held_out_fifth(labelled: list) -> list:
 
 
 def test_a_group_with_a_third_of_the_rows_does_not_upset_the_split(spark):
-    rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id div 10) as family", "id < 2400 known")
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id div 10) family", "id < 2400 known")
     split = with_holdout(rows, rows.family, rows.known).collect()
     held_out_fifth([row for row in split if row.known])
     assert not any(row.held_out for row in split if not row.known)
@@ -119,7 +119,13 @@ def test_estimates_stay_in_range_on_odd_rows(spark, odd_dir, model, highest):
 
 @pytest.mark.parametrize(
     "model",
-    [chart_entry_model, critic_score_model, game_segments, title_match_model, next_month_hours_forecast],
+    [
+        chart_entry_model,
+        critic_score_model,
+        game_segments,
+        title_match_model,
+        next_month_hours_forecast,
+    ],
 )
 def test_with_next_to_nothing_to_learn_from_the_estimate_is_constant(spark, tmp_path, model):
     data_dir = write_tables(

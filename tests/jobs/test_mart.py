@@ -77,4 +77,4 @@ def test_appending_the_same_rows_again_adds_no_fact(spark, odd_dir, tmp_path):
     facts = monthly_facts_append(spark, odd_dir, tmp_path).drop("origin").collect()
     mart = Mart(Model.read(spark, odd_dir), Warehouse(spark, tmp_path))
     assert append_facts(mart, mart.model.table("monthly_stats")).isEmpty()
-    assert_same_rows(mart.read(VIEWING_MONTH).collect(), facts)
+    assert_same_rows(mart.warehouse[VIEWING_MONTH].read().collect(), facts)

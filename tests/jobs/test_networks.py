@@ -21,8 +21,8 @@ def rosters(with_large_ones: bool) -> list[list[str]]:
 
 def write_catalogue(folder, games: list[list[str]]) -> str:
     rows = [
-        {"app_id": str(at), "developers": ",".join(names).upper(), "publishers": ",".join(names[:2])}
-        for at, names in enumerate(games)
+        {"app_id": str(n), "developers": ",".join(names).upper(), "publishers": ",".join(names[:2])}
+        for n, names in enumerate(games)
     ]
     return write_tables(folder, catalogue=rows)
 

@@ -18,7 +18,8 @@ def plan_of(spark, name: str, data_dir: str) -> str:
 
 @pytest.fixture(autouse=True)
 def plans_for_large_tables(configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 9999})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 9999})
 
 
 @pytest.mark.parametrize("name", READ_ONLY)

@@ -11,7 +11,7 @@ from tests.tables import write_tables
 from titlemart.model import Model
 from titlemart.plans.profiling.report import REPORT_NAME, source_profile_report
 from titlemart.plans.quality.accounting import UNLOADED_ROWS, monthly_row_accounting
-from titlemart.plans.quality.delivery import IRREGULAR_LINES, load_reconciliation
+from titlemart.plans.quality.delivery import IRREGULAR_LINES, load_reconciliation, misencoded_lines
 from titlemart.plans.quality.staged_rows import checked_table, constraint_violations
 from titlemart.plans.staging import json_loads
 from titlemart.storage.warehouse import Warehouse
@@ -25,7 +25,8 @@ def test_json_lines_are_typed_and_survive_the_trip_back(spark, odd_dir, tmp_path
         assert_same_rows(imported.collect(), rows.select(*imported.columns).collect())
 
     (folder,) = warehouse[json_loads.json_lines_table("critic_reviews")].live_folders()
-    lines = [line for path in Path(folder).glob("*.json") for line in path.read_bytes().splitlines()]
+    files = Path(folder).glob("*.json")
+    lines = [line for file in files for line in file.read_bytes().splitlines()]
     assert {type(json.loads(line)["user_review"]) for line in lines} == {float, type(None)}
 
 
@@ -51,15 +52,36 @@ def test_irregular_lines_are_logged_with_reason_and_bytes(spark, tmp_path):
         for place, raw in enumerate(reasons, 1)
     ]
     load_reconciliation(spark, write_tables(tmp_path, source_lines=lines), tmp_path)
-    log = Warehouse(spark, tmp_path)[IRREGULAR_LINES].read().select("line_pos", "raw_line", "reason")
+    log = Warehouse(spark, tmp_path)[IRREGULAR_LINES].read()
     expected = [(place, *line) for place, line in enumerate(reasons.items(), 1) if line[1]]
-    assert_same_rows(log.collect(), expected)
+    assert_same_rows(log.select("line_pos", "raw_line", "reason").collect(), expected)
+
+
+def test_lines_in_another_encoding_than_declared_are_recovered(spark, tmp_path):
+    files = {
+        ("critic_reviews", "right.csv"): "Café™,PC,,,1,2".encode(),
+        ("critic_reviews", "windows.csv"): "Café™,PC,,,1,2".encode("cp1252"),
+        ("critic_reviews", "latin.csv"): b"Caf\xe9\x81",
+        ("monthly_stats", "unicode.csv"): "1,Café™".encode(),
+    }
+    lines = [
+        {"source_name": source, "file_name": name, "line_pos": place, "raw_line": raw}
+        for (source, name), line in files.items()
+        for place, raw in enumerate([b"header", b"plain", line], 1)
+    ]
+    found = misencoded_lines(spark, write_tables(tmp_path, source_lines=lines)).collect()
+    assert [line[2:] for line in sorted(found)] == [
+        ("windows.csv", 3, "cp1252", "ok", ["Café™", "PC", None, None, "1", "2"]),
+        ("latin.csv", 3, "latin-1", "short", ["Café\x81"]),
+        ("unicode.csv", 3, "utf-8", "short", ["1", "Café™"]),
+    ]
 
 
 def test_the_log_of_unloaded_rows_adds_up_to_the_accounting(spark, odd_dir, tmp_path):
     summary = monthly_row_accounting(spark, odd_dir, tmp_path).select("outcome", "row_count")
     log = Warehouse(spark, tmp_path)[UNLOADED_ROWS].read().groupBy("outcome").sum("row_count")
-    assert_same_rows(log.collect(), summary.where("outcome != 'loaded' and row_count > 0").collect())
+    unloaded = summary.where("outcome != 'loaded' and row_count > 0")
+    assert_same_rows(log.collect(), unloaded.collect())
 
 
 def test_the_drop_policy_stores_the_rows_that_pass_and_the_error_policy_fails(

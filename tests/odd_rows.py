@@ -16,9 +16,9 @@ from titlemart.sources.crawls import ARRAY_FIELDS, FLAG_FIELDS, INTEGER_FIELDS
 from titlemart.sources.tables import TEXT_COLUMNS
 
 STORE_TITLES = [
-    "Iron Harbor", "IRON  HARBOR™", "Iron Harbor 2", "Iron Harbor: Deep Water", "Iron", "Ir™on Gate",
-    "Néon Ember", "Moss & Stone", "Moss", "A", "Route 66", "[Redacted]", '{"Braces"}', "Paper | Kite",
-    "Lone\nStar", "Long Road " * 60, "東方", "???", "", None,
+    "Iron Harbor", "IRON  HARBOR™", "Iron Harbor 2", "Iron Harbor: Deep Water", "Iron",
+    "Ir™on Gate", "Néon Ember", "Moss & Stone", "Moss", "A", "Route 66", "[Redacted]", '{"Braces"}',
+    "Paper | Kite", "Lone\nStar", "Long Road " * 60, "東方", "???", "", None,
 ]
 OTHER_TITLES = [
     "Iron Harbour", "Iron Harbor 3", "IronHarbor", "Iron Harbor Deep Water Gold", "Moss Stone II",
@@ -68,7 +68,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"spelling": draw.choice(PLATFORMS), "platform_name": draw.choice(PLATFORMS)}
             for _ in range(12)
         ],
-        "wanted_titles": [{"title": title} for title in ("東方", "Iron Fist", "iron harbor!", "Moss")],
+        "wanted_titles": [
+            {"title": title} for title in ("東方", "Iron Fist", "iron harbor!", "Moss")
+        ],
         "title_labels": [
             {
                 "source_title": _title(draw),

@@ -44,7 +44,8 @@ def test_nest_spreads_many_rows_and_many_copies_over_bounded_parts(spark, config
         ("few", 2, None),
         ("few", 1, None),
     ]
-    parts = nest(literal_rows(spark, rows, "key string, numbers int, notes string"), "key").collect()
+    children = literal_rows(spark, rows, "key string, numbers int, notes string")
+    parts = nest(children, "key").collect()
 
     unnested = [(part.key, number, None) for part in parts for number in part.numbers]
     unnested += [(part.key, None, note) for part in parts for note in part.notes]

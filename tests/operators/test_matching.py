@@ -33,7 +33,8 @@ def test_one_edit_matches_finds_every_pair(spark):
     keys = [*all_keys("ab 12", 4), "x" * 3000, "x" * 2999, "x" * 1500 + "y" + "x" * 1499]
     found = one_edit_matches(column(spark, "key", keys), column(spark, "target", keys))
     close_in_length = [(a, b) for a, b in product(keys, keys) if abs(len(a) - len(b)) <= 1]
-    assert_same_rows(found.collect(), [pair for pair in close_in_length if is_one_typing_error(*pair)])
+    expected = [pair for pair in close_in_length if is_one_typing_error(*pair)]
+    assert_same_rows(found.collect(), expected)
 
 
 def test_longest_stems_end_at_word_boundaries(spark):
@@ -45,23 +46,41 @@ def test_longest_stems_end_at_word_boundaries(spark):
     assert_same_rows(found.collect(), expected)
 
 
-def test_similar_sets_finds_nearly_all_pairs_right_at_the_threshold(spark):
-    draw = Random(6)
-    sets = []
-    for _ in range(300):
-        union = [f"tag {number}" for number in draw.sample(range(60), 15)]
-        sets += [frozenset(union[:13]), frozenset(union[1:])]
+def similar_pairs(spark, sets: list[frozenset], **options) -> tuple[list, set]:
+    """What the search finds, and what comparing every pair finds."""
     similarities = {
         (a, b): (len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(range(len(sets)), 2)
     }
     expected = {(*pair, *figures) for pair, figures in similarities.items() if figures[1] >= 0.8}
+    rows = literal_rows(spark, enumerate(map(sorted, sets)), "set_id bigint, elements array<int>")
+    return [tuple(row) for row in similar_sets(rows, 0.8, **options).collect()], expected
+
+
+def sets_at_the_threshold() -> list[frozenset]:
+    draw = Random(6)
+    unions = [draw.sample(range(60), 15) for _ in range(300)]
+    cuts = [(union, number % 4) for number, union in enumerate(unions)]
+    return [frozenset(half) for union, cut in cuts for half in (union[: 12 + cut], union[cut:])]
 
-    rows = literal_rows(spark, enumerate(map(sorted, sets)), "set_id bigint, elements array<string>")
-    found = [tuple(row) for row in similar_sets(rows, 0.8).collect()]
+
+def test_similar_sets_finds_nearly_all_pairs_right_at_the_threshold(spark):
+    found, expected = similar_pairs(spark, sets_at_the_threshold())
     assert set(found) <= expected
     assert len(found) == len(set(found)) >= 0.95 * len(expected)
 
+    with_every_bucket_crowded, _ = similar_pairs(spark, sets_at_the_threshold(), capacity=1)
+    assert set(found) <= set(with_every_bucket_crowded) <= expected
+
+
+def test_similar_sets_around_a_common_core(spark):
+    draw = Random(7)
+    extras = [draw.sample(range(20, 45), draw.randrange(5)) for _ in range(500)]
+    sets = list({frozenset([*range(12), *extra]) for extra in extras})
+    found, expected = similar_pairs(spark, sets, capacity=8)
+    assert set(found) <= expected
+    assert len(found) == len(set(found)) >= 0.99 * len(expected)
+
 
 def test_connected_components_of_long_chains_stars_and_loops(spark):
     shuffled = Random(7).sample(range(3000, 5000), 2000)
@@ -75,7 +94,8 @@ def test_connected_components_of_long_chains_stars_and_loops(spark):
         (6002, 6001),
     ]
     members = {}
-    for node, component in connected_components(literal_rows(spark, edges, "a int, b int")).collect():
+    graph = literal_rows(spark, edges, "a int, b int")
+    for node, component in connected_components(graph).collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, groups))
     assert all(component in nodes for component, nodes in members.items())

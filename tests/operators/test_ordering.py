@@ -36,7 +36,7 @@ def test_value_ranks_count_ties_and_smaller_rows(spark):
 
 
 def test_exact_median(spark):
-    groups = {group: [value % 1000 for value in values] for group, values in grouped_values().items()}
+    groups = {group: [n % 1000 for n in values] for group, values in grouped_values().items()}
     expected = [(group, float(statistics.median(values))) for group, values in groups.items()]
     assert_same_rows(exact_median(as_rows(spark, groups), ["g"], "value").collect(), expected)
 

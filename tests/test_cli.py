@@ -35,6 +35,9 @@ def test_from_raw_files_to_both_models(spark, raw_dir, tmp_path, capsys):
     assert spark.read.parquet(result).collect() == [(10, 2024, 3, 250, 1000, 0.25)]
     capsys.readouterr()
 
+    main(["compact", output, "game"])
+    assert capsys.readouterr().out == f"{output}/game/commit=000001.replace\n"
+
     both_models = """
         select concat_ws('/', g.name, r.meta_score, d.timeline[0].hours_watched)
         from game g join review_entry r using (app_id) join game_documents d using (app_id)

@@ -19,7 +19,11 @@ TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openC
 def test_csv_lines_keep_their_bytes_and_order_across_splits(spark, configure, tmp_path):
     configure(TINY_SPLITS)
     long_file = [b"\xef\xbb\xbfhead\r", *(b"%d,It\x92s\r,x" % n for n in range(2000)), b"", b"end"]
-    contents = {"a.csv": b"\n".join(long_file), "b.csv": b"head\n1\n", "c d.csv": b"\xef\xbb\xbfh\n"}
+    contents = {
+        "a.csv": b"\n".join(long_file),
+        "b.csv": b"head\n1\n",
+        "c d.csv": b"\xef\xbb\xbfh\n",
+    }
     for name, content in {**contents, "empty.csv": b"", "notes.txt": b"skipped"}.items():
         (tmp_path / name).write_bytes(content)
 
@@ -28,7 +32,8 @@ def test_csv_lines_keep_their_bytes_and_order_across_splits(spark, configure, tm
     assert [line.line_id for line in lines] == list(range(1, len(lines) + 1))
     files = [list(file) for _, file in groupby(lines, lambda line: line.file_name)]
     assert [[(line.line_pos, line.raw_line) for line in file] for file in files] == [
-        list(enumerate(content.removesuffix(b"\n").split(b"\n"), 1)) for content in contents.values()
+        list(enumerate(content.removesuffix(b"\n").split(b"\n"), 1))
+        for content in contents.values()
     ]
 
 

@@ -22,8 +22,12 @@ from titlemart.storage.audit import row_counts
 from titlemart.storage.files import exists
 from titlemart.storage.scratch import release_scratch
 from titlemart.storage.warehouse import Warehouse
+from titlemart.streaming import chart_feed, crawl_feed
 
 PUBLISHED_TABLES = (*MODEL_TABLES, GAME_DOCUMENTS, TOTALS_DOCUMENTS)
+GROWING_TABLES = {
+    table.name: table for table in (*PUBLISHED_TABLES, *chart_feed.TABLES, *crawl_feed.TABLES)
+}
 JOB_OPTIONS = ("output_dir", "cutoff", "policy", "strict", "languages", "files_per_batch")
 
 
@@ -77,6 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("output_dir")
     tables.set_defaults(action=_list_tables)
 
+    compact = commands.add_parser("compact", help="rewrite a table and list its expired commits")
+    compact.add_argument("output_dir")
+    compact.add_argument("table", choices=GROWING_TABLES, metavar="table")
+    compact.set_defaults(action=_compact)
+
     sql = commands.add_parser("sql", help="query the stored tables with Spark SQL")
     sql.add_argument("output_dir")
     sql.add_argument("statement")
@@ -115,6 +124,10 @@ def _list_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     listing.show(len(PUBLISHED_TABLES), truncate=False)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(*_existing_warehouse(spark, args)[GROWING_TABLES[args.table]].compact(), sep="\n")
+
+
 def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _existing_warehouse(spark, args).create_views(PUBLISHED_TABLES)
     spark.sql(args.statement).show(args.show, truncate=60)

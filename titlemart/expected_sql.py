@@ -25,7 +25,8 @@ SHARED_SQL = {
 READINGS = {
     "trim": "trim(coalesce({0}, ''), ' ' || chr(9) || chr(10) || chr(13))",
     "is_number": r"regexp_full_match($trim({0}), '[+-]?[0-9]+(\.[0-9]+)?')",
-    "integer": "if(regexp_full_match($trim({0}), '[+-]?[0-9]+'), try_cast($trim({0}) AS BIGINT), NULL)",
+    "integer": """if(regexp_full_match($trim({0}), '[+-]?[0-9]+'),
+        try_cast($trim({0}) AS BIGINT), NULL)""",
     "count": "if($integer({0}) >= 0, $integer({0}), NULL)",
     "count0": "coalesce($count({0}), 0)",
     "number": "if($is_number({0}), try_cast($trim({0}) AS DOUBLE), NULL)",
@@ -39,9 +40,11 @@ READINGS = {
     "language_list": """[$unwrap(part)
         FOR part IN string_split(coalesce({0}, ''), ',') IF $unwrap(part) <> '']""",
     "keys": "list_sort(list_distinct([$name_key(spelt) FOR spelt IN $list({0})]))",
-    "array_keys": "list_sort(list_distinct([$name_key(spelt) FOR spelt IN {0} IF $trim(spelt) <> '']))",
+    "array_keys": """list_sort(list_distinct(
+        [$name_key(spelt) FOR spelt IN {0} IF $trim(spelt) <> '']))""",
     "date": """if(
-        regexp_full_match($trim({0}), '([A-Za-z]+ [0-9]{{1,2}}|[0-9]{{1,2}} [A-Za-z]{{3}}), [0-9]{{4}}'
+        regexp_full_match($trim({0}),
+            '([A-Za-z]+ [0-9]{{1,2}}|[0-9]{{1,2}} [A-Za-z]{{3}}), [0-9]{{4}}'
             || '|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND NOT contains({0}, '0000'),
         try_strptime($trim({0}), ['%b %d, %Y', '%d %b, %Y', '%B %d, %Y', '%Y-%m-%d'])::DATE,
         NULL)""",

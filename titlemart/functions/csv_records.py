@@ -36,7 +36,7 @@ def is_utf8(raw: Column) -> Column:
 @column_function
 def is_cp1252(raw: Column) -> Column:
     """Whether Windows-1252 assigns a character to every byte."""
-    return ~from_latin1(raw).rlike(f"[{_UNASSIGNED}]")
+    return _is_ascii(raw) | ~from_latin1(raw).rlike(f"[{_UNASSIGNED}]")
 
 
 @column_function
@@ -54,9 +54,18 @@ def from_latin1(raw: Column) -> Column:
 @column_function
 def from_cp1252(raw: Column) -> Column:
     """The bytes read as Windows-1252; unassigned bytes keep their code points."""
-    text = from_latin1(raw)
-    differs = text.rlike(r"[\x80-\x9f]")
-    return F.when(differs, F.translate(text, _LATIN1_SIGNS, _CP1252_SIGNS)).otherwise(text)
+    translated = F.translate(from_latin1(raw), _LATIN1_SIGNS, _CP1252_SIGNS)
+    return F.when(_is_ascii(raw), raw.cast("string")).otherwise(translated)
+
+
+@column_function
+def decoded(raw: Column, encoding: str) -> Column:
+    """The bytes read as ``utf-8``, ``cp1252`` or ``latin-1``, as the column ``encoding`` says."""
+    return (
+        F.when(F.col(encoding) == "utf-8", from_utf8(raw))
+        .when(F.col(encoding) == "cp1252", from_cp1252(raw))
+        .otherwise(from_latin1(raw))
+    )
 
 
 @column_function
@@ -87,3 +96,7 @@ def split_record(line: Column) -> Column:
     return F.transform(
         fields, lambda field: F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
     )
+
+
+def _is_ascii(raw: Column) -> Column:
+    return is_utf8(raw) & (F.length(raw.cast("string")) == F.length(raw))

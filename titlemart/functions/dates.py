@@ -30,7 +30,7 @@ _PERIOD_MONTH = r"\+?0*+(?:1[0-2]|[1-9])"
 @column_function
 def as_date(text: Column) -> Column:
     """A real day written in one of ``DATE_FORMATS``, English month names in any case."""
-    # Spark parses a date as its midnight. In UTC, unlike some session time zones, every day has one.
+    # Spark parses a date as its midnight. Some time zones have skipped days, but UTC has not.
     in_utc = F.concat(trimmed(text), F.lit(" Z"))
     midnight = F.coalesce(
         *[

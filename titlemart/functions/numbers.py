@@ -62,8 +62,9 @@ def as_score(text: Column) -> Column:
 
 @column_function
 def as_range(text: Column) -> Column:
-    """Text like ``20000 - 50000`` as a struct of ``min`` and ``max``; null unless both are counts."""
-    low, high = (F.substring_index(text, RANGE_SEPARATOR, end).try_cast("bigint") for end in (1, -1))
+    """Text like ``20 - 50`` as a struct of ``min`` and ``max``; null unless both are counts."""
+    low = F.substring_index(text, RANGE_SEPARATOR, 1).try_cast("bigint")
+    high = F.substring_index(text, RANGE_SEPARATOR, -1).try_cast("bigint")
     both_fit = looks_like(text, RANGE) & low.isNotNull() & high.isNotNull()
     return F.when(both_fit, F.struct(low.alias("min"), high.alias("max")))
 

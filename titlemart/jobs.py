@@ -31,7 +31,7 @@ from titlemart.plans.documents.reads import (
     language_support_search,
     timeline_share,
 )
-from titlemart.plans.documents.rebuild import document_elt
+from titlemart.plans.documents.rebuild import document_elt, game_documents_load
 from titlemart.plans.documents.rules import document_rule_violations
 from titlemart.plans.documents.showcase import showcase_document
 from titlemart.plans.documents.totals import totals_documents_merge
@@ -71,7 +71,11 @@ from titlemart.plans.profiling.estimates import (
 from titlemart.plans.profiling.overlap import core_titles, title_overlap
 from titlemart.plans.profiling.report import source_profile_report
 from titlemart.plans.quality.accounting import monthly_row_accounting
-from titlemart.plans.quality.delivery import load_reconciliation, source_file_overview
+from titlemart.plans.quality.delivery import (
+    load_reconciliation,
+    misencoded_lines,
+    source_file_overview,
+)
 from titlemart.plans.quality.parity import mart_document_parity
 from titlemart.plans.quality.staged_rows import (
     bad_number_report,
@@ -125,6 +129,7 @@ JOBS_BY_SUBJECT = {
         document_coverage,
         language_support_search,
         document_elt,
+        game_documents_load,
         document_rule_violations,
         showcase_document,
         totals_documents_merge,
@@ -134,6 +139,7 @@ JOBS_BY_SUBJECT = {
     "quality": (
         monthly_row_accounting,
         source_file_overview,
+        misencoded_lines,
         load_reconciliation,
         mart_document_parity,
         constraint_violations,

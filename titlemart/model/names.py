@@ -52,6 +52,14 @@ def distinct_names(games: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame:
     )
 
 
+def games_per_name(games: DataFrame) -> DataFrame:
+    """Per ``kind`` and ``name_key``, the number of ``games`` that list it in any role."""
+    # With both language lists made one, no game mentions a name twice and a plain count will do.
+    languages = F.concat_ws(",", "supported_languages", "full_audio_languages")
+    games = games.withColumns({"supported_languages": languages, "full_audio_languages": F.lit("")})
+    return mentions(games).groupBy("kind", "name_key").agg(F.count("*").alias("games"))
+
+
 def with_name_ids(names: DataFrame) -> DataFrame:
     """The names with a ``name_id`` that is unique within their kind."""
     return assign_ids(names, ["kind"], "name_key", "name_id")

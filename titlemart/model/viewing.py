@@ -18,7 +18,6 @@ MEASURES = (
     "avg_viewers", "avg_channels",
 )
 CHART_COUNTS = ("rank_in_month", *MEASURES)
-CHART_FIGURES = (*CHART_COUNTS, "avg_viewer_ratio")
 
 # The counts of a total and the staged columns they come from.
 TOTAL_COUNTS = {

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.operators.sets import labelled_union, literal_rows
+from titlemart.operators.spreading import use_idle_cores
 
 COLUMN_KEY = ["source_name", "column_index"]
 
@@ -15,7 +16,7 @@ COLUMN_KEY = ["source_name", "column_index"]
 def cells(table: Callable[[str], DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """``source_name``, ``line_no``, ``column_index`` and ``value`` of the sources' text columns."""
     unpivoted = {
-        source: table(source).selectExpr(
+        source: use_idle_cores(table(source), "line_no").selectExpr(
             "line_no", f"posexplode(array({', '.join(names)})) as (column_index, value)"
         )
         for source, names in columns.items()

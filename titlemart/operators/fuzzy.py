@@ -22,7 +22,9 @@ def one_edit_matches(keys: DataFrame, targets: DataFrame) -> DataFrame:
     numbered sequels are different games. A signature is the text with one place left open, so at
     most one key per letter shares it and no group of candidates can grow large.
     """
-    meetings = _open_places(keys, "key", True).join(_open_places(targets, "target"), "signature")
+    # Spark's size estimates ignore generators and would take the signatures for a small table.
+    target_places = _open_places(targets, "target").hint("merge")
+    meetings = _open_places(keys, "key", with_gaps=True).join(target_places, "signature")
     shortened = _deletions(keys, "key").selectExpr("key_hash", "xxhash64(rest) as target_hash")
     candidates = meetings.select("key_hash", "target_hash").unionByName(shortened)
     pairs = (

@@ -26,7 +26,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | St
     """A few constant rows, held in the plan so that no Python worker has to serve them."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:

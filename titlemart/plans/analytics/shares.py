@@ -36,7 +36,8 @@ def genre_monthly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         hours_watched=F.sum("hours_watched"),
         hours_streamed=F.sum("hours_streamed"),
     )
-    months = model.chart_entries.join(title_genres, "title_key").groupBy("genre", *PERIOD).agg(*sums)
+    entries = model.chart_entries.join(title_genres, "title_key")
+    months = entries.groupBy("genre", *PERIOD).agg(*sums)
     share = ratio("hours_watched", "total_hours_watched").alias("share")
     return with_site_hours(months, model.totals, "left").select(*months.columns, share)
 
@@ -73,6 +74,7 @@ def attention_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         hhi=ratio(F.sum(ties * hours * hours), F.pow(total, 2)),
         gini=ratio(F.sum(ties * hours * centred_rank()), as_double(titles) * total),
     )
-    months = value_ranks(model.chart_entries, PERIOD, "hours_watched").groupBy(*PERIOD).agg(*figures)
+    ranked = value_ranks(model.chart_entries, PERIOD, "hours_watched")
+    months = ranked.groupBy(*PERIOD).agg(*figures)
     coverage = ratio("hours_watched", "total_hours_watched").alias("coverage")
     return with_site_hours(months, model.totals, "left").select(*months.columns, coverage)

@@ -81,7 +81,8 @@ def viewing_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect months in which a title's hours jump far above their own recent median."""
     recent = _along_timeline().rangeBetween(-SPIKE_LOOKBACK, -1)
     history = F.sort_array(F.collect_list(as_double("hours_watched")).over(recent))
-    median = "(get(history, int((size(history) - 1) / 2)) + get(history, int(size(history) / 2))) / 2"
+    middle_two = [f"get(history, int((size(history) - {less}) / 2))" for less in (1, 0)]
+    median = f"({' + '.join(middle_two)}) / 2"
     return (
         _series(spark, data_dir)
         .withColumn("history", history)
@@ -110,6 +111,7 @@ def launch_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("title_key", month_index_of("release_date").alias("released"))
         .agg(F.count("*").alias("games"))
     )
+    latest = latest_chart_month(model.table("monthly_stats"))
     hours_at_launch = F.max(F.when(F.col("age") == 0, F.col("hours_watched")))
     cohorts = (
         monthly_hours(model.chart_entries)
@@ -120,7 +122,7 @@ def launch_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("launch > 0")
         .groupBy("released", "age")
         .agg(*named(games=F.sum("games"), hours=F.expr("sum(games * hours_watched)")))
-        .withColumn("last_age", latest_chart_month(model.table("monthly_stats")) - F.col("released"))
+        .withColumn("last_age", latest - F.col("released"))
     )
     # A cohort's row for age 0 is repeated for all its ages, where it supplies the launch figures.
     observed = cohorts.withColumn(

@@ -16,14 +16,15 @@ from titlemart.functions.base import built_once, named, or_empty
 from titlemart.functions.dates import as_date
 from titlemart.functions.numbers import as_integer, as_number, as_range, as_score
 from titlemart.functions.text import has_title_key, is_set, null_if_empty, title_key
+from titlemart.model import Model
 from titlemart.model.viewing import MEASURES
 from titlemart.operators.joins import lookup
 from titlemart.operators.nesting import nest
 from titlemart.operators.sets import union_all
 from titlemart.plans.staging.typed_rows import typed_chart_rows, typed_review_rows
-from titlemart.sources.crawls import FLAG_FIELDS
+from titlemart.sources.crawls import FLAG_FIELDS, current_listings
 from titlemart.sources.tables import declare
-from titlemart.storage.warehouse import TableSpec
+from titlemart.storage.warehouse import TableSpec, Warehouse
 
 # A timeline is sorted by the leading fields of its entries.
 TIMELINE_ORDER = ("year", "month", "line_no")
@@ -107,6 +108,19 @@ def game_documents(listings: DataFrame, *elements: DataFrame) -> DataFrame:
     return documents.withColumns({name: defaults[name] for name in defaults if name not in present})
 
 
+def load_documents(model: Model, warehouse: Warehouse) -> DataFrame:
+    """Merge every game's whole document into the collection, and return the collection."""
+    collection = warehouse[GAME_DOCUMENTS]
+    collection.merge(
+        game_documents(
+            current_listings(model.table("catalogue_json")),
+            timeline_entries(model.table("monthly_stats")),
+            review_elements(model.table("critic_reviews")),
+        )
+    )
+    return collection.read()
+
+
 def whole_array(name: str) -> Column:
     """Aggregate a document's parts into one sorted array, for output that needs it in one piece."""
     return F.sort_array(F.flatten(F.collect_list(name)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from titlemart.model import Model
 from titlemart.operators.sets import union_all
-from titlemart.plans.documents.collection import GAME_DOCUMENTS
+from titlemart.plans.documents.collection import GAME_DOCUMENTS, load_documents
 from titlemart.plans.documents.rules import DOCUMENT_WARNINGS, store_validated_documents
 from titlemart.plans.documents.totals import REFUSED_TOTALS, TOTALS_DOCUMENTS, merge_totals
 from titlemart.plans.staging.json_loads import STAGING_SETS, UNREADABLE_DUMPS
@@ -29,6 +29,13 @@ REPORTED_FIGURES = {
 }
 
 
+def game_documents_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return each game's nested document, with its reviews and viewing timeline."""
+    return load_documents(Model.read(spark, data_dir), Warehouse(spark, output_dir))
+
+
 def document_elt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill and validate both document collections from the four sources, and count the result."""
     require_tables(spark, data_dir, STAGING_SETS)

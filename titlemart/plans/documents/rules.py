@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from titlemart.functions.base import built_once
 from titlemart.functions.dates import FIRST_YEAR, LAST_YEAR
 from titlemart.model import Model
-from titlemart.plans.documents.collection import (
-    GAME_DOCUMENTS,
-    TIMELINE_FIGURES,
-    game_documents,
-    review_elements,
-    timeline_entries,
-)
-from titlemart.sources.crawls import current_listings
+from titlemart.plans.documents.collection import TIMELINE_FIGURES, load_documents
 from titlemart.storage.warehouse import TableSpec, Warehouse
 
 # How a document's own fields break each rule.
@@ -63,15 +56,7 @@ def rule_violations(documents: DataFrame) -> DataFrame:
 
 def store_validated_documents(model: Model, warehouse: Warehouse) -> DataFrame:
     """Merge whole documents into the collection, then replace and return its warnings."""
-    collection = warehouse[GAME_DOCUMENTS]
-    collection.merge(
-        game_documents(
-            current_listings(model.table("catalogue_json")),
-            timeline_entries(model.table("monthly_stats")),
-            review_elements(model.table("critic_reviews")),
-        )
-    )
-    return warehouse[DOCUMENT_WARNINGS].replace(rule_violations(collection.read()))
+    return warehouse[DOCUMENT_WARNINGS].replace(rule_violations(load_documents(model, warehouse)))
 
 
 def document_rule_violations(

@@ -8,19 +8,22 @@ from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from titlemart.functions.base import named
-from titlemart.functions.dates import has_period
+from titlemart.functions.dates import has_period, month_index
 from titlemart.functions.numbers import as_id
-from titlemart.functions.text import split_list, title_key
+from titlemart.functions.text import has_title_key, split_list, title_key
 from titlemart.model import Model
 from titlemart.model.games import titled
 from titlemart.model.names import NAME_LISTS
-from titlemart.model.titles import LINKED_SOURCES, source_keys
-from titlemart.operators.joins import lookup
+from titlemart.model.titles import source_keys
+from titlemart.operators.joins import lookup, with_parent
+from titlemart.operators.ranking import top_rows
 from titlemart.operators.sets import no_rows
 from titlemart.plans.documents.collection import review_elements, store_documents, timeline_entries
 from titlemart.plans.staging.typed_rows import typed_totals_rows
+from titlemart.session import concurrently
 from titlemart.storage.files import write_text
 from titlemart.storage.scratch import materialize
 from titlemart.storage.warehouse import Warehouse
@@ -48,54 +51,62 @@ def showcase_document(
     of the game, or no row if no wanted title qualifies.
     """
     model, warehouse = Model.read(spark, data_dir), Warehouse(spark, output_dir)
-    first_total = typed_totals_rows(model.table("monthly_totals")).orderBy("line_no").first()
+    wanted = model.table("wanted_titles").select(
+        "title", *named(priority="line_no", title_key=title_key("title"))
+    )
+    first_total, first_rows = concurrently(
+        spark,
+        [
+            typed_totals_rows(model.table("monthly_totals")).orderBy("line_no").first,
+            lambda: materialize(_first_chart_rows(model, wanted), "first-chart-rows"),
+        ],
+    )
     if first_total:
         write_text(spark, warehouse.path(TOTALS_EXAMPLE), _indented_json(first_total, {}))
 
-    choice = _qualifying_games(model).orderBy("priority", "line_no").first()
+    charted = with_parent(wanted, first_rows, ["title_key"])
+    choice = _reviewed_games(model, charted).orderBy("priority", "line_no").first()
     if choice is None:
         log.warning("No wanted title is in the store, the chart and the reviews alike.")
         return no_rows(spark, SUMMARY_COLUMNS)
 
     has_title = F.col("name_normalized") == choice.title_key
-    reviews = review_elements(model.table("critic_reviews")).where(has_title).select("reviews.*")
-    timeline = (
-        timeline_entries(model.table("monthly_stats").where(has_period()))
-        .where(has_title)
-        .orderBy("timeline")
-        .limit(TIMELINE_MONTHS)
-        .agg(F.sort_array(F.collect_list("timeline")))
-    )
+    entries = timeline_entries(first_rows.where(has_period())).where(has_title)
+    timeline = entries.agg(F.sort_array(F.collect_list("timeline"))).scalar()
     game = _as_document(model.table("catalogue").where(F.col("line_no") == choice.line_no))
-    document = materialize(game.withColumn("timeline", timeline.scalar()), "example")
+    document = materialize(game.withColumn("timeline", timeline), "example")
 
     # A title may have any number of reviews, so they are passed on to the file one by one.
+    reviews = review_elements(model.table("critic_reviews")).where(has_title).select("reviews.*")
     streamed = {"reviews": reviews.orderBy("line_no").toLocalIterator()}
     write_text(spark, warehouse.path(GAME_EXAMPLE), _indented_json(document.first(), streamed))
-    summary = document.withColumns(
-        {
-            "wanted_title": F.lit(choice.title),
-            "supported_languages": F.col("languages.supported"),
-            "full_audio_languages": F.col("languages.full_audio"),
-            "review_count": reviews.select(F.count("*")).scalar(),
-        }
+
+    summary = named(
+        wanted_title=F.lit(choice.title),
+        supported_languages="languages.supported",
+        full_audio_languages="languages.full_audio",
+        review_count=F.lit(choice.review_count),
     )
-    return summary.to(no_rows(spark, SUMMARY_COLUMNS).schema)
+    return document.select("*", *summary).to(StructType.fromDDL(SUMMARY_COLUMNS))
 
 
-def _qualifying_games(model: Model) -> DataFrame:
-    wanted = model.table("wanted_titles").select(
-        "title", *named(priority="line_no", title_key=title_key("title"))
-    )
-    in_both = (
-        lookup(source_keys(model, LINKED_SOURCES), wanted, "title_key", "left_semi")
-        .distinct()
+def _first_chart_rows(model: Model, wanted: DataFrame) -> DataFrame:
+    """Each wanted title's earliest staged rows. Rows without a period come last."""
+    rows = model.table("monthly_stats").where(has_title_key("game"))
+    own = lookup(rows.withColumn("title_key", title_key("game")), wanted, "title_key", "left_semi")
+    order = [F.when(has_period(), month_index()).asc_nulls_last(), F.asc("line_no")]
+    return top_rows(own, ["title_key"], order, TIMELINE_MONTHS)
+
+
+def _reviewed_games(model: Model, wanted: DataFrame) -> DataFrame:
+    """The games whose title is wanted and has reviews, with their ``review_count``."""
+    reviewed = (
+        lookup(source_keys(model, ["critic_reviews"]), wanted, "title_key", "left_semi")
         .groupBy("title_key")
-        .count()
-        .where(F.col("count") == len(LINKED_SOURCES))
+        .agg(F.count("*").alias("review_count"))
     )
     games = titled(model.games).select("title_key", "line_no")
-    return lookup(games, wanted.join(in_both, "title_key"), "title_key")
+    return lookup(games, wanted.join(reviewed, "title_key"), "title_key")
 
 
 def _as_document(catalogue: DataFrame) -> DataFrame:

@@ -65,18 +65,16 @@ def refresh_timelines(collection: StoredTable, monthly_stats: DataFrame) -> Data
     A line that a document already holds is skipped, so a repeated refresh changes nothing. Only
     the documents that gain entries are rebuilt.
     """
-    stored = collection.read()
-    heads = stored.where("part = 0").drop("part", *EMBEDDED_ARRAYS)
-    offered = lookup(
-        timeline_entries(monthly_stats), heads.select("app_id", "name_normalized"), "name_normalized"
-    ).select("app_id", "timeline.line_no", "timeline")
-    held = stored.selectExpr("app_id", "explode(timeline.line_no) as line_no")
-    gained = materialize(without_parent(offered, held, held.columns).drop("line_no"), "new-entries")
-    changed = gained.groupBy("app_id").agg(F.count("*").alias("added"))
-
-    parts = stored.join(changed, "app_id", "left_semi")
-    kept = [parts.selectExpr("app_id", f"explode({name}) as {name}") for name in EMBEDDED_ARRAYS]
-    collection.merge(embed(heads.join(changed, "app_id", "left_semi"), [*kept, gained], "app_id"))
+    gained = materialize(_entries_not_held(collection.read(), monthly_stats), "new-entries")
+    changed = materialize(gained.groupBy("app_id").agg(F.count("*").alias("added")), "changed")
+
+    neighbours = collection.read_around(changed)
+    parts = neighbours.join(changed, "app_id", "left_semi")
+    held = [parts.selectExpr("app_id", f"explode({name}) as {name}") for name in EMBEDDED_ARRAYS]
+    heads = parts.where("part = 0").drop("part", *EMBEDDED_ARRAYS)
+    rebuilt = embed(heads, [*held, gained], "app_id")
+    unchanged = neighbours.join(changed, "app_id", "left_anti")
+    collection.replace_partitions(unchanged.unionByName(rebuilt))
     return changed
 
 
@@ -104,3 +102,11 @@ def timeline_refresh(
         .agg(whole_array("timeline").alias("timeline"))
         .selectExpr("app_id", "added", f"transform(timeline, {shown}) as timeline")
     )
+
+
+def _entries_not_held(documents: DataFrame, monthly_stats: DataFrame) -> DataFrame:
+    titles = documents.where("part = 0").select("app_id", "name_normalized")
+    offered = lookup(timeline_entries(monthly_stats), titles, "name_normalized")
+    held = documents.selectExpr("app_id", "explode(timeline.line_no) as line_no")
+    lines = offered.select("app_id", "timeline.line_no", "timeline")
+    return without_parent(lines, held, ["app_id", "line_no"]).drop("line_no")

@@ -8,7 +8,7 @@ inside every write, and a table that fails one is not published.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,85 +16,109 @@ from pyspark.sql import functions as F
 
 from titlemart.model import Model
 from titlemart.model.games import PLATFORM_FLAGS, titled
-from titlemart.model.names import KINDS, distinct_names, mentions, with_name_ids
+from titlemart.model.names import KINDS, NAME_LISTS, distinct_names, mentions, with_name_ids
 from titlemart.model.viewing import facts
 from titlemart.operators.joins import lookup
 from titlemart.operators.sets import labelled_union, literal_rows
 from titlemart.plans.mart import schema
 from titlemart.session import concurrently
+from titlemart.storage.scratch import materialize, materialized
 from titlemart.storage.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 class Mart:
-    """The model tables of one warehouse, and how each derives from the staged sources."""
+    """The model tables of one warehouse. Each ``load`` method replaces tables and returns rows.
 
-    def __init__(self, model: Model, warehouse: Warehouse):
-        self.model, self.warehouse = model, warehouse
-        self._rows_of: dict[TableSpec, Callable[[], DataFrame]] = {
-            schema.GAME: lambda: model.games.withColumnRenamed("title_key", "name_normalized"),
-            schema.PLATFORM: self._platforms,
-            schema.VIEWING_TOTAL: lambda: model.totals,
-            schema.GAME_PLATFORM: self._game_platforms,
-            schema.VIEWING_MONTH: lambda: self.facts_of(model.chart_entries),
-            schema.REVIEW_ENTRY: self._game_reviews,
-            **{spec: partial(self._names, kind) for kind, spec in schema.NAME_TABLES.items()},
-            **{spec: partial(self._links, kind) for kind, spec in schema.LINK_TABLES.items()},
-        }
-
-    def load(self, *tables: TableSpec) -> None:
-        """Replace the tables, and before them the parents they point to."""
-        wanted = dict.fromkeys(spec for table in tables for spec in (*table.parents, table))
-        self._replace(spec for spec in wanted if not spec.parents)
-        self._replace(spec for spec in wanted if spec.parents)
-
-    def read(self, table: TableSpec) -> DataFrame:
-        """A stored table."""
-        return self.warehouse[table].read()
+    A child that is loaded on its own, without ``load_games``, points to the staged games.
+    """
 
-    def stored_names(self, kinds: Iterable[str] = KINDS) -> DataFrame:
-        """The stored name tables as one: ``kind``, ``name_id``, ``name``, ``name_key``."""
-        tables = {
-            kind: self.read(schema.NAME_TABLES[kind]).toDF("name_id", "name", "name_key")
-            for kind in kinds
-        }
-        return labelled_union("kind", tables)
+    def __init__(self, model: Model, warehouse: Warehouse):
+        self.model, self.warehouse, self.spark = model, warehouse, warehouse.spark
+        self._stored_games: DataFrame | None = None
+
+    def load_all(self) -> None:
+        """Replace all 18 tables: first the parents, then everything that points to them."""
+        concurrently(self.spark, [self.load_games, self.load_totals, self.load_platforms])
+        children = [self.load_facts, self.load_links, self.load_reviews, self.load_game_platforms]
+        concurrently(self.spark, children)
+
+    def load_games(self) -> DataFrame:
+        """The game table."""
+        rows = self.model.games.withColumnRenamed("title_key", "name_normalized")
+        self._stored_games = self._replace(schema.GAME, rows)
+        return self._stored_games
+
+    def load_totals(self) -> DataFrame:
+        """The site's monthly totals."""
+        return self._replace(schema.VIEWING_TOTAL, self.model.totals)
+
+    def load_platforms(self) -> DataFrame:
+        """The three operating systems."""
+        rows = literal_rows(self.spark, zip(PLATFORM_FLAGS), schema.PLATFORM.schema)
+        return self._replace(schema.PLATFORM, rows.coalesce(1))
+
+    def load_game_platforms(self) -> DataFrame:
+        """The links from games to operating systems."""
+        rows = self._games().selectExpr("app_id", "explode(platforms) as platform_name")
+        return self._replace(schema.GAME_PLATFORM, rows)
+
+    def load_links(self, kinds: Collection[str] = KINDS) -> dict[str, DataFrame]:
+        """The name table and the link table of each kind; returns the links by kind."""
+
+        def load_kind(lists: DataFrame, kind: str) -> DataFrame:
+            names = as_name_table(with_name_ids(distinct_names(lists, [kind])), kind)
+            stored = self._replace(schema.NAME_TABLES[kind], names)
+            links = lookup(mentions(lists, [kind]), stored, "name_key")
+            return self._replace(schema.LINK_TABLES[kind], links)
+
+        columns = [column for column, entry in NAME_LISTS.items() if entry.kind in kinds]
+        with materialized(self._games().select("app_id", *columns), "name-lists") as lists:
+            loaded = concurrently(self.spark, [partial(load_kind, lists, kind) for kind in kinds])
+        return dict(zip(kinds, loaded, strict=True))
+
+    def load_facts(self) -> DataFrame:
+        """The fact table. The totals must be stored."""
+        return self._replace(schema.VIEWING_MONTH, self.facts_of(self.model.chart_entries))
+
+    def load_reviews(self) -> DataFrame:
+        """The games' review entries."""
+        rows = lookup(titled(self._titles()), self.model.review_entries, "title_key")
+        return self._replace(schema.REVIEW_ENTRY, rows)
 
     def facts_of(self, entries: DataFrame) -> DataFrame:
-        """The facts that chart entries form with the stored games and totals."""
-        return facts(self._stored_titles(), entries, self.read(schema.VIEWING_TOTAL))
-
-    def _replace(self, tables: Iterable[TableSpec]) -> None:
-        def replace(table: TableSpec) -> None:
-            self.warehouse[table].replace(self._rows_of[table]())
-            log.info("Replaced %s", table.name)
-
-        concurrently(self.warehouse.spark, [partial(replace, table) for table in tables])
-
-    def _stored_titles(self) -> DataFrame:
-        return self.read(schema.GAME).selectExpr("app_id", "name_normalized as title_key")
+        """The facts that chart entries form with the games and the stored totals."""
+        return facts(self._titles(), entries, self.warehouse[schema.VIEWING_TOTAL].read())
 
-    def _stored_games(self) -> DataFrame:
-        """The games in the game table, with the lists and flags that it does not keep."""
-        return self.model.games.join(self.read(schema.GAME), "app_id", "left_semi")
-
-    def _platforms(self) -> DataFrame:
-        names = [(name,) for name in PLATFORM_FLAGS]
-        return literal_rows(self.warehouse.spark, names, schema.PLATFORM.schema).coalesce(1)
-
-    def _names(self, kind: str) -> DataFrame:
-        return as_name_table(with_name_ids(distinct_names(self.model.games, [kind])), kind)
-
-    def _links(self, kind: str) -> DataFrame:
-        listed = mentions(self._stored_games(), [kind])
-        return lookup(listed, self.read(schema.NAME_TABLES[kind]), "name_key")
-
-    def _game_platforms(self) -> DataFrame:
-        return self._stored_games().selectExpr("app_id", "explode(platforms) as platform_name")
-
-    def _game_reviews(self) -> DataFrame:
-        return lookup(titled(self._stored_titles()), self.model.review_entries, "title_key")
+    def stored_names(self, kinds: Iterable[str] = KINDS) -> DataFrame:
+        """The stored name tables as one: ``kind``, ``name_id``, ``name``, ``name_key``."""
+        columns = ("name_id", "name", "name_key")
+        tables = {kind: self.warehouse[schema.NAME_TABLES[kind]].read() for kind in kinds}
+        return labelled_union("kind", {kind: rows.toDF(*columns) for kind, rows in tables.items()})
+
+    def _replace(self, table: TableSpec, rows: DataFrame) -> DataFrame:
+        stored = self.warehouse[table].replace(rows)
+        log.info("Replaced %s", table.name)
+        return stored
+
+    def _games(self) -> DataFrame:
+        if self._stored_games is None:
+            return self.model.games
+        return self.model.games.join(self._stored_games, "app_id", "left_semi")
+
+    def _titles(self) -> DataFrame:
+        if self._stored_games is None:
+            return self.model.games.select("app_id", "title_key")
+        return self._stored_games.selectExpr("app_id", "name_normalized as title_key")
+
+
+def replace_names(warehouse: Warehouse, names: DataFrame) -> DataFrame:
+    """Give the names of all kinds their ids, store the six name tables, and return the names."""
+    names = materialize(with_name_ids(names), "names")
+    tables = {table: as_name_table(names, kind) for kind, table in schema.NAME_TABLES.items()}
+    warehouse.replace_all(tables)
+    return names
 
 
 def as_name_table(names: DataFrame, kind: str) -> DataFrame:

@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.base import named, or_zero
 from titlemart.functions.dates import is_before
-from titlemart.model import Model
 from titlemart.model.names import NAME_LISTS, distinct_names, with_name_ids
 from titlemart.model.viewing import chart_entries
 from titlemart.operators.merge import not_yet_stored
 from titlemart.operators.sets import labelled_union
-from titlemart.plans.mart.build import Mart, as_name_table
+from titlemart.plans.mart.build import Mart, as_name_table, replace_names
+from titlemart.plans.mart.loads import open_mart
 from titlemart.plans.mart.schema import NAME_TABLES, VIEWING_MONTH
 from titlemart.session import concurrently
 from titlemart.sources.crawls import current_listings
 from titlemart.storage.scratch import materialize
-from titlemart.storage.warehouse import Warehouse
 
 FIRST_FACTS_UNTIL = datetime(2024, 1, 1)
 NAME_KEY = ["kind", "name_key"]
@@ -61,9 +60,9 @@ def monthly_facts_append(
 
     ``origin`` tells whether a fact was ``stored`` first or ``added``.
     """
-    mart = Mart(Model.read(spark, data_dir), Warehouse(spark, output_dir))
+    mart = open_mart(spark, data_dir, output_dir)
     rows, early = mart.model.table("monthly_stats"), is_before("received_at", cutoff)
-    mart.load(*VIEWING_MONTH.parents)
+    concurrently(spark, [mart.load_games, mart.load_totals])
     stored = mart.warehouse[VIEWING_MONTH].replace(mart.facts_of(chart_entries(rows.where(early))))
     added = append_facts(mart, rows.where(~early))
     both = labelled_union("origin", {"stored": stored, "added": added})
@@ -74,9 +73,9 @@ def name_dimensions_extend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the catalogue's names, add those first seen in the crawls, and compare the ids."""
-    mart = Mart(Model.read(spark, data_dir), Warehouse(spark, output_dir))
-    mart.load(*NAME_TABLES.values())
-    before = mart.stored_names().selectExpr(*NAME_KEY, "name_id as previous_id")
+    mart = open_mart(spark, data_dir, output_dir)
+    stored = replace_names(mart.warehouse, distinct_names(mart.model.games))
+    before = stored.selectExpr(*NAME_KEY, "name_id as previous_id")
 
     crawled = current_listings(mart.model.table("catalogue_json"), list(NAME_LISTS))
     extend_names(mart, crawled.withColumns({name: F.array_join(name, ",") for name in NAME_LISTS}))

@@ -1,23 +1,26 @@
-"""Loads of single parts of the model. Each also replaces the parents that its rows point to."""
+"""Loads of single parts of the model."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from titlemart.model import Model
-from titlemart.model.names import KINDS, distinct_names, mentions, with_name_ids
+from titlemart.model.names import KINDS, distinct_names, games_per_name
 from titlemart.operators.joins import lookup
 from titlemart.operators.sets import labelled_union
-from titlemart.plans.mart import schema
-from titlemart.plans.mart.build import Mart, as_name_table
-from titlemart.storage.scratch import materialize
-from titlemart.storage.warehouse import TableSpec, Warehouse
+from titlemart.plans.mart.build import Mart, replace_names
+from titlemart.session import concurrently
+from titlemart.storage.warehouse import Warehouse
+
+
+def open_mart(spark: SparkSession, data_dir: str, output_dir: str | None) -> Mart:
+    """The model tables in ``output_dir``, fed by the staged sources in ``data_dir``."""
+    return Mart(Model.read(spark, data_dir), Warehouse(spark, output_dir))
 
 
 def game_table_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the staged catalogue into the typed game table, the hub of the model."""
-    return _load(spark, data_dir, output_dir, schema.GAME).read(schema.GAME)
+    return open_mart(spark, data_dir, output_dir).load_games()
 
 
 def name_dimensions_load(
@@ -25,27 +28,18 @@ def name_dimensions_load(
 ) -> DataFrame:
     """Build the six name tables, and count each name's spellings and games."""
     games = Model.read(spark, data_dir).games
-    usage = (
-        mentions(games)
-        .select("app_id", "kind", "name_key")
-        .distinct()
-        .groupBy("kind", "name_key")
-        .agg(F.count("*").alias("games"))
-    )
-    names = with_name_ids(distinct_names(games).join(usage, ["kind", "name_key"]))
-    names = materialize(names, "names")
-    Warehouse(spark, output_dir).replace_all(
-        {table: as_name_table(names, kind) for kind, table in schema.NAME_TABLES.items()}
-    )
-    return names.select("kind", "name_key", "name_id", "name", "spellings", "games")
+    names = distinct_names(games).join(games_per_name(games), ["kind", "name_key"])
+    stored = replace_names(Warehouse(spark, output_dir), names)
+    return stored.select("kind", "name_key", "name_id", "name", "spellings", "games")
 
 
 def game_links_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the five comma lists into link tables between games and name ids."""
-    tables = {kind: schema.LINK_TABLES[kind] for kind in KINDS if kind != "language"}
-    mart = _load(spark, data_dir, output_dir, *tables.values())
-    links = {kind: mart.read(table).toDF("app_id", "name_id") for kind, table in tables.items()}
-    named = lookup(labelled_union("kind", links), mart.stored_names(tables), ["kind", "name_id"])
+    """Split the five comma lists into link tables between stored games and stored names."""
+    mart = open_mart(spark, data_dir, output_dir)
+    mart.load_games()
+    tables = mart.load_links([kind for kind in KINDS if kind != "language"])
+    links = {kind: rows.toDF("app_id", "name_id") for kind, rows in tables.items()}
+    named = lookup(labelled_union("kind", links), mart.stored_names(links), ["kind", "name_id"])
     return named.select("app_id", "kind", "name_key", "name_id")
 
 
@@ -53,9 +47,10 @@ def game_languages_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Parse the two bracketed language lists into one link table with a role."""
-    table = schema.LINK_TABLES["language"]
-    mart = _load(spark, data_dir, output_dir, table)
-    named = lookup(mart.read(table), mart.read(schema.NAME_TABLES["language"]), "language_id")
+    mart = open_mart(spark, data_dir, output_dir)
+    links = mart.load_links(["language"])["language"]
+    languages = mart.stored_names(["language"]).withColumnRenamed("name_id", "language_id")
+    named = lookup(links, languages, "language_id")
     return named.selectExpr("app_id", "role", "name_key as language_key", "language_id")
 
 
@@ -63,31 +58,29 @@ def game_platforms_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the three operating-system flags into link rows."""
-    return _load(spark, data_dir, output_dir, schema.GAME_PLATFORM).read(schema.GAME_PLATFORM)
+    mart = open_mart(spark, data_dir, output_dir)
+    mart.load_platforms()
+    return mart.load_game_platforms()
 
 
 def monthly_totals_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Type the site's monthly totals, the table that every fact points to."""
-    return _load(spark, data_dir, output_dir, schema.VIEWING_TOTAL).read(schema.VIEWING_TOTAL)
+    return open_mart(spark, data_dir, output_dir).load_totals()
 
 
 def monthly_facts_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Link the chart to the games by title key and load the fact table."""
-    return _load(spark, data_dir, output_dir, schema.VIEWING_MONTH).read(schema.VIEWING_MONTH)
+    """Link the chart by title key to the stored games and totals, and load the fact table."""
+    mart = open_mart(spark, data_dir, output_dir)
+    concurrently(spark, [mart.load_games, mart.load_totals])
+    return mart.load_facts()
 
 
 def review_entries_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Link the critic reviews to the games by title key, one entry per game and platform."""
-    return _load(spark, data_dir, output_dir, schema.REVIEW_ENTRY).read(schema.REVIEW_ENTRY)
-
-
-def _load(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: TableSpec) -> Mart:
-    mart = Mart(Model.read(spark, data_dir), Warehouse(spark, output_dir))
-    mart.load(*tables)
-    return mart
+    return open_mart(spark, data_dir, output_dir).load_reviews()

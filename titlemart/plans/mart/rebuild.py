@@ -27,7 +27,7 @@ def relational_elt(spark: SparkSession, data_dir: str, output_dir: str | None =
     log.info("Staging the delivery in %s", warehouse.folder)
     staged = stage_delivery(source_lines, warehouse)
     log.info("Filling the model")
-    Mart(Model(staged.__getitem__), warehouse).load(*MODEL_TABLES)
+    Mart(Model(staged.__getitem__), warehouse).load_all()
     counts = row_counts(warehouse, [*TEXT_STAGING.values(), *MODEL_TABLES])
     return counts.select("table_name", "row_count")
 
@@ -45,5 +45,5 @@ def mart_integrity(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _rebuilt(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     require_tables(spark, data_dir, TEXT_COLUMNS)
     warehouse = Warehouse(spark, output_dir)
-    Mart(Model.read(spark, data_dir), warehouse).load(*MODEL_TABLES)
+    Mart(Model.read(spark, data_dir), warehouse).load_all()
     return warehouse

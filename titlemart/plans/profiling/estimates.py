@@ -38,7 +38,7 @@ def approx_title_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.theta_sketch_agg("title_key", THETA_SIZE).alias("sketch"))
     )
     per_source = {
-        source: F.theta_union_agg(F.when(F.col("source_name") == source, F.col("sketch")), THETA_SIZE)
+        source: F.expr(f"theta_union_agg(if(source_name = '{source}', sketch, null), {THETA_SIZE})")
         for source in TITLE_SETS["all_three"]
     }
 

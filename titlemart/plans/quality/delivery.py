@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemart.functions import csv_records
 from titlemart.functions.base import named, or_empty
+from titlemart.functions.csv_records import decoded, has_byte_order_mark, without_byte_order_mark
 from titlemart.functions.text import trimmed
 from titlemart.operators.dedup import first_wins
-from titlemart.sources.delivery import parse_lines
+from titlemart.sources.delivery import (
+    FILE_KEY,
+    declared_encoding,
+    detected_encoding,
+    parse_lines,
+    with_detected_encoding,
+)
 from titlemart.sources.tables import read_table
 from titlemart.storage.warehouse import TableSpec, Warehouse
 
-FILE_KEY = ["source_name", "file_name"]
 # How far the loaded rows may be from the sender's rough count.
 TOLERANCE_PCT = 5
 
@@ -30,33 +35,36 @@ IRREGULAR_LINES = TableSpec(
 def source_file_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each delivered file: its size, records, detected encoding and header names."""
     lines = read_table(spark, data_dir, "source_lines")
-    encoding = (
-        F.when(F.bool_and(csv_records.is_utf8("raw_line")), "utf-8")
-        .when(F.bool_and(csv_records.is_cp1252("raw_line")), "cp1252")
-        .otherwise("latin-1")
-    )
     files = lines.groupBy(*FILE_KEY).agg(
         *named(
             size_bytes=F.sum(F.length("raw_line") + 1),
             data_lines=F.count_if(F.col("line_pos") > 1),
-            encoding=encoding,
+            encoding=detected_encoding(),
         )
     )
-    raw_header = csv_records.without_byte_order_mark("raw_line")
-    header = (
-        F.when(F.col("encoding") == "utf-8", csv_records.from_utf8(raw_header))
-        .when(F.col("encoding") == "cp1252", csv_records.from_cp1252(raw_header))
-        .otherwise(csv_records.from_latin1(raw_header))
-    )
+    header = decoded(without_byte_order_mark("raw_line"), "encoding")
     return files.join(_headers(lines), FILE_KEY, "left").select(
         *files.columns,
         *named(
-            has_bom=csv_records.has_byte_order_mark("raw_line"),
+            has_bom=has_byte_order_mark("raw_line"),
             header_names=or_empty(F.transform(F.split(header, ","), lambda name: trimmed(name))),
         ),
     )
 
 
+def misencoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the lines of files that did not come in their source's declared encoding.
+
+    Lists each data line that reads differently in its file's detected encoding, with the status
+    and fields that it has there.
+    """
+    lines = with_detected_encoding(read_table(spark, data_dir, "source_lines"))
+    suspects = lines.withColumn("declared", declared_encoding()).where("encoding != declared")
+    same_text = decoded("raw_line", "encoding").eqNullSafe(decoded("raw_line", "declared"))
+    recovered = parse_lines(suspects.where(~same_text))
+    return recovered.select("line_id", *FILE_KEY, "line_pos", "encoding", "status", "fields")
+
+
 def load_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -97,13 +97,12 @@ def constraint_violations(
 def duplicate_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find natural keys that several rows hold, and tell plain copies from conflicting versions.
 
-    Rows are compared by their SHA-256 digests, so long descriptions are not shuffled.
+    Rows are compared by 128-bit fingerprints, so long descriptions are not shuffled.
     """
     model = Model.read(spark, data_dir)
 
     def keyed(source: str, has_key: Column, key_parts: list[Column]) -> DataFrame:
-        content = F.expr(f"unhex(sha2(to_json(array({', '.join(TEXT_COLUMNS[source])})), 256))")
-        columns = named(key_text=F.concat_ws("|", *key_parts), content=content)
+        columns = named(key_text=F.concat_ws("|", *key_parts), content=_fingerprint(source))
         return model.table(source).where(has_key).select("line_no", *columns)
 
     rows = {source: keyed(source, *key) for source, key in _natural_keys().items()}
@@ -160,6 +159,14 @@ def bad_number_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("source_name", "column_name", *sums, "common_bad")
 
 
+def _fingerprint(source: str) -> Column:
+    """Two independent hashes of a row. They pass over nulls, so where those are is hashed too."""
+    values = ", ".join(TEXT_COLUMNS[source])
+    nulls = ", ".join(f"{column} is null" for column in TEXT_COLUMNS[source])
+    hashes = [F.expr(f"xxhash64({seed}, array({nulls}), array({values}))") for seed in (1, 2)]
+    return F.struct(*hashes)
+
+
 @built_once
 def _natural_keys() -> dict[str, tuple[Column, list[Column]]]:
     """By source: whether a row has a natural key, and the key's parts as text."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from titlemart.operators.sets import union_all
 from titlemart.plans.staging import typed_rows
-from titlemart.sources.delivery import loaded_records, parse_lines
+from titlemart.sources.delivery import broken_lines, loaded_records
 from titlemart.sources.tables import TEXT_COLUMNS, declare, read_table
 from titlemart.storage.warehouse import TableSpec, Warehouse
 
@@ -31,7 +31,10 @@ def broken_lines_table(load: str) -> TableSpec:
     return TableSpec(
         f"broken_{load}_lines",
         "Lines with an unknown source, invalid bytes or bad quoting.",
-        "line_id bigint, source_name string, file_name string, line_pos bigint, raw_line binary",
+        """
+        line_id bigint, source_name string, file_name string, line_pos bigint, reason string,
+        raw_line binary
+        """,
     )
 
 
@@ -94,5 +97,4 @@ def _store(
     warehouse: Warehouse, tables: Mapping[TableSpec, DataFrame], lines: DataFrame, load: str
 ) -> list[DataFrame]:
     """Replace the staging tables and, last in the result, the load's table of broken lines."""
-    broken = parse_lines(lines).where("status = 'broken'")
-    return warehouse.replace_all({**tables, broken_lines_table(load): broken})
+    return warehouse.replace_all({**tables, broken_lines_table(load): broken_lines(lines)})

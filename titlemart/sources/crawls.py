@@ -19,6 +19,7 @@ from titlemart.functions.json_values import (
 )
 from titlemart.functions.numbers import as_integer
 from titlemart.operators.dedup import last_wins
+from titlemart.operators.spreading import use_idle_cores
 
 # The declared fields of a listing, by what they hold.
 PROSE_FIELDS = ("name", "release_date", "estimated_owners", "about_the_game", "header_image")
@@ -47,9 +48,9 @@ def raw_listings(dumps: DataFrame) -> DataFrame:
     """One row per dump and game: ``dump_id``, ``fetched_at``, ``app_id``, the token ``listing``.
 
     Members that are not an object under an integer name are skipped, and of an id that a body
-    gives twice the last listing counts. Nothing is shuffled.
+    gives twice the last listing counts. Both are settled within the dump's row.
     """
-    return dumps.select("dump_id", "fetched_at", _each_listing())
+    return use_idle_cores(dumps, "dump_id").select("dump_id", "fetched_at", _each_listing())
 
 
 def listings(dumps: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:

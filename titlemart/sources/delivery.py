@@ -1,4 +1,4 @@
-"""Records from a delivery of CSV lines. Every line stands alone, so nothing is shuffled."""
+"""Records from a delivery of CSV lines. Every line stands alone, so parsing shuffles nothing."""
 
 from __future__ import annotations
 
@@ -7,30 +7,42 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.base import built_once, with_column_once
 from titlemart.functions.csv_records import (
-    from_cp1252,
-    from_utf8,
+    decoded,
+    is_cp1252,
     is_utf8,
     split_record,
     without_final_cr,
 )
+from titlemart.operators.joins import lookup
 from titlemart.sources.tables import TEXT_COLUMNS
 
-# The chart is delivered in Windows-1252, all other sources in UTF-8.
-CP1252_SOURCES = ("monthly_stats",)
+FILE_KEY = ["source_name", "file_name"]
+
+# The encoding that each source is meant to be delivered in.
+DECLARED_ENCODINGS = {
+    "catalogue": "utf-8",
+    "monthly_stats": "cp1252",
+    "monthly_totals": "utf-8",
+    "critic_reviews": "utf-8",
+}
 
 
 def parse_lines(source_lines: DataFrame) -> DataFrame:
     """The data lines, headers left out, with their ``fields``, ``status`` and its ``reason``.
 
     A line is ``broken`` if its source is unknown, its bytes are not valid or it breaks the quoting.
-    Otherwise it is ``ok``, ``short`` or ``long`` by its number of fields.
+    Otherwise it is ``ok``, ``short`` or ``long`` by its number of fields. Bytes are read in their
+    source's declared encoding, unless the lines bring an ``encoding`` of their own.
     """
-    decoded = (
+    if "encoding" not in source_lines.columns:
+        source_lines = source_lines.withColumn("encoding", declared_encoding())
+    is_known = F.col("source_name").isin(*TEXT_COLUMNS)
+    texts = (
         source_lines.where("line_pos > 1")
         .withColumn("line", without_final_cr("raw_line"))
-        .withColumn("line", _decoded("line"))
+        .withColumn("line", F.when(is_known, decoded("line", "encoding")))
     )
-    split = with_column_once(decoded, "fields", split_record("line")).drop("line")
+    split = with_column_once(texts, "fields", split_record("line")).drop("line")
     return split.withColumn("status", _status()).withColumn("reason", _reason())
 
 
@@ -46,19 +58,47 @@ def loaded_records(source_lines: DataFrame, source: str, *carried: str) -> DataF
     return loaded.selectExpr("line_id as line_no", "status", *columns, *carried)
 
 
+def broken_lines(source_lines: DataFrame) -> DataFrame:
+    """The data lines that no load can use."""
+    may_break = (
+        F.col("raw_line").cast("string").contains('"')
+        | ~is_utf8("raw_line")
+        | ~F.col("source_name").isin(*TEXT_COLUMNS)
+    )
+    return parse_lines(source_lines.where(may_break)).where("status = 'broken'")
+
+
+@built_once
+def declared_encoding() -> Column:
+    """The encoding that a line's source is meant to have; null for an unknown source."""
+    return _by_source(DECLARED_ENCODINGS)
+
+
 @built_once
-def _decoded(raw: str) -> Column:
+def detected_encoding() -> Column:
+    """An aggregate over a file's lines: the first encoding in which all its bytes are valid."""
+    return (
+        F.when(F.bool_and(is_utf8("raw_line")), "utf-8")
+        .when(F.bool_and(is_cp1252("raw_line")), "cp1252")
+        .otherwise("latin-1")
+    )
+
+
+def with_detected_encoding(source_lines: DataFrame) -> DataFrame:
+    """The lines with their file's detected ``encoding``, in which a load will then read them."""
+    files = source_lines.groupBy(*FILE_KEY).agg(detected_encoding().alias("encoding"))
+    return lookup(source_lines, files, FILE_KEY)
+
+
+def _by_source(values: dict) -> Column:
     source = F.col("source_name")
-    as_utf8 = F.when(source.isin(*TEXT_COLUMNS), from_utf8(raw))
-    return F.when(source.isin(*CP1252_SOURCES), from_cp1252(raw)).otherwise(as_utf8)
+    return F.coalesce(*[F.when(source == name, value) for name, value in values.items()])
 
 
 @built_once
 def _status() -> Column:
     found = F.size("fields")
-    expected = F.coalesce(
-        *[F.when(F.col("source_name") == name, len(text)) for name, text in TEXT_COLUMNS.items()]
-    )
+    expected = _by_source({source: len(columns) for source, columns in TEXT_COLUMNS.items()})
     return (
         F.when(F.col("fields").isNull(), "broken")
         .when(found < expected, "short")
@@ -69,12 +109,12 @@ def _status() -> Column:
 
 @built_once
 def _reason() -> Column:
-    source, status = F.col("source_name"), F.col("status")
+    status = F.col("status")
     return (
         F.when(status == "ok", None)
         .when(status == "short", "too few fields")
         .when(status == "long", "too many fields")
-        .when(~source.isin(*TEXT_COLUMNS), "unknown source")
-        .when(~source.isin(*CP1252_SOURCES) & ~is_utf8("raw_line"), "invalid UTF-8")
+        .when(~F.col("source_name").isin(*TEXT_COLUMNS), "unknown source")
+        .when((F.col("encoding") == "utf-8") & ~is_utf8("raw_line"), "invalid UTF-8")
         .otherwise("bad quoting")
     )

@@ -56,10 +56,6 @@ SCHEMAS = STAGED_SCHEMAS | {
     "title_labels": "pair_id bigint, source_title string, store_title string, same_game boolean",
 }
 
-# Spark reads at least 4 MB of a file per task. That much compressed text takes seconds to parse.
-SMALLEST_SPLIT_BYTES = 4 << 20
-PARSING_TASK_BYTES = 256 << 10
-
 
 class MissingInputError(FileNotFoundError):
     """A job's input is absent."""
@@ -80,7 +76,7 @@ def require_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     require_tables(spark, data_dir, [name])
-    return _use_idle_cores(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(
@@ -97,11 +93,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores files that are a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(path)
-
-
-def _use_idle_cores(table: DataFrame) -> DataFrame:
-    """Spread a table whose scan would leave most cores idle. Larger ones are not shuffled."""
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // PARSING_TASK_BYTES)
-    splits = 1 + size // SMALLEST_SPLIT_BYTES
-    return table.repartition(tasks, table.columns[0]) if tasks > 2 * splits else table

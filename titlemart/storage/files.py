@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+_WRITE_BYTES = 1 << 20
+
 
 def join_path(folder: object, *names: str) -> str:
     """Join the parts of a path or URI."""
@@ -41,9 +43,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
     """Write a UTF-8 file meant for people, such as a report, one piece at a time."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
+    stream, pending = file_system.create(location, True), bytearray()
     try:
         for piece in pieces:
-            stream.write(piece.encode("utf-8"))
+            pending += piece.encode("utf-8")
+            if len(pending) >= _WRITE_BYTES:
+                stream.write(pending)
+                pending.clear()
+        stream.write(pending)
     finally:
         stream.close()

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,14 +39,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, store them, and return a scan of the stored copy."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a copy that is not needed beyond the ``with`` block."""
+    folder = new_folder(rows.sparkSession, label)
+    try:
+        yield _stored(rows, folder)
+    finally:
+        _release(rows.sparkSession, folder)
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folders that ``new_folder`` gave this process; results read from them expire."""
-    while _own_folders:
-        file_system, location = locate(spark, _own_folders.pop())
-        file_system.delete(location, True)
+    for folder in list(_own_folders):
+        _release(spark, folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _release(spark: SparkSession, folder: str) -> None:
+    _own_folders.remove(folder)
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)

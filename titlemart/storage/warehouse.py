@@ -22,7 +22,7 @@ from titlemart.operators.merge import upsert
 from titlemart.operators.sets import no_rows
 from titlemart.session import concurrently
 from titlemart.storage.files import exists, join_path, list_names
-from titlemart.storage.scratch import materialize, new_folder
+from titlemart.storage.scratch import materialized, new_folder
 
 BUCKETS_SETTING = "spark.titlemart.buckets"
 DEFAULT_BUCKETS = 8
@@ -128,6 +128,10 @@ class StoredTable:
         self._commit(rows, "replace", None)
         return self.read()
 
+    def replace_partitions(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Make the rows the whole content of the partitions that they fall into."""
+        self._commit(rows, "partitions" if self._part else "replace", batch)
+
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add the rows, and return just the added ones as stored."""
         return self._scan([self._folder_of(batch) or self._commit(rows, "append", batch)])
@@ -149,17 +153,18 @@ class StoredTable:
             self._commit(updates, "replace", batch)
             return
         combine = combine or partial(upsert, key=self.spec.key)
-        updates = materialize(self._conform(updates), "updates")
-        merged = combine(self.read_around(updates), updates)
-        self._commit(merged, "partitions" if self._part else "replace", batch)
+        with materialized(self._conform(updates), "updates") as changes:
+            self.replace_partitions(combine(self.read_around(changes), changes), batch)
 
-    def compact(self) -> None:
-        """Rewrite the table as one commit, after many appends or merges."""
+    def compact(self) -> list[str]:
+        """Rewrite the table as one commit. Returns the earlier commits, which may now expire."""
+        earlier = [join_path(self.folder, commit[0]) for commit in self._started_commits()]
         batch, _ = self._last_batch()
         self._commit(self.read(), "replace", batch)
+        return earlier
 
     def live_folders(self) -> list[str]:
-        """The folders whose files make up the table. All others may be expired."""
+        """The folders whose files make up the table."""
         live: list[str] = []
         replaced: set[str] = set()
         for commit in self._finished_commits():

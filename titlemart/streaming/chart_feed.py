@@ -58,6 +58,7 @@ LEADERBOARD = TableSpec(
     "year int, month int, position int, title_key string, hours_watched bigint, versions bigint",
     key=(*PERIOD, "position"),
 )
+TABLES = (LIVE_FACTS, ARRIVED_LINES, DAILY_ARRIVALS, HOUR_VERSIONS, LEADERBOARD)
 
 
 def stream_monthly_facts(

@@ -13,7 +13,7 @@ from titlemart.plans.documents.collection import STORE_COLUMNS, store_documents
 from titlemart.session import concurrently
 from titlemart.sources.crawls import CRAWL_ORDER, listings, unreadable_dumps
 from titlemart.sources.tables import SCHEMAS, stream_table
-from titlemart.storage.scratch import materialize
+from titlemart.storage.scratch import materialized
 from titlemart.storage.warehouse import TableSpec, Warehouse
 from titlemart.streaming.runner import catch_up
 
@@ -43,6 +43,7 @@ TITLE_MATCHES = TableSpec(
     key=("app_id", "title_key"),
     bucket_by="title_key",
 )
+TABLES = (LIVE_DOCUMENTS, UNREADABLE_ARRIVALS, TITLE_SIGHTINGS, TITLE_MATCHES)
 
 
 def stream_document_upsert(
@@ -84,10 +85,10 @@ def stream_title_matches(
     sightings = warehouse[TITLE_SIGHTINGS]
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        arrived = materialize(_earliest_sightings(rows), "sightings")
-        sightings.merge(arrived, _earliest_sightings, batch)
-        touched = with_parent(sightings.read_around(arrived), arrived, ["title_key"])
-        warehouse[TITLE_MATCHES].merge(_matches(touched), batch=batch)
+        with materialized(_earliest_sightings(rows), "sightings") as arrived:
+            sightings.merge(arrived, _earliest_sightings, batch)
+            touched = with_parent(sightings.read_around(arrived), arrived, ["title_key"])
+            warehouse[TITLE_MATCHES].merge(_matches(touched), batch=batch)
 
     crawls = stream_table(spark, data_dir, "catalogue_json", files_per_batch)
     chart = stream_table(spark, data_dir, "monthly_stats", files_per_batch)
