@@ -48,24 +48,30 @@ class StudioWeb:
 
     def partner_counts(self) -> DataFrame:
         """Every ``studio`` with its number of distinct ``partners``."""
-        pairs = self.small_pairs().select("studio", "partner")
+        pairs = self.small_pairs().select("studio", "partner").distinct()
         tallies = [self.members.selectExpr("studio", "0 as partners")]
         if self.has_large_rosters:
-            # A studio's largest roster is counted by its size. Only partners outside it are listed.
-            homes = self.large_members.groupBy("studio").agg(
-                *named(home=F.expr("max_by(roster, struct(size, roster))"), size=F.max("size"))
-            )
-            tallies.append(homes.selectExpr("studio", "size - 1 as partners"))
-            homes = homes.drop("size")
-            fellows = self.large_members.selectExpr("roster", "studio as partner")
-            away = lookup(self.large_members, homes, "studio").where("roster != home")
-            pairs = pairs.unionByName(away.join(fellows, "roster").select("studio", "partner"))
-            pairs = lookup(pairs.distinct(), homes, "studio", "left").join(
-                fellows.withColumnRenamed("roster", "home"), ["home", "partner"], "left_anti"
-            )
-        tallies.append(pairs.distinct().selectExpr("studio", "1 as partners"))
+            cohorts, meetings = self._cohorts()
+            reach = meetings.groupBy("cohort").agg(F.expr("sum(other_size) - 1 as partners"))
+            tallies.append(lookup(cohorts, reach, "cohort").drop("cohort"))
+            pairs = lookup(pairs, cohorts, "studio", "left")
+            pairs = lookup(pairs, cohorts.toDF("partner", "other"), "partner", "left")
+            pairs = lookup(pairs, meetings, ["cohort", "other"], "left_anti")
+        tallies.append(pairs.selectExpr("studio", "1 as partners"))
         return union_all(tallies).groupBy("studio").agg(F.sum("partners").alias("partners"))
 
+    def _cohorts(self) -> tuple[DataFrame, DataFrame]:
+        """Each studio's ``cohort``, and the ``other`` cohorts that it meets on a large roster.
+
+        Studios on exactly the same large rosters form a cohort, named by a 128-bit fingerprint of
+        those rosters. They have the same partners there, so only cohorts need to be paired.
+        """
+        hashes = [F.expr(f"bit_xor(xxhash64({seed}, roster))") for seed in (1, 2)]
+        cohorts = self.large_members.groupBy("studio").agg(F.array(*hashes).alias("cohort"))
+        seats = lookup(self.large_members, cohorts, "studio").groupBy("roster", "cohort").count()
+        others = seats.toDF("roster", "other", "other_size")
+        return cohorts, seats.join(others, "roster").drop("roster", "count").distinct()
+
 
 def studio_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group studios into networks connected through shared games, named by their first studio."""
