@@ -7,7 +7,8 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tests.tables import write_tables
 from titlemart.expected_sql import expected_sql
-from titlemart.plans.networks.studios import SMALL_ROSTER, studio_influence, studio_networks
+from titlemart.operators.rosters import SMALL_ROSTER
+from titlemart.plans.networks.studios import studio_influence, studio_networks
 from titlemart.plans.networks.tags import similar_games_by_tags
 
 

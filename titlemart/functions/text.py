@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -101,10 +99,8 @@ def name_key(name: Column) -> Column:
 @column_function
 def split_list(text: Column, padding: str = WHITE_SPACE) -> Column:
     """The elements of a comma list without their padding; blank elements and null give none."""
-    pad = re.escape(padding)
-    separator = f"(?<![{pad}])[{pad}]*+,[{pad},]*+"
-    inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(padding + ","))
-    return F.array_remove(F.split(inner, separator), "")
+    elements = F.split(F.coalesce(text, F.lit("")), ",")
+    return F.array_remove(F.transform(elements, lambda raw: F.btrim(raw, F.lit(padding))), "")
 
 
 @column_function

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.operators.joins import lookup
@@ -43,6 +44,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def component_summaries(nodes: DataFrame, edges: DataFrame, summary: Sequence[Column]) -> DataFrame:
+    """Give each row of ``nodes`` the ``summary`` aggregates over its component's rows.
+
+    A ``node`` without edges is a component of its own.
+    """
+    labelled = nodes.join(connected_components(edges), "node", "left")
+    own_label = F.coalesce("component", "node")
+    members = materialize(labelled.withColumn("component", own_label), "components")
+    return lookup(members, members.groupBy("component").agg(*summary), "component")
+
+
 def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
     def lowest(offers: DataFrame) -> DataFrame:
         choice = F.min_by("component", F.xxhash64(F.lit(seed), "component"))

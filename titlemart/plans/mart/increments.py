@@ -62,7 +62,7 @@ def monthly_facts_append(
     """
     mart = open_mart(spark, data_dir, output_dir)
     rows, early = mart.model.table("monthly_stats"), is_before("received_at", cutoff)
-    concurrently(spark, [mart.load_games, mart.load_totals])
+    mart.load_totals()
     stored = mart.warehouse[VIEWING_MONTH].replace(mart.facts_of(chart_entries(rows.where(early))))
     added = append_facts(mart, rows.where(~early))
     both = labelled_union("origin", {"stored": stored, "added": added})

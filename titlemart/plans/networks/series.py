@@ -10,7 +10,7 @@ from titlemart.functions.text import list_keys
 from titlemart.model import Model
 from titlemart.model.games import titled
 from titlemart.operators.fuzzy import longest_stems
-from titlemart.operators.graph import connected_components
+from titlemart.operators.graph import component_summaries
 from titlemart.operators.joins import lookup
 from titlemart.storage.scratch import materialize
 
@@ -23,19 +23,13 @@ def game_series(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "games",
     )
-    components = connected_components(_links(games)).withColumnRenamed("node", "app_id")
-    members = materialize(
-        games.join(components, "app_id", "left").selectExpr(
-            "app_id", "release_date", "coalesce(component, app_id) as component"
-        ),
-        "series-members",
+    summary = named(
+        series_id=F.min("node"), series_size=F.count("*"), first_release=F.min("release_date")
     )
-    series = members.groupBy("component").agg(
-        *named(
-            series_id=F.min("app_id"), series_size=F.count("*"), first_release=F.min("release_date")
-        )
+    nodes = games.selectExpr("app_id as node", "release_date")
+    return component_summaries(nodes, _links(games), summary).selectExpr(
+        "node as app_id", "series_id", "series_size", "first_release"
     )
-    return lookup(members, series, "component").select("app_id", *series.columns[1:])
 
 
 def _links(games: DataFrame) -> DataFrame:

@@ -1,9 +1,4 @@
-"""The web of developers and publishers that share games.
-
-The studios of one game form a roster, and all of them are each other's partners. Equal rosters
-are counted once. Only small rosters are written out as pairs; a large one stays a membership list
-and is handled exactly through that, so one game with thousands of studios costs linear work.
-"""
+"""The web of developers and publishers that share games."""
 
 from __future__ import annotations
 
@@ -13,149 +8,29 @@ from pyspark.sql import functions as F
 from titlemart.functions.base import named
 from titlemart.functions.text import list_keys
 from titlemart.model import Model
-from titlemart.operators.graph import connected_components
-from titlemart.operators.joins import lookup
-from titlemart.operators.sets import union_all
-from titlemart.session import concurrently
-from titlemart.storage.scratch import materialize
+from titlemart.operators.graph import component_summaries
+from titlemart.operators.rosters import RosterGraph
 
-SMALL_ROSTER = 16
 DAMPING, ITERATIONS = 0.85, 20
-ITERATIONS_PER_WRITE = 5
-
-
-class StudioWeb:
-    """The distinct rosters of a set of games: ``roster`` (an id), ``studios`` and ``games``."""
-
-    def __init__(self, games: DataFrame):
-        studios = F.sort_array(list_keys(F.concat_ws(",", "developers", "publishers")))
-        rosters = games.groupBy(studios.alias("studios")).agg(
-            *named(roster=F.min("app_id"), games=F.count("*"))
-        )
-        self.rosters = materialize(rosters.withColumn("size", F.size("studios")), "rosters")
-        self.members = self.rosters.selectExpr("explode(studios) studio", "roster", "size", "games")
-        self.large_members = self.members.where(F.col("size") > SMALL_ROSTER)
-        self.has_large_rosters = not self.large_members.isEmpty()
-
-    def small_pairs(self) -> DataFrame:
-        """``studio``, ``partner`` and ``games`` for each small roster that lists both."""
-        return (
-            self.rosters.where(F.col("size") <= SMALL_ROSTER)
-            .selectExpr("explode(studios) as studio", "studios", "games")
-            .selectExpr("studio", "explode(studios) as partner", "games")
-            .where("studio != partner")
-        )
 
-    def partner_counts(self) -> DataFrame:
-        """Every ``studio`` with its number of distinct ``partners``."""
-        pairs = self.small_pairs().select("studio", "partner").distinct()
-        tallies = [self.members.selectExpr("studio", "0 as partners")]
-        if self.has_large_rosters:
-            cohorts, meetings = self._cohorts()
-            reach = meetings.groupBy("cohort").agg(F.expr("sum(other_size) - 1 as partners"))
-            tallies.append(lookup(cohorts, reach, "cohort").drop("cohort"))
-            pairs = lookup(pairs, cohorts, "studio", "left")
-            pairs = lookup(pairs, cohorts.toDF("partner", "other"), "partner", "left")
-            pairs = lookup(pairs, meetings, ["cohort", "other"], "left_anti")
-        tallies.append(pairs.selectExpr("studio", "1 as partners"))
-        return union_all(tallies).groupBy("studio").agg(F.sum("partners").alias("partners"))
 
-    def _cohorts(self) -> tuple[DataFrame, DataFrame]:
-        """Each studio's ``cohort``, and the ``other`` cohorts that it meets on a large roster.
-
-        Studios on exactly the same large rosters form a cohort, named by a 128-bit fingerprint of
-        those rosters. They have the same partners there, so only cohorts need to be paired.
-        """
-        hashes = [F.expr(f"bit_xor(xxhash64({seed}, roster))") for seed in (1, 2)]
-        cohorts = self.large_members.groupBy("studio").agg(F.array(*hashes).alias("cohort"))
-        seats = lookup(self.large_members, cohorts, "studio").groupBy("roster", "cohort").count()
-        others = seats.toDF("roster", "other", "other_size")
-        return cohorts, seats.join(others, "roster").drop("roster", "count").distinct()
+def studio_web(games: DataFrame) -> RosterGraph:
+    """The graph in which the studios of one game, in either role, are each other's partners."""
+    studios = list_keys(F.concat_ws(",", "developers", "publishers"))
+    return RosterGraph(games.select(*named(roster="app_id", names=studios)))
 
 
 def studio_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group studios into networks connected through shared games, named by their first studio."""
-    web = StudioWeb(Model.read(spark, data_dir).games)
-    stars = web.rosters.where("size > 1").selectExpr(
-        "studios[0] as a", "explode(slice(studios, 2, size)) as b"
-    )
-    partners, components = concurrently(
-        spark,
-        [
-            lambda: materialize(web.partner_counts(), "partners"),
-            lambda: connected_components(stars).withColumnRenamed("node", "studio"),
-        ],
-    )
-    studios = materialize(
-        partners.join(components, "studio", "left").withColumn(
-            "component", F.coalesce("component", "studio")
-        ),
-        "studios",
-    )
-    networks = studios.groupBy("component").agg(
-        *named(network=F.min("studio"), network_size=F.count("*"))
-    )
-    return lookup(studios, networks, "component").select(
-        "studio", "network", "network_size", "partners"
+    web = studio_web(Model.read(spark, data_dir).games)
+    summary = named(network=F.min("name"), network_size=F.count("*"))
+    studios = component_summaries(web.nodes, web.spanning_edges(), summary)
+    return studios.join(web.partner_counts(), "node", "left").selectExpr(
+        "name as studio", "network", "network_size", "coalesce(partners, 0) as partners"
     )
 
 
 def studio_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank studios by PageRank over shared games, after 20 iterations with a damping of 0.85."""
-    web = StudioWeb(Model.read(spark, data_dir).games)
-    studios = materialize(
-        web.members.groupBy("studio").agg(
-            *named(games=F.sum("games"), strength=F.expr("sum(games * (size - 1))"))
-        ),
-        "studios",
-    )
-    count, loners = studios.selectExpr("count(*)", "count_if(strength = 0)").first()
-    flows, relays = _flows(web, studios)
-
-    # Studios without partners share their score with all and only receive what all receive. They
-    # thus have one common score, which is also what every other studio gets besides its inflow.
-    count = max(count, 1)
-    common = 1 / count
-    scores = studios.where("strength > 0").select("studio", F.lit(common).alias("influence"))
-    for done in range(1, ITERATIONS + 1):
-        common = (1 - DAMPING + DAMPING * loners * common) / count
-        received = _summed(lookup(flows, scores, "studio"))
-        if relays:
-            received = _summed(lookup(relays, received, "studio"))
-        scores = received.withColumn("influence", common + DAMPING * F.col("influence"))
-        if done % ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores, "scores")
-    influence = F.coalesce("influence", F.lit(common)).alias("influence")
-    return studios.join(scores, "studio", "left").select("studio", "games", influence)
-
-
-def _summed(sent: DataFrame) -> DataFrame:
-    inflow = F.expr("sum(share * influence) as influence")
-    return sent.groupBy(F.col("partner").alias("studio")).agg(inflow)
-
-
-def _flows(web: StudioWeb, studios: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The ``share`` of its score that a ``studio`` sends to a ``partner``, in one or two steps.
-
-    A large roster acts as a hub: members send to it once, and the second step relays the sum to
-    every member. A negative flow from each member to itself takes out its own contribution.
-    """
-    weights, relays = web.small_pairs(), None
-    if web.has_large_rosters:
-        # No studio's name holds a comma.
-        members = web.large_members.withColumn("hub", F.expr("concat(',', roster)"))
-        weights = union_all(
-            [
-                weights,
-                members.selectExpr("studio", "hub as partner", "games"),
-                members.selectExpr("studio", "studio as partner", "-games as games"),
-            ]
-        )
-        kept = studios.where("strength > 0").selectExpr("studio", "studio as partner")
-        relays = members.selectExpr("hub as studio", "studio as partner").unionByName(kept)
-        relays = materialize(relays.withColumn("share", F.lit(1.0)), "relays")
-    weights = weights.groupBy("studio", "partner").agg(F.sum("games").alias("weight"))
-    shares = lookup(weights, studios, "studio").selectExpr(
-        "studio", "partner", "weight / strength as share"
-    )
-    return materialize(shares, "flows"), relays
+    ranked = studio_web(Model.read(spark, data_dir).games).page_rank(DAMPING, ITERATIONS)
+    return ranked.selectExpr("name as studio", "rosters as games", "score as influence")

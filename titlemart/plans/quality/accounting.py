@@ -48,11 +48,12 @@ def _ledger(model: Model) -> DataFrame:
     Lines meet the chart entries on ``line_no``, so a title with very many rows is no hot key.
     """
     traits = named(
-        has_title=has_title_key("game"),
-        has_period=has_period(),
-        hours_watched=as_count("hours_watched", 0),
+        copies=F.count("*"),
+        has_title=F.max(has_title_key("game")),
+        has_period=F.max(has_period()),
+        hours_watched=F.max(as_count("hours_watched", 0)),
     )
-    lines = model.table("monthly_stats").groupBy("line_no", *traits).count()
+    lines = model.table("monthly_stats").groupBy("line_no").agg(*traits)
     entries = (
         with_site_hours(model.chart_entries, model.totals, "left")
         .join(games_per_title(model.games), "title_key", "left")
@@ -73,7 +74,7 @@ def _ledger(model: Model) -> DataFrame:
             "line_no",
             "hours_watched",
             "games",
-            "stack(2, own_outcome, 1L, 'resent', count - 1) as (outcome, row_count)",
+            "stack(2, own_outcome, 1L, 'resent', copies - 1) as (outcome, row_count)",
         )
         .where("row_count > 0")
     )

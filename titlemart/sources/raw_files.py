@@ -13,12 +13,7 @@ from titlemart.operators.ranking import running_sum
 from titlemart.operators.sets import labelled_union
 from titlemart.operators.surrogate_keys import assign_ids
 from titlemart.sources.delivery import loaded_records
-from titlemart.sources.tables import (
-    SCHEMAS,
-    TEXT_COLUMNS,
-    MissingInputError,
-    table_path,
-)
+from titlemart.sources.tables import SCHEMAS, TEXT_COLUMNS, MissingInputError, table_path
 from titlemart.storage.files import exists, join_path
 from titlemart.storage.scratch import materialize
 
@@ -156,13 +151,17 @@ def _cut_into_dumps(pieces: DataFrame, games_per_dump: int) -> DataFrame:
         {
             "brackets": F.regexp_replace(reopened, '"[^"]*+"?', ""),
             "ends_in_string": F.expr("(sum_before + amount) % 2 = 1"),
+            "balanced": F.expr("sum_of_all % 2 = 0"),
         }
     )
     rows = with_sum_before(rows, "length(brackets) - 2 * length(translate(brackets, '{[', ''))")
+    rows = rows.withColumn("balanced", F.expr("balanced and sum_of_all = 0"))
     rows = with_sum_before(rows, "int(sum_before + amount = 1 and not ends_in_string)")
-    fragments = rows.groupBy(
-        "file_name", F.expr(f"sum_before div {games_per_dump} as dump")
-    ).agg(F.expr("array_join(sort_array(collect_list(struct(position, text))).text, '') as text"))
+
+    # A damaged file may never come back to that depth, so it is cut anywhere.
+    dump = F.expr(f"if(balanced, sum_before, position) div {games_per_dump} as dump")
+    joined = F.expr("array_join(sort_array(collect_list(struct(position, text))).text, '') as text")
+    fragments = rows.groupBy("file_name", dump).agg(joined)
     return _as_objects(materialize(fragments, "json-fragments"))
 
 

@@ -35,8 +35,8 @@ LIVE_FACTS = replace(
 )
 ARRIVED_LINES = TableSpec(
     "arrived_lines",
-    "Per batch, the lines that arrived and in how many copies.",
-    "day_no int, line_no bigint, has_title boolean, delay int, copies bigint",
+    "What the monitor needs of every row that arrived.",
+    "day_no int, line_no bigint, has_title boolean, delay int",
 )
 DAILY_ARRIVALS = TableSpec(
     "daily_arrivals",
@@ -95,8 +95,7 @@ def stream_arrival_monitor(
     warehouse = Warehouse(spark, output_dir)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        lines = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        touched_days = log_and_revisit(warehouse[ARRIVED_LINES], lines, batch, "day_no")
+        touched_days = log_and_revisit(warehouse[ARRIVED_LINES], rows, batch, "day_no")
         warehouse[DAILY_ARRIVALS].merge(_daily_counts(touched_days), batch=batch)
 
     traits = named(
@@ -123,7 +122,7 @@ def stream_monthly_leaders(
     warehouse = Warehouse(spark, output_dir)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        touched_months = log_and_revisit(warehouse[HOUR_VERSIONS], rows.distinct(), batch, "at")
+        touched_months = log_and_revisit(warehouse[HOUR_VERSIONS], rows, batch, "at")
         warehouse[LEADERBOARD].merge(_leaders(touched_months), partial(upsert, key=PERIOD), batch)
 
     feed = stream_table(spark, data_dir, "monthly_stats", files_per_batch)
@@ -133,9 +132,7 @@ def stream_monthly_leaders(
 
 
 def _daily_counts(arrived: DataFrame) -> DataFrame:
-    lines = arrived.groupBy("day_no", "line_no", "has_title", "delay").agg(
-        F.sum("copies").alias("copies")
-    )
+    lines = arrived.groupBy(*arrived.columns).agg(F.count("*").alias("copies"))
     return lines.groupBy(F.date_from_unix_date("day_no").alias("received_day")).agg(
         *named(
             lines=F.count("*"),
