@@ -172,6 +172,21 @@ def test_the_showcase_is_the_first_wanted_title_that_all_sources_hold(spark, tmp
     assert total["id"] == {"year": 2020, "month": 5}
 
 
+def test_reviews_that_are_too_many_for_the_example_file_are_stored_beside_it(spark, tmp_path):
+    count = showcase.MAX_EMBEDDED_REVIEWS + 1
+    data_dir = write_tables(
+        tmp_path,
+        wanted_titles=[{"title": "Moss"}],
+        catalogue=[{"app_id": "1", "name": "Moss"}],
+        monthly_stats=[{"game": "Moss"}],
+        critic_reviews=[{"name": "Moss"}] * count,
+    )
+    summary = showcase.showcase_document(spark, data_dir, tmp_path).first()
+    assert (summary.review_count, summary.timeline) == (count, [])
+    document = json.loads((tmp_path / showcase.GAME_EXAMPLE).read_text(encoding="utf-8"))
+    assert spark.read.json(document["reviews_in"]).count() == count
+
+
 def test_the_showcase_says_so_when_no_title_qualifies(spark, empty_dir, caplog):
     assert showcase.showcase_document(spark, empty_dir).isEmpty()
     assert "No wanted title" in caplog.text

@@ -24,7 +24,7 @@ from titlemart.storage.warehouse import StoredTable, Warehouse
 def test_the_rebuilt_model_keeps_all_keys_and_has_no_orphans(spark, odd_dir):
     report = mart_integrity(spark, odd_dir).collect()
     assert {row.breaches for row in report} == {0}
-    kinds = Counter(row.constraint.split("_")[0] for row in report)
+    kinds = Counter(row.rule.split("_")[0] for row in report)
     assert kinds == {"primary": len(MODEL_TABLES), "unique": 6, "parent": 17}
 
 

@@ -7,9 +7,7 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemart.model.games import games
-from titlemart.model.reviews import review_entries
-from titlemart.model.viewing import chart_entries, totals
+from titlemart.model import games, reviews, viewing
 from titlemart.sources.tables import read_table
 
 
@@ -31,19 +29,19 @@ class Model:
     @cached_property
     def games(self) -> DataFrame:
         """One typed row per store id."""
-        return games(self.table("catalogue"))
+        return games.games(self.table("catalogue"))
 
     @cached_property
     def chart_entries(self) -> DataFrame:
         """One typed row per title key and month of the chart."""
-        return chart_entries(self.table("monthly_stats"))
+        return viewing.chart_entries(self.table("monthly_stats"))
 
     @cached_property
     def totals(self) -> DataFrame:
         """One typed row per month with the whole site's figures."""
-        return totals(self.table("monthly_totals"))
+        return viewing.totals(self.table("monthly_totals"))
 
     @cached_property
     def review_entries(self) -> DataFrame:
         """One typed row per title key and review platform."""
-        return review_entries(self.table("critic_reviews"))
+        return reviews.review_entries(self.table("critic_reviews"))

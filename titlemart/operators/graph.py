@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from titlemart.operators.joins import lookup
 from titlemart.storage.scratch import materialize
 
-HOPS_PER_CONTRACTION = 3
+# A hop is one join over all edges, so it costs far less after the first contraction.
+FIRST_HOPS, LATER_HOPS = 3, 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = materialize(edges.select("a", "b"), "edges")
     for seed in count():
-        names = materialize(_lowest_nearby(edges, seed), "node-names")
+        hops = LATER_HOPS if seed else FIRST_HOPS
+        names = materialize(_lowest_nearby(edges, hops, seed), "node-names")
         renamings.append(names)
         for end in ("a", "b"):
             renamed = lookup(edges, names.withColumnRenamed("node", end), end)
@@ -44,7 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def component_summaries(nodes: DataFrame, edges: DataFrame, summary: Sequence[Column]) -> DataFrame:
+def component_summaries(
+    nodes: DataFrame, edges: DataFrame, summary: Sequence[Column]
+) -> DataFrame:
     """Give each row of ``nodes`` the ``summary`` aggregates over its component's rows.
 
     A ``node`` without edges is a component of its own.
@@ -55,7 +59,7 @@ def component_summaries(nodes: DataFrame, edges: DataFrame, summary: Sequence[Co
     return lookup(members, members.groupBy("component").agg(*summary), "component")
 
 
-def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_nearby(edges: DataFrame, hops: int, seed: int) -> DataFrame:
     def lowest(offers: DataFrame) -> DataFrame:
         choice = F.min_by("component", F.xxhash64(F.lit(seed), "component"))
         return offers.groupBy("node").agg(choice.alias("component"))
@@ -68,6 +72,6 @@ def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
         " named_struct('node', b, 'neighbour', a)))"
     )
     names = lowest(to_both_ends(arcs.withColumn("component", F.col("node"))))
-    for _ in range(HOPS_PER_CONTRACTION - 1):
+    for _ in range(hops - 1):
         names = lowest(to_both_ends(lookup(arcs, names, "node")))
     return names

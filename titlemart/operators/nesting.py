@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.operators.joins import lookup
@@ -49,7 +49,7 @@ def _in_parts(rows: DataFrame, key: str, arrays: list[str], part_size: int) -> D
     copies = F.least(F.col("count") - F.col("bundle") * bundle_size, F.lit(bundle_size)).cast("int")
     part = (F.pmod(F.xxhash64(*arrays) % F.col("parts") + F.col("bundle"), "parts") + 1).cast("int")
 
-    def gathered(name: str):
+    def gathered(name: str) -> Column:
         repeated = F.when(F.col(name).isNotNull(), F.array_repeat(name, copies))
         return F.sort_array(F.flatten(F.collect_list(repeated))).alias(name)
 

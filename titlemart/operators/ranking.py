@@ -15,7 +15,9 @@ from titlemart.operators.joins import lookup
 BANDS_PER_E_FOLD = 256
 
 
-def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int):
+def top_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``position``.
 
     Spark applies the limit inside every input partition before it shuffles.

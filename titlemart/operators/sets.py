@@ -22,7 +22,9 @@ def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType):
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few constant rows, held in the plan so that no Python worker has to serve them."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

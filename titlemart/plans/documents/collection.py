@@ -31,12 +31,16 @@ TIMELINE_ORDER = ("year", "month", "line_no")
 TIMELINE_FIGURES = ("rank", *MEASURES, "avg_viewer_ratio")
 NAME_ARRAYS = ("developers", "publishers", "genres", "categories", "tags")
 
+REVIEW_FIELDS = """
+    line_no bigint, platform string, meta_score bigint, user_review double, summary string,
+    release_date date
+"""
+TIMELINE_FIELDS = f"""
+    {declare((*TIMELINE_ORDER, "rank", *MEASURES), "bigint")}, avg_viewer_ratio double
+"""
 EMBEDDED_ARRAYS = {
-    "reviews": """array<struct<
-        line_no bigint, platform string, meta_score bigint, user_review double, summary string,
-        release_date date>>""",
-    "timeline": f"""array<struct<
-        {declare((*TIMELINE_ORDER, "rank", *MEASURES), "bigint")}, avg_viewer_ratio double>>""",
+    "reviews": f"array<struct<{REVIEW_FIELDS}>>",
+    "timeline": f"array<struct<{TIMELINE_FIELDS}>>",
 }
 
 STORE_COLUMNS = f"""

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,18 +21,27 @@ from titlemart.model.titles import source_keys
 from titlemart.operators.joins import lookup, with_parent
 from titlemart.operators.ranking import top_rows
 from titlemart.operators.sets import no_rows
-from titlemart.plans.documents.collection import review_elements, store_documents, timeline_entries
+from titlemart.plans.documents.collection import (
+    REVIEW_FIELDS,
+    review_elements,
+    store_documents,
+    timeline_entries,
+)
 from titlemart.plans.staging.typed_rows import typed_totals_rows
 from titlemart.session import concurrently
 from titlemart.storage.files import write_text
 from titlemart.storage.scratch import materialize
-from titlemart.storage.warehouse import Warehouse
+from titlemart.storage.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
 # The example shows the first five years of a timeline.
 TIMELINE_MONTHS = 60
 GAME_EXAMPLE, TOTALS_EXAMPLE = "example_game.json", "example_totals.json"
+MAX_EMBEDDED_REVIEWS = 1000
+EXAMPLE_REVIEWS = TableSpec(
+    "example_reviews", "The example game's reviews.", REVIEW_FIELDS, file_format="json"
+)
 
 SUMMARY_COLUMNS = """
     wanted_title string, app_id bigint, name string, release_date date, developers array<string>,
@@ -62,7 +71,7 @@ def showcase_document(
         ],
     )
     if first_total:
-        write_text(spark, warehouse.path(TOTALS_EXAMPLE), _indented_json(first_total, {}))
+        _write_json(warehouse, TOTALS_EXAMPLE, first_total.asDict(recursive=True))
 
     charted = with_parent(wanted, first_rows, ["title_key"])
     choice = _reviewed_games(model, charted).orderBy("priority", "line_no").first()
@@ -76,10 +85,10 @@ def showcase_document(
     game = _as_document(model.table("catalogue").where(F.col("line_no") == choice.line_no))
     document = materialize(game.withColumn("timeline", timeline), "example")
 
-    # A title may have any number of reviews, so they are passed on to the file one by one.
     reviews = review_elements(model.table("critic_reviews")).where(has_title).select("reviews.*")
-    streamed = {"reviews": reviews.orderBy("line_no").toLocalIterator()}
-    write_text(spark, warehouse.path(GAME_EXAMPLE), _indented_json(document.first(), streamed))
+    fields = document.first().asDict(recursive=True)
+    example = _with_reviews(fields, reviews, choice.review_count, warehouse)
+    _write_json(warehouse, GAME_EXAMPLE, example)
 
     summary = named(
         wanted_title=F.lit(choice.title),
@@ -118,16 +127,14 @@ def _as_document(catalogue: DataFrame) -> DataFrame:
     return store_documents(renamed).drop(*crawl)
 
 
-def _indented_json(document: Row, arrays: Mapping[str, Iterable[Row]]) -> Iterator[str]:
-    """The pieces of one JSON object: the document's fields, then each array."""
+def _with_reviews(document: dict, reviews: DataFrame, count: int, warehouse: Warehouse) -> dict:
+    """Embed the reviews or, if they are too many for one file, store them beside it."""
+    if count <= MAX_EMBEDDED_REVIEWS:
+        return document | {"reviews": [row.asDict() for row in sorted(reviews.collect())]}
+    warehouse[EXAMPLE_REVIEWS].replace(reviews)
+    return document | {"reviews_in": warehouse[EXAMPLE_REVIEWS].live_folders()}
 
-    def dump(row: Row) -> str:
-        return json.dumps(row.asDict(recursive=True), indent=2, ensure_ascii=False, default=str)
 
-    yield dump(document).removesuffix("\n}")
-    for name, elements in arrays.items():
-        yield f',\n  "{name}": ['
-        for place, element in enumerate(elements):
-            yield ("," if place else "") + f"\n{dump(element)}".replace("\n", "\n    ")
-        yield "\n  ]"
-    yield "\n}\n"
+def _write_json(warehouse: Warehouse, name: str, document: dict) -> None:
+    text = json.dumps(document, indent=2, ensure_ascii=False, default=date.isoformat)
+    write_text(warehouse.spark, warehouse.path(name), text + "\n")

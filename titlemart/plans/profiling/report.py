@@ -37,20 +37,18 @@ def source_profile_report(
     """
     require_tables(spark, data_dir, TEXT_COLUMNS)
     model, warehouse = Model.read(spark, data_dir), Warehouse(spark, output_dir)
-    profiles = warehouse[COLUMN_PROFILES]
+    profiles, commonest = warehouse[COLUMN_PROFILES], top_review_platforms(spark, data_dir)
     columns, platforms, spans, (overlap, examples) = concurrently(
         spark,
         [
             lambda: profiles.replace(column_profiles(model).coalesce(1)).collect(),
-            lambda: top_review_platforms(spark, data_dir)
-            .withColumn("platform", table_cell("platform"))
-            .collect(),
+            lambda: commonest.withColumn("platform", table_cell("platform")).collect(),
             lambda: period_span(spark, data_dir).collect(),
             lambda: _overlap_and_examples(model),
         ],
     )
     sections = _render(columns, platforms, spans, overlap, examples)
-    write_text(spark, warehouse.path(REPORT_NAME), ["\n\n".join(sections), "\n"])
+    write_text(spark, warehouse.path(REPORT_NAME), "\n\n".join(sections) + "\n")
     return profiles.read()
 
 

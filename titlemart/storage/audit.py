@@ -42,14 +42,19 @@ def row_counts(warehouse: Warehouse, tables: Sequence[TableSpec]) -> DataFrame:
 
 
 def integrity_report(warehouse: Warehouse, tables: Sequence[TableSpec]) -> DataFrame:
-    """Per table and declared ``constraint``, its ``breaches``: repeated keys or orphaned rows."""
-    return union_all(
-        found.agg(F.count("*").alias("breaches")).select(
-            *named(table_name=F.lit(table.name), constraint=F.lit(constraint)), "breaches"
-        )
+    """Per table and declared ``rule``, its ``breaches``: repeated keys or orphaned rows."""
+    found = {
+        (table.name, constraint): rows
         for table in tables
-        for constraint, found in _breaches(warehouse, table)
-    )
+        for constraint, rows in _breaches(warehouse, table)
+    }
+    tallies = [
+        rows.selectExpr(f"'{name}' as table_name", f"'{constraint}' as rule", "1 as breach")
+        for (name, constraint), rows in found.items()
+    ]
+    listed = literal_rows(warehouse.spark, found, "table_name string, rule string")
+    breaches = F.count("breach").alias("breaches")
+    return union_all([*tallies, listed]).groupBy("table_name", "rule").agg(breaches)
 
 
 def _breaches(warehouse: Warehouse, table: TableSpec) -> Iterator[tuple[str, DataFrame]]:

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import SparkSession
 
-_WRITE_BYTES = 1 << 20
-
 
 def join_path(folder: object, *names: str) -> str:
     """Join the parts of a path or URI."""
@@ -40,16 +36,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
-    """Write a UTF-8 file meant for people, such as a report, one piece at a time."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file meant for people, such as a report."""
     file_system, location = locate(spark, path)
-    stream, pending = file_system.create(location, True), bytearray()
+    stream = file_system.create(location, True)
     try:
-        for piece in pieces:
-            pending += piece.encode("utf-8")
-            if len(pending) >= _WRITE_BYTES:
-                stream.write(pending)
-                pending.clear()
-        stream.write(pending)
+        stream.write(text.encode("utf-8"))
     finally:
         stream.close()
