@@ -41,8 +41,8 @@ NAMES = [
 ]
 PLATFORMS = ["PC", " pc", "Windows", "Zénode", "zenode", "NX4", "", " ", None, *"ABCDEF"]
 FLAGS = ["True", " true ", "TRUE", "False", "1", "yes", "", None]
-YEARS = ["2023", "2023", "2024", "2024", " 2024", "+02023", "1999", "2101", "", None]
-MONTHS = [*map(str, range(1, 13)), "01", " 12", "0", "13", "Jan", None]
+YEARS = ["2023", "2023", "2024", "2024", " 2024", "+02023", "1999", "2101", "9" * 12, None]
+MONTHS = [*map(str, range(1, 13)), "01", " 12", "0", "13", "5000000001", None]
 MOMENTS = [
     datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1), datetime(2024, 2, 3, 12),
     datetime(2024, 6, 30, 23), datetime(2024, 7, 1), datetime(2025, 1, 31, 23, 30),

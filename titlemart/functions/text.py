@@ -72,8 +72,9 @@ def title_key(title: Column) -> Column:
 @column_function
 def has_title_key(title: Column) -> Column:
     """Whether ``title_key`` is not empty, without the cost of building it; never null."""
+    starts_with_capital = title.between("A", "Zz")
     # The dotted capital I and the Kelvin sign are the two other letters that lower-case to ASCII.
-    return title.isNotNull() & (title.between("A", "Zz") | title.rlike("[A-Za-z0-9\u0130\u212a]"))
+    return title.isNotNull() & (starts_with_capital | title.rlike("[A-Za-z0-9\u0130\u212a]"))
 
 
 @column_function

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -26,7 +28,6 @@ TYPICAL_SCORE = 70.0
 SEGMENTS = 12
 # Tags are hashed into this many coordinates, which bounds the centres sent to every task.
 TAG_COORDINATES = 1 << 14
-TAG_SETS_PER_TASK = 200_000
 
 
 def critic_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,9 @@ def game_segments(spark: SparkSession, data_dir: str) -> DataFrame:
             Normalizer(inputCol="present", outputCol="features"),
             KMeans(k=SEGMENTS, seed=1, tol=1e-2, weightCol="count", predictionCol="segment"),
         ]
-        # The seeded start depends on how the rows are laid out, so only the data decides that.
-        tasks = 1 + set_count // TAG_SETS_PER_TASK
+        # The seeded start depends on how the rows are laid out, so only the data decides that:
+        # some thirty tasks for a million sets, and a thousand for a billion.
+        tasks = 1 + math.isqrt(set_count // 1000)
         laid_out = sets.repartition(tasks, "tags").sortWithinPartitions("tags")
         games = Pipeline(stages=stages).fit(laid_out).transform(games)
     return games.selectExpr("app_id", "size(tags) as tag_count", "segment")

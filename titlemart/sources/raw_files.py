@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from titlemart.functions.base import named
 from titlemart.functions.csv_records import BYTE_ORDER_MARK, without_byte_order_mark
-from titlemart.functions.json_values import parse_object
+from titlemart.functions.json_values import is_object
 from titlemart.operators.joins import lookup
 from titlemart.operators.ranking import running_sum
 from titlemart.operators.sets import labelled_union
@@ -40,10 +41,10 @@ def import_files(spark: SparkSession, raw_dir: str, data_dir: str) -> list[str]:
     if "catalogue_json" in folders:
         tables["catalogue_json"] = read_crawl_files(spark, folders.pop("catalogue_json"))
     if folders:
-        lines = tables["source_lines"] = materialize(read_csv_files(spark, folders), "lines")
+        lines = tables["source_lines"] = read_csv_files(spark, folders)
         tables |= {source: loaded_records(lines, source, "received_at") for source in folders}
     for name, rows in tables.items():
-        columns = [column.split()[0] for column in SCHEMAS[name].split(",")]
+        columns = StructType.fromDDL(SCHEMAS[name]).names
         rows.select(*columns).write.parquet(table_path(data_dir, name))
     return list(tables)
 
@@ -79,7 +80,7 @@ def read_crawl_files(
         F.expr(_FILE), *named(dump=F.lit(0), body=without_byte_order_mark("content").cast("string"))
     )
     large = _pieces(spark, folder, "*.json", "}", larger_than=whole_file_bytes)
-    dumps = small.unionByName(_cut_into_dumps(_numbered(large), games_per_dump))
+    dumps = small.unionByName(_cut_into_dumps(large, games_per_dump))
 
     ids = assign_ids(files.selectExpr(_FILE, _MODIFIED), [], "file_name", "file_id")
     return lookup(dumps, ids, "file_name").selectExpr(
@@ -108,6 +109,8 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     The text reader hides a byte order mark and whether a separator ends the file. Both follow
     from the bytes that are left over: three for the mark, minus one for an ``unterminated`` end.
     """
+    # How files are split depends on the executors at hand, so they must be read only once.
+    pieces = materialize(pieces, "pieces")
     splits = pieces.groupBy("file_name", "file_size", "split").agg(
         *named(
             size=F.count("*"), bytes=F.sum(F.octet_length("value") + 1), first=F.min("read_order")
@@ -141,10 +144,15 @@ def _cut_into_dumps(pieces: DataFrame, games_per_dump: int) -> DataFrame:
         counted = rows.withColumn("amount", F.expr(amount))
         return running_sum(counted, ["file_name"], "split", "position", "amount")
 
-    text = F.expr("if(unterminated, value, concat(value, '}'))")
-    signs = F.regexp_replace(text, r'\\.|[^"{}\[\]\\]++', "")
-    rows = pieces.select("file_name", "split", "position", *named(text=text, signs=signs))
-    rows = with_sum_before(materialize(rows, "json-pieces"), "regexp_count(signs, '\"')")
+    signs = F.regexp_replace("value", r'\\.|[^"{\[\]\\]+', "")
+    rows = _numbered(pieces.withColumn("signs", signs)).selectExpr(
+        "file_name",
+        "split",
+        "position",
+        "if(unterminated, value, concat(value, '}')) as text",
+        "if(unterminated, signs, concat(signs, '}')) as signs",
+    )
+    rows = with_sum_before(rows, "regexp_count(signs, '\"')")
 
     reopened = F.expr("if(sum_before % 2 = 1, concat('\"', signs), signs)")
     rows = rows.withColumns(
@@ -171,7 +179,7 @@ def _as_objects(fragments: DataFrame) -> DataFrame:
     # A later fragment starts with a comma, so a member that is no listing goes before it.
     enclosed = F.expr("""concat(if(dump = 0, '', '{"": 0'), text, if(dump = last, '', '}'))""")
     objects = lookup(fragments, last_dumps, "file_name").withColumn("object", enclosed)
-    readable = F.bool_and(parse_object("object").isNotNull()).alias("readable")
+    readable = F.bool_and(is_object("object")).alias("readable")
     return lookup(objects, objects.groupBy("file_name").agg(readable), "file_name").selectExpr(
         "file_name", "dump", "if(readable, object, text) as body"
     )
