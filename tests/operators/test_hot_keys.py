@@ -44,8 +44,10 @@ def test_nest_spreads_many_rows_and_many_copies_over_bounded_parts(spark, config
         ("few", 2, None),
         ("few", 1, None),
     ]
-    children = literal_rows(spark, rows, "key string, numbers int, notes string")
-    parts = nest(children, "key").collect()
+    orphans = [("many orphans", 1, None)] * 1000 + [("one orphan", 1, None)]
+    children = literal_rows(spark, rows + orphans, "key string, numbers int, notes string")
+    parents = literal_rows(spark, [row[:1] for row in rows] + [("childless",)], "key string")
+    parts = nest([children], parents, "key").collect()
 
     unnested = [(part.key, number, None) for part in parts for number in part.numbers]
     unnested += [(part.key, None, note) for part in parts for note in part.notes]

@@ -27,7 +27,8 @@ def lookup(
 
 def with_parent(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``parent``."""
-    return lookup(rows, parent.select(*key).distinct(), key, "left_semi")
+    # A semi join would be pushed below a computed key, which would then be computed three times.
+    return lookup(rows, parent.select(*key).distinct(), key)
 
 
 def without_parent(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:

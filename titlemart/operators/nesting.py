@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,28 +15,37 @@ PART_SIZE_SETTING = "spark.titlemart.partSize"
 DEFAULT_PART_SIZE = 20_000
 
 
-def nest(rows: DataFrame, key: str) -> DataFrame:
-    """Per key, gather the non-null values of every other column into a sorted array.
+def nest(children: Sequence[DataFrame], parents: DataFrame, key: str) -> DataFrame:
+    """Per key of ``parents``, gather each other column of the ``children`` into a sorted array.
 
-    A key normally gives one row, with ``part`` 0. A key with more rows than
+    A key normally gives one row, with ``part`` 0. A key with more children than
     ``spark.titlemart.partSize`` gives an empty part 0 and further parts of about that size, each
-    sorted in itself, so that no task ever holds all its rows. Nothing is dropped.
+    sorted in itself, so that no task ever holds all of them. Keys without children give no row.
     """
-    part_size = int(rows.sparkSession.conf.get(PART_SIZE_SETTING, str(DEFAULT_PART_SIZE)))
-    arrays = [name for name in rows.columns if name != key]
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / part_size).alias("parts"))
-    crowded = materialize(sizes.where("parts > 1"), "crowded-keys")
-    any_crowded = not crowded.isEmpty()
-    usual = lookup(rows, crowded, key, "left_anti") if any_crowded else rows
+    part_size = int(parents.sparkSession.conf.get(PART_SIZE_SETTING, str(DEFAULT_PART_SIZE)))
+    arrays = [name for name in union_all(children).columns if name != key]
+    wanted = parents.select(key).distinct()
+    sizes = union_all(children).groupBy(key).agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    crowded = materialize(
+        sizes.where("parts > 1").join(wanted.withColumn("wanted", F.lit(True)), key, "left"),
+        "crowded-keys",
+    )
+
+    usual = union_all(
+        lookup(rows, crowded, key, "left").where("parts is null").join(wanted, key)
+        for rows in children
+    )
     first_part = F.lit(0).alias("part")
     whole = usual.groupBy(key).agg(
         first_part, *[F.sort_array(F.collect_list(name)).alias(name) for name in arrays]
     )
-    if not any_crowded:
+    to_split = crowded.where("wanted")
+    if to_split.isEmpty():
         return whole
     empty_arrays = [F.array().cast(whole.schema[name].dataType).alias(name) for name in arrays]
-    heads = crowded.select(key, first_part, *empty_arrays)
-    return union_all([whole, heads, _in_parts(lookup(rows, crowded, key), key, arrays, part_size)])
+    heads = to_split.select(key, first_part, *empty_arrays)
+    crowd = union_all(lookup(rows, to_split, key) for rows in children)
+    return union_all([whole, heads, _in_parts(crowd, key, arrays, part_size)])
 
 
 def _in_parts(rows: DataFrame, key: str, arrays: list[str], part_size: int) -> DataFrame:

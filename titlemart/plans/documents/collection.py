@@ -20,10 +20,10 @@ from titlemart.model import Model
 from titlemart.model.viewing import MEASURES
 from titlemart.operators.joins import lookup
 from titlemart.operators.nesting import nest
-from titlemart.operators.sets import union_all
 from titlemart.plans.staging.typed_rows import typed_chart_rows, typed_review_rows
 from titlemart.sources.crawls import FLAG_FIELDS, current_listings
 from titlemart.sources.tables import declare
+from titlemart.storage.scratch import materialize
 from titlemart.storage.warehouse import TableSpec, Warehouse
 
 # A timeline is sorted by the leading fields of its entries.
@@ -91,8 +91,11 @@ def review_elements(critic_reviews: DataFrame) -> DataFrame:
 
 
 def embed(documents: DataFrame, elements: Sequence[DataFrame], key: str) -> DataFrame:
-    """Give each document the elements that share its key, gathered into arrays and parts."""
-    arrays = nest(union_all(elements), key)
+    """Give each document the elements that share its key, gathered into arrays and parts.
+
+    The documents are read more than once, so they should come from a stored table.
+    """
+    arrays = nest(elements, documents, key)
     filled = {name: or_empty(name) for name in arrays.columns if name in EMBEDDED_ARRAYS}
     embedded = lookup(documents, arrays, key, "left")
     return embedded.withColumns({"part": F.coalesce("part", F.lit(0)), **filled})
@@ -105,7 +108,7 @@ def game_documents(listings: DataFrame, *elements: DataFrame) -> DataFrame:
     """
     documents = store_documents(listings)
     if elements:
-        documents = embed(documents, elements, "name_normalized")
+        documents = embed(materialize(documents, "store-documents"), elements, "name_normalized")
     defaults = {name: F.array().cast(data_type) for name, data_type in EMBEDDED_ARRAYS.items()}
     defaults["part"] = F.lit(0)
     present = documents.columns

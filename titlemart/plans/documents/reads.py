@@ -18,6 +18,7 @@ from titlemart.operators.joins import lookup
 from titlemart.plans.documents.collection import embed, timeline_entries
 from titlemart.sources.crawls import ARRAY_FIELDS, current_listings
 from titlemart.sources.tables import read_table
+from titlemart.storage.scratch import materialize
 
 WANTED_LANGUAGES = ("Velmish", "Ostrani")
 # The source whose rows each embedded array holds.
@@ -58,7 +59,8 @@ def timeline_share(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = current_listings(model.table("catalogue_json"), ["name"]).select(
         "app_id", title_key("name").alias("name_normalized")
     )
-    return yearly_shares(embed(titles, [entries], "name_normalized"), model.totals)
+    documents = embed(materialize(titles, "titles"), [entries], "name_normalized")
+    return yearly_shares(documents, model.totals)
 
 
 def document_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def showcase_document(
 def _first_chart_rows(model: Model, wanted: DataFrame) -> DataFrame:
     """Each wanted title's earliest staged rows. Rows without a period come last."""
     rows = model.table("monthly_stats").where(has_title_key("game"))
-    own = lookup(rows.withColumn("title_key", title_key("game")), wanted, "title_key", "left_semi")
+    own = with_parent(rows.withColumn("title_key", title_key("game")), wanted, ["title_key"])
     order = [F.when(has_period(), month_index()).asc_nulls_last(), F.asc("line_no")]
     return top_rows(own, ["title_key"], order, TIMELINE_MONTHS)
 
@@ -110,7 +110,7 @@ def _first_chart_rows(model: Model, wanted: DataFrame) -> DataFrame:
 def _reviewed_games(model: Model, wanted: DataFrame) -> DataFrame:
     """The games whose title is wanted and has reviews, with their ``review_count``."""
     reviewed = (
-        lookup(source_keys(model, ["critic_reviews"]), wanted, "title_key", "left_semi")
+        with_parent(source_keys(model, ["critic_reviews"]), wanted, ["title_key"])
         .groupBy("title_key")
         .agg(F.count("*").alias("review_count"))
     )

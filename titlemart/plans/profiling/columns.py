@@ -13,34 +13,45 @@ from titlemart.model import Model
 from titlemart.operators.cells import COLUMN_KEY, cells, for_every_column
 from titlemart.operators.sets import labelled_union
 from titlemart.sources.tables import TEXT_COLUMNS, read_table
+from titlemart.storage.scratch import materialize
 
 TOP_PLATFORMS = 10
 
-# A column has the first of these types that allows the types of all its values; else it is text.
+# One bit for each type of value. A column has the first of these types whose bits cover those of
+# all its values; otherwise it is text.
+_INTEGER, _FRACTION, _BOOLEAN, _TEXT = 1, 2, 4, 8
 COLUMN_TYPES = {
-    "empty": [],
-    "integer": ["integer"],
-    "number": ["integer", "number"],
-    "boolean": ["boolean"],
+    "empty": 0,
+    "integer": _INTEGER,
+    "number": _INTEGER | _FRACTION,
+    "boolean": _BOOLEAN,
 }
 
 
 def column_profiles(model: Model) -> DataFrame:
-    """Rows, empty values, value type and a first example of every text column, in one pass."""
+    """Rows, empty values, value type and a first example of every text column.
+
+    One pass gathers the figures. The examples are then fetched from at most one line per column.
+    """
     is_present = F.col("value") != ""
     value_type = (
-        F.when(as_integer("value").isNotNull(), "integer")
-        .when(looks_like("value", NUMBER), "number")
-        .when(is_boolean("value"), "boolean")
-        .otherwise("text")
+        F.when(as_integer("value").isNotNull(), _INTEGER)
+        .when(looks_like("value", NUMBER), _FRACTION)
+        .when(is_boolean("value"), _BOOLEAN)
+        .otherwise(_TEXT)
     )
     figures = named(
         row_count=F.count("*"),
         present=F.count_if(is_present),
-        value_types=F.collect_set(F.when(is_present, value_type)),
-        example=F.min_by("value", F.when(is_present, F.col("line_no"))),
+        value_types=F.bit_or(F.when(is_present, value_type).otherwise(0)),
+        line_no=F.min(F.when(is_present, F.col("line_no"))),
     )
-    profiles = cells(model.table, TEXT_COLUMNS).groupBy(*COLUMN_KEY).agg(*figures)
+    all_cells = cells(model.table, TEXT_COLUMNS)
+    columns = materialize(all_cells.groupBy(*COLUMN_KEY).agg(*figures), "column-figures")
+
+    first_lines = {column.line_no for column in columns.where("present > 0").collect()}
+    examples = all_cells.where(F.col("line_no").isin(first_lines)).distinct()
+    profiles = columns.join(examples, [*COLUMN_KEY, "line_no"], "left")
     return for_every_column(profiles, TEXT_COLUMNS).select(
         "source_name",
         (F.col("column_index") + 1).alias("position"),
@@ -48,8 +59,8 @@ def column_profiles(model: Model) -> DataFrame:
         *named(
             row_count=or_zero("row_count"),
             null_count=or_zero(F.expr("row_count - present")),
-            value_type=_column_type(or_empty("value_types")),
-            example=table_cell("example"),
+            value_type=_column_type(or_zero("value_types")),
+            example=table_cell("value"),
         ),
     )
 
@@ -95,7 +106,6 @@ def _span(rows: DataFrame) -> DataFrame:
 
 def _column_type(value_types: Column) -> Column:
     fits = [
-        F.when(F.size(F.array_except(value_types, F.lit(allowed))) == 0, name)
-        for name, allowed in COLUMN_TYPES.items()
+        F.when(value_types.bitwiseOR(bits) == bits, name) for name, bits in COLUMN_TYPES.items()
     ]
     return F.coalesce(*fits, F.lit("text"))

@@ -211,7 +211,8 @@ class StoredTable:
         return folder if last == batch else None
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"`{name}`" for name in self._schema.names)).to(self._schema)
+        types = {f"`{column.name}`": column.dataType.simpleString() for column in self._schema}
+        return rows.selectExpr(*[f"cast({name} as {kind}) {name}" for name, kind in types.items()])
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
         if not self.spec.bucket_by:
@@ -235,4 +236,4 @@ class StoredTable:
             return no_rows(self.spark, self._schema)
         options = {"basePath": self.folder} | _FORMAT_OPTIONS[self.spec.file_format]
         files = self.spark.read.load(folders, self.spec.file_format, self._schema, **options)
-        return files.to(self._schema)
+        return files.selectExpr(*[f"`{name}`" for name in self._schema.names])
