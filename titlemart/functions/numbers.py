@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from titlemart.functions.base import ColumnOrName, column_function
 from titlemart.functions.text import looks_like
 
-INTEGER = r"[+-]?[0-9]++"
-COUNT = r"\+?[0-9]++|-0++"
-NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?"
+# The commonest form comes first, because alternatives are tried in order.
+INTEGER = r"\d+|[+-]\d+"
+COUNT = r"\d+|\+\d+|-0+"
+NUMBER = r"[+-]?\d+(?:\.\d+)?"
 RANGE_SEPARATOR = " - "
 RANGE = rf"(?:{COUNT})[ \t\r\n]*{RANGE_SEPARATOR}[ \t\r\n]*+(?:{COUNT})"
 

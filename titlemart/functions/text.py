@@ -29,13 +29,13 @@ def trimmed(text: Column) -> Column:
 @column_function
 def looks_like(text: Column, pattern: str) -> Column:
     """Whether the whole trimmed text matches a regular expression; null for null."""
-    return text.rlike(rf"\A[ \t\r\n]*+(?:{pattern})[ \t\r\n]*+\z")
+    return text.rlike(rf"\A[ \t\r\n]*(?:{pattern})[ \t\r\n]*\z")
 
 
 @column_function
 def is_blank(text: Column) -> Column:
     """Whether the text is null or only white space."""
-    return text.isNull() | looks_like(text, "")
+    return trimmed(text) == ""
 
 
 @column_function
