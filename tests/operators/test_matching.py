@@ -4,7 +4,7 @@ from itertools import combinations, pairwise, product
 from random import Random
 
 from tests.comparing import assert_same_rows
-from titlemart.operators.fuzzy import longest_stems, one_edit_matches
+from titlemart.operators.fuzzy import one_edit_matches, stem_matches
 from titlemart.operators.graph import connected_components
 from titlemart.operators.sets import literal_rows
 from titlemart.operators.similarity import similar_sets
@@ -34,16 +34,15 @@ def test_one_edit_matches_finds_every_pair(spark):
     found = one_edit_matches(column(spark, "key", keys), column(spark, "target", keys))
     close_in_length = [(a, b) for a, b in product(keys, keys) if abs(len(a) - len(b)) <= 1]
     expected = [pair for pair in close_in_length if is_one_typing_error(*pair)]
-    assert_same_rows(found.collect(), expected)
+    assert_same_rows(found.select("key", "target").collect(), expected)
 
 
-def test_longest_stems_end_at_word_boundaries(spark):
+def test_stems_end_at_word_boundaries(spark):
     keys = all_keys("ab ", 6)
     stems = Random(4).sample(keys, 120)
-    continued = {key: [stem for stem in stems if key.startswith(stem + " ")] for key in keys}
-    expected = [(key, max(found, key=len)) for key, found in continued.items() if found]
-    found = longest_stems(column(spark, "key", keys), column(spark, "stem", stems))
-    assert_same_rows(found.collect(), expected)
+    expected = [(key, stem) for key, stem in product(keys, stems) if key.startswith(stem + " ")]
+    found = stem_matches(column(spark, "key", keys), column(spark, "stem", stems))
+    assert_same_rows(found.select("key", "stem").collect(), expected)
 
 
 def similar_pairs(spark, sets: list[frozenset], **options) -> tuple[list, set]:

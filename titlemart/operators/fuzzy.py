@@ -1,4 +1,4 @@
-"""Near matches between title keys, found by equi-joins on signatures.
+"""Near matches between two tables of distinct title keys, found by equi-joins on signatures.
 
 A key of n characters has about n signatures. Only their hashes and the key's hash are shuffled, so
 the volume stays linear in n; the keys are fetched back and compared for the few that meet.
@@ -6,8 +6,6 @@ the volume stays linear in n; the keys are fetched back and compared for the few
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +14,11 @@ from titlemart.operators.joins import lookup
 
 
 def one_edit_matches(keys: DataFrame, targets: DataFrame) -> DataFrame:
-    """All pairs of a ``key`` and a ``target`` that are one typing error apart.
+    """Join each ``key`` to every ``target`` that is one typing error away.
 
-    Both tables hold distinct title keys. The error may not add, drop or change a digit, because
-    numbered sequels are different games. A signature is the text with one place left open, so at
-    most one key per letter shares it and no group of candidates can grow large.
+    The error may not add, drop or change a digit, because numbered sequels are different games. A
+    signature is the text with one place left open, so at most one key per letter shares it and no
+    group of candidates can grow large.
     """
     # Spark's size estimates ignore generators and would take the signatures for a small table.
     target_places = _open_places(targets, "target").hint("merge")
@@ -34,33 +32,28 @@ def one_edit_matches(keys: DataFrame, targets: DataFrame) -> DataFrame:
     )
     same_digits = digits_of("key") == digits_of("target")
     confirmed = pairs.where(same_digits & (F.levenshtein("key", "target", 1) == 1))
-    return confirmed.select("key", "target")
-
+    return confirmed.drop("key_hash", "target_hash")
 
-def longest_stems(keys: DataFrame, stems: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """For each ``key``, the longest ``stem`` that it continues after a space.
 
-    Both tables hold distinct rows. Only rows that agree in the ``within`` columns are compared.
-    """
-    prefix = F.substring("bytes", 1, F.col("place") - 1)
+def stem_matches(keys: DataFrame, stems: DataFrame) -> DataFrame:
+    """Join each ``key`` to every ``stem`` that it continues after a space; one per word at most."""
     prefixes = (
-        _places(keys, "key", within)
+        _places(keys, "key")
         .where(F.substring("bytes", F.col("place"), 1) == F.lit(b" "))
-        .select("key_hash", F.xxhash64(*within, prefix).alias("stem_hash"))
+        .selectExpr("key_hash", "xxhash64(substring(bytes, 1, place - 1)) as stem_hash")
     )
-    found = lookup(prefixes, _hashed(stems, "stem", within), "stem_hash")
-    pairs = found.join(_hashed(keys, "key", within), ["key_hash", *within])
-    confirmed = pairs.where(F.col("key").startswith(F.concat("stem", F.lit(" "))))
-    return confirmed.groupBy(*within, "key").agg(F.max("stem").alias("stem"))
+    found = lookup(prefixes, _hashed(stems, "stem"), "stem_hash")
+    pairs = found.join(_hashed(keys, "key"), "key_hash").drop("key_hash", "stem_hash")
+    return pairs.where(F.col("key").startswith(F.concat("stem", F.lit(" "))))
 
 
-def _hashed(texts: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
-    return texts.select(*within, name, F.xxhash64(*within, name).alias(f"{name}_hash"))
+def _hashed(texts: DataFrame, name: str) -> DataFrame:
+    return texts.withColumn(f"{name}_hash", F.xxhash64(name))
 
 
-def _places(texts: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+def _places(texts: DataFrame, name: str) -> DataFrame:
     """One row per ``place`` in a text and after its end. Keys are ASCII, so bytes are letters."""
-    spelt = _hashed(texts, name, within).withColumn("bytes", F.col(name).cast("binary"))
+    spelt = _hashed(texts, name).withColumn("bytes", F.col(name).cast("binary"))
     return spelt.withColumn("place", F.expr("explode(sequence(1, length(bytes) + 1))"))
 
 

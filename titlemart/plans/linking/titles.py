@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemart.functions.base import named, or_zero
+from titlemart.functions.base import labels_where, named, or_zero
 from titlemart.functions.text import title_key
 from titlemart.model import Model
 from titlemart.model.games import games_per_title, titled
 from titlemart.model.reviews import reviews_per_title
 from titlemart.model.titles import LINKED_SOURCES, source_keys, source_titles
 from titlemart.model.viewing import hours_per_title
-from titlemart.operators.fuzzy import longest_stems, one_edit_matches
+from titlemart.operators.dedup import last_wins
+from titlemart.operators.fuzzy import one_edit_matches, stem_matches
 from titlemart.operators.joins import lookup
 from titlemart.storage.scratch import materialize
 from titlemart.storage.warehouse import TableSpec, Warehouse
@@ -67,7 +68,7 @@ def misspelt_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     unmatched, store = _unmatched_and_store_keys(model)
     near = one_edit_matches(unmatched, store.withColumnRenamed("key", "target"))
     games = titled(model.games).selectExpr("app_id", "title_key as target")
-    return lookup(games, near.join(unmatched, "key"), "target").selectExpr(
+    return lookup(games, near, "target").selectExpr(
         "explode(sources) as source_name", "key as title_key", "app_id", "target as store_key"
     )
 
@@ -79,8 +80,8 @@ def subtitle_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     unmatched, store = _unmatched_and_store_keys(Model.read(spark, data_dir))
     stems = store.where(F.col("key").contains(" ")).withColumnRenamed("key", "stem")
-    found = lookup(longest_stems(unmatched, stems).join(unmatched, "key"), stems, "stem")
-    return found.selectExpr(
+    longest = last_wins(stem_matches(unmatched, stems), ["key"], ["stem"])
+    return longest.selectExpr(
         "explode(sources) as source_name",
         "key as title_key",
         "stem as store_key",
@@ -92,13 +93,8 @@ def subtitle_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unmatched_and_store_keys(model: Model) -> tuple[DataFrame, DataFrame]:
     """The distinct keys without a game, with their ``sources``, and those with games."""
-    held_by = [f"max(source_name = '{source}')" for source in LINKED_SOURCES]
-    labels = [f"if({held}, '{source}', null)" for held, source in zip(held_by, LINKED_SOURCES)]
-    linked = (
-        source_keys(model, LINKED_SOURCES)
-        .groupBy("title_key")
-        .agg(F.expr(f"array_compact(array({', '.join(labels)})) as sources"))
-    )
+    sources = labels_where({name: F.max(F.col("source_name") == name) for name in LINKED_SOURCES})
+    linked = source_keys(model, LINKED_SOURCES).groupBy("title_key").agg(sources.alias("sources"))
     both = linked.join(games_per_title(model.games), "title_key", "full")
     keys = materialize(both.withColumnRenamed("title_key", "key"), "title-keys")
     return (

@@ -9,7 +9,7 @@ from titlemart.functions.base import named
 from titlemart.functions.text import list_keys
 from titlemart.model import Model
 from titlemart.model.games import titled
-from titlemart.operators.fuzzy import longest_stems
+from titlemart.operators.fuzzy import stem_matches
 from titlemart.operators.graph import component_summaries
 from titlemart.operators.joins import lookup
 from titlemart.storage.scratch import materialize
@@ -33,16 +33,20 @@ def game_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _links(games: DataFrame) -> DataFrame:
-    """Just enough edges to connect each series, linear in the number of games.
+    """Enough edges to connect each series, without pairing the games of a title or a developer.
 
-    A game points to the first game with its developer and title. That one points to the first
-    game of the longest title that it continues, through which all shorter ones are reached.
+    A work is a developer's first game under a title. Every game points to its works, and a work
+    to the same developer's works whose title it continues.
     """
-    credits = titled(games).selectExpr("explode(developers) developer", "title_key key", "app_id")
-    work = ["developer", "key"]
+    games = titled(games).withColumnRenamed("title_key", "key")
+    titles = games.groupBy("key").agg(F.min("app_id").alias("title"))
+    continuations = stem_matches(titles, titles.toDF("stem", "stem_title"))
+
+    work = ["developer", "title"]
+    credits = lookup(games, titles, "key").withColumn("developer", F.explode("developers"))
     works = materialize(credits.groupBy(*work).agg(F.min("app_id").alias("a")), "works")
-    stems = works.toDF("developer", "stem", "b")
+    originals = works.toDF("developer", "stem_title", "b")
 
     same_title = lookup(credits, works, work).selectExpr("a", "app_id as b").where("a != b")
-    continued = longest_stems(works, stems, ["developer"]).join(works, work)
-    return lookup(continued, stems, ["developer", "stem"]).select("a", "b").unionByName(same_title)
+    sequels = lookup(lookup(works, continuations, "title"), originals, ["developer", "stem_title"])
+    return sequels.select("a", "b").unionByName(same_title)
