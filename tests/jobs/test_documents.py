@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
+from tests.odd_rows import UNREADABLE
 from tests.tables import write_tables
 from titlemart.expected_sql import expected_sql
 from titlemart.functions.dates import is_before
@@ -81,7 +82,7 @@ def test_the_document_job_counts_what_it_stores_and_can_be_rerun(spark, odd_dir,
     assert (figures["game_documents"], figures["with_reviews"]) == coverage["reviews"]
     assert figures["with_warnings"] == len({row[0] for row in expected(document_rule_violations)})
     assert figures["totals_documents"] == len(expected(totals_documents_merge))
-    assert figures["unreadable_dumps"] == 6
+    assert figures["unreadable_dumps"] == UNREADABLE
     assert dict(document_elt(spark, odd_dir, tmp_path).collect()) == figures
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.odd_rows import odd_tables
+from tests.odd_rows import UNREADABLE, odd_tables
 from tests.tables import write_tables
 from titlemart.model import Model
 from titlemart.plans.profiling.report import REPORT_NAME, source_profile_report
@@ -33,7 +33,7 @@ def test_json_lines_are_typed_and_survive_the_trip_back(spark, odd_dir, tmp_path
 def test_unreadable_crawls_are_set_aside(spark, odd_dir, tmp_path):
     json_loads.catalogue_json_unnest(spark, odd_dir, tmp_path)
     set_aside = Warehouse(spark, tmp_path)[json_loads.UNREADABLE_DUMPS].read().collect()
-    damaged = [dump["body"] for dump in odd_tables()["catalogue_json"][-7:] if dump["body"] != "{}"]
+    damaged = [dump["body"] for dump in odd_tables()["catalogue_json"][-UNREADABLE:]]
     assert [dump.body for dump in sorted(set_aside)] == damaged
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql
-from tests.odd_rows import odd_tables
+from tests.odd_rows import UNREADABLE, odd_tables
 from tests.tables import write_file
 from titlemart.expected_sql import expected_sql
 from titlemart.storage.warehouse import StoredTable, Warehouse
@@ -57,4 +57,5 @@ def test_a_stream_resumes_after_a_crash_and_takes_up_later_files(spark, tmp_path
     result = job(spark, str(data_dir), output_dir, files_per_batch=1)
     assert_matches_sql(result, expected_sql(job), str(data_dir))
     if job is crawl_feed.stream_document_upsert:
-        assert Warehouse(spark, output_dir)[crawl_feed.UNREADABLE_ARRIVALS].read().count() == 6
+        set_aside = Warehouse(spark, output_dir)[crawl_feed.UNREADABLE_ARRIVALS]
+        assert set_aside.read().count() == UNREADABLE

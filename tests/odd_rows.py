@@ -48,6 +48,8 @@ MOMENTS = [
     datetime(2024, 6, 30, 23), datetime(2024, 7, 1), datetime(2025, 1, 31, 23, 30),
     datetime(2025, 2, 1), datetime(2025, 2, 1, 0, 0, 0, 7), datetime(2025, 5, 5),
 ]
+# This many dumps, the last ones, are not a valid JSON object.
+UNREADABLE = 7
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -174,7 +176,8 @@ def _dumps(draw: Random) -> list[dict]:
         return name, draw.choice([_listing(draw)] * 12 + ["{}", "null", "[{}]", '"{}"'])
 
     bodies = [_json_object([member() for _ in range(12)]) for _ in range(25)]
-    bodies += [bodies[0], bodies[1][:-1], bodies[2] + " x", f"[{bodies[3]}]", "{}", "", "5", None]
+    bodies += [bodies[0], "{}", bodies[1][:-1], bodies[2] + " x", f"[{bodies[3]}]"]
+    bodies += [bodies[4][:-1] + ", }", "", "5", None]
     return [{"fetched_at": draw.choice(MOMENTS), "body": body} for body in bodies]
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.functions.dates import is_before
+from titlemart.model.viewing import PERIOD
 from titlemart.operators.joins import lookup, without_parent
 from titlemart.plans.documents.collection import (
     EMBEDDED_ARRAYS,
     GAME_DOCUMENTS,
+    TIMELINE_ORDER,
     embed,
     game_documents,
     timeline_entries,
@@ -24,6 +26,7 @@ from titlemart.storage.warehouse import StoredTable, Warehouse
 
 FIRST_CRAWL_UNTIL = datetime(2025, 2, 1)
 FIRST_TIMELINE_UNTIL = datetime(2024, 7, 1)
+SHOWN_FIGURES = ("rank", "hours_watched", "peak_viewers")
 
 
 def game_documents_upsert(
@@ -94,13 +97,15 @@ def timeline_refresh(
     collection.replace(game_documents(listings, timeline_entries(rows.where(early))))
     changed = refresh_timelines(collection, rows.where(~early))
 
-    shown = "e -> struct(e.year, e.month, e.rank, e.hours_watched, e.peak_viewers)"
+    needed = [F.col(f"timeline.{name}").alias(name) for name in (*TIMELINE_ORDER, *SHOWN_FIGURES)]
+    shown = ", ".join(f"e.{name}" for name in (*PERIOD, *SHOWN_FIGURES))
     return (
         collection.read()
+        .select("app_id", F.arrays_zip(*needed).alias("timeline"))
         .join(changed, "app_id")
         .groupBy("app_id", "added")
         .agg(whole_array("timeline").alias("timeline"))
-        .selectExpr("app_id", "added", f"transform(timeline, {shown}) as timeline")
+        .selectExpr("app_id", "added", f"transform(timeline, e -> struct({shown})) as timeline")
     )
 
 

@@ -1,9 +1,12 @@
-readable_dumps AS (
-    FROM catalogue_json WHERE if(json_valid(body), json_type(body) = 'OBJECT', false)
+checked_dumps AS (
+    -- DuckDB also accepts trailing commas, which JSON does not.
+    SELECT *, json_valid(body) AND $trim(body) LIKE '{%'
+        AND NOT regexp_matches(regexp_replace(body, '"(?:[^"\\]|\\.)*"', '""', 'g'), ',\s*[\]}]') AS readable
+    FROM catalogue_json
 ),
 raw_listings AS (
     SELECT dump_id, fetched_at, $integer(member.key) AS app_id, member.value AS listing
-    FROM catalogue_json, json_each(if(json_valid(body) AND $trim(body) LIKE '{%', body, '{}')) AS member
+    FROM checked_dumps, json_each(if(readable, body, '{}')) AS member
     WHERE app_id IS NOT NULL AND member.type = 'OBJECT'
     QUALIFY row_number() OVER (PARTITION BY dump_id, app_id ORDER BY member.id DESC) = 1
 ),
