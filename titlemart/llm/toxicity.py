@@ -29,7 +29,9 @@ from titlemart.storage.scratch import materialized
 # Beginnings of these lengths in bytes let a stem stand for its inflected forms.
 STEM_BYTES = (4, 5, 6, 7, 8, 10, 12)
 MIN_CONFIRMED_PER_FEATURE = 2
-STEPS, LEARNING_RATE, WEIGHT_PENALTY = 400, 0.1, 2e-4
+STEPS, LEARNING_RATE = 400, 0.3
+# The L1 penalty, which falls with the root of the number of confirmed examples.
+WEIGHT_PENALTY = 0.008
 _FILTER_BITS = 20
 
 
@@ -113,13 +115,13 @@ def _minimize_risk(examples: pa.Table, n_features: int, prior: float) -> tuple[n
     confirmed, unlabelled = examples["confirmed"].to_numpy(), examples["unlabelled"].to_numpy()
 
     weights, bias = np.zeros(n_features), np.zeros(1)
-    optimizer = Adam([weights, bias])
+    optimizer, penalty = Adam([weights, bias]), prior * WEIGHT_PENALTY / confirmed.sum() ** 0.5
     for step in range(STEPS):
         margins = np.bincount(example, weights[feature] * value, len(examples)) + bias
         _, slopes = non_negative_risk(margins, confirmed, unlabelled, prior)
         gradient = np.bincount(feature, slopes[example] * value, n_features)
         rate = LEARNING_RATE * (1 - step / STEPS)
-        optimizer.step([gradient + prior * WEIGHT_PENALTY, slopes.sum(keepdims=True)], rate)
+        optimizer.step([gradient + penalty, slopes.sum(keepdims=True)], rate)
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])
 
