@@ -59,21 +59,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     ``shard_pieces`` pieces and leaves at most one sequence half empty.
     """
     ship_package(pieces.sparkSession)
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
-    shards = max(1, ceil(pieces.count() / shard_pieces))
+    wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    wrapped = materialize(wrapped, "pieces")
+    shards = max(1, ceil(wrapped.count() / shard_pieces))
 
-    def pack(shard: pa.Table) -> pa.Table:
+    def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        shard = shard.sort_by(order)
-        sequences, offsets = best_fit(shard["length"].to_pylist(), capacity)
-        sequence_ids = np.array(sequences) * shards + shard["sequence_id"].to_numpy()
-        placed = shard.drop_columns("sequence_id").append_column("sequence_id", [sequence_ids])
-        return placed.append_column("offset", [offsets])
-
-    # A shard is named by the id of its first sequence.
-    dealt = pieces.withColumn("sequence_id", deal_stored(shards))
-    schema = StructType([*dealt.schema, *StructType.fromDDL("offset long")])
-    return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
+        rows = pa.Table.from_struct_array(shard["row"]).sort_by(order)
+        sequences, offsets = best_fit(rows["length"].to_pylist(), capacity)
+        sequence_ids = np.array(sequences) * shards + key[0].as_py()
+        return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+
+    added = StructType.fromDDL("sequence_id long, offset long")
+    dealt = wrapped.withColumn("shard", deal_stored(shards)).repartition(shards, "shard")
+    return dealt.groupBy("shard").applyInArrow(pack, StructType([*wrapped.schema[0].dataType, *added]))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
