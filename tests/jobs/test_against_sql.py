@@ -9,9 +9,7 @@ from titlemart.expected_sql import expected_sql, has_expected_sql
 from titlemart.jobs import JOBS
 from titlemart.session import concurrently
 
-# The similarity search may miss pairs and has a test of its own.
 EXACT = [name for name, job in JOBS.items() if has_expected_sql(job)]
-EXACT.remove("similar_games_by_tags")
 
 
 @pytest.mark.parametrize("name", EXACT)

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import write_tables
 from titlemart.expected_sql import expected_sql
 from titlemart.operators.rosters import SMALL_ROSTER
@@ -51,10 +51,6 @@ def test_partners_are_exact_when_large_rosters_overlap(spark, tmp_path):
     assert_matches_sql(studio_networks(spark, data_dir), expected_sql(studio_networks), data_dir)
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])
-def test_similar_games_are_exact_and_nearly_complete(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    _, expected = sql_rows(expected_sql(similar_games_by_tags), data_dir)
-    found = [tuple(row) for row in similar_games_by_tags(spark, data_dir).collect()]
-    assert expected and set(found) <= set(expected)
-    assert len(found) == len(set(found)) >= 0.95 * len(expected)
+def test_no_pair_of_similar_games_is_missed(spark, large_dir):
+    found = similar_games_by_tags(spark, large_dir)
+    assert_matches_sql(found, expected_sql(similar_games_by_tags), large_dir)

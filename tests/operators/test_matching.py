@@ -45,7 +45,7 @@ def test_stems_end_at_word_boundaries(spark):
     assert_same_rows(found.select("key", "stem").collect(), expected)
 
 
-def similar_pairs(spark, sets: list[frozenset], **options) -> tuple[list, set]:
+def similar_pairs(spark, sets: list[frozenset]) -> tuple[list, set]:
     """What the search finds, and what comparing every pair finds."""
     similarities = {
         (a, b): (len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
@@ -53,7 +53,7 @@ def similar_pairs(spark, sets: list[frozenset], **options) -> tuple[list, set]:
     }
     expected = {(*pair, *figures) for pair, figures in similarities.items() if figures[1] >= 0.8}
     rows = literal_rows(spark, enumerate(map(sorted, sets)), "set_id bigint, elements array<int>")
-    return [tuple(row) for row in similar_sets(rows, 0.8, **options).collect()], expected
+    return [tuple(row) for row in similar_sets(rows, 0.8).collect()], expected
 
 
 def sets_at_the_threshold() -> list[frozenset]:
@@ -63,22 +63,15 @@ def sets_at_the_threshold() -> list[frozenset]:
     return [frozenset(half) for union, cut in cuts for half in (union[: 12 + cut], union[cut:])]
 
 
-def test_similar_sets_finds_nearly_all_pairs_right_at_the_threshold(spark):
-    found, expected = similar_pairs(spark, sets_at_the_threshold())
-    assert set(found) <= expected
-    assert len(found) == len(set(found)) >= 0.95 * len(expected)
-
-    with_every_bucket_crowded, _ = similar_pairs(spark, sets_at_the_threshold(), capacity=1)
-    assert set(found) <= set(with_every_bucket_crowded) <= expected
+def test_similar_sets_finds_all_pairs_right_at_the_threshold(spark):
+    assert_same_rows(*similar_pairs(spark, sets_at_the_threshold()))
 
 
 def test_similar_sets_around_a_common_core(spark):
     draw = Random(7)
     extras = [draw.sample(range(20, 45), draw.randrange(5)) for _ in range(500)]
     sets = list({frozenset([*range(12), *extra]) for extra in extras})
-    found, expected = similar_pairs(spark, sets, capacity=8)
-    assert set(found) <= expected
-    assert len(found) == len(set(found)) >= 0.99 * len(expected)
+    assert_same_rows(*similar_pairs(spark, sets))
 
 
 def test_connected_components_of_long_chains_stars_and_loops(spark):

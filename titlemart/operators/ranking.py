@@ -51,6 +51,22 @@ def running_sum(
     )
 
 
+def running_max(
+    rows: DataFrame, group: Sequence[str], stretch: str, order: str, value: str
+) -> DataFrame:
+    """Add ``max_before``, the greatest ``value`` of a group's earlier rows, as in ``running_sum``."""
+    earlier = (Window.unboundedPreceding, -1)
+    stretches = Window.partitionBy(*group).orderBy(stretch).rowsBetween(*earlier)
+    in_stretch = Window.partitionBy(*group, stretch).orderBy(order).rowsBetween(*earlier)
+    peaks = rows.groupBy(*group, stretch).agg(F.max(value).alias("_peak"))
+    return (
+        rows.withColumn("max_before", F.max(value).over(in_stretch))
+        .join(peaks.withColumn("_peak", F.max("_peak").over(stretches)), [*group, stretch])
+        .withColumn("max_before", F.greatest("max_before", "_peak"))
+        .drop("_peak")
+    )
+
+
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Where each distinct value of a numeric column stands in its group. Neither may be null.
 

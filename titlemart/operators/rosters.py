@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from titlemart.functions.base import named
 from titlemart.operators.joins import lookup
 from titlemart.operators.sets import union_all
+from titlemart.operators.spreading import pair_up
 from titlemart.operators.surrogate_keys import assign_ids
 from titlemart.storage.scratch import materialize
 
@@ -96,8 +97,9 @@ class RosterGraph:
         hashes = [F.expr(f"bit_xor(xxhash64({seed}, roster))") for seed in (1, 2)]
         cohorts = self._large_seats.groupBy("node").agg(F.array(*hashes).alias("cohort"))
         seated = lookup(self._large_seats, cohorts, "node").groupBy("roster", "cohort").count()
-        others = seated.toDF("roster", "other", "other_size")
-        return cohorts, seated.join(others, "roster").drop("roster", "count").distinct()
+        seated = materialize(seated, "seated-cohorts")
+        meetings = pair_up(seated, seated.toDF("roster", "other", "other_size"), "roster")
+        return cohorts, materialize(meetings.drop("roster", "count").distinct(), "meetings")
 
     def _flow_steps(self) -> list[DataFrame]:
         """For each step of an iteration, the ``share`` that a ``node`` sends to a ``partner``.

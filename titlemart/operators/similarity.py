@@ -1,8 +1,8 @@
-"""Pairs of nearly equal sets.
+"""All pairs of nearly equal sets.
 
-Locality-sensitive hashing puts likely partners into the same small bucket. Where many sets share
-a common core, a bucket gets crowded; its sets are then bucketed again by their rarest elements,
-which loses no pair (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
+Sets are bucketed by their rarest elements, in a way that brings every similar pair together
+(prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). A core that many sets share is common, and
+so does not crowd the buckets.
 """
 
 from __future__ import annotations
@@ -10,34 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlemart.operators.joins import lookup, with_parent
+from titlemart.operators.joins import lookup
+from titlemart.operators.spreading import pair_up, spread
 from titlemart.storage.scratch import materialize
 
-# Two sets meet if, in one of the bands, their lowest-hashing elements are the same. For sets of
-# ten or more elements at a similarity of exactly 0.8, these figures miss at most 1.5% of the
-# pairs, and far fewer above. At a similarity of 0.3, under one pair in a hundred is looked at.
-SKETCH_SIZE = 7
-BANDS = 32
-BUCKET_CAPACITY = 500
 
-
-def similar_sets(sets: DataFrame, threshold: float, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """Pairs of distinct sets whose Jaccard similarity is at least ``threshold`` (0.8 or more).
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of distinct sets whose Jaccard similarity is at least ``threshold`` (above 0.5).
 
     ``sets`` has a ``set_id`` and the array ``elements``. The result has ``set_a`` below ``set_b``
     and the exact ``shared`` and ``similarity``.
     """
-    bucketed = materialize(_by_sketch(sets), "buckets")
-    crowded = materialize(_blocks_needed(bucketed, capacity).where("blocks > 1"), "crowded-buckets")
-    members = bucketed.withColumn("blocks", F.lit(1))
-    if not crowded.isEmpty():
-        crowd = with_parent(sets, lookup(bucketed, crowded, "bucket", "left_semi"), ["set_id"])
-        finer = materialize(_by_rarest_pairs(crowd, threshold), "finer-buckets")
-        members = lookup(members, crowded, "bucket", "left_anti").unionByName(
-            lookup(finer, _blocks_needed(finer, capacity), "bucket")
-        )
-
-    pairs = _candidates(members, threshold)
+    pairs = _candidates(materialize(_by_rarest_pairs(sets, threshold), "buckets"), threshold)
     for side in ("a", "b"):
         elements = sets.selectExpr(f"set_id as set_{side}", f"elements as {side}")
         pairs = lookup(pairs, elements, f"set_{side}")
@@ -55,12 +39,6 @@ def _outlined(sets: DataFrame) -> DataFrame:
     return hashed.selectExpr("set_id", "size(hashes) as size", f"{mask} as mask", "hashes")
 
 
-def _by_sketch(sets: DataFrame) -> DataFrame:
-    sketch = f"slice(sort_array(transform(hashes, hash -> xxhash64(band, hash))), 1, {SKETCH_SIZE})"
-    banded = _outlined(sets).withColumn("band", F.expr(f"explode(sequence(1, {BANDS}))"))
-    return banded.selectExpr("set_id", "size", "mask", f"xxhash64({sketch}) as bucket")
-
-
 def _by_rarest_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Buckets in which all similar sets meet.
 
@@ -74,36 +52,32 @@ def _by_rarest_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(count, element))).element as elements"))
     )
     spare = f"int(size * {1 - threshold + 1e-9}d)"
-    return (
+    firsts = (
         _outlined(rarest_first)
         .withColumn("rarest", F.expr(f"slice(hashes, 1, {spare} + 2)"))
-        .selectExpr("*", "posexplode(rarest) as (place, first)")
+        .selectExpr("set_id", "size", "mask", "rarest", "posexplode(rarest) as (place, first)")
+    )
+    return (
+        spread(firsts, "set_id", "place")
         .withColumn("second", F.expr("explode(slice(rarest, place + 2, size))"))
         .selectExpr("set_id", "size", "mask", "xxhash64(first, second) as bucket")
     )
 
 
-def _blocks_needed(bucketed: DataFrame, capacity: int) -> DataFrame:
-    return bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / capacity).alias("blocks"))
-
-
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """The pairs that share a bucket and whose sizes and masks allow them to be similar.
 
-    A bucket that is still large is cut into blocks, which different tasks compare with it. Masks
-    differ in no more bits than their sets differ in elements, so they rule out most pairs at once.
+    Masks differ in no more bits than their sets differ in elements, so they rule out most pairs.
     """
 
-    def side(suffix: str, block: str) -> DataFrame:
+    def side(suffix: str) -> DataFrame:
         traits = (f"set_id as set_{suffix}", f"size as size_{suffix}", f"mask as mask_{suffix}")
-        return members.selectExpr("bucket", f"{block} as block", *traits)
+        return members.selectExpr("bucket", *traits)
 
-    left = side("a", "pmod(xxhash64(set_id), blocks)")
-    right = side("b", "explode(sequence(0L, blocks - 1))")
     may_differ = f"(size_a + size_b) * {(1 - threshold) / (1 + threshold) + 1e-9}d"
     must_differ = "greatest(bit_count(mask_a ^ mask_b), abs(size_a - size_b))"
     return (
-        left.join(right.hint("merge"), ["bucket", "block"])
+        pair_up(side("a"), side("b"), "bucket")
         .where(f"set_a < set_b and {must_differ} <= {may_differ}")
         .select("set_a", "set_b")
         .distinct()

@@ -1,19 +1,48 @@
-"""Using all cores on an input that is small on disk but costly to parse."""
+"""Steps that multiply rows, spread over many tasks.
+
+Adaptive execution balances tasks by the bytes that they read, so it cannot see that a few rows are
+about to become millions. Here the work is cut into tiles first, and the tiles are dealt out.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from titlemart.operators.joins import lookup
+
+# A tile pairs about this many rows or elements of one side with as many of the other.
+BLOCK_SIZE = 256
+
+
+def spread(rows: DataFrame, *key: str | Column) -> DataFrame:
+    """Deal the rows out by key, to partitions that Spark will not merge for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which both sides may have many rows per key. Each side is read twice."""
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias(name))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = lookup(rows, sizes, key).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        copied = spread(dealt, key, own).withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
+        return spread(copied, *tile)
+
+    tile = [key, "_left", "_right"]
+    sizes = blocks(left, "_left").join(blocks(right, "_right"), key)
+    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tile).drop(*tile[1:])
+
 
-# Spark reads at least 4 MB of a file per task. That much compressed text takes seconds to parse.
-SMALLEST_SPLIT_BYTES = 4 << 20
-PARSING_TASK_BYTES = 192 << 10
+def element_pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
+    """Explode two array columns against each other; the elements take the arrays' names."""
 
+    def slices(name: str) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(name), F.lit(1)), F.lit(BLOCK_SIZE))
+        return F.explode(F.transform(starts, lambda start: F.slice(name, start, BLOCK_SIZE)))
 
-def use_idle_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows whose scan would leave most cores idle. A larger input is not shuffled."""
-    if rows.isStreaming:
-        return rows
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // PARSING_TASK_BYTES)
-    splits = 1 + size // SMALLEST_SPLIT_BYTES
-    return rows.repartition(tasks, key) if tasks > 2 * splits else rows
+    strips = spread(rows.withColumn(left, slices(left)), *rows.columns)
+    tiles = spread(strips.withColumn(right, slices(right)), *rows.columns)
+    return tiles.withColumn(left, F.explode(left)).withColumn(right, F.explode(right))

@@ -15,6 +15,7 @@ from titlemart.model.games import player_votes
 from titlemart.model.viewing import hours_per_title
 from titlemart.operators.joins import lookup
 from titlemart.operators.ranking import exact_median
+from titlemart.operators.spreading import element_pairs
 from titlemart.storage.scratch import materialize
 
 # Labels of the release cube. Name keys are in lower case, so no genre can be mistaken for them.
@@ -24,20 +25,14 @@ NO_VALUE, ANY_VALUE = "NONE", "ALL"
 def publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each publisher's games, studios, prices, player votes and hours watched."""
     model = Model.read(spark, data_dir)
-    published = materialize(
-        model.games.select(
-            F.explode(list_keys("publishers")).alias("publisher"),
-            "title_key",
-            "release_date",
-            "price_usd",
-            *named(
-                developers=list_keys("developers"),
-                positive=as_double("store_positive_reviews"),
-                votes=player_votes(),
-            ),
-        ),
-        "published-games",
+    traits = named(
+        publisher=list_keys("publishers"),
+        developer=list_keys("developers"),
+        positive=as_double("store_positive_reviews"),
+        votes=player_votes(),
     )
+    listed = materialize(model.games.select("title_key", "release_date", "price_usd", *traits), "games")
+    published = listed.drop("developer").withColumn("publisher", F.explode("publisher"))
     games = published.groupBy("publisher").agg(
         *named(
             games=F.count("*"),
@@ -47,7 +42,7 @@ def publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     studios = (
-        published.selectExpr("publisher", "explode(developers) as developer")
+        element_pairs(listed.select("publisher", "developer").distinct(), "publisher", "developer")
         .groupBy("publisher")
         .agg(F.count_distinct("developer").alias("developers"))
     )

@@ -10,6 +10,7 @@ from titlemart.model import Model
 from titlemart.model.names import tag_sets
 from titlemart.operators.joins import lookup
 from titlemart.operators.similarity import similar_sets
+from titlemart.operators.spreading import element_pairs, pair_up
 from titlemart.storage.scratch import materialize
 
 # Games with fewer tags are too thinly described to be compared.
@@ -26,13 +27,10 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = tag_sets(Model.read(spark, data_dir).games)
     sets = materialize(tagged.groupBy("tags").agg(F.count("*").alias("games")), "tag-sets")
     games = F.sum("games").alias("games")
-    each_tag = sets.selectExpr("tags", "games", "posexplode(tags) as (place, tag_a)")
-    per_tag = each_tag.groupBy("tag_a").agg(games)
-    pairs = (
-        each_tag.withColumn("tag_b", F.expr("explode(slice(tags, place + 2, size(tags)))"))
-        .groupBy("tag_a", "tag_b")
-        .agg(games)
-    )
+    per_tag = sets.selectExpr("games", "explode(tags) as tag").groupBy("tag").agg(games)
+    both_sides = sets.selectExpr("games", "tags as tag_a", "tags as tag_b")
+    pairs = element_pairs(both_sides, "tag_a", "tag_b").where("tag_a < tag_b")
+    pairs = pairs.groupBy("tag_a", "tag_b").agg(games)
     for side in ("a", "b"):
         pairs = lookup(pairs, per_tag.toDF(f"tag_{side}", f"games_{side}"), f"tag_{side}")
     return pairs.withColumn("all_games", sets.select(games).scalar()).selectExpr(
@@ -49,7 +47,7 @@ def similar_games_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of games that share at least four fifths of their tags.
 
     Only distinct tag sets are searched; games are put back in at the end, when every further
-    row is one of the result. Figures are exact, but about one pair in a hundred may be missed.
+    row is one of the result. No pair is missed.
     """
     games = materialize(tag_sets(Model.read(spark, data_dir).games, MIN_TAGS), "tagged-games")
     sets = materialize(
@@ -61,9 +59,9 @@ def similar_games_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = similar_sets(sets.withColumnRenamed("tags", "elements"), MIN_SIMILARITY)
     pairs = pairs.unionByName(equal)
 
-    members = lookup(games, sets, "tags").select("set_id", "app_id")
+    members = materialize(lookup(games, sets, "tags").select("set_id", "app_id"), "members")
     for side in ("a", "b"):
-        pairs = lookup(members.toDF(f"set_{side}", side), pairs, f"set_{side}")
+        pairs = pair_up(members.toDF(f"set_{side}", side), materialize(pairs, "pairs"), f"set_{side}")
     return pairs.where("set_a != set_b or a < b").selectExpr(
         "least(a, b) as app_id_a", "greatest(a, b) as app_id_b", "shared shared_tags", "similarity"
     )

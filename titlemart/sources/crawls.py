@@ -19,7 +19,6 @@ from titlemart.functions.json_values import (
 )
 from titlemart.functions.numbers import as_integer
 from titlemart.operators.dedup import last_wins
-from titlemart.operators.spreading import use_idle_cores
 
 # The declared fields of a listing, by what they hold.
 PROSE_FIELDS = ("name", "release_date", "estimated_owners", "about_the_game", "header_image")
@@ -44,13 +43,26 @@ def unreadable_dumps(dumps: DataFrame) -> DataFrame:
     return dumps.where(~is_object("body"))
 
 
+@built_once
+def each_listing() -> Column:
+    """Generates ``app_id`` and the token ``listing`` for each listing in the column ``body``."""
+    by_id = F.transform(
+        parse_object("body"),
+        lambda member: F.struct(*named(key=as_integer(member["key"]), value=member["value"])),
+    )
+    found = F.filter(
+        by_id, lambda member: member["key"].isNotNull() & member["value"].startswith("{")
+    )
+    return F.inline(last_per_key(found)).alias("app_id", "listing")
+
+
 def raw_listings(dumps: DataFrame) -> DataFrame:
     """One row per dump and game: ``dump_id``, ``fetched_at``, ``app_id``, the token ``listing``.
 
     Members that are not an object under an integer name are skipped, and of an id that a body
     gives twice the last listing counts. Both are settled within the dump's row.
     """
-    return use_idle_cores(dumps, "dump_id").select("dump_id", "fetched_at", _each_listing())
+    return dumps.select("dump_id", "fetched_at", each_listing())
 
 
 def listings(dumps: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
@@ -82,15 +94,3 @@ def _field(name: str) -> Column:
     if name == "tags":
         return names_or_elements("tokens.tags").alias(name)
     return (text_array if name in ARRAY_FIELDS else scalar_text)(f"tokens.{name}").alias(name)
-
-
-@built_once
-def _each_listing() -> Column:
-    by_id = F.transform(
-        parse_object("body"),
-        lambda member: F.struct(*named(key=as_integer(member["key"]), value=member["value"])),
-    )
-    found = F.filter(
-        by_id, lambda member: member["key"].isNotNull() & member["value"].startswith("{")
-    )
-    return F.inline(last_per_key(found)).alias("app_id", "listing")
