@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +32,24 @@ def logistic_estimate(training: DataFrame, shrinkage: float) -> Column:
 
     If training lacks a class, every row gets the smoothed share of the positive one.
     """
-    examples, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
-    if positives in (0, examples):
-        return F.lit((positives + 1) / (examples + 2))
+    if (share := _share_if_one_class(training)) is not None:
+        return F.lit(share)
     model = LogisticRegression(regParam=shrinkage, maxIter=30, tol=1e-4).fit(_examples(training))
     return 1 / (1 + F.exp(-_weighted_sum(model)))
 
 
+def with_probability(rows: DataFrame, training: DataFrame, shrinkage: float) -> DataFrame:
+    """Like ``logistic_estimate``, where ``features`` is a vector of any length; adds the column.
+
+    Features are not standardised, so one that few examples have keeps a small weight.
+    """
+    if (share := _share_if_one_class(training)) is not None:
+        return rows.withColumn("probability", F.lit(share))
+    learner = LogisticRegression(regParam=shrinkage, maxIter=40, tol=1e-4, standardization=False)
+    scored = learner.fit(training).transform(rows)
+    return scored.withColumn("probability", F.round(vector_to_array("probability")[1], 6))
+
+
 def linear_estimate(training: DataFrame, default: float) -> Column:
     """Fit ``label`` to the array ``features`` by ridge regression; return the fit's expression.
 
@@ -52,6 +63,11 @@ def linear_estimate(training: DataFrame, default: float) -> Column:
     return _weighted_sum(model)
 
 
+def _share_if_one_class(training: DataFrame) -> float | None:
+    examples, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    return (positives + 1) / (examples + 2) if positives in (0, examples) else None
+
+
 def _examples(training: DataFrame) -> DataFrame:
     return training.select("label", array_to_vector("features").alias("features"))
 

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +17,14 @@ from titlemart.model.reviews import reviews_per_title
 from titlemart.model.viewing import chart_rows
 from titlemart.operators.joins import lookup
 from titlemart.plans.learning.fitting import linear_estimate, logistic_estimate, with_holdout
+from titlemart.plans.learning.sparse import Vocabulary
 from titlemart.storage.scratch import materialize
 
 # The estimate for every game when none has a score to learn from.
 TYPICAL_SCORE = 70.0
 
 SEGMENTS = 12
-# Tags are hashed into this many coordinates, which bounds the centres sent to every task.
-TAG_COORDINATES = 1 << 14
+SETS_PER_TASK = 20_000
 
 
 def critic_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,21 +56,16 @@ def game_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     games = materialize(tag_sets(Model.read(spark, data_dir).games), "tagged-games")
     sets = materialize(games.groupBy("tags").count(), "tag-sets")
     set_count = sets.count()
-    if set_count <= SEGMENTS:
-        own_segments = sets.selectExpr("posexplode(sort_array(collect_list(tags))) (segment, tags)")
-        games = games.join(F.broadcast(own_segments), "tags")
-    else:
-        stages = [
-            HashingTF(inputCol="tags", outputCol="present", numFeatures=TAG_COORDINATES),
-            Normalizer(inputCol="present", outputCol="features"),
-            KMeans(k=SEGMENTS, seed=1, tol=1e-2, weightCol="count", predictionCol="segment"),
-        ]
-        # The seeded start depends on how the rows are laid out, so only the data decides that:
-        # some thirty tasks for a million sets, and a thousand for a billion.
-        tasks = 1 + math.isqrt(set_count // 1000)
-        laid_out = sets.repartition(tasks, "tags").sortWithinPartitions("tags")
-        games = Pipeline(stages=stages).fit(laid_out).transform(games)
-    return games.selectExpr("app_id", "size(tags) as tag_count", "segment")
+    if not set_count:
+        return games.selectExpr("app_id", "size(tags) as tag_count", "0 as segment")
+    present = Vocabulary(sets, "tags").with_vector(sets, "present")
+    unit_length = Normalizer(inputCol="present", outputCol="features").transform(present)
+    vectors = materialize(unit_length.drop("present"), "tag-vectors")
+    # The seeded start depends on how the rows are laid out, so only the data decides that.
+    laid_out = vectors.repartition(1 + set_count // SETS_PER_TASK, "tags").sortWithinPartitions("tags")
+    means = KMeans(k=SEGMENTS, seed=1, tol=1e-2, weightCol="count", predictionCol="segment")
+    segments = means.fit(laid_out).transform(vectors).select("tags", "segment")
+    return lookup(games, segments, "tags").selectExpr("app_id", "size(tags) tag_count", "segment")
 
 
 def _described(games: DataFrame) -> DataFrame:

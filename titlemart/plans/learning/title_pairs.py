@@ -2,47 +2,48 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.functions.base import built_once, named, or_zero
 from titlemart.functions.numbers import as_double, ratio
 from titlemart.functions.text import digits_of, folded, title_key
-from titlemart.plans.learning.fitting import logistic_estimate, with_holdout
+from titlemart.plans.learning.fitting import with_holdout, with_probability
+from titlemart.plans.learning.sparse import Vocabulary
 from titlemart.sources.tables import read_table
 from titlemart.storage.scratch import materialize
 
-# The words in which titles most often differ are features of their own. From them the model
-# learns that "edition" keeps the game and "iii" does not.
-WORD_FEATURES = 48
-MAX_TYPING_ERRORS = 3
+FEW_TYPING_ERRORS = 3
+SHRINKAGE = 0.002
 
 
 def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from judged pairs whether two titles name the same game, and score all pairs."""
+    """Learn from judged pairs whether two titles name the same game, and score all pairs.
+
+    Every word in which two titles differ is a feature of its own. From these the model learns
+    that "edition" keeps the game and "iii" does not.
+    """
     labels = read_table(spark, data_dir, "title_labels").fillna("")
     pairs = materialize(_compared(labels), "title-pairs")
     pairs = with_holdout(pairs, F.col("pair_hash"), F.col("same_game").isNotNull())
-    # However often a judgement is repeated, it is one example.
-    examples = pairs.where("same_game is not null and not held_out").drop("pair_id").distinct()
-    examples = materialize(examples, "examples")
-
-    words = F.split(F.lit(" ".join(_telling_words(examples))), " ")
-    word_flags = F.transform(words, lambda word: as_double(F.array_contains("odd_words", word)))
-    features = F.concat("measures", word_flags)
-    training = examples.select(*named(features=features, label=as_double("same_game")))
-    probability = logistic_estimate(training, 0.02).alias("probability")
-    scored = pairs.withColumn("features", features)
-    return scored.select("pair_id", "same_game", "held_out", probability)
+    for_training = "same_game is not null and not held_out"
+    words = Vocabulary(pairs.where(for_training), "odd_words")
+    sized = VectorSizeHint(inputCol="words", size=words.size, handleInvalid="optimistic")
+    assembler = VectorAssembler(inputCols=[*_measures(), "words"], outputCol="features")
+    described = assembler.transform(sized.transform(words.with_vector(pairs, "words")))
+    columns = ("pair_id", "pair_hash", "same_game", "held_out", "features")
+    described = materialize(described.select(*columns).withMetadata("features", {}), "features")
 
-
-def _telling_words(pairs: DataFrame) -> list[str]:
-    counts = pairs.select(F.explode("odd_words").alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(WORD_FEATURES)]
+    # However often a judgement is repeated, it is one example.
+    examples = described.where(for_training).drop("pair_id").distinct()
+    training = materialize(examples.withColumn("label", as_double("same_game")), "examples")
+    scored = with_probability(described, training, SHRINKAGE)
+    return scored.select("pair_id", "same_game", "held_out", "probability")
 
 
 def _compared(labels: DataFrame) -> DataFrame:
-    """Each pair's numeric ``measures``, and the ``odd_words`` that only one of its titles has."""
+    """Each pair's numeric measures, and the ``odd_words`` that only one of its titles has."""
     titles = F.array("source_title", "store_title")
     keyed = (
         labels.withColumn("keys", F.transform(titles, lambda title: title_key(folded(title))))
@@ -51,21 +52,20 @@ def _compared(labels: DataFrame) -> DataFrame:
     )
     odd_words = F.concat(F.array_except("a_words", "b_words"), F.array_except("b_words", "a_words"))
     pair_hash = F.xxhash64(F.sort_array(titles))
-    traits = named(pair_hash=pair_hash, odd_words=odd_words, measures=_measures())
+    traits = named(pair_hash=pair_hash, odd_words=odd_words, **_measures())
     return keyed.select("pair_id", "same_game", *traits)
 
 
 @built_once
-def _measures() -> Column:
+def _measures() -> dict[str, Column]:
     a, b = F.col("a"), F.col("b")
-    errors = F.levenshtein(a, b, MAX_TYPING_ERRORS)
     shared_words = F.size(F.array_intersect("a_words", "b_words"))
     measures = {
         "same_text": F.col("source_title") == F.col("store_title"),
         "same_key": (a == b) & (a != ""),
         "lacks_key": (a == "") | (b == ""),
-        "one_error": errors == 1,
-        "few_errors": errors >= 0,
+        "one_error": F.levenshtein(a, b, 1) == 1,
+        "few_errors": F.levenshtein(a, b, FEW_TYPING_ERRORS) >= 0,
         "same_digits": digits_of(a) == digits_of(b),
         "same_word_count": F.size("a_words") == F.size("b_words"),
         "adds_ending": (a != b) & (a.startswith(b) | b.startswith(a)),
@@ -73,4 +73,4 @@ def _measures() -> Column:
         "word_overlap": ratio(shared_words, F.size(F.array_union("a_words", "b_words"))),
         "length_gap": F.log1p(F.abs(F.length(a) - F.length(b))),
     }
-    return F.transform(F.array(*map(as_double, measures.values())), or_zero)
+    return {name: or_zero(as_double(measure)) for name, measure in measures.items()}
