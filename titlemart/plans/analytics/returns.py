@@ -81,7 +81,7 @@ def attention_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_attention_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test per genre, by Spearman's rho, whether much watched games are better rated and owned."""
     model = Model.read(spark, data_dir)
-    titles = hours_per_title(model.chart_entries).join(
+    titles = hours_per_title(model.chart_entries, "decimal(19,0)").join(
         reviews_per_title(model.review_entries).where("meta_score is not null"), "title_key"
     )
     # The sum of the owners bounds ranks like their mean, and is exact.
@@ -93,7 +93,7 @@ def score_attention_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     games = lookup(titled(model.games).where("owners_min is not null"), titles, "title_key").select(
         "app_id",
         F.explode(list_keys("genres")).alias("genre"),
-        *[F.expr(f"cast({value} as decimal(20,0)) as {name}") for name, value in measures.items()],
+        *[F.expr(f"cast({value} as decimal(29,0)) as {name}") for name, value in measures.items()],
     )
     values = materialize(games, "rated-games").unpivot(
         ["app_id", "genre"], list(measures), "measure", "value"
@@ -117,7 +117,7 @@ def _watched_games(model: Model) -> DataFrame:
     """The games that have facts, with their title's viewing and review figures."""
     viewing = named(
         months=F.count("*"),
-        hours_watched=F.sum("hours_watched"),
+        hours_watched=F.sum(as_double("hours_watched")),
         peak_share=F.max(ratio("hours_watched", "total_hours_watched")),
     )
     titles = (

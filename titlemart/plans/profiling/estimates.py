@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.base import named, or_zero
 from titlemart.model import Model
-from titlemart.model.names import mentions
+from titlemart.model.names import NAME_LISTS, mentions
 from titlemart.model.titles import source_keys
 from titlemart.operators.cells import COLUMN_KEY, cells, for_every_column
 from titlemart.plans.profiling.overlap import TITLE_SETS
 from titlemart.sources.tables import TEXT_COLUMNS
+from titlemart.storage.scratch import materialize
 
 # Sketch sizes as powers of two. The relative standard errors are 0.55% and 0.8%.
 THETA_SIZE, HLL_SIZE = 15, 14
@@ -84,7 +85,8 @@ def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts are exact. Finding the games costs more than counting their names, and a sketch's
     error would grow with the length of the lists rather than with the number of games.
     """
-    games = Model.read(spark, data_dir).games
+    lists = [column for column, entry in NAME_LISTS.items() if entry.kind in FREQUENT_KINDS]
+    games = materialize(Model.read(spark, data_dir).games.select("app_id", *lists), "name-lists")
     listed = mentions(games, FREQUENT_KINDS).groupBy("kind", "name_key")
     all_games = games.select(F.count("*")).scalar()
     counts = listed.agg(F.count("*").alias("games"))
