@@ -2,7 +2,6 @@ import json
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tests.odd_rows import UNREADABLE
@@ -17,7 +16,6 @@ from titlemart.plans.documents.collection import (
     game_documents,
     review_elements,
     timeline_entries,
-    whole_array,
 )
 from titlemart.plans.documents.reads import (
     document_coverage,
@@ -32,7 +30,7 @@ from titlemart.plans.documents.totals import (
     totals_documents_merge,
 )
 from titlemart.plans.documents.updates import refresh_timelines, timeline_refresh
-from titlemart.sources.crawls import current_listings
+from titlemart.plans.staging.json_loads import typed_sources
 from titlemart.storage.warehouse import Warehouse
 
 
@@ -90,22 +88,19 @@ def test_a_refresh_equals_a_rebuild_keeps_reviews_and_can_be_repeated(
     spark, odd_dir, configure, tmp_path
 ):
     configure({PART_SIZE_SETTING: 30})
-    model = Model.read(spark, odd_dir)
-    listings, chart = current_listings(model.table("catalogue_json")), model.table("monthly_stats")
-    reviews = review_elements(model.table("critic_reviews"))
+    typed = typed_sources(Model.read(spark, odd_dir))
+    listings, chart = typed["catalogue_json"], typed["monthly_stats"]
+    reviews = review_elements(typed["critic_reviews"])
     early = timeline_entries(chart.where(is_before("received_at", datetime(2025, 3, 1))))
     collection = Warehouse(spark, tmp_path)[GAME_DOCUMENTS]
     collection.replace(game_documents(listings, early, reviews))
 
-    assert not refresh_timelines(collection, chart).isEmpty()
-    assert refresh_timelines(collection, chart).isEmpty()
-
-    def whole(documents) -> list:
-        arrays = [whole_array("timeline"), whole_array("reviews"), F.count_if(F.col("part") == 0)]
-        return documents.groupBy("app_id", "name", "tags").agg(*arrays).collect()
+    assert not refresh_timelines(collection, timeline_entries(chart)).isEmpty()
+    assert refresh_timelines(collection, timeline_entries(chart)).isEmpty()
 
     rebuilt = game_documents(listings, timeline_entries(chart), reviews)
-    assert_same_rows(whole(collection.read()), whole(rebuilt))
+    stored = collection.read()
+    assert_same_rows(stored.collect(), rebuilt.select(*stored.columns).collect())
 
 
 def test_a_strict_merge_fails_on_a_refused_total_and_keeps_the_collection(spark, tmp_path):
@@ -173,19 +168,20 @@ def test_the_showcase_is_the_first_wanted_title_that_all_sources_hold(spark, tmp
     assert total["id"] == {"year": 2020, "month": 5}
 
 
-def test_reviews_that_are_too_many_for_the_example_file_are_stored_beside_it(spark, tmp_path):
-    count = showcase.MAX_EMBEDDED_REVIEWS + 1
+@pytest.mark.parametrize("count", [1, 5000])
+def test_the_example_file_holds_all_reviews_in_order(spark, tmp_path, count):
     data_dir = write_tables(
         tmp_path,
         wanted_titles=[{"title": "Moss"}],
         catalogue=[{"app_id": "1", "name": "Moss"}],
         monthly_stats=[{"game": "Moss"}],
-        critic_reviews=[{"name": "Moss"}] * count,
+        critic_reviews=[{"name": "Moss", "summary": '"Émerald"\n'}] * count,
     )
     summary = showcase.showcase_document(spark, data_dir, tmp_path).first()
     assert (summary.review_count, summary.timeline) == (count, [])
     document = json.loads((tmp_path / showcase.GAME_EXAMPLE).read_text(encoding="utf-8"))
-    assert spark.read.json(document["reviews_in"]).count() == count
+    found = [(review["line_no"], review["summary"]) for review in document["reviews"]]
+    assert found == [(line_no, '"Émerald"') for line_no in range(1, count + 1)]
 
 
 def test_the_showcase_says_so_when_no_title_qualifies(spark, empty_dir, caplog):

@@ -6,14 +6,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from titlemart.expected_sql import expected_sql
-from titlemart.model import Model
-from titlemart.plans.mart.build import Mart
-from titlemart.plans.mart.increments import (
-    append_facts,
-    extend_names,
-    monthly_facts_append,
-    name_dimensions_extend,
-)
+from titlemart.plans.mart.increments import monthly_facts_append, name_dimensions_extend
 from titlemart.plans.mart.loads import game_languages_load, game_links_load, name_dimensions_load
 from titlemart.plans.mart.rebuild import mart_integrity, mart_rebuild, relational_elt
 from titlemart.plans.mart.schema import GAME, MODEL_TABLES, VIEWING_MONTH
@@ -41,7 +34,7 @@ def test_a_failed_phase_stops_the_job_and_a_restart_replaces_everything(
     with monkeypatch.context() as failing, pytest.raises(OSError):
         failing.setattr(StoredTable, "replace", fail_on_games)
         relational_elt(spark, odd_dir, tmp_path)
-    assert warehouse[VIEWING_MONTH].live_folders() == []
+    assert not warehouse[VIEWING_MONTH].exists()
     broken = warehouse[broken_lines_table("delivery")].read().where("source_name = 'news'")
     assert broken.select("file_name", "line_pos", "raw_line").collect() == [("big.csv", 2, b"a,b")]
 
@@ -65,16 +58,13 @@ def test_extending_the_names_keeps_old_ids_and_can_be_repeated(spark, small_dir,
     assert all(name.previous_id == (None if name.is_new else name.name_id) for name in names)
     assert len({(name.kind, name.name_id) for name in names}) == len(names)
 
-    mart = Mart(Model.read(spark, small_dir), Warehouse(spark, tmp_path))
-    extend_names(mart, mart.model.games)
     assert_same_rows(
-        mart.stored_names().select("kind", "name_key", "name_id").collect(),
-        [(name.kind, name.name_key, name.name_id) for name in names],
+        name_dimensions_extend(spark, small_dir, tmp_path).collect(),
+        [(name.kind, name.name_key, False, name.name_id, name.name_id) for name in names],
     )
 
 
 def test_appending_the_same_rows_again_adds_no_fact(spark, odd_dir, tmp_path):
     facts = monthly_facts_append(spark, odd_dir, tmp_path).drop("origin").collect()
-    mart = Mart(Model.read(spark, odd_dir), Warehouse(spark, tmp_path))
-    assert append_facts(mart, mart.model.table("monthly_stats")).isEmpty()
-    assert_same_rows(mart.warehouse[VIEWING_MONTH].read().collect(), facts)
+    again = monthly_facts_append(spark, odd_dir, tmp_path).collect()
+    assert_same_rows(again, [(*fact, "stored") for fact in facts])

@@ -1,5 +1,6 @@
 """The streams' results do not depend on reading order, batch sizes or restarts."""
 
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -12,6 +13,7 @@ from tests.tables import write_file
 from titlemart.expected_sql import expected_sql
 from titlemart.storage.warehouse import StoredTable, Warehouse
 from titlemart.streaming import chart_feed, crawl_feed
+from titlemart.streaming.runner import catch_up
 
 STREAMS = [
     chart_feed.stream_monthly_facts,
@@ -42,15 +44,16 @@ def test_a_stream_resumes_after_a_crash_and_takes_up_later_files(spark, tmp_path
     deliver(data_dir, tables, 0)
     deliver(data_dir, tables, 1)
 
-    merge = StoredTable.merge
+    def crash_in_second_batch(stream, apply_batch, *arguments):
+        def apply_then_crash(rows, batch):
+            apply_batch(rows, batch)
+            if batch == 1:
+                raise OSError("made-up crash between the writes and the stream's checkpoint")
 
-    def crash_after_second_merge(table, updates, combine=None, batch=None):
-        merge(table, updates, combine, batch)
-        if batch == 1:
-            raise OSError("made-up crash between a write and the stream's checkpoint")
+        catch_up(stream, apply_then_crash, *arguments)
 
-    with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
-        crashing.setattr(StoredTable, "merge", crash_after_second_merge)
+    with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException, match="made-up"):
+        crashing.setattr(f"{job.__module__}.catch_up", crash_in_second_batch)
         job(spark, str(data_dir), output_dir, files_per_batch=1)
 
     deliver(data_dir, tables, 2)
@@ -59,3 +62,29 @@ def test_a_stream_resumes_after_a_crash_and_takes_up_later_files(spark, tmp_path
     if job is crawl_feed.stream_document_upsert:
         set_aside = Warehouse(spark, output_dir)[crawl_feed.UNREADABLE_ARRIVALS]
         assert set_aside.read().count() == UNREADABLE
+
+
+@pytest.mark.parametrize("job", [chart_feed.stream_monthly_facts, chart_feed.stream_monthly_leaders])
+def test_the_stored_files_that_a_batch_opens_do_not_grow(spark, tmp_path, monkeypatch, job):
+    years = range(2001, 2021)
+    for year in years:
+        row = {"game": "Moss", "year": str(year), "month": "1", "received_at": datetime(year, 2, 1)}
+        write_file(tmp_path / "monthly_stats.parquet" / f"{year}.parquet", "monthly_stats", [row])
+    write_file(tmp_path / "catalogue.parquet", "catalogue", [{"app_id": "1", "name": "Moss"}])
+    totals = [{"year": str(year), "month": "1"} for year in years]
+    write_file(tmp_path / "monthly_totals.parquet", "monthly_totals", totals)
+    scan, opened = StoredTable._scan, []
+
+    def counting_scan(table, *arguments):
+        rows = scan(table, *arguments)
+        opened.append(len(rows.inputFiles()))
+        return rows
+
+    def counting_catch_up(*arguments):
+        with monkeypatch.context() as counting:
+            counting.setattr(StoredTable, "_scan", counting_scan)
+            catch_up(*arguments)
+
+    monkeypatch.setattr(chart_feed, "catch_up", counting_catch_up)
+    assert job(spark, str(tmp_path), tmp_path / "output", files_per_batch=1).count() == len(years)
+    assert max(opened, default=0) <= 1

@@ -1,13 +1,13 @@
 """Operators under a key that holds much of the input."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows
 from titlemart.operators.joins import lookup
 from titlemart.operators.nesting import PART_SIZE_SETTING, nest
 from titlemart.operators.sets import literal_rows
+from titlemart.operators.spreading import element_pairs, pair_up
 
 # Thresholds under which a few megabytes behave like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -35,24 +35,52 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, co
     assert not plain_join_split
 
 
-def test_nest_spreads_many_rows_and_many_copies_over_bounded_parts(spark, configure):
-    configure({PART_SIZE_SETTING: 64})
-    rows = [
-        *[("many rows", number, None) for number in range(1000)],
-        *[("many copies", 7, None)] * 1000,
-        ("many copies", None, "note"),
-        ("few", 2, None),
-        ("few", 1, None),
-    ]
-    orphans = [("many orphans", 1, None)] * 1000 + [("one orphan", 1, None)]
-    children = literal_rows(spark, rows + orphans, "key string, numbers int, notes string")
-    parents = literal_rows(spark, [row[:1] for row in rows] + [("childless",)], "key string")
-    parts = nest([children], parents, "key").collect()
-
-    unnested = [(part.key, number, None) for part in parts for number in part.numbers]
-    unnested += [(part.key, None, note) for part in parts for note in part.notes]
-    assert Counter(unnested) == Counter(rows)
-    assert max(len(part.numbers) for part in parts) <= 2 * 64
-    assert len({(part.key, part.part) for part in parts}) == len(parts)
-    heads = {part.key: part.numbers for part in parts if part.part == 0}
-    assert heads == {"few": [1, 2], "many rows": [], "many copies": []}
+def test_nest_gives_the_same_ordered_parts_at_every_size(spark, configure):
+    size = 64
+    configure({PART_SIZE_SETTING: size})
+    lines = {
+        **{f"{count} rows": [*range(count)] for count in (0, 1, size, size + 1)},
+        "far apart": [None, *range(-500_000, 500_000, 999)],
+        "copies": [3, *[7] * 1000, 8],
+        "many parents": [*range(size + 5)],
+        "many childless parents": [],
+    }
+    notes = {"copies": [1], "1 rows": [*range(size * 2)]}
+
+    def children(name: str, values: dict):
+        rows = [(key, {"line": line}) for key in values for line in reversed(values[key])]
+        orphans = [("orphans", {"line": 1})] * 200 + [("orphan", {"line": 1})]
+        return literal_rows(spark, rows + orphans, f"key string, {name} struct<line: bigint>")
+
+    parents = [(key, n) for key in lines for n in range(300 if "many" in key else 1)]
+    nested = nest(
+        literal_rows(spark, parents, "key string, id int"),
+        [children("lines", lines), children("notes", notes)],
+        "key",
+        {"lines": ["line"], "notes": ["line"]},
+    )
+
+    expected = []
+    for key, number in parents:
+        arrays = lines[key], notes.get(key, [])
+        for part, start in enumerate(range(0, max(1, *map(len, arrays)), size)):
+            runs = [array[start : start + size] for array in arrays]
+            expected.append((key, number, part, *runs, *map(len, arrays)))
+    columns = ("key", "id", "part", "lines.line", "notes.line", "lines_length", "notes_length")
+    assert_same_rows(nested.select(*columns).collect(), expected)
+
+
+@pytest.mark.parametrize("from_arrays", [False, True])
+def test_the_pairs_of_one_hot_group_arise_in_many_tasks(spark, configure, from_arrays):
+    configure({"spark.sql.shuffle.partitions": 16})
+    if from_arrays:
+        lists = spark.range(1).selectExpr("sequence(0L, 2999) a", "sequence(0L, 1999) b")
+        pairs = element_pairs(lists, "a", "b")
+    else:
+        left = spark.range(3000).selectExpr("id div 5000 as key", "id a")
+        pairs = pair_up(left, spark.range(2000).selectExpr("id div 5000 as key", "id b"), "key")
+
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(a * 2000 + b)"))
+    _, counts, sums = zip(*tasks.collect())
+    assert (sum(counts), sum(sums)) == (6_000_000, sum(range(6_000_000)))
+    assert max(counts) < sum(counts) / 5

@@ -36,7 +36,7 @@ def test_from_raw_files_to_both_models(spark, raw_dir, tmp_path, capsys):
     capsys.readouterr()
 
     main(["compact", output, "game"])
-    assert capsys.readouterr().out == f"{output}/game/commit=000001.replace\n"
+    assert spark.read.parquet(f"{output}/game").count() == 1
 
     both_models = """
         select concat_ws('/', g.name, r.meta_score, d.timeline[0].hours_watched)

@@ -2,15 +2,18 @@
 
 import json
 import os
+import re
 from datetime import datetime, timezone
 from itertools import groupby
+from random import Random
 
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.odd_rows import odd_tables
-from titlemart.sources.crawls import current_listings, unreadable_dumps
-from titlemart.sources.raw_files import read_crawl_files, read_csv_files
+from titlemart.sources.crawl_files import read_crawl_files
+from titlemart.sources.csv_files import read_csv_files
+from titlemart.sources.raw_files import import_files
+from titlemart.sources.tables import MissingInputError, read_table
 
 # Cuts even the small test files into many splits.
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openCostInBytes": 100}
@@ -37,40 +40,90 @@ def test_csv_lines_keep_their_bytes_and_order_across_splits(spark, configure, tm
     ]
 
 
-def test_a_large_crawl_is_cut_into_dumps_that_hold_the_same_listings(spark, configure, tmp_path):
+def records_by_reading_in_turn(lines: list[str]) -> list[tuple[int, bytes]]:
+    field = '(?:"(?:[^"]|"")*+"|[^",]*)'
+    whole, unfinished = re.compile(f"(?:{field},)*{field}"), re.compile(f'(?:{field},)*"(?:[^"]|"")*')
+    records, pending = [], []
+    for position, line in enumerate(lines, 1):
+        text = "\n".join([*(earlier for _, earlier in pending), line])
+        if pending and whole.fullmatch(text):
+            records, pending = [*records, (pending[0][0], text)], []
+            continue
+        if not unfinished.fullmatch(text):
+            records, pending = records + pending, []
+        (pending if pending or unfinished.fullmatch(line) else records).append((position, line))
+    return [(position, text.encode()) for position, text in records + pending]
+
+
+def test_quoted_line_breaks_are_found_across_splits_and_stray_quotes(spark, configure, tmp_path):
     configure(TINY_SPLITS)
-    tricky = {"name": 'A "}," \\', "tags": {"}": 1, "{[": 2}, "packages": [{"a": {}}, {}]}
-    many = {str(1000 + number): {**tricky, "price": number} for number in range(100)}
-    bodies = [json.dumps(many, indent=2) + "\n", json.dumps({"x": [{}, {}], "2000": {}, "y": 1})]
-    bodies += [dump["body"] for dump in odd_tables()["catalogue_json"][:4]]
-    for day, body in enumerate(bodies, 1):
-        path = tmp_path / f"crawl-{day}.json"
-        path.write_text(body, encoding="utf-8-sig" if day % 2 else "utf-8")
-        os.utime(path, (0, datetime(2025, 1, day, tzinfo=timezone.utc).timestamp()))
-
-    whole = read_crawl_files(spark, str(tmp_path))
-    cut = read_crawl_files(spark, str(tmp_path), whole_file_bytes=0, games_per_dump=3)
-
-    assert sorted(whole.select("fetched_at", "body").collect()) == [
-        (datetime(2025, 1, day), body) for day, body in enumerate(bodies, 1)
+    draw = Random(5)
+    lines = ["".join(draw.choices(['"', '"', ",", "text"], k=draw.randrange(6))) for _ in range(3000)]
+    lines += ['x"y"z', 'a,"long', *["middle"] * 1500, 'end",b', 'a,"never closed', "last"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    found = read_csv_files(spark, {"critic_reviews": str(tmp_path)}).select("line_pos", "raw_line")
+    assert sorted(found.collect()) == records_by_reading_in_turn(lines)
+
+
+def test_an_import_stages_whole_records_and_reports_the_unreadable(spark, tmp_path):
+    files = {
+        "critic_reviews/b.csv": "h\nCafé,PC\nLast,PC\n".encode("cp1252"),
+        "critic_reviews/a.csv": b'h\r\nMoss,PC,,"one\r\ntwo\n""three""",88\r\nCut,"off\nFern,"P,C"\n',
+        "catalogue/a.csv": b'h\n1,"say \\"hi\\",\n\\\\",C:\\\\dir\\n\n',
+        "catalogue_json/a.json": b'{"1":{"name":"x"}},{}] junk',
+    }
+    raw_dir, data_dir = tmp_path / "raw", str(tmp_path / "tables")
+    with pytest.raises(MissingInputError):
+        import_files(spark, str(raw_dir), data_dir)
+    for name, content in files.items():
+        (raw_dir / name).parent.mkdir(parents=True, exist_ok=True)
+        (raw_dir / name).write_bytes(content)
+
+    def reviews() -> list[tuple]:
+        table = read_table(spark, data_dir, "critic_reviews")
+        return sorted(table.select("line_no", "name", "summary").collect())
+
+    assert import_files(spark, str(raw_dir), data_dir).unreadable == 3
+    assert reviews() == [(1, "Moss", 'one\r\ntwo\n"three"'), (3, "Fern", None), (5, "Last", None)]
+    assert read_table(spark, data_dir, "catalogue").first()[:4] == (1, "1", 'say "hi",\n\\', r"C:\dir\n")
+    set_aside = spark.read.parquet(f"{data_dir}/unreadable_records.parquet")
+    assert sorted(set_aside.selectExpr("right(file_name, 6)", "line_pos", "reason").collect()) == [
+        ("/a.csv", 5, "bad quoting"),
+        ("/b.csv", 2, "invalid UTF-8"),
+        ("a.json", 1, "not a JSON object"),
     ]
-    dumps = cut.collect()
-    assert len({dump.dump_id for dump in dumps}) == len(dumps) > 40
-    for dump in dumps:
-        assert sum(isinstance(value, dict) for value in json.loads(dump.body).values()) <= 3
-    found, expected = (current_listings(rows).drop("dump_id").collect() for rows in (cut, whole))
-    assert_same_rows(found, expected)
+
+    assert import_files(spark, str(raw_dir), data_dir, detect_encoding=True).unreadable == 2
+    assert [name for _, name, _ in reviews()] == ["Moss", "Fern", "Café", "Last"]
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20])
-def test_a_damaged_crawl_is_unreadable_as_a_whole(spark, tmp_path, whole_file_bytes):
+def test_a_crawl_file_is_one_dump_of_its_last_listings_at_any_size(
+    spark, configure, tmp_path, whole_file_bytes
+):
+    configure(TINY_SPLITS)
+    tricky = {"name": 'A "}," \\', "tags": {"}": 1, "{[": 2.5}, "packages": [{"a": {}}, {}, "1.5"]}
+    many = {str(1000 + number): {**tricky, "price": number} for number in range(100)}
+    bodies = [
+        json.dumps(many, indent=2).replace('"1099"', '"1001"') + "\n",
+        json.dumps({"x": [{}, {}], "2000": {}, "y": 1}),
+    ]
     body = json.dumps({str(number): {"name": "A"} for number in range(10)})
-    damaged = [body[:-1], body[:-5], body.replace('}, "6"', '} "6"'), body + "}"]
-    for number, text in enumerate(damaged):
-        (tmp_path / f"{number}.json").write_text(text)
-
-    dumps = read_crawl_files(spark, str(tmp_path), whole_file_bytes, games_per_dump=2)
-
-    set_aside = unreadable_dumps(dumps).collect()
-    assert len(set_aside) == dumps.count()
-    assert sum(len(dump.body) for dump in set_aside) == sum(map(len, damaged))
+    damaged = [body[:-1], body[:-5], body.replace('}, "6"', '} "6"'), body + "}", body.replace('}, "3"', '}.5, "3"')]
+    arrival = datetime(2025, 1, 1)
+    for number, text in enumerate(bodies + damaged):
+        path = tmp_path / f"crawl {number}.json"
+        path.write_text(text, encoding="utf-8-sig" if number % 2 else "utf-8")
+        os.utime(path, (0, arrival.replace(tzinfo=timezone.utc).timestamp()))
+
+    dumps = read_crawl_files(spark, str(tmp_path), whole_file_bytes, games_per_fragment=3).collect()
+
+    expected = [
+        (dump_id, json.dumps({app_id: listing}))
+        for dump_id, text in enumerate(bodies, 1)
+        for app_id, listing in json.loads(text).items()
+        if app_id.isdigit()
+    ]
+    expected += [(dump_id, None) for dump_id, _ in enumerate(damaged, len(bodies) + 1)]
+    assert_same_rows([(row.dump_id, row.body and json.dumps(json.loads(row.body))) for row in dumps], expected)
+    assert {row.fetched_at for row in dumps} == {arrival}

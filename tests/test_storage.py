@@ -5,17 +5,19 @@ from types import SimpleNamespace
 import pytest
 
 from titlemart.operators.sets import literal_rows
+from titlemart.storage import warehouse as storage
 from titlemart.storage.audit import integrity_report
+from titlemart.storage.files import move
+from titlemart.storage.reports import write_ordered_text
 from titlemart.storage.scratch import materialize, release_scratch, shared_folder
-from titlemart.storage.warehouse import BUCKETS_SETTING, TableSpec, Warehouse
+from titlemart.storage.warehouse import TableSpec, Warehouse
 
 PLAIN = TableSpec(
     "sales", "Made-up sales.", "id int not null, year int, units int", key=("id", "year"),
     checks={"units_range": "units >= 0"},
 )
 BY_YEAR = replace(PLAIN, partition_by="year")
-BY_HASH = replace(PLAIN, bucket_by="id")
-LAYOUTS = pytest.mark.parametrize("spec", [PLAIN, BY_YEAR, BY_HASH], ids=["plain", "year", "hash"])
+LAYOUTS = pytest.mark.parametrize("spec", [PLAIN, BY_YEAR], ids=["plain", "year"])
 
 
 @pytest.fixture
@@ -32,33 +34,46 @@ def rows_of(table) -> list[tuple]:
     return sorted(table.read().collect())
 
 
+def plainly_read(table) -> list[tuple]:
+    return sorted(table.spark.read.parquet(table.folder).select("id", "year", "units").collect())
+
+
 @LAYOUTS
 def test_replace_append_merge_and_compact(warehouse, sales, spec):
     table = warehouse[spec]
-    assert rows_of(table) == []
+    assert (table.exists(), rows_of(table)) == (False, [])
     table.replace(sales((9, 2019, 9)))
-    earlier = table.replace(sales((1, 2020, 1), (2, 2021, 2)))
-    assert table.append(sales((3, 2020, 3))).collect() == [(3, 2020, 3)]
-    table.merge(sales((1, 2020, 10), (4, 2022, 4)))
+    table.replace(sales((1, 2020, 1), (2, 2021, 2)))
+    table.append(sales((3, 2020, 3)))
+    table.merge(sales((1, 2020, 5), (4, 2022, 4)))
+    table.merge(sales((1, 2020, 10)))
     table.merge(sales())
 
     expected = [(1, 2020, 10), (2, 2021, 2), (3, 2020, 3), (4, 2022, 4)]
     assert rows_of(table) == expected
-    assert sorted(earlier.collect()) == [(1, 2020, 1), (2, 2021, 2)]
+    assert plainly_read(table) == [(1, 2020, 1), (2, 2021, 2), (3, 2020, 3)]
     table.compact()
-    assert rows_of(table) == expected
-    assert all("commit=000006" in folder for folder in table.live_folders())
-    assert table.replace(sales()).collect() == []
+    assert rows_of(table) == plainly_read(table) == expected
+    assert (table.replace(sales()).collect(), table.exists()) == ([], True)
+
+
+def test_an_update_of_one_percent_writes_a_small_fraction_of_the_table(spark, warehouse):
+    def stored_bytes() -> int:
+        return sum(file.stat().st_size for file in Path(warehouse.folder).rglob("*.parquet"))
+
+    rows = spark.range(200_000).selectExpr("int(id) id", "2020 as year", "int(id % 977) units")
+    warehouse[PLAIN].replace(rows)
+    before = stored_bytes()
+    warehouse[PLAIN].merge(rows.where("id % 100 = 0").selectExpr("id", "year", "1000 as units"))
+    assert stored_bytes() < 1.03 * before
+    assert warehouse[PLAIN].read().selectExpr("count(*)", "count_if(units = 1000)").first() == (200_000, 2000)
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, sales):
+def test_reading_around_rows_opens_only_their_partitions(warehouse, sales):
     table = warehouse[BY_YEAR]
     table.replace(sales((1, 2020, 1), (2, 2021, 2)))
-    table.merge(sales((3, 2021, 3)))
-    assert {Path(folder).parts[-2:] for folder in table.live_folders()} == {
-        ("commit=000001.replace", "year=2020"),
-        ("commit=000002.partitions", "year=2021"),
-    }
+    around = table.read_around(sales((3, 2021, 3), (4, 2022, 4)))
+    assert (around.collect(), len(around.inputFiles())) == ([(2, 2021, 2)], 1)
 
 
 @pytest.mark.parametrize(
@@ -72,34 +87,48 @@ def test_a_write_that_breaks_a_rule_leaves_the_table_as_it_was(warehouse, sales,
     assert rows_of(table) == [(1, 2020, 1)]
 
 
-@LAYOUTS
-def test_the_files_of_a_stopped_write_are_ignored(warehouse, sales, spec):
-    table = warehouse[spec]
+@pytest.mark.parametrize("moves_done", [0, 1, 2])
+def test_a_replacement_that_stops_anywhere_leaves_one_whole_version(
+    warehouse, sales, monkeypatch, moves_done
+):
+    table, allowed = warehouse[PLAIN], iter(range(moves_done))
     table.replace(sales((1, 2020, 1)))
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    sales((2, 2020, 2)).write.options(**unmarked).parquet(f"{table.folder}/commit=000002.replace")
 
+    def move_then_stop(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("made-up stop")
+        move(*arguments)
+
+    with monkeypatch.context() as stopping, pytest.raises(OSError):
+        stopping.setattr(storage, "move", move_then_stop)
+        table.replace(sales((2, 2020, 2)))
+
+    survivor = (2, 2020, 2) if moves_done else (1, 2020, 1)
+    assert rows_of(table) == [survivor]
     table.append(sales((3, 2020, 3)))
-    assert rows_of(table) == [(1, 2020, 1), (3, 2020, 3)]
+    assert rows_of(table) == plainly_read(table) == [survivor, (3, 2020, 3)]
 
 
 def test_a_replayed_batch_is_written_once(warehouse, sales):
-    table = warehouse[PLAIN]
-    table.append(sales((1, 2020, 1)), batch=0)
-    for _ in range(2):
-        assert table.append(sales((2, 2020, 2)), batch=1).collect() == [(2, 2020, 2)]
+    def summed(rows):
+        return rows.groupBy("id", "year").sum("units").toDF("id", "year", "units")
+
+    table = warehouse[replace(PLAIN, combine=summed)]
+    for batch in (0, 0, 1, 1):
+        table.merge(sales((1, 2020, 1)), batch)
     table.compact()
-    table.merge(sales((2, 2020, 2)), lambda stored, updates: stored.union(updates), batch=1)
-    assert rows_of(table) == [(1, 2020, 1), (2, 2020, 2)]
+    table.merge(sales((1, 2020, 1)), batch=1)
+    assert rows_of(table) == [(1, 2020, 2)]
     with pytest.raises(ValueError, match="checkpoint was lost"):
-        table.append(sales(), batch=0)
+        table.merge(sales(), batch=0)
 
 
-def test_a_changed_number_of_buckets_is_noticed(warehouse, sales, configure):
-    warehouse[BY_HASH].replace(sales((1, 2020, 1)))
-    configure({BUCKETS_SETTING: 3})
-    with pytest.raises(ValueError, match=BUCKETS_SETTING):
-        warehouse[BY_HASH].merge(sales((1, 2020, 2)))
+@pytest.mark.parametrize("count", [0, 3, 500])
+def test_texts_from_many_tasks_become_one_ordered_file(spark, tmp_path, count):
+    texts = spark.range(count, numPartitions=12).selectExpr("concat('é', id)")
+    write_ordered_text(texts, f"{tmp_path}/all.txt", "[", "]", ", ")
+    expected = f"[{', '.join(f'é{n}' for n in range(count))}]"
+    assert (tmp_path / "all.txt").read_text(encoding="utf-8") == expected
 
 
 def test_the_audit_counts_repeated_keys_and_orphans(spark, warehouse, sales):

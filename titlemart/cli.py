@@ -14,6 +14,7 @@ from titlemart.jobs import JOBS, JOBS_BY_SUBJECT
 from titlemart.operators.constraints import Policy
 from titlemart.plans.documents.collection import GAME_DOCUMENTS
 from titlemart.plans.documents.totals import TOTALS_DOCUMENTS
+from titlemart.plans.mart.increments import DELIVERED_ROWS
 from titlemart.plans.mart.schema import MODEL_TABLES
 from titlemart.session import build_session
 from titlemart.sources.raw_files import import_files
@@ -26,7 +27,8 @@ from titlemart.streaming import chart_feed, crawl_feed
 
 PUBLISHED_TABLES = (*MODEL_TABLES, GAME_DOCUMENTS, TOTALS_DOCUMENTS)
 GROWING_TABLES = {
-    table.name: table for table in (*PUBLISHED_TABLES, *chart_feed.TABLES, *crawl_feed.TABLES)
+    table.name: table
+    for table in (*PUBLISHED_TABLES, *DELIVERED_ROWS.values(), *chart_feed.TABLES, *crawl_feed.TABLES)
 }
 JOB_OPTIONS = ("output_dir", "cutoff", "policy", "strict", "languages", "files_per_batch")
 
@@ -62,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("import-files", help="turn CSV and JSON files into input tables")
     load.add_argument("raw_dir", help="folder with one subfolder per source")
-    load.add_argument("data_dir", help="new folder for the input tables")
+    load.add_argument("data_dir", help="folder of the input tables")
+    load.add_argument("--detect-encoding", action="store_true", help="find each file's encoding")
     load.set_defaults(action=_import_files)
 
     run = commands.add_parser("run", help="run a job or query")
@@ -81,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("output_dir")
     tables.set_defaults(action=_list_tables)
 
-    compact = commands.add_parser("compact", help="rewrite a table and list its expired commits")
+    compact = commands.add_parser("compact", help="rewrite a table with its merges applied")
     compact.add_argument("output_dir")
     compact.add_argument("table", choices=GROWING_TABLES, metavar="table")
     compact.set_defaults(action=_compact)
@@ -108,7 +111,8 @@ def _job_options(args: argparse.Namespace) -> dict:
 
 
 def _import_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    print("Wrote", ", ".join(import_files(spark, args.raw_dir, args.data_dir)))
+    report = import_files(spark, args.raw_dir, args.data_dir, args.detect_encoding)
+    print(f"Wrote {', '.join(report.tables)}. Unreadable records: {report.unreadable}.")
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,7 +129,7 @@ def _list_tables(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(*_existing_warehouse(spark, args)[GROWING_TABLES[args.table]].compact(), sep="\n")
+    _existing_warehouse(spark, args)[GROWING_TABLES[args.table]].compact()
 
 
 def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -24,6 +24,7 @@ _QUOTED_TEXT = '(?:[^"]+|"")*+'
 _PLAIN_TEXT = '[^",]*'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_RECORD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 _COMMA_AND_FIELD = f',"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})'
 
 
@@ -88,11 +89,30 @@ def without_final_cr(raw: Column) -> Column:
     return F.when(ends_in_cr, F.substring(raw, 1, F.length(raw) - 1)).otherwise(raw)
 
 
+@column_function
+def with_doubled_quotes(raw: Column) -> Column:
+    """Bytes that escape quotes and backslashes by a backslash, rewritten to double their quotes."""
+    rewritten = F.regexp_replace(from_latin1(raw), r'\\(?:(\\)|("))', "$1$2$2")
+    return F.when(F.contains(raw, F.lit(b"\\")), F.encode(rewritten, "ISO-8859-1")).otherwise(raw)
+
+
+@column_function
+def is_record(line: Column) -> Column:
+    """Whether a text is a whole record that keeps the quoting."""
+    return line.rlike(_RECORD)
+
+
+@column_function
+def ends_in_open_field(line: Column) -> Column:
+    """Whether a text is the beginning of a record, up to some place inside a quoted field."""
+    return line.rlike(_OPEN_RECORD)
+
+
 @column_function
 def split_record(line: Column) -> Column:
     """The unquoted fields of a line, empty ones as null; null if the line breaks the quoting."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), with_quotes)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(is_record(line), with_quotes)
     return F.transform(
         fields, lambda field: F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
     )

@@ -19,10 +19,12 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_TEXT = r'(?:[^"\\]+|\\.)*+'
 _MEMBER_NAME = rf'"{_STRING_TEXT}"\s*+:'
-_WHOLE_FIGURE = r"-?[0-9]++(?![.eE])"
+# Longer whole figures are quoted like fractions, since the parser refuses those of 1,000 digits.
+_WHOLE_FIGURE = r"-?[0-9]{1,99}+(?![0-9.eE])"
 _FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?!\s*+:)"
 _LEFT_ALONE = rf'(?:[^"0123456789-]+|{_MEMBER_NAME}|{_WHOLE_FIGURE})*+'
 _NEXT_VALUE = rf'\G({_LEFT_ALONE})(?:"({_STRING_TEXT})"|({_FRACTION}))'
+_NEXT_TAGGED = rf'\G((?:[^"]+|{_MEMBER_NAME})*+)"(?:\\("{_STRING_TEXT}")|([^\\]++)\\"")'
 
 
 @column_function
@@ -31,10 +33,16 @@ def tag_values(json: Column) -> Column:
     return F.regexp_replace(json, _NEXT_VALUE, r'$1"$3\\"$2"')
 
 
+@column_function
+def untag_values(token: Column) -> Column:
+    """The plain JSON of an object's or array's token."""
+    return F.regexp_replace(token, _NEXT_TAGGED, "$1$2$3")
+
+
 @column_function
 def is_object(json: Column) -> Column:
-    """Whether a text is one valid JSON object; never null. Far cheaper than ``parse_object``."""
-    return _sole_value(json, "struct<unused: string>").isNotNull()
+    """Whether a text is one valid JSON object; never null. Mostly far cheaper than parsing it."""
+    return _sole_value(json, "struct<seal: string>").isNotNull() | parse_object(json).isNotNull()
 
 
 @column_function
@@ -111,7 +119,17 @@ def last_per_key(pairs: Column) -> Column:
 
 
 def _sole_value(json: Column, data_type: str) -> Column:
-    # from_json stops after the first value. Inside an array, anything that follows is an error.
-    enclosed = F.concat(F.lit("["), json, F.lit(",{}]"))
-    values = F.from_json(enclosed, f"array<{data_type}>", _STRICT)
-    return let(values, lambda found: F.when(F.size(found) == 2, found[0]))
+    """``from_json`` ignores what follows the first value, so a second one is put behind the text.
+
+    That value holds the text's own digest, which the text cannot have supplied itself.
+    """
+
+    def parsed(text: Column) -> Column:
+        seal = F.xxhash64(text).cast("string")
+        enclosed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+        return let(
+            F.from_json(enclosed, f"array<{data_type}>", _STRICT),
+            lambda found: F.when(F.get(found, 1)["seal"] == seal, found[0]),
+        )
+
+    return let(json, parsed)

@@ -46,7 +46,11 @@ from titlemart.plans.linking.titles import (
     subtitle_title_matches,
     unmatched_titles,
 )
-from titlemart.plans.mart.increments import monthly_facts_append, name_dimensions_extend
+from titlemart.plans.mart.increments import (
+    mart_delivery_append,
+    monthly_facts_append,
+    name_dimensions_extend,
+)
 from titlemart.plans.mart.loads import (
     game_languages_load,
     game_links_load,
@@ -57,7 +61,12 @@ from titlemart.plans.mart.loads import (
     name_dimensions_load,
     review_entries_load,
 )
-from titlemart.plans.mart.rebuild import mart_integrity, mart_rebuild, relational_elt
+from titlemart.plans.mart.rebuild import (
+    mart_integrity,
+    mart_rebuild,
+    mart_table_listing,
+    relational_elt,
+)
 from titlemart.plans.networks.series import game_series
 from titlemart.plans.networks.studios import studio_influence, studio_networks
 from titlemart.plans.networks.tags import similar_games_by_tags, tag_cooccurrence
@@ -89,6 +98,7 @@ from titlemart.plans.staging.csv_loads import (
     monthly_stats_csv_load,
     monthly_totals_csv_load,
 )
+from titlemart.plans.staging.encodings import detected_encoding_load
 from titlemart.plans.staging.json_loads import catalogue_json_unnest, jsonl_staging_export
 from titlemart.streaming.chart_feed import (
     stream_arrival_monitor,
@@ -103,6 +113,7 @@ JOBS_BY_SUBJECT = {
         monthly_stats_csv_load,
         monthly_totals_csv_load,
         critic_reviews_csv_load,
+        detected_encoding_load,
         catalogue_json_unnest,
         jsonl_staging_export,
     ),
@@ -120,6 +131,8 @@ JOBS_BY_SUBJECT = {
         relational_elt,
         mart_rebuild,
         mart_integrity,
+        mart_table_listing,
+        mart_delivery_append,
     ),
     "documents": (
         json_field_profile,

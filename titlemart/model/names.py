@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemart.functions.base import built_once, named, with_column_once
+from titlemart.functions.base import built_once, let, named, with_column_once
 from titlemart.functions.text import (
     LANGUAGE_PADDING,
     WHITE_SPACE,
@@ -44,6 +44,11 @@ def mentions(games: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame:
     return _elements(games, list_keys, kinds).withColumnRenamed("element", "name_key")
 
 
+def spelled_mentions(games: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame:
+    """The rows of ``mentions``, each with the smallest of its spellings in that list as ``name``."""
+    return _elements(games, _spelled_keys, kinds).select("app_id", "kind", "role", "element.*")
+
+
 def distinct_names(games: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame:
     """Per ``kind`` and ``name_key``: the number of ``spellings`` and the smallest as ``name``."""
     spellings = _elements(games, split_list, kinds).select("kind", "element").distinct()
@@ -71,6 +76,19 @@ def tag_sets(games: DataFrame, min_tags: int = 1) -> DataFrame:
     return tagged.where(F.size("tags") >= min_tags).select("app_id", "tags")
 
 
+def _spelled_keys(column: str, padding: str) -> Column:
+    def spelled(name: Column) -> Column:
+        return F.struct(*named(name_key=name_key(name), name=name))
+
+    def first_per_key(ordered: Column) -> Column:
+        def is_first(entry: Column, place: Column) -> Column:
+            return ~entry["name_key"].eqNullSafe(F.get(ordered, place - 1)["name_key"])
+
+        return F.filter(ordered, is_first)
+
+    return let(F.sort_array(F.transform(split_list(column, padding), spelled)), first_per_key)
+
+
 def _elements(games: DataFrame, parse: Callable[..., Column], kinds: Iterable[str]) -> DataFrame:
     lists = games.select("app_id", _each_list(parse, tuple(kinds)))
     return lists.selectExpr("app_id", "kind", "role", "explode(elements) as element")

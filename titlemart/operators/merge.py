@@ -1,4 +1,4 @@
-"""Ways to bring new rows into stored ones. Repeating any of them changes nothing."""
+"""Ways to bring new rows into stored ones. Repeating either of them changes nothing."""
 
 from __future__ import annotations
 
@@ -6,19 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from titlemart.operators.dedup import last_wins
-
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace all stored rows of each updated key, insert new keys and keep the rest."""
-    return not_yet_stored(stored, updates, key).unionByName(updates)
-
-
-def keep_newest(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """Like ``upsert``, but an update with an older ``version`` leaves the stored row in place."""
-    return last_wins(stored.unionByName(updates), key, version)
+    return not_yet_stored(stored, updates, key).unionByName(updates.select(*stored.columns))
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

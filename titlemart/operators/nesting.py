@@ -1,69 +1,117 @@
-"""Gathering child rows into arrays of bounded length."""
+"""Gathering child rows into sorted arrays of bounded length."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from titlemart.functions.base import named, or_empty
 from titlemart.operators.joins import lookup
+from titlemart.operators.ranking import running_sum
 from titlemart.operators.sets import union_all
+from titlemart.operators.spreading import spread
 from titlemart.storage.scratch import materialize
 
 PART_SIZE_SETTING = "spark.titlemart.partSize"
 DEFAULT_PART_SIZE = 20_000
+PARENTS_PER_LANE = 128
+STRETCH_BITS = 16
 
 
-def nest(children: Sequence[DataFrame], parents: DataFrame, key: str) -> DataFrame:
-    """Per key of ``parents``, gather each other column of the ``children`` into a sorted array.
+def nest(
+    parents: DataFrame,
+    children: Sequence[DataFrame],
+    key: str,
+    order: Mapping[str, Sequence[str]],
+) -> DataFrame:
+    """Give each parent the children that share its key, as one sorted array per child frame.
 
-    A key normally gives one row, with ``part`` 0. A key with more children than
-    ``spark.titlemart.partSize`` gives an empty part 0 and further parts of about that size, each
-    sorted in itself, so that no task ever holds all of them. Keys without children give no row.
+    A child frame has ``key`` and a struct column, which names the array. ``order`` gives each
+    array's leading integer fields. A parent comes out as the rows ``part`` 0, 1 and so on, as many
+    as it needs: part p holds the p-th run of ``spark.titlemart.partSize`` elements of each array,
+    and every part has the whole ``<array>_length``. Both inputs are read more than once.
     """
-    part_size = int(parents.sparkSession.conf.get(PART_SIZE_SETTING, str(DEFAULT_PART_SIZE)))
-    arrays = [name for name in union_all(children).columns if name != key]
-    wanted = parents.select(key).distinct()
-    sizes = union_all(children).groupBy(key).agg(F.ceil(F.count("*") / part_size).alias("parts"))
-    crowded = materialize(
-        sizes.where("parts > 1").join(wanted.withColumn("wanted", F.lit(True)), key, "left"),
-        "crowded-keys",
-    )
+    size = int(parents.sparkSession.conf.get(PART_SIZE_SETTING, str(DEFAULT_PART_SIZE)))
+    arrays = {rows.drop(key).columns[0]: rows for rows in children}
+    crowded = materialize(_crowded_keys(parents, arrays, key, size), "crowded-keys")
 
-    usual = union_all(
-        lookup(rows, crowded, key, "left").where("parts is null").join(wanted, key)
-        for rows in children
-    )
-    first_part = F.lit(0).alias("part")
-    whole = usual.groupBy(key).agg(
-        first_part, *[F.sort_array(F.collect_list(name)).alias(name) for name in arrays]
+    def usual(rows: DataFrame) -> DataFrame:
+        marked = lookup(rows, crowded.select(key, "_parts"), key, "left")
+        return marked.where("_parts is null").drop("_parts")
+
+    # Keys that fit one part and one task need no ranking. The rows are the same either way.
+    nested = _in_one_part(usual(parents), {name: usual(arrays[name]) for name in arrays}, key)
+    with_parents = crowded.where("_lanes > 0")
+    if with_parents.isEmpty():
+        return nested
+    return nested.unionByName(_in_parts(parents, arrays, with_parents, key, order, size))
+
+
+def _crowded_keys(
+    parents: DataFrame, arrays: Mapping[str, DataFrame], key: str, size: int
+) -> DataFrame:
+    """The keys that need several ``_parts`` for their children or ``_lanes`` for their parents."""
+    tallied = {"_parents": parents, **{f"{name}_length": rows for name, rows in arrays.items()}}
+    marks = union_all(rows.select(key, F.lit(1).alias(name)) for name, rows in tallied.items())
+    longest = F.greatest(F.lit(1), *[f"{name}_length" for name in arrays])
+    needs = {"_parts": F.ceil(longest / size), "_lanes": F.ceil(F.col("_parents") / PARENTS_PER_LANE)}
+    counts = marks.groupBy(key).agg(*[F.count(name).alias(name) for name in tallied])
+    return counts.withColumns(needs).drop("_parents").where("_parts > 1 or _lanes > 1")
+
+
+def _in_one_part(parents: DataFrame, arrays: Mapping[str, DataFrame], key: str) -> DataFrame:
+    wanted = parents.select(key).distinct()
+    gathered = (
+        union_all(rows.join(wanted, key) for rows in arrays.values())
+        .groupBy(key)
+        .agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in arrays])
     )
-    to_split = crowded.where("wanted")
-    if to_split.isEmpty():
-        return whole
-    empty_arrays = [F.array().cast(whole.schema[name].dataType).alias(name) for name in arrays]
-    heads = to_split.select(key, first_part, *empty_arrays)
-    crowd = union_all(lookup(rows, to_split, key) for rows in children)
-    return union_all([whole, heads, _in_parts(crowd, key, arrays, part_size)])
-
-
-def _in_parts(rows: DataFrame, key: str, arrays: list[str], part_size: int) -> DataFrame:
-    """Deal rows to parts by their content. Copies would all hash alike, so they go in bundles."""
-    bundle_size = max(part_size // 16, 1)
-    last_bundle = F.floor((F.col("count") - 1) / bundle_size)
-    bundles = (
-        rows.groupBy(key, "parts", *arrays)
-        .count()
-        .withColumn("bundle", F.explode(F.sequence(F.lit(0).cast("bigint"), last_bundle)))
+    return (
+        parents.join(gathered, key, "left")
+        .withColumns({"part": F.lit(0), **{name: or_empty(name) for name in arrays}})
+        .withColumns({f"{name}_length": F.size(name).cast("bigint") for name in arrays})
     )
-    copies = F.least(F.col("count") - F.col("bundle") * bundle_size, F.lit(bundle_size)).cast("int")
-    part = (F.pmod(F.xxhash64(*arrays) % F.col("parts") + F.col("bundle"), "parts") + 1).cast("int")
 
+
+def _in_parts(
+    parents: DataFrame,
+    arrays: Mapping[str, DataFrame],
+    crowded: DataFrame,
+    key: str,
+    order: Mapping[str, Sequence[str]],
+    size: int,
+) -> DataFrame:
     def gathered(name: str) -> Column:
-        repeated = F.when(F.col(name).isNotNull(), F.array_repeat(name, copies))
+        repeated = F.when(F.col(name).isNotNull(), F.array_repeat(name, "copies"))
         return F.sort_array(F.flatten(F.collect_list(repeated))).alias(name)
 
-    # Bundles are unpacked only after the shuffle has spread them.
-    dealt = bundles.withColumn("part", part).repartition(key, "part")
-    return dealt.groupBy(key, "part").agg(*map(gathered, arrays))
+    lanes, tile = crowded.select(key, "_lanes"), [key, "part", "_lane"]
+    placed = union_all(
+        _placed(lookup(rows, lanes, key), key, name, order[name], size)
+        for name, rows in arrays.items()
+    )
+    # Copies are unpacked only after the shuffle has spread them.
+    parts = spread(placed, key, "part").groupBy(key, "part", "_lanes").agg(*map(gathered, arrays))
+    contents = parts.withColumn("_lane", F.expr("explode(sequence(0L, _lanes - 1))")).drop("_lanes")
+    slots = (
+        lookup(parents, crowded, key)
+        .withColumn("_lane", F.pmod(F.xxhash64(*parents.columns), "_lanes"))
+        .withColumn("part", F.expr("explode(sequence(0, int(_parts) - 1))"))
+    )
+    filled = spread(slots, *tile).join(spread(contents, *tile), tile, "left")
+    return filled.withColumns({name: or_empty(name) for name in arrays}).drop("_parts", "_lanes", "_lane")
+
+
+def _placed(rows: DataFrame, key: str, name: str, order: Sequence[str], size: int) -> DataFrame:
+    """Each distinct element with the ``part`` or parts that its ``copies`` fall into."""
+    *leading, last = [F.col(name)[field] for field in order]
+    distinct = rows.groupBy(key, "_lanes", name).count()
+    stretched = distinct.withColumn("stretch", F.array(*leading, F.shiftright(last, STRETCH_BITS)))
+    ranked = running_sum(materialize(stretched, "crowded-elements"), [key], "stretch", name, "count")
+    spanned = F.expr(f"explode(sequence(sum_before div {size}, (sum_before + count - 1) div {size}))")
+    copies = f"least(sum_before + count, (part + 1) * {size}) - greatest(sum_before, part * {size})"
+    return ranked.withColumn("part", spanned).select(
+        key, "_lanes", name, *named(copies=F.expr(copies).cast("int"), part=F.col("part").cast("int"))
+    )

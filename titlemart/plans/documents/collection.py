@@ -1,33 +1,34 @@
 """The game document and how it is assembled.
 
-A document is stored as one row, ``part`` 0. If its title has more chart and review rows than one
-row should hold, they go into further parts with the same id and store fields. Queries that add up
-per-part results therefore work for any title, and ``whole_array`` puts an array back together.
+A document is stored as the rows ``part`` 0, 1 and so on, each with the store fields, the full
+lengths of both arrays, and the next run of their sorted elements. Part 0 is the whole document for
+all but the most measured titles, and ``whole_array`` puts an array back together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemart.functions.base import built_once, named, or_empty
+from titlemart.functions.base import built_once, named, or_zero
 from titlemart.functions.dates import as_date
-from titlemart.functions.numbers import as_integer, as_number, as_range, as_score
-from titlemart.functions.text import has_title_key, is_set, null_if_empty, title_key
+from titlemart.functions.numbers import as_range
+from titlemart.functions.text import has_title_key, null_if_empty
 from titlemart.model import Model
 from titlemart.model.viewing import MEASURES
-from titlemart.operators.joins import lookup
 from titlemart.operators.nesting import nest
-from titlemart.plans.staging.typed_rows import typed_chart_rows, typed_review_rows
+from titlemart.plans.staging.typed_rows import typed_chart_rows, typed_listings, typed_review_rows
 from titlemart.sources.crawls import FLAG_FIELDS, current_listings
 from titlemart.sources.tables import declare
 from titlemart.storage.scratch import materialize
 from titlemart.storage.warehouse import TableSpec, Warehouse
 
-# A timeline is sorted by the leading fields of its entries.
+TITLE = "name_normalized"
+# The embedded arrays are sorted by the leading fields of their elements.
 TIMELINE_ORDER = ("year", "month", "line_no")
+ARRAY_ORDER = {"reviews": ("line_no",), "timeline": TIMELINE_ORDER}
 TIMELINE_FIGURES = ("rank", *MEASURES, "avg_viewer_ratio")
 NAME_ARRAYS = ("developers", "publishers", "genres", "categories", "tags")
 
@@ -38,10 +39,7 @@ REVIEW_FIELDS = """
 TIMELINE_FIELDS = f"""
     {declare((*TIMELINE_ORDER, "rank", *MEASURES), "bigint")}, avg_viewer_ratio double
 """
-EMBEDDED_ARRAYS = {
-    "reviews": f"array<struct<{REVIEW_FIELDS}>>",
-    "timeline": f"array<struct<{TIMELINE_FIELDS}>>",
-}
+EMBEDDED_COLUMNS = ("part", "reviews", "timeline", "reviews_length", "timeline_length")
 
 STORE_COLUMNS = f"""
     app_id bigint not null, dump_id bigint, fetched_at timestamp_ntz,
@@ -61,58 +59,50 @@ GAME_DOCUMENTS = TableSpec(
     "One document per game: its current listing, its title's reviews and its viewing timeline.",
     f"""
     {STORE_COLUMNS}, part int not null,
-    reviews {EMBEDDED_ARRAYS["reviews"]}, timeline {EMBEDDED_ARRAYS["timeline"]}
+    reviews array<struct<{REVIEW_FIELDS}>>, timeline array<struct<{TIMELINE_FIELDS}>>,
+    reviews_length bigint not null, timeline_length bigint not null
     """,
-    key=("app_id",),
-    bucket_by="app_id",
+    key=("app_id", "part"),
+    merge_key=("app_id",),
 )
 
 
-def store_documents(listings: DataFrame, *carried: str) -> DataFrame:
-    """Listings in the nested shape of a document, before anything is embedded."""
-    return listings.select("app_id", "dump_id", "fetched_at", *_store_fields(), *carried)
+def store_documents(listings: DataFrame) -> DataFrame:
+    """Typed listings in the nested shape of a document, before anything is embedded."""
+    return listings.select("app_id", "dump_id", "fetched_at", *_store_fields())
 
 
-def timeline_entries(
-    monthly_stats: DataFrame, figures: Sequence[str] = TIMELINE_FIGURES
-) -> DataFrame:
-    """Every chart row with a title key, as ``name_normalized`` and a ``timeline`` element."""
-    rows = typed_chart_rows(monthly_stats.where(has_title_key("game")))
-    entry = F.struct(*TIMELINE_ORDER, *figures).alias("timeline")
-    return rows.withColumnRenamed("rank_in_month", "rank").select("name_normalized", entry)
+def timeline_entries(chart_rows: DataFrame, figures: Sequence[str] = TIMELINE_FIGURES) -> DataFrame:
+    """Every typed chart row with a title key, as that key and a ``timeline`` element."""
+    rows = chart_rows.where(has_title_key("game")).withColumnRenamed("rank_in_month", "rank")
+    return rows.select(TITLE, F.struct(*TIMELINE_ORDER, *figures).alias("timeline"))
 
 
-def review_elements(critic_reviews: DataFrame) -> DataFrame:
-    """Every review row with a title key, as ``name_normalized`` and a ``reviews`` element."""
-    return typed_review_rows(critic_reviews.where(has_title_key("name"))).selectExpr(
-        "name_normalized",
-        "struct(line_no, platform, meta_score, user_review, summary, release_date) as reviews",
+def review_elements(review_rows: DataFrame) -> DataFrame:
+    """Every typed review row with a title key, as that key and a ``reviews`` element."""
+    return review_rows.where(has_title_key("name")).selectExpr(
+        TITLE, "struct(line_no, platform, meta_score, user_review, summary, release_date) reviews"
     )
 
 
-def embed(documents: DataFrame, elements: Sequence[DataFrame], key: str) -> DataFrame:
-    """Give each document the elements that share its key, gathered into arrays and parts.
+def embed(documents: DataFrame, elements: Iterable[DataFrame]) -> DataFrame:
+    """Give each document the elements of its title, gathered into arrays and parts.
 
     The documents are read more than once, so they should come from a stored table.
     """
-    arrays = nest(elements, documents, key)
-    filled = {name: or_empty(name) for name in arrays.columns if name in EMBEDDED_ARRAYS}
-    embedded = lookup(documents, arrays, key, "left")
-    return embedded.withColumns({"part": F.coalesce("part", F.lit(0)), **filled})
+    return nest(documents, list(elements), TITLE, ARRAY_ORDER)
 
 
 def game_documents(listings: DataFrame, *elements: DataFrame) -> DataFrame:
-    """Whole documents from current listings and timeline or review elements.
+    """Whole documents from typed listings and timeline or review elements.
 
     An array for which no elements are given is empty.
     """
     documents = store_documents(listings)
     if elements:
-        documents = embed(materialize(documents, "store-documents"), elements, "name_normalized")
-    defaults = {name: F.array().cast(data_type) for name, data_type in EMBEDDED_ARRAYS.items()}
-    defaults["part"] = F.lit(0)
-    present = documents.columns
-    return documents.withColumns({name: defaults[name] for name in defaults if name not in present})
+        documents = embed(materialize(documents, "store-documents"), elements)
+    absent = set(EMBEDDED_COLUMNS).difference(documents.columns)
+    return documents.withColumns({name: F.array() if name in ARRAY_ORDER else F.lit(0) for name in absent})
 
 
 def load_documents(model: Model, warehouse: Warehouse) -> DataFrame:
@@ -120,9 +110,9 @@ def load_documents(model: Model, warehouse: Warehouse) -> DataFrame:
     collection = warehouse[GAME_DOCUMENTS]
     collection.merge(
         game_documents(
-            current_listings(model.table("catalogue_json")),
-            timeline_entries(model.table("monthly_stats")),
-            review_elements(model.table("critic_reviews")),
+            typed_listings(current_listings(model.table("catalogue_json"))),
+            timeline_entries(typed_chart_rows(model.table("monthly_stats"))),
+            review_elements(typed_review_rows(model.table("critic_reviews"))),
         )
     )
     return collection.read()
@@ -135,8 +125,8 @@ def whole_array(name: str) -> Column:
 
 @built_once
 def _store_fields() -> list[Column]:
-    def figure(field: str) -> Column:
-        return as_integer(field, 0)
+    def score(field: str) -> Column:
+        return F.when(F.col(field).between(1, 100), F.col(field)).cast("int")
 
     def group(**fields: Column | str) -> Column:
         return F.struct(*named(**fields))
@@ -144,29 +134,29 @@ def _store_fields() -> list[Column]:
     owners = as_range("estimated_owners")
     return named(
         name="name",
-        name_normalized=title_key("name"),
+        name_normalized=TITLE,
         release_date=as_date("release_date"),
-        required_age=figure("required_age"),
-        price_usd=as_number("price", 0),
-        discount_pct=figure("discount"),
-        dlc_count=figure("dlc_count"),
+        required_age=or_zero("required_age"),
+        price_usd=or_zero("price"),
+        discount_pct=or_zero("discount"),
+        dlc_count=or_zero("dlc_count"),
         about=null_if_empty("about_the_game"),
         header_image_url=null_if_empty("header_image"),
         owners=group(min=owners["min"], max=owners["max"]),
-        peak_ccu=figure("peak_ccu"),
-        platforms=group(**{flag: is_set(flag) for flag in FLAG_FIELDS}),
+        peak_ccu=or_zero("peak_ccu"),
+        platforms=F.struct(*FLAG_FIELDS),
         store_scores=group(
-            meta_score=as_score("critic_score"),
-            user_score=as_score("user_score"),
-            positive_reviews=figure("positive"),
-            negative_reviews=figure("negative"),
+            meta_score=score("critic_score"),
+            user_score=score("user_score"),
+            positive_reviews=or_zero("positive"),
+            negative_reviews=or_zero("negative"),
         ),
         playtime_min=group(
-            avg_forever=figure("average_playtime_forever"),
-            median_forever=figure("median_playtime_forever"),
+            avg_forever=or_zero("average_playtime_forever"),
+            median_forever=or_zero("median_playtime_forever"),
         ),
-        achievements=figure("achievements"),
-        recommendations=figure("recommendations"),
+        achievements=or_zero("achievements"),
+        recommendations=or_zero("recommendations"),
         **{name: name for name in NAME_ARRAYS},
         languages=group(supported="supported_languages", full_audio="full_audio_languages"),
     )

@@ -16,6 +16,7 @@ from titlemart.model.titles import LINKED_SOURCES, source_keys
 from titlemart.model.viewing import with_site_hours
 from titlemart.operators.joins import lookup
 from titlemart.plans.documents.collection import embed, timeline_entries
+from titlemart.plans.staging.typed_rows import typed_chart_rows
 from titlemart.sources.crawls import ARRAY_FIELDS, current_listings
 from titlemart.sources.tables import read_table
 from titlemart.storage.scratch import materialize
@@ -55,11 +56,11 @@ def yearly_shares(documents: DataFrame, totals: DataFrame) -> DataFrame:
 def timeline_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise, from the documents' timelines, each game's yearly share of all viewing."""
     model = Model.read(spark, data_dir)
-    entries = timeline_entries(model.table("monthly_stats"), ["hours_watched"])
+    entries = timeline_entries(typed_chart_rows(model.table("monthly_stats")), ["hours_watched"])
     titles = current_listings(model.table("catalogue_json"), ["name"]).select(
         "app_id", title_key("name").alias("name_normalized")
     )
-    documents = embed(materialize(titles, "titles"), [entries], "name_normalized")
+    documents = embed(materialize(titles, "titles"), [entries])
     return yearly_shares(documents, model.totals)
 
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemart.model import Model
 from titlemart.operators.sets import union_all
-from titlemart.plans.documents.collection import GAME_DOCUMENTS, load_documents
-from titlemart.plans.documents.rules import DOCUMENT_WARNINGS, store_validated_documents
-from titlemart.plans.documents.totals import REFUSED_TOTALS, TOTALS_DOCUMENTS, merge_totals
-from titlemart.plans.staging.json_loads import STAGING_SETS, UNREADABLE_DUMPS
+from titlemart.plans.documents.collection import (
+    GAME_DOCUMENTS,
+    embed,
+    load_documents,
+    review_elements,
+    store_documents,
+    timeline_entries,
+)
+from titlemart.plans.documents.rules import DOCUMENT_WARNINGS, rule_violations
+from titlemart.plans.documents.totals import REFUSED_TOTALS, TOTALS_DOCUMENTS, valid_totals
+from titlemart.plans.staging.json_loads import STAGING_SETS, UNREADABLE_DUMPS, typed_sources
 from titlemart.session import concurrently
 from titlemart.sources.crawls import unreadable_dumps
 from titlemart.sources.tables import require_tables
@@ -20,8 +25,8 @@ from titlemart.storage.warehouse import Warehouse
 # What the job reports: the stored table that each figure is read from, and how.
 REPORTED_FIGURES = {
     "game_documents": (GAME_DOCUMENTS, "count_if(part = 0)"),
-    "with_timeline": (GAME_DOCUMENTS, "count(distinct if(size(timeline.year) > 0, app_id, null))"),
-    "with_reviews": (GAME_DOCUMENTS, "count(distinct if(size(reviews.line_no) > 0, app_id, null))"),
+    "with_timeline": (GAME_DOCUMENTS, "count_if(part = 0 and timeline_length > 0)"),
+    "with_reviews": (GAME_DOCUMENTS, "count_if(part = 0 and reviews_length > 0)"),
     "with_warnings": (DOCUMENT_WARNINGS, "count(distinct app_id)"),
     "unreadable_dumps": (UNREADABLE_DUMPS, "count(*)"),
     "totals_documents": (TOTALS_DOCUMENTS, "count(*)"),
@@ -36,19 +41,32 @@ def game_documents_load(
     return load_documents(Model.read(spark, data_dir), Warehouse(spark, output_dir))
 
 
+def rebuild_collections(warehouse: Warehouse) -> None:
+    """Replace both collections and their rule reports from the warehouse's typed staging sets."""
+    staged = {source: warehouse[table].read() for source, table in STAGING_SETS.items()}
+
+    def games() -> None:
+        elements = [timeline_entries(staged["monthly_stats"]), review_elements(staged["critic_reviews"])]
+        documents = embed(store_documents(staged["catalogue_json"]), elements)
+        stored = warehouse[GAME_DOCUMENTS].replace(documents)
+        warehouse[DOCUMENT_WARNINGS].replace(rule_violations(stored))
+
+    def totals() -> None:
+        warehouse[TOTALS_DOCUMENTS].replace(valid_totals(staged["monthly_totals"], warehouse))
+
+    concurrently(warehouse.spark, [games, totals])
+
+
 def document_elt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill and validate both document collections from the four sources, and count the result."""
+    """Stage the four sources once, rebuild both collections from that, and count the result.
+
+    Nothing of an earlier run stays, so a game that has left the input leaves the collection.
+    """
     require_tables(spark, data_dir, STAGING_SETS)
     model, warehouse = Model.read(spark, data_dir), Warehouse(spark, output_dir)
-    unreadable = unreadable_dumps(model.table("catalogue_json"))
-    concurrently(
-        spark,
-        [
-            partial(store_validated_documents, model, warehouse),
-            partial(merge_totals, model.table("monthly_totals"), warehouse),
-            partial(warehouse[UNREADABLE_DUMPS].replace, unreadable),
-        ],
-    )
+    staging = {STAGING_SETS[source]: rows for source, rows in typed_sources(model).items()}
+    warehouse.replace_all(staging | {UNREADABLE_DUMPS: unreadable_dumps(model.table("catalogue_json"))})
+    rebuild_collections(warehouse)
     return union_all(
         warehouse[table].read().selectExpr(f"'{figure}' as figure", f"{count} as documents")
         for figure, (table, count) in REPORTED_FIGURES.items()

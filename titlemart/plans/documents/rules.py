@@ -54,16 +54,13 @@ def rule_violations(documents: DataFrame) -> DataFrame:
     return counted.groupBy("app_id", "rule").agg(F.sum("breaches").alias("breaches"))
 
 
-def store_validated_documents(model: Model, warehouse: Warehouse) -> DataFrame:
-    """Merge whole documents into the collection, then replace and return its warnings."""
-    return warehouse[DOCUMENT_WARNINGS].replace(rule_violations(load_documents(model, warehouse)))
-
-
 def document_rule_violations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every game document with its nested arrays and list the rules that it breaks."""
-    return store_validated_documents(Model.read(spark, data_dir), Warehouse(spark, output_dir))
+    warehouse = Warehouse(spark, output_dir)
+    documents = load_documents(Model.read(spark, data_dir), warehouse)
+    return warehouse[DOCUMENT_WARNINGS].replace(rule_violations(documents))
 
 
 @built_once

@@ -6,7 +6,7 @@ import json
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,27 +21,24 @@ from titlemart.model.titles import source_keys
 from titlemart.operators.joins import lookup, with_parent
 from titlemart.operators.ranking import top_rows
 from titlemart.operators.sets import no_rows
-from titlemart.plans.documents.collection import (
-    REVIEW_FIELDS,
-    review_elements,
-    store_documents,
-    timeline_entries,
+from titlemart.plans.documents.collection import review_elements, store_documents, timeline_entries
+from titlemart.plans.staging.typed_rows import (
+    typed_chart_rows,
+    typed_listings,
+    typed_review_rows,
+    typed_totals_rows,
 )
-from titlemart.plans.staging.typed_rows import typed_totals_rows
 from titlemart.session import concurrently
 from titlemart.storage.files import write_text
+from titlemart.storage.reports import write_ordered_text
 from titlemart.storage.scratch import materialize
-from titlemart.storage.warehouse import TableSpec, Warehouse
+from titlemart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # The example shows the first five years of a timeline.
 TIMELINE_MONTHS = 60
 GAME_EXAMPLE, TOTALS_EXAMPLE = "example_game.json", "example_totals.json"
-MAX_EMBEDDED_REVIEWS = 1000
-EXAMPLE_REVIEWS = TableSpec(
-    "example_reviews", "The example game's reviews.", REVIEW_FIELDS, file_format="json"
-)
 
 SUMMARY_COLUMNS = """
     wanted_title string, app_id bigint, name string, release_date date, developers array<string>,
@@ -71,7 +68,8 @@ def showcase_document(
         ],
     )
     if first_total:
-        _write_json(warehouse, TOTALS_EXAMPLE, first_total.asDict(recursive=True))
+        text = _indented(first_total.asDict(recursive=True))
+        write_text(spark, warehouse.path(TOTALS_EXAMPLE), text)
 
     charted = with_parent(wanted, first_rows, ["title_key"])
     choice = _reviewed_games(model, charted).orderBy("priority", "line_no").first()
@@ -80,15 +78,14 @@ def showcase_document(
         return no_rows(spark, SUMMARY_COLUMNS)
 
     has_title = F.col("name_normalized") == choice.title_key
-    entries = timeline_entries(first_rows.where(has_period())).where(has_title)
+    entries = timeline_entries(typed_chart_rows(first_rows.where(has_period()))).where(has_title)
     timeline = entries.agg(F.sort_array(F.collect_list("timeline"))).scalar()
     game = _as_document(model.table("catalogue").where(F.col("line_no") == choice.line_no))
     document = materialize(game.withColumn("timeline", timeline), "example")
 
-    reviews = review_elements(model.table("critic_reviews")).where(has_title).select("reviews.*")
+    reviews = review_elements(typed_review_rows(model.table("critic_reviews"))).where(has_title)
     fields = document.first().asDict(recursive=True)
-    example = _with_reviews(fields, reviews, choice.review_count, warehouse)
-    _write_json(warehouse, GAME_EXAMPLE, example)
+    _write_with_reviews(fields, reviews.select("reviews.*"), warehouse.path(GAME_EXAMPLE))
 
     summary = named(
         wanted_title=F.lit(choice.title),
@@ -124,17 +121,21 @@ def _as_document(catalogue: DataFrame) -> DataFrame:
     crawl = dict.fromkeys(("dump_id", "fetched_at"), F.lit(None))
     listings = catalogue.withColumns({"app_id": as_id("app_id"), **lists, **crawl})
     renamed = listings.withColumnRenamed("avg_playtime_forever", "average_playtime_forever")
-    return store_documents(renamed).drop(*crawl)
+    return store_documents(typed_listings(renamed)).drop(*crawl)
+
+
+def _write_with_reviews(document: dict, reviews: DataFrame, path: str) -> None:
+    """Write a document with its reviews as the last member. The executors format the reviews."""
 
+    def member(name: str) -> Column:
+        in_brackets = F.to_json(F.array(name))
+        value = F.substring(in_brackets, 2, F.length(in_brackets) - 2)
+        return F.concat(F.lit(f'      "{name}": '), value)
 
-def _with_reviews(document: dict, reviews: DataFrame, count: int, warehouse: Warehouse) -> dict:
-    """Embed the reviews or, if they are too many for one file, store them beside it."""
-    if count <= MAX_EMBEDDED_REVIEWS:
-        return document | {"reviews": [row.asDict() for row in sorted(reviews.collect())]}
-    warehouse[EXAMPLE_REVIEWS].replace(reviews)
-    return document | {"reviews_in": warehouse[EXAMPLE_REVIEWS].live_folders()}
+    head, _, tail = _indented(document | {"reviews": [0]}).rpartition("    0")
+    text = F.format_string("    {\n%s\n    }", F.concat_ws(",\n", *map(member, reviews.columns)))
+    write_ordered_text(reviews.orderBy("line_no").select(text), path, head, tail, ",\n")
 
 
-def _write_json(warehouse: Warehouse, name: str, document: dict) -> None:
-    text = json.dumps(document, indent=2, ensure_ascii=False, default=date.isoformat)
-    write_text(warehouse.spark, warehouse.path(name), text + "\n")
+def _indented(document: dict) -> str:
+    return json.dumps(document, indent=2, ensure_ascii=False, default=date.isoformat) + "\n"

@@ -8,6 +8,7 @@ from titlemart.functions.dates import FIRST_YEAR, LAST_YEAR
 from titlemart.model.viewing import TOTAL_COUNTS
 from titlemart.operators.constraints import Policy, enforce, offenders
 from titlemart.operators.dedup import last_wins
+from titlemart.operators.merge import upsert
 from titlemart.plans.staging.typed_rows import TOTALS_COLUMNS, typed_totals_rows
 from titlemart.sources.tables import declare, read_table
 from titlemart.storage.warehouse import TableSpec, Warehouse
@@ -27,20 +28,20 @@ TOTALS_DOCUMENTS = TableSpec(
 )
 REFUSED_TOTALS = TableSpec(
     "refused_totals",
-    "Totals that the last merge refused, with the rules they break.",
+    "Totals that the last load refused, with the rules they break.",
     f"{TOTALS_COLUMNS}, violations array<string>",
 )
 
 
-def merge_totals(monthly_totals: DataFrame, warehouse: Warehouse, strict: bool = False) -> None:
-    """Merge the valid rows by month, the latest line winning, and report the others.
+def valid_totals(rows: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Per month, the latest of the typed rows that keeps the rules; the others are reported.
 
-    With ``strict``, one refused row fails the merge and the collection stays as it was.
+    With ``strict``, one refused row fails whichever write uses the result.
     """
-    documents, rules = typed_totals_rows(monthly_totals), TOTALS_DOCUMENTS.row_rules()
-    warehouse[REFUSED_TOTALS].replace(offenders(documents, rules))
-    accepted = enforce(documents, rules, Policy.ERROR if strict else Policy.DROP)
-    warehouse[TOTALS_DOCUMENTS].merge(last_wins(accepted, ["id"], ["line_no"]))
+    rules = TOTALS_DOCUMENTS.row_rules()
+    warehouse[REFUSED_TOTALS].replace(offenders(rows, rules))
+    accepted = enforce(rows, rules, Policy.ERROR if strict else Policy.DROP)
+    return last_wins(accepted, ["id"], ["line_no"])
 
 
 def totals_documents_merge(
@@ -48,5 +49,9 @@ def totals_documents_merge(
 ) -> DataFrame:
     """Merge the monthly totals into their collection, later rows replacing earlier ones."""
     warehouse = Warehouse(spark, output_dir)
-    merge_totals(read_table(spark, data_dir, "monthly_totals"), warehouse, strict)
-    return warehouse[TOTALS_DOCUMENTS].read().select("id.*", *TOTAL_FIGURES)
+    collection = warehouse[TOTALS_DOCUMENTS]
+    rows = typed_totals_rows(read_table(spark, data_dir, "monthly_totals"))
+    updates = valid_totals(rows, warehouse, strict)
+    # There is a document per month, so rewriting them all costs no more than noting changes.
+    merged = collection.replace(upsert(collection.read(), updates, TOTALS_DOCUMENTS.key))
+    return merged.select("id.*", *TOTAL_FIGURES)

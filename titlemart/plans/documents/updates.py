@@ -1,25 +1,31 @@
-"""Keeping the stored game documents current."""
+"""Keeping the stored game documents current. Only documents that change are written."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.functions.dates import is_before
 from titlemart.model.viewing import PERIOD
-from titlemart.operators.joins import lookup, without_parent
+from titlemart.operators.joins import lookup, with_parent
 from titlemart.plans.documents.collection import (
-    EMBEDDED_ARRAYS,
+    ARRAY_ORDER,
+    EMBEDDED_COLUMNS,
     GAME_DOCUMENTS,
     TIMELINE_ORDER,
+    TITLE,
     embed,
     game_documents,
+    store_documents,
     timeline_entries,
     whole_array,
 )
-from titlemart.sources.crawls import current_listings
+from titlemart.plans.staging.typed_rows import typed_chart_rows, typed_listings
+from titlemart.session import concurrently
+from titlemart.sources.crawls import CRAWL_ORDER, current_listings
 from titlemart.sources.tables import read_table
 from titlemart.storage.scratch import materialize
 from titlemart.storage.warehouse import StoredTable, Warehouse
@@ -29,29 +35,44 @@ FIRST_TIMELINE_UNTIL = datetime(2024, 7, 1)
 SHOWN_FIGURES = ("rank", "hours_watched", "peak_viewers")
 
 
+def upsert_documents(collection: StoredTable, listings: DataFrame) -> DataFrame:
+    """Merge typed listings in by id; return each merged ``app_id`` and its ``action``.
+
+    A listing replaces all store fields of its document, unless the stored listing is newer. The
+    document then gets the timeline and reviews that the collection holds for its title.
+    """
+    stored, version = collection.read(), F.struct(*CRAWL_ORDER)
+    versions = stored.where("part = 0").select("app_id", version.alias("stored"))
+    offered = store_documents(listings).join(versions, "app_id", "left")
+    is_new = F.col("stored").isNull()
+    accepted = materialize(offered.where(is_new | (version >= F.col("stored"))), "new-listings")
+    collection.merge(embed(accepted, _held_elements(stored, accepted).values()))
+    return accepted.select("app_id", F.when(is_new, "inserted").otherwise("replaced").alias("action"))
+
+
 def game_documents_upsert(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     cutoff: datetime = FIRST_CRAWL_UNTIL,
 ) -> DataFrame:
-    """Store the documents crawled before ``cutoff``, then merge the later crawls in by id.
+    """Merge the crawls from ``cutoff`` on into the stored documents, by id.
 
-    ``action`` tells whether a document was ``kept``, ``inserted`` or ``replaced`` whole.
+    The earlier crawls make the collection if there is none. ``action`` tells whether a document
+    was ``kept``, ``inserted`` or ``replaced``.
     """
     dumps, early = read_table(spark, data_dir, "catalogue_json"), is_before("fetched_at", cutoff)
     collection = Warehouse(spark, output_dir)[GAME_DOCUMENTS]
-    before = collection.replace(game_documents(current_listings(dumps.where(early))))
-    collection.merge(game_documents(current_listings(dumps.where(~early))))
-
-    known = before.selectExpr("app_id", "true as known")
-    action = F.when(early, "kept").when(F.col("known"), "replaced").otherwise("inserted")
+    if not collection.exists():
+        collection.replace(game_documents(typed_listings(current_listings(dumps.where(early)))))
+    merged = upsert_documents(collection, typed_listings(current_listings(dumps.where(~early))))
     return (
         collection.read()
-        .join(known, "app_id", "left")
-        .select(
+        .where("part = 0")
+        .join(merged, "app_id", "left")
+        .selectExpr(
             "app_id",
-            action.alias("action"),
+            "coalesce(action, 'kept') as action",
             "dump_id",
             "name",
             "price_usd",
@@ -62,23 +83,24 @@ def game_documents_upsert(
     )
 
 
-def refresh_timelines(collection: StoredTable, monthly_stats: DataFrame) -> DataFrame:
-    """Add chart rows to the stored timelines; return how many were ``added`` per ``app_id``.
+def refresh_timelines(collection: StoredTable, entries: DataFrame) -> DataFrame:
+    """Add entries to the stored timelines; return how many were ``added`` per ``app_id``.
 
-    A line that a document already holds is skipped, so a repeated refresh changes nothing. Only
-    the documents that gain entries are rebuilt.
+    An entry is added as often as it is offered beyond the copies already held, so a repeated
+    refresh changes nothing while a resent line counts. Only the offered titles are unpacked.
     """
-    gained = materialize(_entries_not_held(collection.read(), monthly_stats), "new-entries")
-    changed = materialize(gained.groupBy("app_id").agg(F.count("*").alias("added")), "changed")
+    stored = collection.read()
+    heads = stored.where("part = 0")
+    offered = materialize(with_parent(entries, heads, [TITLE]), "offered-entries")
+    held = _held_elements(stored, offered)
+    gained = materialize(offered.exceptAll(held["timeline"]), "new-entries")
+    timeline = held["timeline"].union(gained)
 
-    neighbours = collection.read_around(changed)
-    parts = neighbours.join(changed, "app_id", "left_semi")
-    held = [parts.selectExpr("app_id", f"explode({name}) as {name}") for name in EMBEDDED_ARRAYS]
-    heads = parts.where("part = 0").drop("part", *EMBEDDED_ARRAYS)
-    rebuilt = embed(heads, [*held, gained], "app_id")
-    unchanged = neighbours.join(changed, "app_id", "left_anti")
-    collection.replace_partitions(unchanged.unionByName(rebuilt))
-    return changed
+    lengths = timeline.groupBy(TITLE).agg(F.count("*").alias("length"))
+    grown = lookup(heads, lengths, TITLE).withColumn("added", F.expr("length - timeline_length"))
+    changed = materialize(grown.where("added > 0").drop(*EMBEDDED_COLUMNS), "changed-documents")
+    collection.merge(embed(changed, [held["reviews"], timeline]))
+    return changed.select("app_id", "added")
 
 
 def timeline_refresh(
@@ -87,15 +109,20 @@ def timeline_refresh(
     output_dir: str | None = None,
     cutoff: datetime = FIRST_TIMELINE_UNTIL,
 ) -> DataFrame:
-    """Store documents with the chart rows received before ``cutoff``, then add the later rows.
+    """Add the chart rows received from ``cutoff`` on to the stored documents' timelines.
 
-    Returns each changed document's number of new entries and its whole timeline afterwards.
+    The listings and the earlier rows make the collection if there is none. Returns each changed
+    document's number of new entries and its whole timeline afterwards.
     """
-    rows, early = read_table(spark, data_dir, "monthly_stats"), is_before("received_at", cutoff)
-    listings = current_listings(read_table(spark, data_dir, "catalogue_json"))
+    rows = typed_chart_rows(read_table(spark, data_dir, "monthly_stats"))
+    early = is_before("received_at", cutoff)
     collection = Warehouse(spark, output_dir)[GAME_DOCUMENTS]
-    collection.replace(game_documents(listings, timeline_entries(rows.where(early))))
-    changed = refresh_timelines(collection, rows.where(~early))
+    if not collection.exists():
+        listings = typed_listings(current_listings(read_table(spark, data_dir, "catalogue_json")))
+        collection.replace(game_documents(listings, timeline_entries(rows.where(early))))
+    # A title's earlier rows are offered too, or a late copy would pass for the one already held.
+    offered = with_parent(timeline_entries(rows), rows.where(~early), [TITLE])
+    changed = refresh_timelines(collection, offered)
 
     needed = [F.col(f"timeline.{name}").alias(name) for name in (*TIMELINE_ORDER, *SHOWN_FIGURES)]
     shown = ", ".join(f"e.{name}" for name in (*PERIOD, *SHOWN_FIGURES))
@@ -109,9 +136,15 @@ def timeline_refresh(
     )
 
 
-def _entries_not_held(documents: DataFrame, monthly_stats: DataFrame) -> DataFrame:
-    titles = documents.where("part = 0").select("app_id", "name_normalized")
-    offered = lookup(timeline_entries(monthly_stats), titles, "name_normalized")
-    held = documents.selectExpr("app_id", "explode(timeline.line_no) as line_no")
-    lines = offered.select("app_id", "timeline.line_no", "timeline")
-    return without_parent(lines, held, ["app_id", "line_no"]).drop("line_no")
+def _held_elements(documents: DataFrame, titles: DataFrame) -> dict[str, DataFrame]:
+    """By array, the stored elements of the given titles, each from the document with the most."""
+    heads = with_parent(documents.where("part = 0"), titles, [TITLE])
+
+    def unpack(name: str) -> DataFrame:
+        fullest = F.max_by("app_id", F.struct(f"{name}_length", "app_id")).alias("app_id")
+        holders = heads.where(f"{name}_length > 0").groupBy(TITLE).agg(fullest)
+        parts = lookup(documents.select("app_id", name), holders, "app_id")
+        return materialize(parts.select(TITLE, F.explode(name).alias(name)), "held-elements")
+
+    unpacked = concurrently(documents.sparkSession, [partial(unpack, name) for name in ARRAY_ORDER])
+    return dict(zip(ARRAY_ORDER, unpacked, strict=True))

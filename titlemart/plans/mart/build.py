@@ -1,8 +1,9 @@
 """Filling the tables of the normalised model.
 
 Keys are unique because each table is an aggregation on its key. Children are written after their
-parents and joined to the stored parent rows, so none can be an orphan. Null and range checks run
-inside every write, and a table that fails one is not published.
+parents and refer only to stored parent rows, so none can be an orphan. A stored name keeps its id
+in every later load. Null and range checks run inside every write, and a table that fails one is
+not published.
 """
 
 from __future__ import annotations
@@ -14,14 +15,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlemart.functions.base import or_zero
 from titlemart.model import Model
 from titlemart.model.games import PLATFORM_FLAGS, titled
-from titlemart.model.names import KINDS, NAME_LISTS, distinct_names, mentions, with_name_ids
+from titlemart.model.names import KINDS, spelled_mentions, with_name_ids
 from titlemart.model.viewing import facts
-from titlemart.operators.joins import lookup
+from titlemart.operators.joins import lookup, with_parent
+from titlemart.operators.merge import not_yet_stored
 from titlemart.operators.sets import labelled_union, literal_rows
 from titlemart.plans.mart import schema
 from titlemart.session import concurrently
+from titlemart.storage.audit import publish_catalog
 from titlemart.storage.scratch import materialize, materialized
 from titlemart.storage.warehouse import TableSpec, Warehouse
 
@@ -31,97 +35,129 @@ log = logging.getLogger(__name__)
 class Mart:
     """The model tables of one warehouse. Each ``load`` method replaces tables and returns rows.
 
-    A child that is loaded on its own, without ``load_games``, points to the staged games.
+    A child that is loaded on its own keeps to the stored games, and stores them if none are.
     """
 
     def __init__(self, model: Model, warehouse: Warehouse):
         self.model, self.warehouse, self.spark = model, warehouse, warehouse.spark
-        self._stored_games: DataFrame | None = None
+        self._staged_games: DataFrame | None = None
 
     def load_all(self) -> None:
-        """Replace all 18 tables: first the parents, then everything that points to them."""
-        concurrently(self.spark, [self.load_games, self.load_totals, self.load_platforms])
+        """Load all 18 tables: first the parents, then everything that points to them."""
+        catalog = partial(publish_catalog, self.warehouse, schema.MODEL_TABLES)
+        parents = [self._stage_and_load_games, self.load_totals, self.load_platforms, catalog]
+        concurrently(self.spark, parents)
         children = [self.load_facts, self.load_links, self.load_reviews, self.load_game_platforms]
         concurrently(self.spark, children)
 
     def load_games(self) -> DataFrame:
         """The game table."""
-        rows = self.model.games.withColumnRenamed("title_key", "name_normalized")
-        self._stored_games = self._replace(schema.GAME, rows)
-        return self._stored_games
+        games = self.model.games if self._staged_games is None else self._staged_games
+        return self._store(schema.GAME, games.withColumnRenamed("title_key", "name_normalized"))
 
     def load_totals(self) -> DataFrame:
         """The site's monthly totals."""
-        return self._replace(schema.VIEWING_TOTAL, self.model.totals)
+        return self._store(schema.VIEWING_TOTAL, self.model.totals)
 
     def load_platforms(self) -> DataFrame:
         """The three operating systems."""
         rows = literal_rows(self.spark, zip(PLATFORM_FLAGS), schema.PLATFORM.schema)
-        return self._replace(schema.PLATFORM, rows.coalesce(1))
+        return self._store(schema.PLATFORM, rows.coalesce(1))
 
     def load_game_platforms(self) -> DataFrame:
         """The links from games to operating systems."""
         rows = self._games().selectExpr("app_id", "explode(platforms) as platform_name")
-        return self._replace(schema.GAME_PLATFORM, rows)
+        return self._store(schema.GAME_PLATFORM, rows)
 
     def load_links(self, kinds: Collection[str] = KINDS) -> dict[str, DataFrame]:
         """The name table and the link table of each kind; returns the links by kind."""
 
-        def load_kind(lists: DataFrame, kind: str) -> DataFrame:
-            names = as_name_table(with_name_ids(distinct_names(lists, [kind])), kind)
-            stored = self._replace(schema.NAME_TABLES[kind], names)
-            links = lookup(mentions(lists, [kind]), stored, "name_key")
-            return self._replace(schema.LINK_TABLES[kind], links)
+        def load_kind(mentions: DataFrame, kind: str) -> DataFrame:
+            own = mentions.where(F.col("kind") == kind)
+            names = own.groupBy("kind", "name_key").agg(F.min("name").alias("name"))
+            stored = self._store(schema.NAME_TABLES[kind], self._identified(names, kind))
+            return self._store(schema.LINK_TABLES[kind], lookup(own, stored, "name_key"))
 
-        columns = [column for column, entry in NAME_LISTS.items() if entry.kind in kinds]
-        with materialized(self._games().select("app_id", *columns), "name-lists") as lists:
-            loaded = concurrently(self.spark, [partial(load_kind, lists, kind) for kind in kinds])
+        with materialized(spelled_mentions(self._games(), kinds), "mentions", "kind") as mentions:
+            loaded = concurrently(self.spark, [partial(load_kind, mentions, kind) for kind in kinds])
         return dict(zip(kinds, loaded, strict=True))
 
+    def load_names(self, names: DataFrame) -> DataFrame:
+        """The six name tables alone. A stored name also stays while a stored link points to it."""
+
+        def load_kind(kind: str) -> None:
+            table, links = schema.NAME_TABLES[kind], self.warehouse[schema.LINK_TABLES[kind]].read()
+            own = self._identified(names.where(F.col("kind") == kind), kind)
+            linked = with_parent(self.warehouse[table].read(), links, table.key)
+            self._store(table, own.unionByName(not_yet_stored(linked, own, table.key)))
+
+        concurrently(self.spark, [partial(load_kind, kind) for kind in KINDS])
+        return self.stored_names()
+
     def load_facts(self) -> DataFrame:
         """The fact table. The totals must be stored."""
-        return self._replace(schema.VIEWING_MONTH, self.facts_of(self.model.chart_entries))
+        return self._store(schema.VIEWING_MONTH, self.facts_of(self.model.chart_entries))
 
     def load_reviews(self) -> DataFrame:
         """The games' review entries."""
         rows = lookup(titled(self._titles()), self.model.review_entries, "title_key")
-        return self._replace(schema.REVIEW_ENTRY, rows)
+        return self._store(schema.REVIEW_ENTRY, rows)
 
     def facts_of(self, entries: DataFrame) -> DataFrame:
-        """The facts that chart entries form with the games and the stored totals."""
+        """The facts that chart entries form with the stored games and totals."""
         return facts(self._titles(), entries, self.warehouse[schema.VIEWING_TOTAL].read())
 
+    def stored_games(self) -> DataFrame:
+        """The game table, which is loaded first if it does not exist."""
+        table = self.warehouse[schema.GAME]
+        return table.read() if table.exists() else self.load_games()
+
     def stored_names(self, kinds: Iterable[str] = KINDS) -> DataFrame:
         """The stored name tables as one: ``kind``, ``name_id``, ``name``, ``name_key``."""
         columns = ("name_id", "name", "name_key")
         tables = {kind: self.warehouse[schema.NAME_TABLES[kind]].read() for kind in kinds}
         return labelled_union("kind", {kind: rows.toDF(*columns) for kind, rows in tables.items()})
 
-    def _replace(self, table: TableSpec, rows: DataFrame) -> DataFrame:
+    def _store(self, table: TableSpec, rows: DataFrame) -> DataFrame:
         stored = self.warehouse[table].replace(rows)
         log.info("Replaced %s", table.name)
         return stored
 
+    def _stage_and_load_games(self) -> None:
+        """Deduplicate the catalogue once, keeping the lists and flags that the children need."""
+        self._staged_games = materialize(self.model.games, "games")
+        self.load_games()
+
     def _games(self) -> DataFrame:
-        if self._stored_games is None:
-            return self.model.games
-        return self.model.games.join(self._stored_games, "app_id", "left_semi")
+        """The games of the input that the game table holds, with their lists and flags."""
+        if not self.warehouse[schema.GAME].exists():
+            self._stage_and_load_games()
+        if self._staged_games is not None:
+            return self._staged_games
+        return self.model.games.join(self.stored_games().select("app_id"), "app_id")
 
     def _titles(self) -> DataFrame:
-        if self._stored_games is None:
-            return self.model.games.select("app_id", "title_key")
-        return self._stored_games.selectExpr("app_id", "name_normalized as title_key")
-
-
-def replace_names(warehouse: Warehouse, names: DataFrame) -> DataFrame:
-    """Give the names of all kinds their ids, store the six name tables, and return the names."""
-    names = materialize(with_name_ids(names), "names")
-    tables = {table: as_name_table(names, kind) for kind, table in schema.NAME_TABLES.items()}
-    warehouse.replace_all(tables)
-    return names
-
-
-def as_name_table(names: DataFrame, kind: str) -> DataFrame:
-    """One kind's names under the column names of its table."""
-    renamed = {"name_id": f"{kind}_id", "name": f"{kind}_name"}
-    return names.where(F.col("kind") == kind).withColumnsRenamed(renamed)
+        return self.stored_games().selectExpr("app_id", "name_normalized as title_key")
+
+    def _identified(self, names: DataFrame, kind: str) -> DataFrame:
+        """One kind's names as rows of its table; those not stored get ids above all stored ones."""
+        table, columns = self.warehouse[schema.NAME_TABLES[kind]], ("name_id", "name", "name_key")
+        if table.exists():
+            stored = table.read().toDF(*columns).drop("name")
+            last_id = stored.select(or_zero(F.max("name_id"))).scalar()
+            new = with_name_ids(not_yet_stored(names, stored, ["name_key"]))
+            new = new.withColumn("name_id", F.col("name_id") + last_id)
+            identified = names.join(stored, "name_key").unionByName(new)
+        else:
+            identified = with_name_ids(names)
+        return identified.select(*columns).toDF(*table.spec.schema.names)
+
+
+class GrowingMart(Mart):
+    """A mart whose loads only add the rows with new keys, and never change a stored row."""
+
+    def _store(self, table: TableSpec, rows: DataFrame) -> DataFrame:
+        stored = self.warehouse[table]
+        stored.append(not_yet_stored(rows, stored.read(), table.key))
+        log.info("Extended %s", table.name)
+        return stored.read()

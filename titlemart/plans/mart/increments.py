@@ -10,44 +10,47 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.base import named, or_zero
 from titlemart.functions.dates import is_before
-from titlemart.model.names import NAME_LISTS, distinct_names, with_name_ids
+from titlemart.model import Model
+from titlemart.model.names import NAME_LISTS, distinct_names
 from titlemart.model.viewing import chart_entries
+from titlemart.operators.dedup import first_wins
 from titlemart.operators.merge import not_yet_stored
 from titlemart.operators.sets import labelled_union
-from titlemart.plans.mart.build import Mart, as_name_table, replace_names
-from titlemart.plans.mart.loads import open_mart
-from titlemart.plans.mart.schema import NAME_TABLES, VIEWING_MONTH
+from titlemart.plans.mart.build import GrowingMart
+from titlemart.plans.mart.schema import MODEL_TABLES, VIEWING_MONTH
+from titlemart.plans.staging.csv_loads import stage_delivery
 from titlemart.session import concurrently
 from titlemart.sources.crawls import current_listings
+from titlemart.sources.tables import STAGED_SCHEMAS, TEXT_COLUMNS, require_tables
+from titlemart.storage.audit import row_counts
 from titlemart.storage.scratch import materialize
+from titlemart.storage.warehouse import TableSpec, Warehouse
 
 FIRST_FACTS_UNTIL = datetime(2024, 1, 1)
 NAME_KEY = ["kind", "name_key"]
 
+DELIVERED_ROWS = {
+    source: TableSpec(
+        f"delivered_{source}",
+        f"The distinct rows of {source} in all deliveries so far, numbered by first arrival.",
+        f"{columns}, fingerprint binary",
+        key=("fingerprint",),
+    )
+    for source, columns in STAGED_SCHEMAS.items()
+}
+
+
+def append_facts(mart: GrowingMart, monthly_stats: DataFrame) -> DataFrame:
+    """Add the facts of newly received rows for games and months not stored yet; return them.
 
-def append_facts(mart: Mart, monthly_stats: DataFrame) -> DataFrame:
-    """Add the facts of newly received rows for games and months not stored yet; return them."""
+    Only the stored years that the rows fall into are read.
+    """
     table = mart.warehouse[VIEWING_MONTH]
-    arrived = mart.facts_of(chart_entries(monthly_stats))
-    return table.append(not_yet_stored(arrived, table.read(), VIEWING_MONTH.key))
-
-
-def extend_names(mart: Mart, games: DataFrame) -> None:
-    """Add the names in the games' lists that are not stored yet, with ids above the stored ones."""
-    stored = mart.stored_names()
-    new_names = with_name_ids(not_yet_stored(distinct_names(games), stored, NAME_KEY))
-    last_id_per_kind = F.broadcast(stored.groupBy("kind").agg(F.max("name_id").alias("last_id")))
-    additions = materialize(
-        new_names.join(last_id_per_kind, "kind", "left").withColumn(
-            "name_id", F.col("name_id") + or_zero("last_id")
-        ),
-        "new-names",
-    )
-    appends = [
-        partial(mart.warehouse[table].append, as_name_table(additions, kind))
-        for kind, table in NAME_TABLES.items()
-    ]
-    concurrently(games.sparkSession, appends)
+    arrived = mart.facts_of(chart_entries(monthly_stats)).select(*VIEWING_MONTH.schema.names)
+    arrived = materialize(arrived, "arrived-facts")
+    added = materialize(not_yet_stored(arrived, table.read_around(arrived), VIEWING_MONTH.key), "new-facts")
+    table.append(added)
+    return added
 
 
 def monthly_facts_append(
@@ -56,31 +59,83 @@ def monthly_facts_append(
     output_dir: str | None = None,
     cutoff: datetime = FIRST_FACTS_UNTIL,
 ) -> DataFrame:
-    """Store the facts received before ``cutoff``, then add later arrivals where a month is free.
+    """Add the facts received from ``cutoff`` on wherever a game's month is still free.
 
-    ``origin`` tells whether a fact was ``stored`` first or ``added``.
+    The earlier rows make the fact table if there is none, and games and totals that are not stored
+    yet are added first. ``origin`` tells whether a fact was ``stored`` before or ``added``.
     """
-    mart = open_mart(spark, data_dir, output_dir)
+    mart = _open(spark, data_dir, output_dir)
     rows, early = mart.model.table("monthly_stats"), is_before("received_at", cutoff)
-    mart.load_totals()
-    stored = mart.warehouse[VIEWING_MONTH].replace(mart.facts_of(chart_entries(rows.where(early))))
-    added = append_facts(mart, rows.where(~early))
-    both = labelled_union("origin", {"stored": stored, "added": added})
+    concurrently(spark, [mart.load_games, mart.load_totals])
+    table = mart.warehouse[VIEWING_MONTH]
+    if not table.exists():
+        table.replace(mart.facts_of(chart_entries(rows.where(early))))
+    stored = table.read()
+    both = labelled_union("origin", {"stored": stored, "added": append_facts(mart, rows.where(~early))})
     return both.select(*stored.columns, "origin")
 
 
 def name_dimensions_extend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the catalogue's names, add those first seen in the crawls, and compare the ids."""
-    mart = open_mart(spark, data_dir, output_dir)
-    stored = replace_names(mart.warehouse, distinct_names(mart.model.games))
-    before = stored.selectExpr(*NAME_KEY, "name_id as previous_id")
-
+    """Add the catalogue's names, then those first seen in the crawls, and compare the stored ids."""
+    mart = _open(spark, data_dir, output_dir)
     crawled = current_listings(mart.model.table("catalogue_json"), list(NAME_LISTS))
-    extend_names(mart, crawled.withColumns({name: F.array_join(name, ",") for name in NAME_LISTS}))
+    crawled = crawled.withColumns({name: F.array_join(name, ",") for name in NAME_LISTS})
+    both = [partial(materialize, distinct_names(games), "names") for games in (mart.model.games, crawled)]
+    catalogued_names, crawled_names = concurrently(spark, both)
 
-    compared = mart.stored_names().join(before, NAME_KEY, "left")
+    before = mart.load_names(catalogued_names).selectExpr(*NAME_KEY, "name_id as previous_id")
+    compared = mart.load_names(crawled_names).join(before, NAME_KEY, "left")
     return compared.select(
         *NAME_KEY, *named(is_new=F.col("previous_id").isNull()), "previous_id", "name_id"
     )
+
+
+def mart_delivery_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add a delivery of CSV files to all 18 tables, and count them before and after.
+
+    Delivered rows rank behind the staged ones and behind earlier deliveries, which the warehouse
+    remembers. As the first row of a key wins, no stored row has to change, and a new game also
+    gets the chart rows and reviews that came before it. A stopped run can simply be repeated.
+    """
+    require_tables(spark, data_dir, [*TEXT_COLUMNS, "source_lines"])
+    first = _open(spark, data_dir, output_dir)
+    model, warehouse = first.model, first.warehouse
+    if not all(warehouse[table].exists() for table in MODEL_TABLES):
+        first.load_all()
+
+    def counts(name: str) -> DataFrame:
+        counted = row_counts(warehouse, MODEL_TABLES).selectExpr("table_name", f"row_count {name}")
+        return materialize(counted, "row-counts")
+
+    stage = partial(stage_delivery, model.table("source_lines"), warehouse)
+    before, delivered = concurrently(spark, [partial(counts, "rows_before"), stage])
+    combined = concurrently(
+        spark, [partial(_after_staged_rows, model, warehouse, *item) for item in delivered.items()]
+    )
+    GrowingMart(Model(dict(zip(delivered, combined, strict=True)).get), warehouse).load_all()
+    return before.join(counts("rows_after"), "table_name")
+
+
+def _after_staged_rows(model: Model, warehouse: Warehouse, source: str, rows: DataFrame) -> DataFrame:
+    """Remember a source's delivered rows, and return its staged rows followed by all remembered."""
+
+    def following(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        end = earlier.select(or_zero(F.max("line_no"))).scalar()
+        start = later.select(F.min("line_no")).scalar()
+        return later.withColumn("line_no", F.col("line_no") - start + end + 1)
+
+    table = warehouse[DELIVERED_ROWS[source]]
+    fingerprint = F.unhex(F.sha2(F.to_json(F.array(*TEXT_COLUMNS[source])), 256))
+    distinct = first_wins(rows.withColumn("fingerprint", fingerprint), table.spec.key, ["line_no"])
+    new = materialize(not_yet_stored(distinct, table.read(), table.spec.key), "delivered-rows")
+    table.merge(following(table.read(), new))
+    staged = model.table(source).select("line_no", *TEXT_COLUMNS[source])
+    return staged.unionByName(following(staged, table.read().drop("fingerprint")))
+
+
+def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> GrowingMart:
+    return GrowingMart(Model.read(spark, data_dir), Warehouse(spark, output_dir))

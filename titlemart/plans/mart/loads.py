@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemart.model import Model
-from titlemart.model.names import KINDS, distinct_names, games_per_name
+from titlemart.model.names import KINDS, NAME_LISTS, distinct_names, games_per_name
 from titlemart.operators.joins import lookup
 from titlemart.operators.sets import labelled_union
-from titlemart.plans.mart.build import Mart, replace_names
+from titlemart.plans.mart.build import Mart
 from titlemart.session import concurrently
+from titlemart.storage.scratch import materialize
 from titlemart.storage.warehouse import Warehouse
 
 
@@ -27,16 +28,16 @@ def name_dimensions_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the six name tables, and count each name's spellings and games."""
-    games = Model.read(spark, data_dir).games
-    names = distinct_names(games).join(games_per_name(games), ["kind", "name_key"])
-    stored = replace_names(Warehouse(spark, output_dir), names)
+    mart, key = open_mart(spark, data_dir, output_dir), ["kind", "name_key"]
+    games = materialize(mart.model.games.select("app_id", *NAME_LISTS), "name-lists")
+    names = materialize(distinct_names(games).join(games_per_name(games), key), "names")
+    stored = mart.load_names(names).join(names.drop("name"), key)
     return stored.select("kind", "name_key", "name_id", "name", "spellings", "games")
 
 
 def game_links_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the five comma lists into link tables between stored games and stored names."""
     mart = open_mart(spark, data_dir, output_dir)
-    mart.load_games()
     tables = mart.load_links([kind for kind in KINDS if kind != "language"])
     links = {kind: rows.toDF("app_id", "name_id") for kind, rows in tables.items()}
     named = lookup(labelled_union("kind", links), mart.stored_names(links), ["kind", "name_id"])
@@ -75,7 +76,7 @@ def monthly_facts_load(
 ) -> DataFrame:
     """Link the chart by title key to the stored games and totals, and load the fact table."""
     mart = open_mart(spark, data_dir, output_dir)
-    concurrently(spark, [mart.load_games, mart.load_totals])
+    concurrently(spark, [mart.stored_games, mart.load_totals])
     return mart.load_facts()
 
 

@@ -11,7 +11,7 @@ from titlemart.plans.mart.build import Mart
 from titlemart.plans.mart.schema import MODEL_TABLES
 from titlemart.plans.staging.csv_loads import TEXT_STAGING, stage_delivery
 from titlemart.sources.tables import TEXT_COLUMNS, read_table, require_tables
-from titlemart.storage.audit import integrity_report, row_counts
+from titlemart.storage.audit import integrity_report, published_tables, row_counts
 from titlemart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,18 @@ def mart_integrity(spark: SparkSession, data_dir: str, output_dir: str | None =
     return integrity_report(_rebuilt(spark, data_dir, output_dir), MODEL_TABLES)
 
 
+def mart_table_listing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish and reload the model, then list its tables as another tool would find them.
+
+    The reload proves that a table's folder holds the current rows once. To list a model without
+    loading it, use ``storage.audit.published_tables``.
+    """
+    first = _rebuilt(spark, data_dir, output_dir)
+    return published_tables(_rebuilt(spark, data_dir, first.folder))
+
+
 def _rebuilt(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     require_tables(spark, data_dir, TEXT_COLUMNS)
     warehouse = Warehouse(spark, output_dir)

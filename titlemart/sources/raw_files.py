@@ -1,185 +1,94 @@
-"""From uncompressed CSV and JSON files to the input tables. Large files are read in splits."""
+"""From a folder of uncompressed CSV and JSON files to the input tables."""
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from titlemart.functions.base import named
-from titlemart.functions.csv_records import BYTE_ORDER_MARK, without_byte_order_mark
-from titlemart.functions.json_values import is_object
-from titlemart.operators.joins import lookup
 from titlemart.operators.ranking import running_sum
-from titlemart.operators.sets import labelled_union
-from titlemart.operators.surrogate_keys import assign_ids
-from titlemart.sources.delivery import loaded_records
-from titlemart.sources.tables import SCHEMAS, TEXT_COLUMNS, MissingInputError, table_path
-from titlemart.storage.files import exists, join_path
+from titlemart.operators.sets import union_all
+from titlemart.sources.crawl_files import read_crawl_files
+from titlemart.sources.csv_files import read_csv_files
+from titlemart.sources.delivery import broken_lines, loaded_records, with_detected_encoding
+from titlemart.sources.tables import SCHEMAS, TEXT_COLUMNS, MissingInputError
+from titlemart.storage.files import join_path, list_names
 from titlemart.storage.scratch import materialize
+from titlemart.storage.warehouse import TableSpec, Warehouse
 
-# A larger crawl file is cut into dumps of a bounded number of games.
-WHOLE_FILE_BYTES = 16 << 20
-GAMES_PER_DUMP = 200
-DUMPS_PER_FILE = 1 << 30
-
-_FILE = "_metadata.file_path as file_name"
-_MODIFIED = "convert_timezone('UTC', _metadata.file_modification_time) as modified_at"
-
-
-def import_files(spark: SparkSession, raw_dir: str, data_dir: str) -> list[str]:
-    """Write the input tables for the files in ``raw_dir`` to a new folder; return their names.
-
-    ``raw_dir`` has a subfolder of ``*.csv`` files for each CSV source that was delivered, and
-    ``*.json`` files in ``catalogue_json``. A file's modification time is taken as its arrival.
-    """
-    folders = {name: join_path(raw_dir, name) for name in (*TEXT_COLUMNS, "catalogue_json")}
-    folders = {name: folder for name, folder in folders.items() if exists(spark, folder)}
-    if not folders:
-        raise MissingInputError(f"{raw_dir} has no folder that is named after a source.")
-    tables = {}
-    if "catalogue_json" in folders:
-        tables["catalogue_json"] = read_crawl_files(spark, folders.pop("catalogue_json"))
-    if folders:
-        lines = tables["source_lines"] = read_csv_files(spark, folders)
-        tables |= {source: loaded_records(lines, source, "received_at") for source in folders}
-    for name, rows in tables.items():
-        columns = StructType.fromDDL(SCHEMAS[name]).names
-        rows.select(*columns).write.parquet(table_path(data_dir, name))
-    return list(tables)
-
-
-def read_csv_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    """The undecoded lines of each source's files, as ``source_lines`` with ``received_at``."""
-    pieces = {source: _pieces(spark, folder, "*.csv", "\n") for source, folder in folders.items()}
-    lines = _numbered(labelled_union("source_name", pieces))
-    raw = F.col("value").cast("binary")
-    marked = F.col("has_mark") & (F.col("position") == 1)
-    return lines.select(
-        "source_name",
-        "file_name",
-        *named(
-            line_id="number",
-            line_pos="position",
-            raw_line=F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), raw)).otherwise(raw),
-            announced_rows=F.lit(None).cast("bigint"),
-            received_at="modified_at",
-        ),
-    )
-
-
-def read_crawl_files(
-    spark: SparkSession,
-    folder: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    games_per_dump: int = GAMES_PER_DUMP,
-) -> DataFrame:
-    """Crawl files as ``catalogue_json``: one dump per small file, several per large one."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    small = files.where(F.col("length") <= whole_file_bytes).select(
-        F.expr(_FILE), *named(dump=F.lit(0), body=without_byte_order_mark("content").cast("string"))
-    )
-    large = _pieces(spark, folder, "*.json", "}", larger_than=whole_file_bytes)
-    dumps = small.unionByName(_cut_into_dumps(large, games_per_dump))
-
-    ids = assign_ids(files.selectExpr(_FILE, _MODIFIED), [], "file_name", "file_id")
-    return lookup(dumps, ids, "file_name").selectExpr(
-        f"file_id * {DUMPS_PER_FILE} + dump as dump_id", "modified_at as fetched_at", "body"
-    )
+log = logging.getLogger(__name__)
 
+FILE_SUFFIXES = dict.fromkeys(TEXT_COLUMNS, ".csv") | {"catalogue_json": ".json"}
+LINES_PER_STRETCH = 1 << 14
 
-def _pieces(
-    spark: SparkSession, folder: str, pattern: str, separator: str, larger_than: int = 0
-) -> DataFrame:
-    """The bytes between separators. ``read_order`` counts up without gaps within each split."""
-    text = spark.read.text(folder, lineSep=separator, pathGlobFilter=pattern)
-    return text.where(f"_metadata.file_size > {larger_than}").selectExpr(
-        "value",
-        _FILE,
-        _MODIFIED,
-        "_metadata.file_size",
-        "_metadata.file_block_start as split",
-        "monotonically_increasing_id() as read_order",
-    )
+UNREADABLE_RECORDS = TableSpec(
+    "unreadable_records.parquet",
+    "Broken CSV records, and crawl files that are not a JSON object.",
+    "source_name string, file_name string, line_pos bigint, reason string, raw_line binary",
+)
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Add each piece's ``position`` in its file and ``number`` among all, from one row per split.
+class ImportReport(NamedTuple):
+    """The tables that an import replaced, and how many records it set aside."""
 
-    The text reader hides a byte order mark and whether a separator ends the file. Both follow
-    from the bytes that are left over: three for the mark, minus one for an ``unterminated`` end.
-    """
-    # How files are split depends on the executors at hand, so they must be read only once.
-    pieces = materialize(pieces, "pieces")
-    splits = pieces.groupBy("file_name", "file_size", "split").agg(
-        *named(
-            size=F.count("*"), bytes=F.sum(F.octet_length("value") + 1), first=F.min("read_order")
-        )
-    )
-    offsets = splits.selectExpr(
-        "file_name",
-        "split",
-        "sum(size) over (partition by file_name order by split) - size - first as in_file",
-        "sum(size) over (order by file_name, split) - size - first as in_all",
-        "sum(size) over (partition by file_name) as last",
-        "file_size - sum(bytes) over (partition by file_name) as left_over",
-    )
-    return pieces.join(materialize(offsets, "splits"), ["file_name", "split"]).selectExpr(
-        *pieces.columns,
-        "read_order + in_file + 1 as position",
-        "read_order + in_all + 1 as number",
-        "left_over > 0 as has_mark",
-        "left_over in (-1, 2) and read_order + in_file + 1 = last as unterminated",
-    )
+    tables: list[str]
+    unreadable: int
 
 
-def _cut_into_dumps(pieces: DataFrame, games_per_dump: int) -> DataFrame:
-    """Regroup the pieces between closing braces into small objects of whole members.
+def import_files(
+    spark: SparkSession, raw_dir: str, data_dir: str, detect_encoding: bool = False
+) -> ImportReport:
+    """Replace the input tables in ``data_dir`` with what the files in ``raw_dir`` hold.
 
-    A running count of quotes tells which pieces start inside a string. With that, a running
-    count of brackets gives the depth, and a file is cut only where the depth is back at one.
+    ``raw_dir`` has a subfolder of ``*.csv`` files for each CSV source that was delivered, and
+    ``*.json`` files in ``catalogue_json``. Files follow each other by name, ``line_no`` counts a
+    source's records from 1, and a file's modification time is taken as its arrival. A file is read
+    in its source's declared encoding or, with ``detect_encoding``, in the first that fits it. What
+    cannot be read goes to the table ``unreadable_records``.
     """
+    folders = {
+        source: join_path(raw_dir, source)
+        for source, suffix in FILE_SUFFIXES.items()
+        if any(name.endswith(suffix) for name in list_names(spark, join_path(raw_dir, source)))
+    }
+    if not folders:
+        raise MissingInputError(f"{raw_dir} has no files in a folder that is named after a source.")
 
-    def with_sum_before(rows: DataFrame, amount: str) -> DataFrame:
-        counted = rows.withColumn("amount", F.expr(amount))
-        return running_sum(counted, ["file_name"], "split", "position", "amount")
-
-    signs = F.regexp_replace("value", r'\\.|[^"{\[\]\\]+', "")
-    rows = _numbered(pieces.withColumn("signs", signs)).selectExpr(
+    tables, unreadable = {}, []
+    if crawls := folders.pop("catalogue_json", None):
+        dumps = tables["catalogue_json"] = read_crawl_files(spark, crawls)
+        unreadable.append(_unreadable_files(dumps))
+    if folders:
+        lines = tables["source_lines"] = materialize(read_csv_files(spark, folders), "records")
+        lines = with_detected_encoding(lines) if detect_encoding else lines
+        tables |= {source: _staged(lines, source) for source in folders}
+        unreadable.append(broken_lines(lines))
+
+    specs = {
+        TableSpec(f"{name}.parquet", f"The input table {name}.", SCHEMAS[name]): rows
+        for name, rows in tables.items()
+    }
+    *_, set_aside = Warehouse(spark, data_dir).replace_all(specs | {UNREADABLE_RECORDS: union_all(unreadable)})
+    report = ImportReport(list(tables), set_aside.count())
+    if report.unreadable:
+        log.warning("%d unreadable records are in %s", report.unreadable, UNREADABLE_RECORDS.name)
+    return report
+
+
+def _staged(lines: DataFrame, source: str) -> DataFrame:
+    own = lines.where((F.col("source_name") == source) & (F.col("line_pos") > 1))
+    own = own.withColumns({"stretch": F.expr(f"line_id div {LINES_PER_STRETCH}"), "one": F.lit(1)})
+    counted = running_sum(own, [], "stretch", "line_id", "one")
+    return loaded_records(counted.withColumn("line_id", F.col("sum_before") + 1), source, "received_at")
+
+
+def _unreadable_files(dumps: DataFrame) -> DataFrame:
+    return dumps.where("body is null").selectExpr(
+        "'catalogue_json' as source_name",
         "file_name",
-        "split",
-        "position",
-        "if(unterminated, value, concat(value, '}')) as text",
-        "if(unterminated, signs, concat(signs, '}')) as signs",
-    )
-    rows = with_sum_before(rows, "regexp_count(signs, '\"')")
-
-    reopened = F.expr("if(sum_before % 2 = 1, concat('\"', signs), signs)")
-    rows = rows.withColumns(
-        {
-            "brackets": F.regexp_replace(reopened, '"[^"]*+"?', ""),
-            "ends_in_string": F.expr("(sum_before + amount) % 2 = 1"),
-            "balanced": F.expr("sum_of_all % 2 = 0"),
-        }
-    )
-    rows = with_sum_before(rows, "length(brackets) - 2 * length(translate(brackets, '{[', ''))")
-    rows = rows.withColumn("balanced", F.expr("balanced and sum_of_all = 0"))
-    rows = with_sum_before(rows, "int(sum_before + amount = 1 and not ends_in_string)")
-
-    # A damaged file may never come back to that depth, so it is cut anywhere.
-    dump = F.expr(f"if(balanced, sum_before, position) div {games_per_dump} as dump")
-    joined = F.expr("array_join(sort_array(collect_list(struct(position, text))).text, '') as text")
-    fragments = rows.groupBy("file_name", dump).agg(joined)
-    return _as_objects(materialize(fragments, "json-fragments"))
-
-
-def _as_objects(fragments: DataFrame) -> DataFrame:
-    """Open and close a file's fragments, unless that shows the file to be unreadable as a whole."""
-    last_dumps = fragments.groupBy("file_name").agg(F.max("dump").alias("last"))
-    # A later fragment starts with a comma, so a member that is no listing goes before it.
-    enclosed = F.expr("""concat(if(dump = 0, '', '{"": 0'), text, if(dump = last, '', '}'))""")
-    objects = lookup(fragments, last_dumps, "file_name").withColumn("object", enclosed)
-    readable = F.bool_and(is_object("object")).alias("readable")
-    return lookup(objects, objects.groupBy("file_name").agg(readable), "file_name").selectExpr(
-        "file_name", "dump", "if(readable, object, text) as body"
+        "1L as line_pos",
+        "'not a JSON object' as reason",
+        "binary(null) as raw_line",
     )

@@ -13,6 +13,45 @@ from titlemart.operators.joins import without_parent
 from titlemart.operators.sets import literal_rows, union_all
 from titlemart.storage.warehouse import TableSpec, Warehouse
 
+CATALOG = TableSpec(
+    "table_catalog",
+    "What each published table holds, and which tables it refers to.",
+    """
+    table_name string, comment string, parent_tables array<string>, key_columns array<string>,
+    columns string
+    """,
+    key=("table_name",),
+)
+
+
+def publish_catalog(warehouse: Warehouse, tables: Sequence[TableSpec]) -> None:
+    """Store the tables' descriptions beside them, for readers that do not have this library."""
+    rows = [
+        (
+            table.name,
+            table.comment,
+            sorted(parent.name for parent in table.parents),
+            table.key,
+            " ".join(table.columns.split()),
+        )
+        for table in tables
+    ]
+    warehouse[CATALOG].replace(literal_rows(warehouse.spark, rows, CATALOG.schema).coalesce(1))
+
+
+def published_tables(warehouse: Warehouse) -> DataFrame:
+    """The stored catalog, with the ``row_count`` that a plain read of each table's folder finds."""
+    catalog = warehouse[CATALOG].read()
+    rows = [
+        warehouse.spark.read.schema(columns)
+        .parquet(warehouse.path(name))
+        .select(*named(table_name=F.lit(name), found=F.lit(1)))
+        for name, columns in catalog.select("table_name", "columns").collect()
+    ]
+    tallies = union_all([*rows, catalog.select("table_name", F.lit(0).alias("found"))])
+    counts = tallies.groupBy("table_name").agg(F.sum("found").alias("row_count"))
+    return catalog.select("table_name", "comment", "parent_tables").join(counts, "table_name")
+
 
 def row_counts(warehouse: Warehouse, tables: Sequence[TableSpec]) -> DataFrame:
     """Per ``table_name``: its ``comment``, ``row_count`` and, if keyed by game, ``app_ids``."""

@@ -43,11 +43,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, label: str, *partition_by: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for a copy that is not needed beyond the ``with`` block."""
     folder = new_folder(rows.sparkSession, label)
     try:
-        yield _stored(rows, folder)
+        yield _stored(rows, folder, *partition_by)
     finally:
         _release(rows.sparkSession, folder)
 
@@ -58,8 +58,8 @@ def release_scratch(spark: SparkSession) -> None:
         _release(spark, folder)
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _stored(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,16 +1,20 @@
 """Declared tables in a folder, written so that a stopped job never damages them.
 
-Spark's ``overwrite`` deletes a table before it writes the new one, and cannot read what it
-replaces. Here every write goes to a new subfolder, ``commit=<number>.<mode>``, which counts once
-Spark has put its ``_SUCCESS`` marker there. Nothing is changed in place and nothing is deleted.
-A table has one writer at a time.
+A table is the plain folder ``<warehouse>/<name>``, which any tool can read. Spark's ``overwrite``
+deletes a table before it writes the new one, and cannot read what it replaces. Here the new table
+is written aside and renamed into place, and the old one is kept under ``_superseded``.
+
+A merge writes only the updated rows, to ``<name>/_changes``. ``read`` applies them; other tools see
+them after ``compact``. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,17 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from titlemart.operators.constraints import Policy, enforce
-from titlemart.operators.merge import upsert
+from titlemart.operators.joins import lookup
 from titlemart.operators.sets import no_rows
 from titlemart.session import concurrently
-from titlemart.storage.files import exists, join_path, list_names
-from titlemart.storage.scratch import materialized, new_folder
-
-BUCKETS_SETTING = "spark.titlemart.buckets"
-DEFAULT_BUCKETS = 8
+from titlemart.storage.files import exists, join_path, list_names, move, write_text
+from titlemart.storage.scratch import new_folder
 
-_COMMIT = re.compile(r"commit=(?P<number>\d+)\.(?P<mode>[a-z]+)(?:\.batch(?P<batch>\d+))?")
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The rows of one merge, or the mark that the merges up to this number are part of the table.
+_CHANGE = re.compile(r"(change_no=|applied-)(\d+)")
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"},
@@ -41,8 +42,9 @@ class TableSpec:
 
     ``columns`` is a DDL list; its ``not null`` marks and the SQL conditions in ``checks`` are
     enforced on every write. ``key``, ``unique`` and ``parents`` are kept by the jobs that fill the
-    table and can be audited afterwards. A table is laid out by the values of ``partition_by``,
-    which must be few, or by a hash of ``bucket_by``; a merge rewrites only the parts it touches.
+    table and can be audited afterwards. A table is laid out by the integers in ``partition_by``,
+    which must be few. A merge replaces all rows of each ``merge_key``, by default the key, unless
+    ``combine`` says how stored and merged rows together reduce to the current ones.
     """
 
     name: str
@@ -53,7 +55,8 @@ class TableSpec:
     parents: tuple[TableSpec, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
-    bucket_by: str | None = None
+    merge_key: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
     file_format: str = "parquet"
 
     @cached_property
@@ -79,7 +82,7 @@ class Warehouse:
         self.folder = str(folder) if folder else new_folder(spark, "output")
 
     def __getitem__(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, self.path(spec.name), spec)
+        return StoredTable(self, spec)
 
     def path(self, *names: str) -> str:
         """The path of a table or report in this warehouse."""
@@ -97,143 +100,121 @@ class Warehouse:
 
 
 class StoredTable:
-    """One table of a warehouse.
+    """One table of a warehouse."""
 
-    Writes that are given the ``batch`` number of a stream happen at most once per number, which
-    makes a replayed micro-batch harmless.
-    """
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        self.spark, self.folder, self.spec = warehouse.spark, warehouse.path(spec.name), spec
+        self._warehouse, self._schema = warehouse, spec.schema.toNullable()
+        # Where a complete new version waits while its predecessor makes way.
+        self._next = warehouse.path("_work", f"{spec.name}.next")
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
-        self.spark, self.folder, self.spec = spark, folder, spec
-        self._schema = spec.schema.toNullable()
-        self._part = spec.partition_by
-        if spec.bucket_by:
-            self._buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-            self._part = f"bucket_of_{self._buckets}"
+    def exists(self) -> bool:
+        """Whether the table was ever written, even if without rows."""
+        return exists(self.spark, self._current())
 
     def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the result. Empty if never written."""
-        return self._scan(self.live_folders())
+        """The rows as of now, valid until the table is replaced. Empty if never written."""
+        folder = self._current()
+        rows = self._scan(folder, [folder] if exists(self.spark, folder) else [])
+        pending = [change[0] for change in self._changes() if change[1] == "change_no="]
+        if pending:
+            root = join_path(folder, "_changes")
+            rows = self._applied(rows, self._scan(root, [join_path(root, name) for name in pending]))
+        return self._conform(rows)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """Like ``read``, but only the partitions that the given rows would fall into."""
-        if not self._part:
+        """Like ``read``, but it opens only the partitions that the given rows would fall into."""
+        column, folder = self.spec.partition_by, self._current()
+        if not column or self._changes():
             return self.read()
-        parts = self._with_part(rows).select(self._part).distinct().collect()
-        touched = tuple(f"/{self._part}={value}" for (value,) in parts)
-        return self._scan([folder for folder in self.live_folders() if folder.endswith(touched)])
+        touched = {f"{column}={value}" for (value,) in rows.select(column).distinct().collect()}
+        present = touched.intersection(list_names(self.spark, folder))
+        return self._conform(self._scan(folder, [join_path(folder, name) for name in present]))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        self._commit(rows, "replace", None)
+        self._publish(self._written_aside(rows))
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make the rows the whole content of the partitions that they fall into."""
-        self._commit(rows, "partitions" if self._part else "replace", batch)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add the rows, and return just the added ones as stored."""
-        return self._scan([self._folder_of(batch) or self._commit(rows, "append", batch)])
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows. A stop may leave only some added, so a repeat must skip those present."""
+        self._finish_publishing()
+        if self.exists():
+            self._write(rows, self.folder, "append")
+        else:
+            self.replace(rows)
 
-    def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        batch: int | None = None,
-    ) -> None:
-        """Store ``combine(stored, updates)``; by default an upsert on the table's key.
+    def merge(self, updates: DataFrame, batch: int | None = None) -> None:
+        """Store updates, all or none, without reading or rewriting the table.
 
-        ``stored`` holds only the partitions that the updates fall into, and only those are
-        rewritten. Updates to an empty table are stored as they are.
+        Given the ``batch`` number of a stream, a replayed micro-batch is not stored again.
         """
-        if self._folder_of(batch):
-            return
-        if not self.live_folders():
-            self._commit(updates, "replace", batch)
-            return
-        combine = combine or partial(upsert, key=self.spec.key)
-        with materialized(self._conform(updates), "updates") as changes:
-            self.replace_partitions(combine(self.read_around(changes), changes), batch)
-
-    def compact(self) -> list[str]:
-        """Rewrite the table as one commit. Returns the earlier commits, which may now expire."""
-        earlier = [join_path(self.folder, commit[0]) for commit in self._started_commits()]
-        batch, _ = self._last_batch()
-        self._commit(self.read(), "replace", batch)
-        return earlier
-
-    def live_folders(self) -> list[str]:
-        """The folders whose files make up the table."""
-        live: list[str] = []
-        replaced: set[str] = set()
-        for commit in self._finished_commits():
-            folder = join_path(self.folder, commit[0])
-            if self._part:
-                parts = self._parts_in(folder)
-                live += [join_path(folder, part) for part in parts if part not in replaced]
-                if commit["mode"] == "partitions":
-                    replaced.update(parts)
-            else:
-                live.append(folder)
-            if commit["mode"] == "replace":
-                break
-        return live
-
-    def _parts_in(self, folder: str) -> list[str]:
-        parts = [name for name in list_names(self.spark, folder) if "=" in name]
-        if not all(part.startswith(f"{self._part}=") for part in parts):
-            raise ValueError(f"{folder} is not laid out by {self._part}; check {BUCKETS_SETTING}.")
-        return parts
-
-    def _started_commits(self) -> list[re.Match]:
-        found = filter(None, map(_COMMIT.fullmatch, list_names(self.spark, self.folder)))
-        return sorted(found, key=lambda commit: int(commit["number"]), reverse=True)
-
-    def _finished_commits(self) -> Iterator[re.Match]:
-        for commit in self._started_commits():
-            if exists(self.spark, join_path(self.folder, commit[0], "_SUCCESS")):
-                yield commit
-
-    def _last_batch(self) -> tuple[int | None, str | None]:
-        for commit in self._finished_commits():
-            if commit["batch"]:
-                return int(commit["batch"]), join_path(self.folder, commit[0])
-        return None, None
-
-    def _folder_of(self, batch: int | None) -> str | None:
-        """The commit that already holds a replayed batch."""
-        if batch is None:
-            return None
-        last, folder = self._last_batch()
-        if last is not None and last > batch:
+        self._finish_publishing()
+        last = self._last_change()
+        number = last + 1 if batch is None else batch + 1
+        if number < last:
             raise ValueError(f"{self.folder} is ahead of its stream, whose checkpoint was lost.")
-        return folder if last == batch else None
+        if not self.exists():
+            self._publish(self._written_aside(updates), number)
+        elif number > last:
+            change = join_path(self.folder, "_changes", f"change_no={number}")
+            move(self.spark, self._written_aside(updates), change)
+
+    def compact(self) -> None:
+        """Rewrite the table with its merges applied, which speeds up reading it."""
+        self._publish(self._written_aside(self.read()), self._last_change())
+
+    def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        if self.spec.combine:
+            return self.spec.combine(rows.unionByName(changes.drop("change_no")))
+        if "change_no" not in changes.columns:
+            return rows
+        key = self.spec.merge_key or self.spec.key
+        newest = changes.groupBy(*key).agg(F.max("change_no").alias("change_no"))
+        current = lookup(changes, newest, [*key, "change_no"]).drop("change_no")
+        return lookup(rows, newest, key, "left_anti").unionByName(current)
+
+    def _current(self) -> str:
+        return self._next if exists(self.spark, self._next) else self.folder
+
+    def _changes(self) -> list[re.Match]:
+        names = list_names(self.spark, join_path(self._current(), "_changes"))
+        return list(filter(None, map(_CHANGE.fullmatch, names)))
+
+    def _last_change(self) -> int:
+        return max((int(change[2]) for change in self._changes()), default=0)
+
+    def _publish(self, folder: str, applied_change: int = 0) -> None:
+        if applied_change:
+            write_text(self.spark, join_path(folder, "_changes", f"applied-{applied_change}"), "")
+        self._finish_publishing()
+        move(self.spark, folder, self._next)
+        self._finish_publishing()
+
+    def _finish_publishing(self) -> None:
+        if not exists(self.spark, self._next):
+            return
+        if exists(self.spark, self.folder):
+            moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+            move(self.spark, self.folder, self._warehouse.path("_superseded", self.spec.name, moment))
+        move(self.spark, self._next, self.folder)
+
+    def _written_aside(self, rows: DataFrame) -> str:
+        folder = self._warehouse.path("_work", f"{self.spec.name}.{uuid.uuid4().hex}")
+        self._write(rows, folder, "error")
+        return folder
+
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
+        checked = enforce(self._conform(rows), self.spec.row_rules(), Policy.ERROR)
+        options = _FORMAT_OPTIONS[self.spec.file_format]
+        checked.write.save(folder, self.spec.file_format, mode, self.spec.partition_by, **options)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         types = {f"`{column.name}`": column.dataType.simpleString() for column in self._schema}
         return rows.selectExpr(*[f"cast({name} as {kind}) {name}" for name, kind in types.items()])
 
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        if not self.spec.bucket_by:
-            return rows
-        return rows.withColumn(self._part, F.pmod(F.xxhash64(self.spec.bucket_by), self._buckets))
-
-    def _commit(self, rows: DataFrame, mode: str, batch: int | None) -> str:
-        number = 1 + max((int(commit["number"]) for commit in self._started_commits()), default=0)
-        name = f"commit={number:06d}.{mode}" + ("" if batch is None else f".batch{batch}")
-        folder = join_path(self.folder, name)
-
-        rows = self._with_part(enforce(self._conform(rows), self.spec.row_rules(), Policy.ERROR))
-        if self.spec.bucket_by:
-            rows = rows.hint("rebalance", self._part)
-        options = _WRITE_OPTIONS | _FORMAT_OPTIONS[self.spec.file_format]
-        rows.write.save(folder, self.spec.file_format, partitionBy=self._part, **options)
-        return folder
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, root: str, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self._schema)
-        options = {"basePath": self.folder} | _FORMAT_OPTIONS[self.spec.file_format]
-        files = self.spark.read.load(folders, self.spec.file_format, self._schema, **options)
-        return files.selectExpr(*[f"`{name}`" for name in self._schema.names])
+        options = {"basePath": root} | _FORMAT_OPTIONS[self.spec.file_format]
+        return self.spark.read.load(folders, self.spec.file_format, self._schema, **options)

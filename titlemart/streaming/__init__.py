@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as input files arrive.
 
 No row may be dropped for lateness, so no watermark could ever clear a state store. The state is
-therefore the stored tables themselves, and each micro-batch reads only the part that it touches.
+therefore the stored tables themselves, to which a micro-batch adds only what it brings.
 A job processes what has arrived and returns. Called again with the same ``output_dir``, it
 resumes from its checkpoint there.
 """

@@ -14,13 +14,12 @@ from titlemart.functions.text import has_title_key
 from titlemart.model import Model
 from titlemart.model.viewing import ENTRY_KEY, PERIOD, chart_rows, facts
 from titlemart.operators.dedup import last_wins
-from titlemart.operators.merge import keep_newest, upsert
 from titlemart.operators.ranking import top_rows
 from titlemart.plans.mart.schema import VIEWING_MONTH
 from titlemart.sources.tables import stream_table
 from titlemart.storage.scratch import materialize
 from titlemart.storage.warehouse import TableSpec, Warehouse
-from titlemart.streaming.runner import catch_up, log_and_revisit
+from titlemart.streaming.runner import catch_up, log_and_summarize
 
 # Of a title's rows for one month, the one that sorts last by these columns counts.
 ARRIVAL_ORDER = ("received_at", "line_no")
@@ -32,11 +31,15 @@ LIVE_FACTS = replace(
     comment="A game's latest viewing figures per month, with the row they came from.",
     columns=f"{VIEWING_MONTH.columns}, received_at timestamp_ntz, line_no bigint",
     parents=(),
+    combine=partial(last_wins, key=VIEWING_MONTH.key, order=ARRIVAL_ORDER),
 )
 ARRIVED_LINES = TableSpec(
     "arrived_lines",
-    "What the monitor needs of every row that arrived.",
-    "day_no int, line_no bigint, has_title boolean, delay int",
+    "What the monitor needs of every line that arrived, and its copies in each batch.",
+    """
+    at int, day_no int, line_no bigint, has_title boolean, delay int, batch bigint, copies bigint
+    """,
+    partition_by="at",
 )
 DAILY_ARRIVALS = TableSpec(
     "daily_arrivals",
@@ -46,17 +49,20 @@ DAILY_ARRIVALS = TableSpec(
     late bigint, max_delay int
     """,
     key=("received_day",),
+    merge_key=("received_day",),
 )
 HOUR_VERSIONS = TableSpec(
     "hour_versions",
     "Every reported figure of hours watched, superseded ones too.",
     "at int, title_key string, line_no bigint, received_at timestamp_ntz, hours_watched bigint",
+    partition_by="at",
 )
 LEADERBOARD = TableSpec(
     "monthly_leaders",
     "Each month's ten most watched titles.",
     "year int, month int, position int, title_key string, hours_watched bigint, versions bigint",
     key=(*PERIOD, "position"),
+    merge_key=PERIOD,
 )
 TABLES = (LIVE_FACTS, ARRIVED_LINES, DAILY_ARRIVALS, HOUR_VERSIONS, LEADERBOARD)
 
@@ -71,11 +77,10 @@ def stream_monthly_facts(
     model, warehouse = Model.read(spark, data_dir), Warehouse(spark, output_dir)
     games = materialize(model.games.select("app_id", "title_key"), "game-titles")
     table = warehouse[LIVE_FACTS]
-    newest = partial(keep_newest, key=LIVE_FACTS.key, version=ARRIVAL_ORDER)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         entries = last_wins(rows, ENTRY_KEY, ARRIVAL_ORDER)
-        table.merge(facts(games, entries, model.totals), newest, batch)
+        table.merge(facts(games, entries, model.totals), batch)
 
     feed = stream_table(spark, data_dir, "monthly_stats", files_per_batch)
     catch_up(chart_rows(feed, "received_at"), apply_batch, warehouse, LIVE_FACTS.name)
@@ -95,10 +100,11 @@ def stream_arrival_monitor(
     warehouse = Warehouse(spark, output_dir)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        touched_days = log_and_revisit(warehouse[ARRIVED_LINES], rows, batch, "day_no")
-        warehouse[DAILY_ARRIVALS].merge(_daily_counts(touched_days), batch=batch)
+        lines = rows.groupBy(*rows.columns).agg(*named(batch=F.lit(batch), copies=F.count("*")))
+        log_and_summarize(lines, warehouse[ARRIVED_LINES], warehouse[DAILY_ARRIVALS], _daily_counts)
 
     traits = named(
+        at=month_index_of("received_at"),
         day_no=F.unix_date(F.col("received_at").cast("date")),
         has_title=has_title_key("game"),
         delay=F.when(has_period(), month_index_of("received_at") - month_index()),
@@ -122,8 +128,7 @@ def stream_monthly_leaders(
     warehouse = Warehouse(spark, output_dir)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        touched_months = log_and_revisit(warehouse[HOUR_VERSIONS], rows, batch, "at")
-        warehouse[LEADERBOARD].merge(_leaders(touched_months), partial(upsert, key=PERIOD), batch)
+        log_and_summarize(rows, warehouse[HOUR_VERSIONS], warehouse[LEADERBOARD], _leaders)
 
     feed = stream_table(spark, data_dir, "monthly_stats", files_per_batch)
     versions = chart_rows(feed, "received_at").withColumn("at", month_index())
@@ -132,7 +137,8 @@ def stream_monthly_leaders(
 
 
 def _daily_counts(arrived: DataFrame) -> DataFrame:
-    lines = arrived.groupBy(*arrived.columns).agg(F.count("*").alias("copies"))
+    line = arrived.drop("batch", "copies").columns
+    lines = arrived.groupBy(*line).agg(F.sum("copies").alias("copies"))
     return lines.groupBy(F.date_from_unix_date("day_no").alias("received_day")).agg(
         *named(
             lines=F.count("*"),

@@ -10,6 +10,7 @@ from titlemart.functions.text import has_title_key, title_key
 from titlemart.operators.joins import lookup, with_parent
 from titlemart.operators.sets import union_all
 from titlemart.plans.documents.collection import STORE_COLUMNS, store_documents
+from titlemart.plans.staging.typed_rows import typed_listings
 from titlemart.session import concurrently
 from titlemart.sources.crawls import CRAWL_ORDER, listings, unreadable_dumps
 from titlemart.sources.tables import SCHEMAS, stream_table
@@ -17,21 +18,40 @@ from titlemart.storage.scratch import materialized
 from titlemart.storage.warehouse import TableSpec, Warehouse
 from titlemart.streaming.runner import catch_up
 
+# Every batch reads the sightings, so their merges are applied after this many.
+BATCHES_PER_COMPACTION = 8
+
+
+def _latest_documents(documents: DataFrame) -> DataFrame:
+    history = {"listings": F.sum("listings"), "first_seen": F.min("first_seen")}
+    fields = [name for name in documents.columns if name not in ("app_id", *history)]
+    latest = F.max_by(F.struct(*fields), F.struct(*CRAWL_ORDER))
+    games = documents.groupBy("app_id").agg(*named(latest=latest, **history))
+    return games.select("app_id", "latest.*", *history)
+
+
+def _earliest_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("title_key", "app_id").agg(F.min("seen_at").alias("seen_at"))
+
+
 LIVE_DOCUMENTS = TableSpec(
     "live_game_documents",
     "Each game's current store document, with how often and since when it was listed.",
     f"{STORE_COLUMNS}, listings bigint, first_seen timestamp_ntz",
     key=("app_id",),
-    bucket_by="app_id",
+    combine=_latest_documents,
 )
 UNREADABLE_ARRIVALS = TableSpec(
-    "unreadable_arrivals", "Arrived files that are not a JSON object.", SCHEMAS["catalogue_json"]
+    "unreadable_arrivals",
+    "Arrived files that are not a JSON object.",
+    SCHEMAS["catalogue_json"],
+    key=("dump_id",),
 )
 TITLE_SIGHTINGS = TableSpec(
     "title_sightings",
     "When a title was first seen: in a game's listing or, without app_id, in the chart.",
     "title_key string, app_id bigint, seen_at timestamp_ntz",
-    bucket_by="title_key",
+    combine=_earliest_sightings,
 )
 TITLE_MATCHES = TableSpec(
     "title_matches",
@@ -41,7 +61,6 @@ TITLE_MATCHES = TableSpec(
     matched_at timestamp_ntz
     """,
     key=("app_id", "title_key"),
-    bucket_by="title_key",
 )
 TABLES = (LIVE_DOCUMENTS, UNREADABLE_ARRIVALS, TITLE_SIGHTINGS, TITLE_MATCHES)
 
@@ -57,14 +76,14 @@ def stream_document_upsert(
     collection = warehouse[LIVE_DOCUMENTS]
 
     def apply_batch(dumps: DataFrame, batch: int) -> None:
-        documents = store_documents(listings(dumps)).withColumns(
+        documents = store_documents(typed_listings(listings(dumps))).withColumns(
             {"listings": F.lit(1), "first_seen": F.col("fetched_at")}
         )
         concurrently(
             spark,
             [
-                lambda: collection.merge(_latest_documents(documents), _latest_documents, batch),
-                lambda: warehouse[UNREADABLE_ARRIVALS].append(unreadable_dumps(dumps), batch),
+                lambda: collection.merge(_latest_documents(documents), batch),
+                lambda: warehouse[UNREADABLE_ARRIVALS].merge(unreadable_dumps(dumps), batch),
             ],
         )
 
@@ -86,9 +105,11 @@ def stream_title_matches(
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         with materialized(_earliest_sightings(rows), "sightings") as arrived:
-            sightings.merge(arrived, _earliest_sightings, batch)
-            touched = with_parent(sightings.read_around(arrived), arrived, ["title_key"])
-            warehouse[TITLE_MATCHES].merge(_matches(touched), batch=batch)
+            sightings.merge(arrived, batch)
+            touched = with_parent(sightings.read(), arrived, ["title_key"])
+            warehouse[TITLE_MATCHES].merge(_new_matches(touched, arrived), batch)
+        if (batch + 1) % BATCHES_PER_COMPACTION == 0:
+            sightings.compact()
 
     crawls = stream_table(spark, data_dir, "catalogue_json", files_per_batch)
     chart = stream_table(spark, data_dir, "monthly_stats", files_per_batch)
@@ -103,21 +124,15 @@ def stream_title_matches(
     return warehouse[TITLE_MATCHES].read()
 
 
-def _latest_documents(*frames: DataFrame) -> DataFrame:
-    documents = union_all(frames)
-    history = {"listings": F.sum("listings"), "first_seen": F.min("first_seen")}
-    fields = [name for name in documents.columns if name not in ("app_id", *history)]
-    latest = F.max_by(F.struct(*fields), F.struct(*CRAWL_ORDER))
-    games = documents.groupBy("app_id").agg(*named(latest=latest, **history))
-    return games.select("app_id", "latest.*", *history)
-
-
-def _earliest_sightings(*frames: DataFrame) -> DataFrame:
-    return union_all(frames).groupBy("title_key", "app_id").agg(F.min("seen_at").alias("seen_at"))
+def _new_matches(sightings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The matches in which the earliest sighting of at least one side has just arrived."""
 
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.select(F.struct(*TITLE_SIGHTINGS.schema.names).alias("sighting"))
 
-def _matches(sightings: DataFrame) -> DataFrame:
-    listed = sightings.where("app_id is not null").withColumnRenamed("seen_at", "first_listed")
-    charted = sightings.where("app_id is null").selectExpr("title_key", "seen_at first_charted")
-    matched_at = F.greatest("first_listed", "first_charted")
-    return lookup(listed, charted, "title_key").withColumn("matched_at", matched_at)
+    marked = keyed(sightings).join(keyed(arrived).withColumn("new", F.lit(True)), "sighting", "left")
+    marked = marked.select("sighting.*", "new")
+    listed = marked.where("app_id is not null").withColumnRenamed("seen_at", "first_listed")
+    charted = marked.where("app_id is null").selectExpr("title_key", "seen_at first_charted", "new new_title")
+    matches = lookup(listed, charted, "title_key").where("new or new_title")
+    return matches.withColumn("matched_at", F.greatest("first_listed", "first_charted"))

@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from titlemart.operators.merge import upsert
+from titlemart.storage.scratch import materialized
 from titlemart.storage.warehouse import StoredTable, Warehouse
 
 
@@ -29,12 +31,16 @@ def catch_up(
         query.stop()
 
 
-def log_and_revisit(log: StoredTable, rows: DataFrame, batch: int, column: str) -> DataFrame:
-    """Append a batch to a log, and return all logged rows of the days or months that it touches.
+def log_and_summarize(
+    rows: DataFrame, log: StoredTable, summary: StoredTable, summarize: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append a batch to a log laid out by day or month, and summarise the touched ones again.
 
-    ``column`` numbers the day or month, so the calendar bounds its values. Files are sorted by it,
-    which lets Parquet skip the pages of all other days.
+    No other partition of the log is opened. Equal rows count once, which makes a replay harmless.
+    The calendar bounds the summary, so it is replaced whole.
     """
-    added = log.append(rows.sortWithinPartitions(column), batch)
-    touched = [str(value) for (value,) in added.select(column).distinct().collect()]
-    return log.read().where(f"{column} in ({', '.join(touched)})") if touched else added
+    with materialized(rows, "arrivals") as arrived:
+        log.append(arrived.hint("rebalance", log.spec.partition_by))
+        touched = log.read_around(arrived).distinct()
+    with materialized(summarize(touched), "summaries") as fresh:
+        summary.replace(upsert(summary.read(), fresh, summary.spec.merge_key).coalesce(1))
