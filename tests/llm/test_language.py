@@ -26,7 +26,9 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, sentence(name, 3 + n, n), name) for name in SYLLABLES for n in range(60)]
-    rows += [*rows[:5], (None, "abc", "up"), (1, None, "none"), (2, "12", "digits"), (3, "abc", None)]
+    rows += [
+        *rows[:5], (None, "abc", "up"), (1, None, "none"), (2, "12", "digits"), (3, "abc", None)
+    ]
     docs = with_clashing_columns(labelled(spark, rows), "draw", "excerpt", "position")
     return fit_languages(docs, max_per_language=40, steps=60)
 
@@ -34,7 +36,9 @@ def model(spark):
 def test_backpropagation_agrees_with_finite_differences():
     random = np.random.default_rng(1)
     network = Network(*(array.astype(float) for array in Network.initial(3, 2, random)))
-    windows, labels = np.array([[1, 2, 0], [2, 2, PAD], [0, 1, PAD], [1, PAD, PAD]]), np.array([0, 1, 1])
+    windows, labels = np.array(
+        [[1, 2, 0], [2, 2, PAD], [0, 1, PAD], [1, PAD, PAD]]
+    ), np.array([0, 1, 1])
     loss, gradient = network.loss_and_gradient(windows, labels)
     for name, slopes in gradient._asdict().items():
         step = random.normal(size=slopes.shape)

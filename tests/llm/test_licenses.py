@@ -27,7 +27,9 @@ def base_findings(doc_id: int | None, text: str | None) -> tuple:
 def test_base_phrases_are_found_wherever_a_plain_search_finds_them(spark):
     draw = Random(1)
     parts = "GNU General Public License,gnu general,Apache,license,MIT,cc,BY,é,mıt,by2".split(",")
-    texts = [draw.choice(" -\n_").join(draw.choices(parts, k=draw.randrange(12))) for _ in range(150)]
+    texts = [
+        draw.choice(" -\n_").join(draw.choices(parts, k=draw.randrange(12))) for _ in range(150)
+    ]
     texts += [*ODD_TEXTS, "cc by " * 3000, prose(1, 200_000) + " MIT license"]
     rows = [*enumerate(texts), (None, "cc by"), (0, "mit license"), *[(999, "cc-by cc by")] * 3]
 
@@ -39,11 +41,17 @@ def test_base_phrases_are_found_wherever_a_plain_search_finds_them(spark):
 
 def test_an_edited_notice_is_one_span_across_neighbouring_diagonals(spark):
     wording = prose(2, 40).split()
-    edited = [*wording[:10], "new", "words", *wording[10:20], *wording[21:30], "other", *wording[31:]]
+    edited = [
+        *wording[:10], "new", "words", *wording[10:20], *wording[21:30], "other", *wording[31:]
+    ]
     shuffled = [*wording[20:], *wording[:20]]
-    texts = [" ".join(["intro"] * 7 + words) for words in (edited, wording * 2, shuffled, wording[:25])]
+    texts = [
+        " ".join(["intro"] * 7 + words) for words in (edited, wording * 2, shuffled, wording[:25])
+    ]
 
-    spans = license_spans(documents(spark, enumerate(texts)), [Template("own", " ".join(wording), 0.2)])
+    spans = license_spans(
+        documents(spark, enumerate(texts)), [Template("own", " ".join(wording), 0.2)]
+    )
     assert_same_rows(
         spans.collect(), [(0, "own", 7, 48, 0.9), (1, "own", 7, 47, 1.0), (1, "own", 47, 87, 1.0)]
     )
@@ -52,7 +60,9 @@ def test_an_edited_notice_is_one_span_across_neighbouring_diagonals(spark):
 def test_notices_and_versions_add_labels_to_the_base_ones(spark):
     (mit,) = [notice.text for notice in NOTICES if notice.label == "mit"]
     texts = [mit.replace("any person", "anybody"), "Under CC BY-NC 4.0.", "Nothing to see."]
-    reworded, variant, clean = scan_licenses(documents(spark, enumerate(texts))).sort("doc_id").collect()
+    reworded, variant, clean = scan_licenses(
+        documents(spark, enumerate(texts))
+    ).sort("doc_id").collect()
     assert (reworded.base_labels, reworded.labels, 0.9 < reworded.score < 1) == ("", "mit", True)
     assert (variant.base_labels, variant.labels, variant.score) == ("cc-by", "cc-by,cc-by-nc", 1.0)
     assert (clean.labels, clean.score) == ("", 0.0)

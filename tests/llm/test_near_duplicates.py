@@ -76,7 +76,9 @@ def test_shingle_bags_count_what_a_plain_count_does():
         assert sorted(bags.weight[bags.bag == number]) == sorted(shingles(text).values())
 
 
-@pytest.mark.parametrize(("elements", "heaviest"), [(1, 7), (3, 1000), (50, 4), (2000, 2), (9, 10**9)])
+@pytest.mark.parametrize(
+    ("elements", "heaviest"), [(1, 7), (3, 1000), (50, 4), (2000, 2), (9, 10**9)]
+)
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(elements, heaviest):
     left, right = np.random.default_rng(elements).integers(0, heaviest + 1, (2, elements))
     left[0], components = heaviest, 4096

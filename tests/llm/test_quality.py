@@ -35,7 +35,9 @@ def signals(text: str | None) -> tuple:
     repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(5)}
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     symbols = sum(map(text.count, "#*$%&|<>"))
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return len(words), len(
+        "".join(words)
+    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
 def exact_cdf(failures: int, trials: int, rate: Fraction) -> float:
@@ -52,7 +54,9 @@ def labelled_noise(spark, strata: dict) -> tuple:
         for noise in noises
     ]
     numbered = [(doc_id, False, *row) for doc_id, row in enumerate(rows)]
-    table = literal_rows(spark, numbered, "doc_id long, base_failed boolean, lang string, noise int, quality int")
+    table = literal_rows(
+        spark, numbered, "doc_id long, base_failed boolean, lang string, noise int, quality int"
+    )
     return table.drop("quality"), table.select("doc_id", "quality")
 
 
@@ -118,14 +122,19 @@ def test_junk_goes_while_clean_rows_stay_whole(spark, configure):
     kept = drop_low_quality(docs, labels)
     assert kept.columns == docs.columns
     assert_same_rows(kept.collect(), [(*row, *["extra"] * 9) for row in wanted])
-    rejected = judge_quality(docs, labels).where("not kept").select("doc_id", "failed_rules", "cutoffs")
+    rejected = judge_quality(docs, labels).where("not kept").select(
+        "doc_id", "failed_rules", "cutoffs"
+    )
     assert_same_rows(
-        rejected.collect(), [(100, ["symbols"], "extra"), (101, ["capitals"], "extra"), (102, [], "extra")]
+        rejected.collect(),
+        [(100, ["symbols"], "extra"), (101, ["capitals"], "extra"), (102, [], "extra")],
     )
 
 
 def test_without_labels_only_the_base_rule_rejects(spark):
-    docs = with_clashing_columns(documents(spark, [(1, prose(1, 30).upper()), (2, "short")]), "lang")
+    docs = with_clashing_columns(
+        documents(spark, [(1, prose(1, 30).upper()), (2, "short")]), "lang"
+    )
     no_labels = literal_rows(spark, [], "doc_id long, quality int")
     assert [row.doc_id for row in drop_low_quality(docs, no_labels).collect()] == [1]
     assert judge_quality(docs.limit(0), no_labels).collect() == []

@@ -19,7 +19,9 @@ def share(rows, condition: str) -> float:
 
 def test_quality_rules_keep_good_documents_and_reject_bad_ones(spark, large_dir):
     labels = read_corpus_table(spark, large_dir, "labels")
-    verdicts = queries.quality_verdicts(spark, large_dir).where("not base_failed").join(labels, "doc_id")
+    verdicts = queries.quality_verdicts(spark, large_dir).where(
+        "not base_failed"
+    ).join(labels, "doc_id")
     assert share(verdicts.where("quality = 1"), "kept") >= 0.99
     assert share(verdicts.where("quality = 0"), "kept") <= 0.1
 
@@ -34,7 +36,9 @@ def test_toxicity_is_told_on_held_out_documents(spark, large_dir):
 
 def test_held_out_labels_do_not_reach_the_toxicity_model(spark, small_dir):
     docs, labels = (read_corpus_table(spark, small_dir, name) for name in ("documents", "labels"))
-    flipped = labels.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)"))
+    flipped = labels.withColumn(
+        "toxic", F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
+    )
     first, second = queries.toxicity_model(docs, labels), queries.toxicity_model(docs, flipped)
     assert (first.bias, list(first.weights)) == (second.bias, list(second.weights))
 
@@ -60,7 +64,9 @@ def test_each_stage_removes_documents_and_the_rest_are_packed(spark, small_dir):
 @pytest.fixture
 def empty_corpus(small_dir, tmp_path) -> str:
     for name in ("documents.parquet", "labels.parquet"):
-        parquet.write_table(parquet.read_schema(Path(small_dir, name)).empty_table(), tmp_path / name)
+        parquet.write_table(
+            parquet.read_schema(Path(small_dir, name)).empty_table(), tmp_path / name
+        )
     return str(tmp_path)
 
 

@@ -82,7 +82,9 @@ def test_a_table_is_encoded_and_decoded_as_by_the_library(spark, word_tokenizer)
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     file = tokenizer_path(WORD_TOKENIZER)
     docs = with_clashing_columns(documents(spark, rows), "ids", "N_TOKENS", "decoded").coalesce(2)
-    found = decode_ids(encode_texts(docs, file), file).select("doc_id", "n_tokens", "ids", "decoded")
+    found = decode_ids(encode_texts(docs, file), file).select(
+        "doc_id", "n_tokens", "ids", "decoded"
+    )
 
     encoded = [(doc_id, ids_of(word_tokenizer, text)) for doc_id, text in rows]
     decode = word_tokenizer.decode
@@ -92,7 +94,9 @@ def test_a_table_is_encoded_and_decoded_as_by_the_library(spark, word_tokenizer)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
-    rows = literal_rows(spark, [(None,), (as_bytes([0, 2**32 - 1, 1]),), (as_bytes([2]),)], "ids binary")
+    rows = literal_rows(
+        spark, [(None,), (as_bytes([0, 2**32 - 1, 1]),), (as_bytes([2]),)], "ids binary"
+    )
     decoded = decode_ids(rows.coalesce(1), tokenizer_path(WORD_TOKENIZER))
     assert [row.decoded for row in decoded.collect()] == ["", '! "', "#"]
 
@@ -120,7 +124,9 @@ def test_sequences_hold_every_document_whole_and_without_gaps(spark, byte_tokeni
     rows = [*enumerate(texts + [prose(n, n % 12) for n in range(300)]), *[(None, "again")] * 50]
     docs = with_clashing_columns(documents(spark, rows), "piece", "ids").coalesce(2)
     pieces = cut_documents(docs, tokenizer_path(PACKING_TOKENIZER), capacity, end_id=2)
-    packed = pack_pieces(with_clashing_columns(pieces, "offset", "sequence_id"), capacity, shard_pieces)
+    packed = pack_pieces(
+        with_clashing_columns(pieces, "offset", "sequence_id"), capacity, shard_pieces
+    )
 
     expected = []
     for doc_id, text in rows:

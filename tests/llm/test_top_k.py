@@ -20,7 +20,9 @@ def by_all_pairs(queries: list[tuple], candidates: list[tuple], k: int) -> list[
     scored = defaultdict(list)
     for query_id, query in queries:
         others = [row for row in candidates if row[0] != query_id]
-        scored[query_id] += [(-sum(a * b for a, b in zip(query, vector)), n) for n, vector in others]
+        scored[query_id] += [
+            (-sum(a * b for a, b in zip(query, vector)), n) for n, vector in others
+        ]
     return [
         (query_id, rank, vec_id, -score)
         for query_id, found in scored.items()
@@ -51,17 +53,27 @@ def test_the_kth_score_of_one_tree_prunes_the_next_at_its_root():
 
 def test_shards_blocks_and_lanes_give_the_exact_ranking(spark):
     rows = list(enumerate(np.random.default_rng(3).integers(-3, 4, (900, 6)).tolist()))
-    rows += [*[(n, [3] * 6) for n in range(1000, 1400)], rows[50], (100, [-9] * 6), (2000, []), (2050, [9] * 9)]
+    rows += [
+        *[(n, [3] * 6) for n in range(1000, 1400)],
+        rows[50],
+        (100, [-9] * 6),
+        (2000, []),
+        (2050, [9] * 9),
+    ]
     unusable = [(None, [9] * 6), (3000, None), (3050, [9, None])]
     table = vectors(spark, rows + unusable)
     found = top_inner_products(table.where("vec_id % 50 = 0"), table, 5, 100, 4, 3)
-    assert_same_rows(found.collect(), by_all_pairs([row for row in rows if row[0] % 50 == 0], rows, 5))
+    assert_same_rows(
+        found.collect(), by_all_pairs([row for row in rows if row[0] % 50 == 0], rows, 5)
+    )
 
 
 def test_few_candidates_give_short_rankings(spark):
     two, none = vectors(spark, [(0, [1]), (1, [-2])]), vectors(spark, [])
     assert sorted(top_inner_products(two, two, 5).collect()) == [(0, 1, 1, -2), (1, 1, 0, -2)]
-    assert top_inner_products(two, none, 5).collect() == top_inner_products(none, two, 5).collect() == []
+    assert top_inner_products(
+        two, none, 5
+    ).collect() == top_inner_products(none, two, 5).collect() == []
     with pytest.raises(OverflowError):
         top_inner_products(two, vectors(spark, [(2, [2**62])]), 5)
 

@@ -39,7 +39,9 @@ def test_a_third_of_the_toxic_texts_is_enough_to_tell_new_ones(spark, model):
 def test_odd_rows_get_scores_and_keep_their_columns(spark, model):
     unseen_forms = "Zorxest quuzful ZORXED!"
     long_text = " ".join(comment(n, n >= 2000) for n in range(3000))
-    rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice"), (50, unseen_forms), (51, long_text)]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, "twice"), (None, "twice"), (50, unseen_forms), (51, long_text)
+    ]
     docs = with_clashing_columns(documents(spark, rows), "score")
 
     scores = {row.text: row.score for row in score_toxicity(docs, model).collect()}

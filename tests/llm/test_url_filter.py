@@ -13,12 +13,20 @@ from titlemart.operators.sets import literal_rows
 
 
 def pages(spark, urls):
-    return with_clashing_columns(literal_rows(spark, zip(urls), "url string"), "HOST", "rule", "record")
+    return with_clashing_columns(
+        literal_rows(spark, zip(urls), "url string"), "HOST", "rule", "record"
+    )
 
 
 def test_the_longest_fitting_rule_decides(spark):
     expected = [
-        ("https://WWW.Example.com/en/casino?x#y", "www.example.com", "/en/casino", "www.example.com/en/", "allow"),
+        (
+            "https://WWW.Example.com/en/casino?x#y",
+            "www.example.com",
+            "/en/casino",
+            "www.example.com/en/",
+            "allow",
+        ),
         ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
@@ -60,5 +68,7 @@ def test_overlapping_terms_are_found_as_by_a_pattern_each():
 def test_tied_rules_block_and_nothing_needs_to_be_given(spark):
     tied = [SiteRule("allow", "a.test", "/"), SiteRule("block", "a.test", "/")]
     urls = pages(spark, ["http://a.test/", "http://casino.test/"]).coalesce(1)
-    assert [row.verdict for row in judge_urls(urls, tied, Vocabulary((), {})).collect()] == ["block", "allow"]
+    assert [
+        row.verdict for row in judge_urls(urls, tied, Vocabulary((), {})).collect()
+    ] == ["block", "allow"]
     assert judge_urls(pages(spark, [])).collect() == []

@@ -30,9 +30,13 @@ def test_pages_come_back_byte_for_byte_with_their_request_and_metadata(spark, tm
     write_archives(pages(spark, rows), f"{tmp_path}/out")
 
     files = sorted(tmp_path.glob("out/*.warc.gz"))
-    assert b"".join(gzip.decompress(file.read_bytes()) for file in files).startswith(b"WARC/1.1\r\n")
+    assert b"".join(
+        gzip.decompress(file.read_bytes()) for file in files
+    ).startswith(b"WARC/1.1\r\n")
     captures = assemble_captures(read_records(spark, f"{tmp_path}/out"))
-    found = captures.selectExpr("metadata.fields[0].value", "request.http_head", "response.payload", "n_records")
+    found = captures.selectExpr(
+        "metadata.fields[0].value", "request.http_head", "response.payload", "n_records"
+    )
     expected = [
         (str(n), f"GET /{n}%20x%0D%0A?q HTTP/1.1\r\nHost: site.test", html.encode(), 3)
         for n, _, html in rows
@@ -58,9 +62,15 @@ def test_equal_payloads_revisit_the_page_with_the_largest_id(spark, tmp_path, co
 
 
 def test_links_count_in_both_directions_through_another_record_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "i"), record("request", "q1"), record("metadata", "m2", "gone", "r2")]
-    second = [record("response", "r1", "q1"), record("metadata", "m1", "q1"), record("response", "r2")]
-    second += [record("metadata", "m3", "r2"), record("request", "q3", "gone"), record("resource", "r4")]
+    first = [
+        record("warcinfo", "i"), record("request", "q1"), record("metadata", "m2", "gone", "r2")
+    ]
+    second = [
+        record("response", "r1", "q1"), record("metadata", "m1", "q1"), record("response", "r2")
+    ]
+    second += [
+        record("metadata", "m3", "r2"), record("request", "q3", "gone"), record("resource", "r4")
+    ]
     (tmp_path / "a.warc").write_bytes(b"".join(first))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(second)))
 
@@ -78,7 +88,12 @@ def test_links_count_in_both_directions_through_another_record_and_across_files(
 
 
 @pytest.mark.parametrize(
-    "archive", [record("response", "r")[:-5], b"junk\r\n" + record("response", "r"), format_record({}, b"x")[:-9]]
+    "archive",
+    [
+        record("response", "r")[:-5],
+        b"junk\r\n" + record("response", "r"),
+        format_record({}, b"x")[:-9],
+    ],
 )
 def test_damage_is_reported(archive):
     with pytest.raises(DamagedArchiveError):

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from titlemart.llm.arrays import STRIDE, draw, enumerate_runs, mix, offsets_of
+from titlemart.llm.arrays import STRIDE, draw, enumerate_runs, mix
 from titlemart.llm.words import Words
 
 # With this margin about one bag in twelve has a component unfilled and needs a longer horizon.

@@ -123,7 +123,9 @@ class Codec:
         # The last entry is null and stands for every unknown id.
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.string())
 
-        without_model = settings | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        without_model = settings | {
+            "model": model | {"vocab": {}, "merges": []}, "added_tokens": []
+        }
         steps = Tokenizer.from_str(json.dumps(without_model))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
@@ -165,7 +167,9 @@ def _checked_definition(tokenizer_file: str) -> str:
     definition = read_definition(tokenizer_file)
     settings = json.loads(definition)
     model = settings["model"]
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+    options = (
+        "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
+    )
     matching = ("single_word", "lstrip", "rstrip", "normalized")
     if (
         model["type"] != "BPE"

@@ -42,7 +42,7 @@ class Network(NamedTuple):
         return self._classify(self._states(windows)) * (windows != PAD)[:, None]
 
     def loss_and_gradient(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
-        """The mean cross-entropy of the windows, and its gradient by backpropagation through time."""
+        """The windows' mean cross-entropy, and its gradient by backpropagation through time."""
         tape: list[tuple[np.ndarray, np.ndarray]] = []
         states = self._states(windows, tape)
         errors = self._classify(states)

@@ -1,7 +1,7 @@
 """A KD-tree over integer vectors, searched for the highest inner products.
 
 The distance to a vector is its negated inner product with the query. No vector in a box can score
-more than the box's best corner, so a box whose corner falls short of the k-th score is never opened.
+more than its best corner, so a box whose corner falls short of the k-th score is never opened.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ class KdTree(NamedTuple):
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE) -> KdTree:
-        """Split at the median of the widest dimension until no leaf exceeds ``leaf_size`` (>= 2)."""
+        """Split at the widest dimension's median until no leaf exceeds ``leaf_size`` (>= 2)."""
         ids, vectors = ids.copy(), vectors.copy()
         leaves = 1 << ((len(ids) - 1) // leaf_size).bit_length()
         starts, ends = np.zeros(2 * leaves, int), np.full(2 * leaves, len(ids))

@@ -37,7 +37,7 @@ class LanguageModel:
     network: Network
 
     def label_bytes(self, text: str) -> list[str]:
-        """The likeliest language at each byte of one text, which shows where it changes language."""
+        """The likeliest language at each byte of one text, which shows where it changes."""
         data = np.frombuffer(text.encode(), np.uint8)
         starts = np.arange(0, len(data), WINDOW_BYTES)
         found = self.network.probabilities(_windows(data, starts, len(data))).argmax(axis=1)
@@ -105,7 +105,9 @@ def fit_languages(
         labels = random.integers(len(languages), size=BATCH_WINDOWS)
         example = random.integers(first_example[labels], first_example[labels + 1])
         starts = random.integers(offsets[example], offsets[example + 1])
-        _, gradient = network.loss_and_gradient(_windows(data, starts, offsets[example + 1]), labels)
+        _, gradient = network.loss_and_gradient(
+            _windows(data, starts, offsets[example + 1]), labels
+        )
         norm = sum((part**2).sum() for part in gradient) ** 0.5
         clipped = [part / max(1, norm / MAX_GRADIENT_NORM) for part in gradient]
         optimizer.step(clipped, LEARNING_RATE * (1 - step / steps))
@@ -118,7 +120,9 @@ def _sample(docs: DataFrame, max_per_language: int, max_examples: int) -> DataFr
     start = F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
     excerpt = F.substring(text, start.cast("int"), EXCERPT_CHARACTERS)
     labelled = docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-    excerpts = labelled.select(*named(lang=F.col("lang").cast("string"), draw=draw, excerpt=excerpt))
+    excerpts = labelled.select(
+        *named(lang=F.col("lang").cast("string"), draw=draw, excerpt=excerpt)
+    )
     ranked = top_rows(excerpts, ["lang"], [F.col("draw")], max_per_language)
     return ranked.orderBy("position", "lang").limit(max_examples).select("lang", "excerpt")
 

@@ -123,7 +123,10 @@ def _classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Da
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))
     groups = grouped.groupBy("group").agg(*named(first=first, class_size=F.sum("copies")))
     return lookup(grouped, groups, "group").selectExpr(
-        "text_key", "first.doc_id as class_id", "class_size", "text_key = first.text_key as is_first"
+        "text_key",
+        "first.doc_id as class_id",
+        "class_size",
+        "text_key = first.text_key as is_first",
     )
 
 
@@ -138,7 +141,9 @@ def _link(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
 
     groups = _groups(_verified(followers, sets, similarity.threshold))
     sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
-    unsettled = lookup(_unsettled(followers, groups), sizes, "group", "left").fillna(1, "group_size")
+    unsettled = lookup(
+        _unsettled(followers, groups), sizes, "group", "left"
+    ).fillna(1, "group_size")
     open_sets = materialize(attach(sets, unsettled, "node"), "unsettled-sets")
     merged = _groups(links_between_groups(open_sets, similarity.threshold))
 

@@ -72,7 +72,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
 
     added = StructType.fromDDL("sequence_id long, offset long")
     dealt = wrapped.withColumn("shard", deal_stored(shards)).repartition(shards, "shard")
-    return dealt.groupBy("shard").applyInArrow(pack, StructType([*wrapped.schema[0].dataType, *added]))
+    return dealt.groupBy("shard").applyInArrow(
+        pack, StructType([*wrapped.schema[0].dataType, *added])
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -81,7 +83,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, piece: F.concat(done, piece))
     return sequences.select(
-        "sequence_id", *named(doc_ids=F.col("pieces.doc_id"), lengths=F.col("pieces.length"), ids=ids)
+        "sequence_id",
+        *named(doc_ids=F.col("pieces.doc_id"), lengths=F.col("pieces.length"), ids=ids),
     )
 
 
@@ -162,7 +165,9 @@ def _encoder(definition: str) -> ChunkEncoder:
     """One encoder per Python worker, so that what it remembers serves all the worker's tasks."""
     tokenizer = Tokenizer.from_str(definition)
     splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not getattr(splitter, "use_regex", False) or splitter.add_prefix_space:
+    if tokenizer.normalizer or not getattr(
+        splitter, "use_regex", False
+    ) or splitter.add_prefix_space:
         raise ValueError("Packing needs a byte-level tokenizer that leaves the text as it is.")
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -121,7 +121,9 @@ def select_cutoffs(
 
     rejected, good = F.col("good_rejected"), F.col("n_good")
     p_value = binomial_cdf(rejected, good, F.lit(max_false_rejection))
-    certified = tallies.where(F.when(rejected <= good * max_false_rejection, p_value) <= corrected_risk)
+    certified = tallies.where(
+        F.when(rejected <= good * max_false_rejection, p_value) <= corrected_risk
+    )
     by_merit = Window.partitionBy("stratum").orderBy(rejected - F.col("bad_rejected"), "level")
     chosen = certified.withColumn("place", F.row_number().over(by_merit)).where("place = 1")
     cutoffs = F.struct(*[rule.cutoff(F.col("level")).alias(rule.name) for rule in rules])
@@ -136,7 +138,7 @@ def apply_cutoffs(
     stratum: str = "lang",
     rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> DataFrame:
-    """Add ``failed_rules`` and ``kept``. In a stratum without cutoffs only the base rule rejects."""
+    """Add ``failed_rules`` and ``kept``. A stratum without cutoffs has only the base rule."""
     key, limits = spare_name(measured, "stratum_key"), spare_name(measured, "cutoffs")
     by_key = cutoffs.select(_null_safe("stratum").alias(key), F.col("cutoffs").alias(limits))
     failed = labels_where({rule.name: rule.rejects(F.col(limits)[rule.name]) for rule in rules})
@@ -158,7 +160,9 @@ def _rejections_by_level(
     """Per stratum and level, how many good and bad labelled documents the level rejects."""
 
     def rejects(level: Column) -> Column:
-        return F.array_contains(F.array(*[rule.rejects(rule.cutoff(level)) for rule in rules]), True)
+        return F.array_contains(
+            F.array(*[rule.rejects(rule.cutoff(level)) for rule in rules]), True
+        )
 
     def documents(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))
@@ -185,4 +189,6 @@ def _rejections_by_level(
         n_bad=documents("not good"),
         bad_rejected=documents("not good and first_level <= level"),
     )
-    return histogram.withColumn("level", F.explode(levels)).groupBy("stratum", "level").agg(*tallies)
+    return histogram.withColumn(
+        "level", F.explode(levels)
+    ).groupBy("stratum", "level").agg(*tallies)

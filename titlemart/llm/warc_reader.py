@@ -95,7 +95,9 @@ def link_records(records: DataFrame) -> DataFrame:
         .agg(F.min_by("capture_id", "hops").alias("capture_id"))
     )
     others = lookup(records.where(~is_content), captures, "record_id", "left")
-    return content.unionByName(others.withColumn("capture_id", F.coalesce("capture_id", "record_id")))
+    return content.unionByName(
+        others.withColumn("capture_id", F.coalesce("capture_id", "record_id"))
+    )
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

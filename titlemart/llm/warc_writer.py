@@ -17,7 +17,7 @@ from titlemart.functions.base import named
 from titlemart.llm.frames import attach, text_or_empty
 from titlemart.llm.warc_format import format_fields, format_record, sha1_base32
 from titlemart.llm.workers import ship_package, slices
-from titlemart.storage.files import join_path, list_names, locate
+from titlemart.storage.files import join_path, list_names, move
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGES_PER_FILE = 5_000
@@ -56,10 +56,8 @@ def write_archives(
     writer.text(folder, compression="none", lineSep="\0")
     for name in list_names(spark, folder):
         if name.endswith(".txt"):
-            file_system, written = locate(spark, join_path(folder, name))
-            _, archive = locate(spark, join_path(folder, name.replace(".txt", ".warc.gz")))
-            if not file_system.rename(written, archive):
-                raise OSError(f"Could not name the archive {archive}.")
+            archive = name.removesuffix(".txt") + ".warc.gz"
+            move(spark, join_path(folder, name), join_path(folder, archive))
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -103,14 +101,18 @@ def _capture(date: str, page: dict, payload: bytes, original: dict | None) -> by
             "WARC-Refers-To-Target-URI": _uri(original),
             "WARC-Refers-To-Date": date,
         }
-    head = format_fields({"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    head = format_fields(
+        {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    )
     answer = b"HTTP/1.1 200 OK\r\n%b\r\n%b" % (head, body)
     host, target = _HOST_AND_TARGET.match(uri).groups("")
     request = f"GET /{target.removeprefix('/')} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
     notes = format_fields({"page-id": page["page_id"]})
     link = {"WARC-Concurrent-To": capture_id}
     return (
-        record("request", record_id(page, "request"), "application/http;msgtype=request", request, link)
+        record(
+            "request", record_id(page, "request"), "application/http;msgtype=request", request, link
+        )
         + record(kind, capture_id, "application/http;msgtype=response", answer, about)
         + record("metadata", record_id(page, "metadata"), "application/warc-fields", notes, link)
     )
