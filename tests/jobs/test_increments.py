@@ -104,7 +104,9 @@ def test_a_stored_fact_never_changes(spark, warehouse, grown_dir):
         assert found == [(1, 1, 10, "stored"), (1, 2, 20, origin)]
 
 
-def test_an_upsert_replaces_store_fields_and_keeps_timelines_and_reviews(spark, warehouse, grown_dir):
+def test_an_upsert_replaces_store_fields_and_keeps_timelines_and_reviews(
+    spark, warehouse, grown_dir
+):
     for action in ("inserted", "replaced"):
         result = game_documents_upsert(spark, grown_dir, warehouse.folder)
         shown = result.where("app_id in (1, 2, 5000)").select("app_id", "action", "price_usd")
@@ -116,12 +118,16 @@ def test_an_upsert_replaces_store_fields_and_keeps_timelines_and_reviews(spark,
 
 def test_a_refresh_adds_resent_lines_once_and_writes_only_what_changes(spark, warehouse, grown_dir):
     (changed,) = timeline_refresh(spark, grown_dir, warehouse.folder).collect()
-    assert (changed.added, [entry.hours_watched for entry in changed.timeline]) == (3, [99, 10, 10, 20])
+    assert (
+        changed.added, [entry.hours_watched for entry in changed.timeline]
+    ) == (3, [99, 10, 10, 20])
     assert timeline_refresh(spark, grown_dir, warehouse.folder).isEmpty()
 
     documents = warehouse[GAME_DOCUMENTS].read()
     assert documents.count() == 299
-    assert documents.where("app_id = 1").select("reviews.meta_score", "timeline_length").collect() == [([80], 4)]
+    assert documents.where("app_id = 1").select(
+        "reviews.meta_score", "timeline_length"
+    ).collect() == [([80], 4)]
     assert spark.read.parquet(warehouse.path("game_documents", "_changes", "*")).count() == 1
 
 
@@ -137,7 +143,9 @@ def test_a_rebuild_forgets_games_that_left_the_input(spark, warehouse, tmp_path)
     assert (figures["game_documents"], figures["totals_documents"]) == (1, 0)
 
 
-def test_deliveries_add_new_games_with_their_earlier_rows_and_change_nothing(spark, warehouse, tmp_path):
+def test_deliveries_add_new_games_with_their_earlier_rows_and_change_nothing(
+    spark, warehouse, tmp_path
+):
     def append(name: str, *lines: dict) -> dict[str, int]:
         data_dir = write_tables(tmp_path / name, **FIRST, source_lines=lines)
         counts = mart_delivery_append(spark, data_dir, warehouse.folder).collect()
@@ -149,13 +157,17 @@ def test_deliveries_add_new_games_with_their_earlier_rows_and_change_nothing(spa
         delivered("monthly_stats", game="Game 1", year="2022", month="1", hours_watched="99"),
         delivered("monthly_stats", game="Latecomer", year="2022", month="2", hours_watched="3"),
     ]
-    assert append("a", *first) == {"game": 1, "game_developer": 1, "game_platform": 1, "viewing_month": 1}
+    assert append("a", *first) == {
+        "game": 1, "game_developer": 1, "game_platform": 1, "viewing_month": 1
+    }
     second = [
         delivered("catalogue", app_id="900", name="Newcomer", developers="Impostor"),
         delivered("catalogue", app_id="901", name="Latecomer", developers="Fresh"),
         *first[:3],
     ]
-    assert append("b", *second) == {"game": 1, "developer": 1, "game_developer": 1, "viewing_month": 1}
+    assert append("b", *second) == {
+        "game": 1, "developer": 1, "game_developer": 1, "viewing_month": 1
+    }
 
     studios = {n: f"Studio {n}" for n in range(1, 300)}
     assert developers(warehouse) == studios | {900: "Studio 2", 901: "Fresh"}

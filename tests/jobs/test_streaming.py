@@ -64,7 +64,9 @@ def test_a_stream_resumes_after_a_crash_and_takes_up_later_files(spark, tmp_path
         assert set_aside.read().count() == UNREADABLE
 
 
-@pytest.mark.parametrize("job", [chart_feed.stream_monthly_facts, chart_feed.stream_monthly_leaders])
+@pytest.mark.parametrize(
+    "job", [chart_feed.stream_monthly_facts, chart_feed.stream_monthly_leaders]
+)
 def test_the_stored_files_that_a_batch_opens_do_not_grow(spark, tmp_path, monkeypatch, job):
     years = range(2001, 2021)
     for year in years:

@@ -42,7 +42,9 @@ def test_csv_lines_keep_their_bytes_and_order_across_splits(spark, configure, tm
 
 def records_by_reading_in_turn(lines: list[str]) -> list[tuple[int, bytes]]:
     field = '(?:"(?:[^"]|"")*+"|[^",]*)'
-    whole, unfinished = re.compile(f"(?:{field},)*{field}"), re.compile(f'(?:{field},)*"(?:[^"]|"")*')
+    whole, unfinished = re.compile(f"(?:{field},)*{field}"), re.compile(
+        f'(?:{field},)*"(?:[^"]|"")*'
+    )
     records, pending = [], []
     for position, line in enumerate(lines, 1):
         text = "\n".join([*(earlier for _, earlier in pending), line])
@@ -58,7 +60,9 @@ def records_by_reading_in_turn(lines: list[str]) -> list[tuple[int, bytes]]:
 def test_quoted_line_breaks_are_found_across_splits_and_stray_quotes(spark, configure, tmp_path):
     configure(TINY_SPLITS)
     draw = Random(5)
-    lines = ["".join(draw.choices(['"', '"', ",", "text"], k=draw.randrange(6))) for _ in range(3000)]
+    lines = [
+        "".join(draw.choices(['"', '"', ",", "text"], k=draw.randrange(6))) for _ in range(3000)
+    ]
     lines += ['x"y"z', 'a,"long', *["middle"] * 1500, 'end",b', 'a,"never closed', "last"]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     found = read_csv_files(spark, {"critic_reviews": str(tmp_path)}).select("line_pos", "raw_line")
@@ -68,7 +72,9 @@ def test_quoted_line_breaks_are_found_across_splits_and_stray_quotes(spark, conf
 def test_an_import_stages_whole_records_and_reports_the_unreadable(spark, tmp_path):
     files = {
         "critic_reviews/b.csv": "h\nCafé,PC\nLast,PC\n".encode("cp1252"),
-        "critic_reviews/a.csv": b'h\r\nMoss,PC,,"one\r\ntwo\n""three""",88\r\nCut,"off\nFern,"P,C"\n',
+        "critic_reviews/a.csv": (
+            b'h\r\nMoss,PC,,"one\r\ntwo\n""three""",88\r\nCut,"off\nFern,"P,C"\n'
+        ),
         "catalogue/a.csv": b'h\n1,"say \\"hi\\",\n\\\\",C:\\\\dir\\n\n',
         "catalogue_json/a.json": b'{"1":{"name":"x"}},{}] junk',
     }
@@ -85,7 +91,9 @@ def test_an_import_stages_whole_records_and_reports_the_unreadable(spark, tmp_pa
 
     assert import_files(spark, str(raw_dir), data_dir).unreadable == 3
     assert reviews() == [(1, "Moss", 'one\r\ntwo\n"three"'), (3, "Fern", None), (5, "Last", None)]
-    assert read_table(spark, data_dir, "catalogue").first()[:4] == (1, "1", 'say "hi",\n\\', r"C:\dir\n")
+    assert read_table(spark, data_dir, "catalogue").first()[:4] == (
+        1, "1", 'say "hi",\n\\', r"C:\dir\n"
+    )
     set_aside = spark.read.parquet(f"{data_dir}/unreadable_records.parquet")
     assert sorted(set_aside.selectExpr("right(file_name, 6)", "line_pos", "reason").collect()) == [
         ("/a.csv", 5, "bad quoting"),
@@ -109,7 +117,13 @@ def test_a_crawl_file_is_one_dump_of_its_last_listings_at_any_size(
         json.dumps({"x": [{}, {}], "2000": {}, "y": 1}),
     ]
     body = json.dumps({str(number): {"name": "A"} for number in range(10)})
-    damaged = [body[:-1], body[:-5], body.replace('}, "6"', '} "6"'), body + "}", body.replace('}, "3"', '}.5, "3"')]
+    damaged = [
+        body[:-1],
+        body[:-5],
+        body.replace('}, "6"', '} "6"'),
+        body + "}",
+        body.replace('}, "3"', '}.5, "3"'),
+    ]
     arrival = datetime(2025, 1, 1)
     for number, text in enumerate(bodies + damaged):
         path = tmp_path / f"crawl {number}.json"
@@ -125,5 +139,7 @@ def test_a_crawl_file_is_one_dump_of_its_last_listings_at_any_size(
         if app_id.isdigit()
     ]
     expected += [(dump_id, None) for dump_id, _ in enumerate(damaged, len(bodies) + 1)]
-    assert_same_rows([(row.dump_id, row.body and json.dumps(json.loads(row.body))) for row in dumps], expected)
+    assert_same_rows(
+        [(row.dump_id, row.body and json.dumps(json.loads(row.body))) for row in dumps], expected
+    )
     assert {row.fetched_at for row in dumps} == {arrival}

@@ -28,7 +28,9 @@ from titlemart.streaming import chart_feed, crawl_feed
 PUBLISHED_TABLES = (*MODEL_TABLES, GAME_DOCUMENTS, TOTALS_DOCUMENTS)
 GROWING_TABLES = {
     table.name: table
-    for table in (*PUBLISHED_TABLES, *DELIVERED_ROWS.values(), *chart_feed.TABLES, *crawl_feed.TABLES)
+    for table in (
+        *PUBLISHED_TABLES, *DELIVERED_ROWS.values(), *chart_feed.TABLES, *crawl_feed.TABLES
+    )
 }
 JOB_OPTIONS = ("output_dir", "cutoff", "policy", "strict", "languages", "files_per_batch")
 

@@ -45,7 +45,7 @@ def mentions(games: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame:
 
 
 def spelled_mentions(games: DataFrame, kinds: Iterable[str] = KINDS) -> DataFrame:
-    """The rows of ``mentions``, each with the smallest of its spellings in that list as ``name``."""
+    """The rows of ``mentions``, each with its smallest spelling in that list as ``name``."""
     return _elements(games, _spelled_keys, kinds).select("app_id", "kind", "role", "element.*")
 
 

@@ -72,7 +72,9 @@ def facts(games: DataFrame, entries: DataFrame, totals: DataFrame) -> DataFrame:
 
 def hours_per_title(entries: DataFrame, hours_type: str = "bigint") -> DataFrame:
     """Per title key: its number of ``months`` and their ``hours_watched``, summed in that type."""
-    figures = named(months=F.count("*"), hours_watched=F.sum(F.col("hours_watched").cast(hours_type)))
+    figures = named(
+        months=F.count("*"), hours_watched=F.sum(F.col("hours_watched").cast(hours_type))
+    )
     return entries.groupBy("title_key").agg(*figures)
 
 

@@ -56,7 +56,9 @@ def _crowded_keys(
     tallied = {"_parents": parents, **{f"{name}_length": rows for name, rows in arrays.items()}}
     marks = union_all(rows.select(key, F.lit(1).alias(name)) for name, rows in tallied.items())
     longest = F.greatest(F.lit(1), *[f"{name}_length" for name in arrays])
-    needs = {"_parts": F.ceil(longest / size), "_lanes": F.ceil(F.col("_parents") / PARENTS_PER_LANE)}
+    needs = {
+        "_parts": F.ceil(longest / size), "_lanes": F.ceil(F.col("_parents") / PARENTS_PER_LANE)
+    }
     counts = marks.groupBy(key).agg(*[F.count(name).alias(name) for name in tallied])
     return counts.withColumns(needs).drop("_parents").where("_parts > 1 or _lanes > 1")
 
@@ -101,7 +103,9 @@ def _in_parts(
         .withColumn("part", F.expr("explode(sequence(0, int(_parts) - 1))"))
     )
     filled = spread(slots, *tile).join(spread(contents, *tile), tile, "left")
-    return filled.withColumns({name: or_empty(name) for name in arrays}).drop("_parts", "_lanes", "_lane")
+    return filled.withColumns({name: or_empty(name) for name in arrays}).drop(
+        "_parts", "_lanes", "_lane"
+    )
 
 
 def _placed(rows: DataFrame, key: str, name: str, order: Sequence[str], size: int) -> DataFrame:
@@ -109,9 +113,16 @@ def _placed(rows: DataFrame, key: str, name: str, order: Sequence[str], size: in
     *leading, last = [F.col(name)[field] for field in order]
     distinct = rows.groupBy(key, "_lanes", name).count()
     stretched = distinct.withColumn("stretch", F.array(*leading, F.shiftright(last, STRETCH_BITS)))
-    ranked = running_sum(materialize(stretched, "crowded-elements"), [key], "stretch", name, "count")
-    spanned = F.expr(f"explode(sequence(sum_before div {size}, (sum_before + count - 1) div {size}))")
+    ranked = running_sum(
+        materialize(stretched, "crowded-elements"), [key], "stretch", name, "count"
+    )
+    spanned = F.expr(
+        f"explode(sequence(sum_before div {size}, (sum_before + count - 1) div {size}))"
+    )
     copies = f"least(sum_before + count, (part + 1) * {size}) - greatest(sum_before, part * {size})"
     return ranked.withColumn("part", spanned).select(
-        key, "_lanes", name, *named(copies=F.expr(copies).cast("int"), part=F.col("part").cast("int"))
+        key,
+        "_lanes",
+        name,
+        *named(copies=F.expr(copies).cast("int"), part=F.col("part").cast("int")),
     )

@@ -54,7 +54,7 @@ def running_sum(
 def running_max(
     rows: DataFrame, group: Sequence[str], stretch: str, order: str, value: str
 ) -> DataFrame:
-    """Add ``max_before``, the greatest ``value`` of a group's earlier rows, as in ``running_sum``."""
+    """Add ``max_before``, the greatest ``value`` of a group's earlier rows, without one sort."""
     earlier = (Window.unboundedPreceding, -1)
     stretches = Window.partitionBy(*group).orderBy(stretch).rowsBetween(*earlier)
     in_stretch = Window.partitionBy(*group, stretch).orderBy(order).rowsBetween(*earlier)

@@ -31,7 +31,9 @@ def publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
         positive=as_double("store_positive_reviews"),
         votes=player_votes(),
     )
-    listed = materialize(model.games.select("title_key", "release_date", "price_usd", *traits), "games")
+    listed = materialize(
+        model.games.select("title_key", "release_date", "price_usd", *traits), "games"
+    )
     published = listed.drop("developer").withColumn("publisher", F.explode("publisher"))
     games = published.groupBy("publisher").agg(
         *named(

@@ -102,7 +102,9 @@ def game_documents(listings: DataFrame, *elements: DataFrame) -> DataFrame:
     if elements:
         documents = embed(materialize(documents, "store-documents"), elements)
     absent = set(EMBEDDED_COLUMNS).difference(documents.columns)
-    return documents.withColumns({name: F.array() if name in ARRAY_ORDER else F.lit(0) for name in absent})
+    return documents.withColumns(
+        {name: F.array() if name in ARRAY_ORDER else F.lit(0) for name in absent}
+    )
 
 
 def load_documents(model: Model, warehouse: Warehouse) -> DataFrame:

@@ -46,7 +46,9 @@ def rebuild_collections(warehouse: Warehouse) -> None:
     staged = {source: warehouse[table].read() for source, table in STAGING_SETS.items()}
 
     def games() -> None:
-        elements = [timeline_entries(staged["monthly_stats"]), review_elements(staged["critic_reviews"])]
+        elements = [
+            timeline_entries(staged["monthly_stats"]), review_elements(staged["critic_reviews"])
+        ]
         documents = embed(store_documents(staged["catalogue_json"]), elements)
         stored = warehouse[GAME_DOCUMENTS].replace(documents)
         warehouse[DOCUMENT_WARNINGS].replace(rule_violations(stored))
@@ -65,7 +67,9 @@ def document_elt(spark: SparkSession, data_dir: str, output_dir: str | None = No
     require_tables(spark, data_dir, STAGING_SETS)
     model, warehouse = Model.read(spark, data_dir), Warehouse(spark, output_dir)
     staging = {STAGING_SETS[source]: rows for source, rows in typed_sources(model).items()}
-    warehouse.replace_all(staging | {UNREADABLE_DUMPS: unreadable_dumps(model.table("catalogue_json"))})
+    warehouse.replace_all(
+        staging | {UNREADABLE_DUMPS: unreadable_dumps(model.table("catalogue_json"))}
+    )
     rebuild_collections(warehouse)
     return union_all(
         warehouse[table].read().selectExpr(f"'{figure}' as figure", f"{count} as documents")

@@ -47,7 +47,9 @@ def upsert_documents(collection: StoredTable, listings: DataFrame) -> DataFrame:
     is_new = F.col("stored").isNull()
     accepted = materialize(offered.where(is_new | (version >= F.col("stored"))), "new-listings")
     collection.merge(embed(accepted, _held_elements(stored, accepted).values()))
-    return accepted.select("app_id", F.when(is_new, "inserted").otherwise("replaced").alias("action"))
+    return accepted.select(
+        "app_id", F.when(is_new, "inserted").otherwise("replaced").alias("action")
+    )
 
 
 def game_documents_upsert(

@@ -30,13 +30,17 @@ class Vocabulary:
         """Add a vector that is 1 at each of a row's known terms."""
         keyed = rows.withColumn("_list", F.unhex(F.sha2(F.to_json(self.column), 256)))
         distinct = keyed.select("_list", self.column).distinct()
-        known = lookup(distinct.select("_list", F.explode(self.column).alias("term")), self.terms, "term")
+        known = lookup(
+            distinct.select("_list", F.explode(self.column).alias("term")), self.terms, "term"
+        )
         lists = known.groupBy("_list").agg(F.sort_array(F.collect_set("coordinate")).alias(name))
 
         indices = or_empty(name)
         ones = F.array_repeat(F.lit(1.0), F.size(indices))
         # Spark has no function that makes a sparse vector, but it reads one from JSON.
-        stored = F.struct(*named(type=F.lit(0), size=F.lit(self.size), indices=indices, values=ones))
+        stored = F.struct(
+            *named(type=F.lit(0), size=F.lit(self.size), indices=indices, values=ones)
+        )
         holder = StructType([StructField("vector", VectorUDT())])
         vector = F.from_json(F.to_json(F.struct(stored.alias("vector"))), holder)["vector"]
         return lookup(keyed, lists, "_list", "left").withColumn(name, vector).drop("_list")

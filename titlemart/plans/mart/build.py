@@ -79,7 +79,9 @@ class Mart:
             return self._store(schema.LINK_TABLES[kind], lookup(own, stored, "name_key"))
 
         with materialized(spelled_mentions(self._games(), kinds), "mentions", "kind") as mentions:
-            loaded = concurrently(self.spark, [partial(load_kind, mentions, kind) for kind in kinds])
+            loaded = concurrently(
+                self.spark, [partial(load_kind, mentions, kind) for kind in kinds]
+            )
         return dict(zip(kinds, loaded, strict=True))
 
     def load_names(self, names: DataFrame) -> DataFrame:

@@ -48,7 +48,9 @@ def append_facts(mart: GrowingMart, monthly_stats: DataFrame) -> DataFrame:
     table = mart.warehouse[VIEWING_MONTH]
     arrived = mart.facts_of(chart_entries(monthly_stats)).select(*VIEWING_MONTH.schema.names)
     arrived = materialize(arrived, "arrived-facts")
-    added = materialize(not_yet_stored(arrived, table.read_around(arrived), VIEWING_MONTH.key), "new-facts")
+    added = materialize(
+        not_yet_stored(arrived, table.read_around(arrived), VIEWING_MONTH.key), "new-facts"
+    )
     table.append(added)
     return added
 
@@ -71,18 +73,23 @@ def monthly_facts_append(
     if not table.exists():
         table.replace(mart.facts_of(chart_entries(rows.where(early))))
     stored = table.read()
-    both = labelled_union("origin", {"stored": stored, "added": append_facts(mart, rows.where(~early))})
+    both = labelled_union(
+        "origin", {"stored": stored, "added": append_facts(mart, rows.where(~early))}
+    )
     return both.select(*stored.columns, "origin")
 
 
 def name_dimensions_extend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the catalogue's names, then those first seen in the crawls, and compare the stored ids."""
+    """Add the catalogue's names, then those first seen in the crawls, and compare the ids."""
     mart = _open(spark, data_dir, output_dir)
     crawled = current_listings(mart.model.table("catalogue_json"), list(NAME_LISTS))
     crawled = crawled.withColumns({name: F.array_join(name, ",") for name in NAME_LISTS})
-    both = [partial(materialize, distinct_names(games), "names") for games in (mart.model.games, crawled)]
+    both = [
+        partial(materialize, distinct_names(games), "names")
+        for games in (mart.model.games, crawled)
+    ]
     catalogued_names, crawled_names = concurrently(spark, both)
 
     before = mart.load_names(catalogued_names).selectExpr(*NAME_KEY, "name_id as previous_id")
@@ -120,7 +127,9 @@ def mart_delivery_append(
     return before.join(counts("rows_after"), "table_name")
 
 
-def _after_staged_rows(model: Model, warehouse: Warehouse, source: str, rows: DataFrame) -> DataFrame:
+def _after_staged_rows(
+    model: Model, warehouse: Warehouse, source: str, rows: DataFrame
+) -> DataFrame:
     """Remember a source's delivered rows, and return its staged rows followed by all remembered."""
 
     def following(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -61,7 +61,9 @@ def similar_games_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     members = materialize(lookup(games, sets, "tags").select("set_id", "app_id"), "members")
     for side in ("a", "b"):
-        pairs = pair_up(members.toDF(f"set_{side}", side), materialize(pairs, "pairs"), f"set_{side}")
+        pairs = pair_up(
+            members.toDF(f"set_{side}", side), materialize(pairs, "pairs"), f"set_{side}"
+        )
     return pairs.where("set_a != set_b or a < b").selectExpr(
         "least(a, b) as app_id_a", "greatest(a, b) as app_id_b", "shared shared_tags", "similarity"
     )

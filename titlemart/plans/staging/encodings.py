@@ -45,8 +45,12 @@ def detected_encoding_load(
         rows.select("status", *named(line_id="line_no", fields=F.array(*TEXT_COLUMNS[source])))
         for source, rows in staged.items()
     ]
-    broken = warehouse[broken_lines_table("delivery")].read().selectExpr("line_id", "'broken' status")
-    return lines.select("line_id", "source_name", "encoding").join(union_all([*loaded, broken]), "line_id")
+    broken = warehouse[broken_lines_table("delivery")].read().selectExpr(
+        "line_id", "'broken' status"
+    )
+    return lines.select("line_id", "source_name", "encoding").join(
+        union_all([*loaded, broken]), "line_id"
+    )
 
 
 def _describe_files(lines: DataFrame) -> DataFrame:
@@ -64,6 +68,10 @@ def _describe_files(lines: DataFrame) -> DataFrame:
 def _write_report(files: DataFrame, warehouse: Warehouse) -> None:
     first = F.coalesce(decoded(without_final_cr("first_record"), "encoding"), F.lit(""))
     values = F.array(*[F.col(name).cast("string") for name in files.columns[:-1]], first)
-    cells = F.transform(values, lambda text: F.regexp_replace(F.translate(text, "\r\n", "  "), r"\|", r"\\|"))
+    cells = F.transform(
+        values, lambda text: F.regexp_replace(F.translate(text, "\r\n", "  "), r"\|", r"\\|")
+    )
     line = F.format_string("| %s |", F.array_join(cells, " | "))
-    write_ordered_text(files.orderBy(*FILE_KEY).select(line), warehouse.path(REPORT_NAME), _REPORT_HEAD)
+    write_ordered_text(
+        files.orderBy(*FILE_KEY).select(line), warehouse.path(REPORT_NAME), _REPORT_HEAD
+    )

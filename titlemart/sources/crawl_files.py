@@ -51,7 +51,9 @@ def read_crawl_files(
     body = F.format_string('{"%d":%s}', "app_id", untag_values("listing")).alias("body")
     bodies = whole.select("file_name", each_listing()).unionByName(last).select("file_name", body)
     listed = lookup(bodies, dumps.where("readable"), "file_name")
-    return listed.unionByName(dumps.where("not readable"), allowMissingColumns=True).drop("readable")
+    return listed.unionByName(
+        dumps.where("not readable"), allowMissingColumns=True
+    ).drop("readable")
 
 
 def _fragments(pieces: DataFrame, games_per_fragment: int) -> DataFrame:

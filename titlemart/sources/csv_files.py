@@ -37,10 +37,14 @@ def read_csv_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
     A record's ``line_pos`` is that of its first line, and escaped quotes are rewritten as doubled
     ones. A quote that is never properly closed joins nothing: only its own line is broken.
     """
-    pieces = {source: read_pieces(spark, folder, "*.csv", "\n") for source, folder in folders.items()}
+    pieces = {
+        source: read_pieces(spark, folder, "*.csv", "\n") for source, folder in folders.items()
+    }
     lines = numbered(labelled_union("source_name", pieces))
     raw = F.col("value").cast("binary")
-    raw = F.when(F.col("source_name").isin(*BACKSLASH_SOURCES), with_doubled_quotes(raw)).otherwise(raw)
+    raw = F.when(
+        F.col("source_name").isin(*BACKSLASH_SOURCES), with_doubled_quotes(raw)
+    ).otherwise(raw)
     lines = lines.select(
         "source_name", "file_name", "modified_at", "has_mark", "split", "position", "number",
         raw.cast("string").alias("line"),
@@ -69,7 +73,9 @@ def _as_records(lines: DataFrame) -> DataFrame:
         stays=~has_quote | ends_in_open_field(inside),
         closes=has_quote & is_record(inside),
     )
-    flags = materialize(lines.select("file_name", "split", "position", "number", *effects), "quotes")
+    flags = materialize(
+        lines.select("file_name", "split", "position", "number", *effects), "quotes"
+    )
     if flags.where("opens").isEmpty():
         return lines
     placed = lookup(lines, materialize(_first_lines(flags), "long-records"), "number", "left")
@@ -86,10 +92,10 @@ def _as_records(lines: DataFrame) -> DataFrame:
 def _first_lines(flags: DataFrame) -> DataFrame:
     """For each line ``number`` of a record of several lines, the number of its ``first_line``."""
     # A line that cannot go on from an open field is read as if it started outside one.
-    open_if_entered_inside = "(stays or (opens and not closes))"
-    reverses = F.expr(f"int(opens and not {open_if_entered_inside})")
+    open_after_open = "(stays or (opens and not closes))"
+    reverses = F.expr(f"int(opens and not {open_after_open})")
     rows = running_sum(flags.withColumn("reverses", reverses), *_IN_FILE_ORDER, "reverses")
-    fixed = f"if(opens = {open_if_entered_inside}, struct(position, int(opens) + sum_before state), null)"
+    fixed = f"if(opens = {open_after_open}, struct(position, int(opens) + sum_before state), null)"
     rows = running_max(rows.withColumn("fixed", F.expr(fixed)), *_IN_FILE_ORDER, "fixed")
     continues = "(coalesce(max_before.state, 0) + sum_before) % 2 = 1 and (stays or closes)"
     rows = materialize(rows.select(*flags.columns, F.expr(continues).alias("continues")), "states")

@@ -70,7 +70,9 @@ def import_files(
         TableSpec(f"{name}.parquet", f"The input table {name}.", SCHEMAS[name]): rows
         for name, rows in tables.items()
     }
-    *_, set_aside = Warehouse(spark, data_dir).replace_all(specs | {UNREADABLE_RECORDS: union_all(unreadable)})
+    *_, set_aside = Warehouse(spark, data_dir).replace_all(
+        specs | {UNREADABLE_RECORDS: union_all(unreadable)}
+    )
     report = ImportReport(list(tables), set_aside.count())
     if report.unreadable:
         log.warning("%d unreadable records are in %s", report.unreadable, UNREADABLE_RECORDS.name)
@@ -81,7 +83,9 @@ def _staged(lines: DataFrame, source: str) -> DataFrame:
     own = lines.where((F.col("source_name") == source) & (F.col("line_pos") > 1))
     own = own.withColumns({"stretch": F.expr(f"line_id div {LINES_PER_STRETCH}"), "one": F.lit(1)})
     counted = running_sum(own, [], "stretch", "line_id", "one")
-    return loaded_records(counted.withColumn("line_id", F.col("sum_before") + 1), source, "received_at")
+    return loaded_records(
+        counted.withColumn("line_id", F.col("sum_before") + 1), source, "received_at"
+    )
 
 
 def _unreadable_files(dumps: DataFrame) -> DataFrame:

@@ -130,9 +130,13 @@ def _new_matches(sightings: DataFrame, arrived: DataFrame) -> DataFrame:
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.select(F.struct(*TITLE_SIGHTINGS.schema.names).alias("sighting"))
 
-    marked = keyed(sightings).join(keyed(arrived).withColumn("new", F.lit(True)), "sighting", "left")
+    marked = keyed(sightings).join(
+        keyed(arrived).withColumn("new", F.lit(True)), "sighting", "left"
+    )
     marked = marked.select("sighting.*", "new")
     listed = marked.where("app_id is not null").withColumnRenamed("seen_at", "first_listed")
-    charted = marked.where("app_id is null").selectExpr("title_key", "seen_at first_charted", "new new_title")
+    charted = marked.where("app_id is null").selectExpr(
+        "title_key", "seen_at first_charted", "new new_title"
+    )
     matches = lookup(listed, charted, "title_key").where("new or new_title")
     return matches.withColumn("matched_at", F.greatest("first_listed", "first_charted"))

@@ -32,7 +32,10 @@ def catch_up(
 
 
 def log_and_summarize(
-    rows: DataFrame, log: StoredTable, summary: StoredTable, summarize: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    log: StoredTable,
+    summary: StoredTable,
+    summarize: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Append a batch to a log laid out by day or month, and summarise the touched ones again.
 
