@@ -80,3 +80,10 @@ def test_a_damaged_body_is_readable_exactly_if_it_is_a_valid_object(spark):
     verdicts = evaluate(spark, json_values.is_object, bodies)
     assert [body for body, found in zip(bodies, names) if found != expected[body]] == []
     assert verdicts == [expected[body] is not None for body in bodies]
+
+
+def test_a_very_long_figure_is_readable_and_text_after_the_object_is_not(spark):
+    figure = "9" * 1100
+    assert read_values(spark, json_values.scalar_text, [figure]) == [figure]
+    bodies = [f'{{"a": {figure}}}', '{"1":{"name":"x"}},{}] junk', '{},{"seal":"0"}]']
+    assert evaluate(spark, json_values.is_object, bodies) == [True, False, False]

@@ -1,8 +1,10 @@
 """What the relational jobs store, beyond the rows they return."""
 
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from titlemart.expected_sql import expected_sql
@@ -68,3 +70,16 @@ def test_appending_the_same_rows_again_adds_no_fact(spark, odd_dir, tmp_path):
     facts = monthly_facts_append(spark, odd_dir, tmp_path).drop("origin").collect()
     again = monthly_facts_append(spark, odd_dir, tmp_path).collect()
     assert_same_rows(again, [(*fact, "stored") for fact in facts])
+
+
+def test_a_rebuild_scans_the_catalogue_once(spark, empty_dir, monkeypatch):
+    scans, start_writing = [], DataFrameWriter.__init__
+
+    def count_scans(writer, rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        scans.append(len(re.findall(r"FileScan parquet \[[^\]]*estimated_owners", plan)))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", count_scans)
+    mart_rebuild(spark, empty_dir)
+    assert sum(scans) == 1

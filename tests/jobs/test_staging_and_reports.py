@@ -14,6 +14,7 @@ from titlemart.plans.quality.accounting import UNLOADED_ROWS, monthly_row_accoun
 from titlemart.plans.quality.delivery import IRREGULAR_LINES, load_reconciliation, misencoded_lines
 from titlemart.plans.quality.staged_rows import checked_table, constraint_violations
 from titlemart.plans.staging import json_loads
+from titlemart.plans.staging.encodings import detected_encoding_load
 from titlemart.storage.warehouse import Warehouse
 
 
@@ -24,7 +25,7 @@ def test_json_lines_are_typed_and_survive_the_trip_back(spark, odd_dir, tmp_path
         imported = warehouse[json_loads.STAGING_SETS[source]].read()
         assert_same_rows(imported.collect(), rows.select(*imported.columns).collect())
 
-    (folder,) = warehouse[json_loads.json_lines_table("critic_reviews")].live_folders()
+    folder = warehouse[json_loads.json_lines_table("critic_reviews")].folder
     files = Path(folder).glob("*.json")
     lines = [line for file in files for line in file.read_bytes().splitlines()]
     assert {type(json.loads(line)["user_review"]) for line in lines} == {float, type(None)}
@@ -109,3 +110,16 @@ def test_the_profile_report_has_all_sections(spark, odd_dir, tmp_path):
     assert "| monthly_stats | 2023-01 | 2024-12 | 24 |" in sections["Months covered"]
     assert "| all_three | 15 |" in sections["Title overlap"]
     assert sections["First 15 titles in all three sources"].startswith("\n- a\n- braces\n")
+
+
+def test_the_file_report_shows_size_encoding_and_first_record(spark, tmp_path):
+    lines = [
+        {"source_name": "critic_reviews", "file_name": name, "line_pos": position, "raw_line": raw}
+        for name, position, raw in [("b", 3, b"x"), ("b", 2, b"Caf\xe9|,PC\r"), ("a", 1, b"head")]
+    ]
+    detected_encoding_load(spark, write_tables(tmp_path, source_lines=lines), tmp_path / "out")
+    report = (tmp_path / "out" / "delivered_files.md").read_text(encoding="utf-8")
+    assert report.splitlines()[4:] == [
+        "| critic_reviews | a | 5 | 0 | utf-8 |  |",
+        "| critic_reviews | b | 12 | 2 | cp1252 | Café\\|,PC |",
+    ]

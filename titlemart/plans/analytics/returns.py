@@ -21,6 +21,8 @@ OUTCOME_WEIGHTS = {"owners": 0.5, "approval": 0.3, "critics": 0.2}
 # Votes added to each side, so that a handful of votes says little.
 PRIOR_VOTES = 5
 MIN_GAMES_TO_CORRELATE = 3
+# Hours summed in this type cannot overflow.
+UNBOUNDED_HOURS = "decimal(19,0)"
 
 
 def game_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def attention_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
         critics=as_double("meta_score"),
     )
     games = materialize(
-        _watched_games(Model.read(spark, data_dir))
+        _watched_games(Model.read(spark, data_dir), UNBOUNDED_HOURS)
         .where("hours_watched > 0")
         .select("app_id", "name", "months", "hours_watched", *shown, "meta_score", *measured),
         "watched-games",
@@ -81,7 +83,7 @@ def attention_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_attention_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test per genre, by Spearman's rho, whether much watched games are better rated and owned."""
     model = Model.read(spark, data_dir)
-    titles = hours_per_title(model.chart_entries, "decimal(19,0)").join(
+    titles = hours_per_title(model.chart_entries, UNBOUNDED_HOURS).join(
         reviews_per_title(model.review_entries).where("meta_score is not null"), "title_key"
     )
     # The sum of the owners bounds ranks like their mean, and is exact.
@@ -113,11 +115,11 @@ def score_attention_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _watched_games(model: Model) -> DataFrame:
+def _watched_games(model: Model, hours_type: str = "bigint") -> DataFrame:
     """The games that have facts, with their title's viewing and review figures."""
     viewing = named(
         months=F.count("*"),
-        hours_watched=F.sum(as_double("hours_watched")),
+        hours_watched=F.sum(F.col("hours_watched").cast(hours_type)),
         peak_share=F.max(ratio("hours_watched", "total_hours_watched")),
     )
     titles = (

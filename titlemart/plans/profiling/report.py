@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from titlemart.functions.text import table_cell
 from titlemart.model import Model
 from titlemart.plans.profiling.columns import column_profiles, period_span, top_review_platforms
 from titlemart.plans.profiling.overlap import EXAMPLE_TITLES, rows_per_title, set_sizes, titles_in
 from titlemart.session import concurrently
-from titlemart.sources.tables import TEXT_COLUMNS, require_tables
-from titlemart.storage.files import write_text
+from titlemart.sources.delivery import DECLARED_ENCODINGS
+from titlemart.sources.tables import TEXT_COLUMNS, require_tables, table_path
+from titlemart.storage.files import size_in_bytes, write_text
 from titlemart.storage.scratch import materialize
 from titlemart.storage.warehouse import TableSpec, Warehouse
 
@@ -38,16 +41,17 @@ def source_profile_report(
     require_tables(spark, data_dir, TEXT_COLUMNS)
     model, warehouse = Model.read(spark, data_dir), Warehouse(spark, output_dir)
     profiles, commonest = warehouse[COLUMN_PROFILES], top_review_platforms(spark, data_dir)
-    columns, platforms, spans, (overlap, examples) = concurrently(
+    columns, platforms, spans, (overlap, examples), *outlines = concurrently(
         spark,
         [
             lambda: profiles.replace(column_profiles(model).coalesce(1)).collect(),
             lambda: commonest.withColumn("platform", table_cell("platform")).collect(),
             lambda: period_span(spark, data_dir).collect(),
             lambda: _overlap_and_examples(model),
+            *[partial(_outline, model, data_dir, source) for source in TEXT_COLUMNS],
         ],
     )
-    sections = _render(columns, platforms, spans, overlap, examples)
+    sections = _render(outlines, columns, platforms, spans, overlap, examples)
     write_text(spark, warehouse.path(REPORT_NAME), "\n\n".join(sections) + "\n")
     return profiles.read()
 
@@ -58,14 +62,30 @@ def _overlap_and_examples(model: Model) -> tuple[list[Row], list[Row]]:
     return set_sizes(titles).collect(), examples.collect()
 
 
+def _outline(model: Model, data_dir: str, source: str) -> str:
+    """A source's stored size, the encoding that it is delivered in, and its first row."""
+    rows = model.table(source)
+    size = size_in_bytes(rows.sparkSession, table_path(data_dir, source))
+    cells = F.transform(F.array(*TEXT_COLUMNS[source]), lambda value: table_cell(value))
+    first = [row[0] for row in rows.orderBy("line_no").limit(1).select(cells).collect()]
+    about = f"{size:,} bytes as staged; delivered as {DECLARED_ENCODINGS[source]}. First row:"
+    return f"{about}\n\n{_table(TEXT_COLUMNS[source], first)}"
+
+
 def _render(
-    columns: list[Row], platforms: list[Row], spans: list[Row], overlap: list[Row], core: list[Row]
+    outlines: list[str],
+    columns: list[Row],
+    platforms: list[Row],
+    spans: list[Row],
+    overlap: list[Row],
+    core: list[Row],
 ) -> Iterator[str]:
     yield "# Source profile"
-    for source in TEXT_COLUMNS:
+    for source, outline in zip(TEXT_COLUMNS, outlines, strict=True):
         own = sorted(column for column in columns if column.source_name == source)
         yield f"## {source}"
         yield f"{own[0].row_count:,} rows, {len(own)} columns."
+        yield outline
         yield _table(
             ("#", "Column", "Type", "Null or empty", "Example"),
             [(c.position, c.column_name, c.value_type, c.null_count, c.example) for c in own],
