@@ -2,8 +2,9 @@
 
 Sets that share boilerplate crowd into the same buckets without being alike, so they are not paired
 there. Instead each set keeps a prefix of its rarest units, long enough that similar sets must share
-one (Chaudhuri et al., 2006). Boilerplate is common and so stays out of the prefixes. The sets are
-packed into blocks of bounded size, and a set is compared with a whole block at once.
+one, and the place of that unit bounds their overlap (Xiao et al., 2008). Units that exactly the
+same sets hold count as one passage. The sets are packed into blocks of bounded size, and a set is
+compared with a whole block at once.
 """
 
 from __future__ import annotations
@@ -45,14 +46,7 @@ def links_between_groups(sets: DataFrame, threshold: float) -> DataFrame:
     """
     prefixes = materialize(_shared_prefixes(sets, threshold), "prefixes")
     blocked = materialize(_in_blocks(prefixes), "blocks")
-    entries = blocked.select("node", "rank", "block", F.explode("prefix").alias("unit"))
-    highest = F.max("rank").alias("highest_rank")
-    searching = lookup(entries.drop("block"), entries.groupBy("unit").agg(highest), "unit")
-    searching = searching.where("rank < highest_rank").drop("highest_rank")
-    offered = lookup(searching, entries.groupBy("unit", "block").agg(highest), "unit")
-    probes = offered.where("rank < highest_rank").select("node", "block").distinct()
-    probes = materialize(probes, "probes")
-
+    probes = materialize(_probes(blocked), "probes")
     members = lookup(blocked.select("node", "block"), probes.select("block").distinct(), "block")
     roles = members.withColumn("is_probe", F.lit(False)).unionByName(
         probes.withColumn("is_probe", F.lit(True))
@@ -68,28 +62,51 @@ def links_between_groups(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _shared_prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """The part of each set's prefix that another set holds too; sets without any drop out."""
+    """The passages in each set's prefix that another set holds too; sets without any drop out.
+
+    A passage's ``reach`` is the size of the largest similar set that shares nothing rarer.
+    """
     rank = F.struct("group_size", "group")
     units = sets.select("node", *named(rank=rank, size=F.size("units"), unit=F.explode("units")))
-    shared = units.groupBy("unit").count().where("count > 1")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "unit")))["unit"].alias("shared")
-    least_overlap = F.ceil((threshold - ROUNDING) * F.col("size")).cast("int")
-    return (
-        lookup(units, shared, "unit")
-        .groupBy("node", "rank", "size")
-        .agg(by_rarity)
-        .withColumn("length", F.size("shared") - least_overlap + 1)
-        .where("length > 0")
-        .selectExpr("node", "rank", "size", "slice(shared, 1, length) as prefix")
+    holders = named(holders=F.count("*"), passage=F.bit_xor(F.xxhash64("node")))
+    shared = units.groupBy("unit").agg(*holders).where("holders > 1")
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "passage")))["passage"]
+    ordered = lookup(units, shared, "unit").groupBy("node", "rank", "size").agg(
+        by_rarity.alias("shared")
     )
+    least, size = threshold - ROUNDING, F.col("size")
+
+    def with_reach(passage: Column, place: Column) -> Column:
+        reach = (F.size("shared") - place) * (1 + least) / least - size
+        return F.struct(*named(passage=passage, reach=reach))
+
+    def starts_in_prefix(entry: Column, place: Column) -> Column:
+        starts = ~entry["passage"].eqNullSafe(F.get("shared", place - 1))
+        return starts & (entry["reach"] >= least * size)
+
+    prefix = F.filter(F.transform("shared", with_reach), starts_in_prefix)
+    return ordered.where(
+        F.size("shared") >= least * size
+    ).withColumn("prefix", prefix).drop("shared")
 
 
 def _in_blocks(prefixes: DataFrame) -> DataFrame:
     """Sets whose prefixes end alike are near each other, and share blocks of bounded size."""
-    homed = prefixes.withColumn("home", F.element_at("prefix", -1))
+    homed = prefixes.withColumn("home", F.element_at("prefix.passage", -1))
     homes = homed.groupBy("home").agg(F.ceil(F.sum("size") / BLOCK_UNITS).alias("blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
-    return lookup(homed, homes, "home").select("node", "rank", "prefix", block.alias("block"))
+    return lookup(homed, homes, "home").withColumn("block", block).drop("home", "blocks")
+
+
+def _probes(blocked: DataFrame) -> DataFrame:
+    """Each ``node`` and ``block`` such that the block may hold a similar set of a larger group."""
+    entries = blocked.selectExpr("node", "rank", "size", "block", "inline(prefix)")
+    extremes = named(top_rank=F.max("rank"), least_size=F.min("size"), top_reach=F.max("reach"))
+    may_match = "rank < top_rank and least_size <= reach and size <= top_reach"
+    hopeful = lookup(entries, entries.groupBy("passage").agg(*extremes), "passage").where(may_match)
+    searching = hopeful.select("node", "rank", "size", "passage", "reach")
+    offered = lookup(searching, entries.groupBy("passage", "block").agg(*extremes), "passage")
+    return offered.where(may_match).select("node", "block").distinct()
 
 
 class _Entry(NamedTuple):
