@@ -103,6 +103,7 @@ def test_groups_are_those_found_by_comparing_all_pairs(spark):
 
 def test_the_exact_search_links_all_similar_groups_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(overlap_search, "BLOCK_UNITS", 60)
+    monkeypatch.setattr(overlap_search, "PROBES_PER_BLOCK", 3)
     draw = Random(3)
     sets = [[*range(8), *draw.sample(range(8, 30), draw.randrange(7))] for _ in range(150)]
     groups = [min(node, 100) for node in range(150)]

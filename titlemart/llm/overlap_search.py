@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.functions.base import named
@@ -26,6 +26,7 @@ from titlemart.operators.joins import lookup
 from titlemart.storage.scratch import materialize
 
 BLOCK_UNITS = 200_000
+PROBES_PER_BLOCK = 2048
 # Keeps a similarity that equals the threshold from failing by a rounding error.
 ROUNDING = 1e-9
 
@@ -46,11 +47,7 @@ def links_between_groups(sets: DataFrame, threshold: float) -> DataFrame:
     """
     prefixes = materialize(_shared_prefixes(sets, threshold), "prefixes")
     blocked = materialize(_in_blocks(prefixes), "blocks")
-    probes = materialize(_probes(blocked), "probes")
-    members = lookup(blocked.select("node", "block"), probes.select("block").distinct(), "block")
-    roles = members.withColumn("is_probe", F.lit(False)).unionByName(
-        probes.withColumn("is_probe", F.lit(True))
-    )
+    roles = _roles(blocked, materialize(_probes(blocked), "probes"))
     ship_package(sets.sparkSession)
     return (
         lookup(roles, sets, "node")
@@ -109,6 +106,18 @@ def _probes(blocked: DataFrame) -> DataFrame:
     return offered.where(may_match).select("node", "block").distinct()
 
 
+def _roles(blocked: DataFrame, probes: DataFrame) -> DataFrame:
+    """The members and probes of each probed block. One with many probes is copied to share them."""
+    copies = probes.groupBy("block").agg(F.ceil(F.count("*") / PROBES_PER_BLOCK).alias("copies"))
+    members = lookup(blocked, copies, "block").selectExpr(
+        "node", "block", "explode(sequence(0L, copies - 1)) as copy", "false as is_probe"
+    )
+    dealt = lookup(probes, copies, "block").selectExpr(
+        "node", "block", "pmod(xxhash64(block, node), copies) as copy", "true as is_probe"
+    )
+    return members.union(dealt).withColumn("block", F.xxhash64("block", "copy"))
+
+
 class _Entry(NamedTuple):
     block: int
     is_probe: bool
