@@ -16,8 +16,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "?!",
-    "a\x00b \x1c\x85 c  d  　 e  \n\n  f\r\n",
-    "İstanbul ΟΔΟΣ K é ́ ﬁ 😀👍🏽 中文 १२३ ½ I'M it's 'll",
+    "a\x00b \x1c\x85 c\u00a0 d\u2003 \u3000 e  \n\n  f\r\n",
+    "İstanbul ΟΔΟΣ \u212a e\u0301 \u0301 ﬁ 😀👍🏽 中文 १२३ ½ I'M it's 'll",
     "<|endoftext|> x<|startoftext|>y <|ENDOFTEXT|>  <|endoftext|>",
 ]
 

@@ -1,22 +1,61 @@
 """The queries and the pipeline on the sample tables."""
 
 import zlib
+from hashlib import sha256
 from pathlib import Path
 
+import duckdb
+import numpy as np
 import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.comparing import assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from titlemart.expected_sql import expected_sql
 from titlemart.llm import queries
 from titlemart.llm.queries import read_corpus_table
+from titlemart.llm.tokenizing import ID_TYPE, tokenizer_path
+from titlemart.llm.warc_format import sha1_base32
+from titlemart.operators.sets import literal_rows
 from titlemart.storage.scratch import materialize
 
 
+def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
+    rows = parquet.read_table(Path(data_dir, f"{table}.parquet"), columns=list(columns))
+    return list(zip(*rows.to_pydict().values()))
+
+
 def share(rows, condition: str) -> float:
     return rows.select(F.avg(F.expr(condition).cast("int"))).first()[0]
 
 
+def test_nearest_embeddings_are_those_of_the_sql(spark, small_dir):
+    with duckdb.connect() as database:
+        database.execute(
+            f"CREATE VIEW embeddings AS FROM read_parquet('{small_dir}/embeddings.parquet')"
+        )
+        expected = database.execute(expected_sql(queries.nearest_embeddings)).fetchall()
+    assert_same_rows(queries.nearest_embeddings(spark, small_dir).collect(), expected)
+
+
+def test_token_digests_are_those_of_the_library(spark, small_dir):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER)), []
+    for doc_id, text in stored(small_dir, "documents", "doc_id", "text"):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        contents = np.array(ids, ID_TYPE).tobytes(), tokenizer.decode(ids, False).encode()
+        expected.append((doc_id, len(ids), *[sha256(each).hexdigest() for each in contents]))
+    assert_same_rows(queries.token_round_trip(spark, small_dir).collect(), expected)
+
+
+def test_every_page_is_read_back_from_its_archive(spark, small_dir):
+    found = queries.archive_round_trip(spark, small_dir).select("page_id", "payload_digest")
+    pages = stored(small_dir, "pages", "page_id", "html")
+    assert_same_rows(found.collect(), [(n, sha1_base32(html.encode())) for n, html in pages])
+
+
 def test_quality_rules_keep_good_documents_and_reject_bad_ones(spark, large_dir):
     labels = read_corpus_table(spark, large_dir, "labels")
     verdicts = queries.quality_verdicts(spark, large_dir).where(
@@ -61,14 +100,26 @@ def test_each_stage_removes_documents_and_the_rest_are_packed(spark, small_dir):
     assert sorted(packed.select("doc_id").collect()) == sorted(docs.select("doc_id").collect())
 
 
-@pytest.fixture
-def empty_corpus(small_dir, tmp_path) -> str:
-    for name in ("documents.parquet", "labels.parquet"):
-        parquet.write_table(
-            parquet.read_schema(Path(small_dir, name)).empty_table(), tmp_path / name
-        )
-    return str(tmp_path)
-
-
-def test_the_pipeline_runs_on_empty_tables(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+# Of the odd texts, only number 106 has the ten words that the base rule asks for.
+ODD_ROWS = [
+    *enumerate(ODD_TEXTS, 100),
+    *[(1, prose(1, 50))] * 2,
+    (2, prose(1, 51)),
+    (3, prose(3, 40_000)),
+    (None, prose(4, 50)),
+]
+
+
+@pytest.mark.parametrize(
+    ("rows", "packed_ids"), [([], []), (ODD_ROWS, [1, 3, 106, None])], ids=["empty", "odd"]
+)
+def test_the_pipeline_copes_with_odd_rows_and_with_none(spark, tmp_path, rows, packed_ids):
+    docs = documents(spark, rows).withColumn("lang", F.lit(None).cast("string"))
+    docs = with_clashing_columns(docs, "score", "kept", "row", "text_key", "length")
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(1, 1, 0), (1, None, None), (None, 0, 1)] if rows else []
+    labels = literal_rows(spark, labels, "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
+    assert_same_rows(first_pieces.select("doc_id").collect(), zip(packed_ids))

@@ -18,7 +18,9 @@ from titlemart.llm.queries import PACKING_TOKENIZER, WORD_TOKENIZER
 from titlemart.llm.tokenizing import ID_TYPE, ChunkEncoder, read_definition, tokenizer_path
 from titlemart.operators.sets import literal_rows
 
-SPACES = strategies.sampled_from([" ", "\n", "\t", "\x85", " ", " ", "　", "'s", "́"])
+SPACES = strategies.sampled_from(
+    [" ", "\n", "\t", "\x85", "\u00a0", "\u2028", "\u3000", "'s", "\u0301"]
+)
 TEXTS = strategies.lists(strategies.text(max_size=3) | SPACES, max_size=12).map("".join)
 REPEATABLE = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
@@ -62,7 +64,7 @@ def test_no_byte_level_token_crosses_the_end_of_a_chunk(byte_tokenizer, texts):
 
 
 def test_a_full_memory_of_chunks_changes_no_result(byte_tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_CHUNKS", 20)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 1000)
     encode = ChunkEncoder(lambda chunks: [ids_of(byte_tokenizer, chunk) for chunk in chunks])
     for text in (prose(seed % 3, 15) for seed in range(9)):
         assert encode(pa.array([text])).to_pylist() == [as_bytes(ids_of(byte_tokenizer, text))]

@@ -17,7 +17,7 @@ from titlemart.llm.workers import text_bytes
 ID_TYPE = np.dtype("<u4")
 
 ENCODING_SLICE_BYTES = 8 << 20
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_BYTES, BYTES_PER_ENTRY = 40 << 20, 32
 CHUNKS_PER_CALL = 8192
 
 
@@ -55,12 +55,19 @@ class ChunkEncoder:
             for start in range(known, len(coded.dictionary), CHUNKS_PER_CALL)
         ]
         table = pa.concat_arrays([self._ids, *fresh])
-        kept = len(table) if len(table) <= REMEMBERED_CHUNKS else REMEMBERED_CHUNKS * 3 // 4
-        self._chunks, self._ids = coded.dictionary[:kept], table[:kept]
+        self._remember(coded.dictionary, table)
 
         ids, chunk_starts = text_bytes(table.take(coded.indices[known:]))
         return as_binaries(ids, chunk_starts[np.searchsorted(cuts, offsets)])
 
+    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
+        """When the memory is full it drops its latest quarter; common chunks were met earlier."""
+        used = text_bytes(chunks)[1] + text_bytes(ids)[1]
+        used += BYTES_PER_ENTRY * np.arange(len(used))
+        limit = REMEMBERED_BYTES if used[-1] <= REMEMBERED_BYTES else REMEMBERED_BYTES * 3 // 4
+        kept = used.searchsorted(limit, "right") - 1
+        self._chunks, self._ids = chunks[:kept], ids[:kept]
+
     def _encode(self, chunks: pa.Array) -> pa.Array:
         ids = list(self._encode_chunks(chunks.cast(pa.string()).to_pylist()))
         sizes = np.fromiter(map(len, ids), np.int64)
