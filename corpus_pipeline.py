@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)``. Its result is written to the shared checkpoint folder
 and read back by the next stage, so the loss of an executor never repeats an earlier stage.
+
+The filters return their input's rows unchanged, whatever further columns they have, and an empty
+input gives an empty result.
 """
 
 from __future__ import annotations
@@ -16,23 +19,36 @@ from titlemart.storage.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, with cutoffs certified on their labels."""
+    """The documents that pass the quality rules, with cutoffs certified on their labels.
+
+    Null and empty texts go. A null language is a stratum of its own, and repeats share a verdict.
+    """
     return drop_low_quality(docs, read_corpus_table(spark, data_dir, "labels"))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that a model fitted on their confirmed toxic examples finds clean."""
+    """The documents that a model fitted on their confirmed toxic examples finds clean.
+
+    A score equal to the threshold rejects. Null and empty texts score lowest, and without any
+    confirmed example all documents stay.
+    """
     model = toxicity_model(docs, read_corpus_table(spark, data_dir, "labels"))
     return drop_toxic(docs, model, TOXIC_SCORE)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of exact and near copies."""
+    """One document of each group of exact and near copies: that with the lowest id.
+
+    Null ids come last, null and empty texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """Where each piece of each document lies in the training sequences.
+
+    A null or empty text is the end-of-document id alone, and repeated rows are each packed.
+    """
     return packing_plan(docs)
 
 
