@@ -47,6 +47,9 @@ def element_pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
         starts = F.sequence(F.lit(1), F.greatest(F.size(name), F.lit(1)), F.lit(BLOCK_SIZE))
         return F.explode(F.transform(starts, lambda start: F.slice(name, start, BLOCK_SIZE)))
 
-    strips = spread(rows.withColumn(left, slices(left)), *rows.columns)
+    is_long = F.greatest(F.size(left), F.size(right)) > BLOCK_SIZE
+    strips = spread(rows.where(is_long).withColumn(left, slices(left)), *rows.columns)
     tiles = spread(strips.withColumn(right, slices(right)), *rows.columns)
+    # Short arrays are a tile as they are, and need no shuffle.
+    tiles = tiles.union(rows.where(~is_long))
     return tiles.withColumn(left, F.explode(left)).withColumn(right, F.explode(right))

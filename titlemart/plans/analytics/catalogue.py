@@ -44,7 +44,7 @@ def publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     studios = (
-        element_pairs(listed.select("publisher", "developer").distinct(), "publisher", "developer")
+        element_pairs(listed.select("publisher", "developer"), "publisher", "developer")
         .groupBy("publisher")
         .agg(F.count_distinct("developer").alias("developers"))
     )

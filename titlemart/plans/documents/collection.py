@@ -18,6 +18,7 @@ from titlemart.functions.numbers import as_range
 from titlemart.functions.text import has_title_key, null_if_empty
 from titlemart.model import Model
 from titlemart.model.viewing import MEASURES
+from titlemart.operators.merge import upsert
 from titlemart.operators.nesting import nest
 from titlemart.plans.staging.typed_rows import typed_chart_rows, typed_listings, typed_review_rows
 from titlemart.sources.crawls import FLAG_FIELDS, current_listings
@@ -110,14 +111,13 @@ def game_documents(listings: DataFrame, *elements: DataFrame) -> DataFrame:
 def load_documents(model: Model, warehouse: Warehouse) -> DataFrame:
     """Merge every game's whole document into the collection, and return the collection."""
     collection = warehouse[GAME_DOCUMENTS]
-    collection.merge(
-        game_documents(
-            typed_listings(current_listings(model.table("catalogue_json"))),
-            timeline_entries(typed_chart_rows(model.table("monthly_stats"))),
-            review_elements(typed_review_rows(model.table("critic_reviews"))),
-        )
+    documents = game_documents(
+        typed_listings(current_listings(model.table("catalogue_json"))),
+        timeline_entries(typed_chart_rows(model.table("monthly_stats"))),
+        review_elements(typed_review_rows(model.table("critic_reviews"))),
     )
-    return collection.read()
+    # The update is about as large as the collection, so the two are written as one.
+    return collection.replace(upsert(collection.read(), documents, GAME_DOCUMENTS.merge_key))
 
 
 def whole_array(name: str) -> Column:
