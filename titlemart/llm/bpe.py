@@ -123,10 +123,8 @@ class Codec:
         # The last entry is null and stands for every unknown id.
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.string())
 
-        without_model = settings | {
-            "model": model | {"vocab": {}, "merges": []}, "added_tokens": []
-        }
-        steps = Tokenizer.from_str(json.dumps(without_model))
+        without_model = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        steps = Tokenizer.from_str(json.dumps(settings | without_model))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
         self._short_word_ids = lru_cache(REMEMBERED_WORDS)(self._word_ids)

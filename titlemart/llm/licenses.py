@@ -11,7 +11,9 @@ Only the templates are broadcast, and only hits and one row per document are shu
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,6 @@ from pyspark.sql import functions as F
 from titlemart.functions.base import named
 from titlemart.llm.frames import ascii_lower, text_or_empty
 from titlemart.llm.license_templates import DEFAULT_TEMPLATES, Template
-from titlemart.operators.sets import literal_rows
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
@@ -85,11 +86,9 @@ def _gram_hash(place: str, size: Column) -> Column:
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates need 1 to {MAX_TEMPLATE_CHARACTERS} characters in all.")
-    listed = literal_rows(
-        spark,
-        [(n, each.label, each.base, each.tolerance, each.text) for n, each in enumerate(templates)],
-        "template int, label string, base boolean, tolerance double, text string",
-    )
+    numbered = json.dumps([asdict(each) | {"template": n} for n, each in enumerate(templates)])
+    kind = "array<struct<template int, label string, text string, tolerance double, base boolean>>"
+    listed = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(numbered), kind)))
     length = F.size("words")
     return listed.withColumn("words", _words(F.col("text"))).withColumns(
         {

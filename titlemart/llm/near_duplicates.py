@@ -140,11 +140,7 @@ def _link(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
     sets = _unit_sets(docs, texts.select("node", "text_key").join(candidates, "node"), similarity)
 
     groups = _groups(_verified(followers, sets, similarity.threshold))
-    sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
-    unsettled = lookup(
-        _unsettled(followers, groups), sizes, "group", "left"
-    ).fillna(1, "group_size")
-    open_sets = materialize(attach(sets, unsettled, "node"), "unsettled-sets")
+    open_sets = materialize(attach(sets, _unsettled(followers, groups), "node"), "unsettled-sets")
     merged = _groups(links_between_groups(open_sets, similarity.threshold))
 
     regrouped = lookup(groups, merged.toDF("group", "merged"), "group", "left")
@@ -176,4 +172,6 @@ def _unsettled(followers: DataFrame, groups: DataFrame) -> DataFrame:
     placed = lookup(followers.where("members > 2"), groups, "node", "left")
     placed = placed.withColumn("group", F.coalesce("group", "node"))
     mixed = placed.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
-    return lookup(placed, mixed.where("mixed"), "bucket").select("node", "group").distinct()
+    nodes = lookup(placed, mixed.where("mixed"), "bucket").select("node", "group").distinct()
+    sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
+    return lookup(nodes, sizes, "group", "left").fillna(1, "group_size")

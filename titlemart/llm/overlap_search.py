@@ -35,7 +35,8 @@ _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 def is_similar(overlap, summed_sizes, threshold: float):
     """Whether the Jaccard similarity reaches the threshold; for columns and arrays alike."""
-    return overlap >= (threshold - ROUNDING) * (summed_sizes - overlap)
+    least = threshold - ROUNDING
+    return overlap >= least / (1 + least) * summed_sizes
 
 
 def links_between_groups(sets: DataFrame, threshold: float) -> DataFrame:
@@ -67,10 +68,8 @@ def _shared_prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     units = sets.select("node", *named(rank=rank, size=F.size("units"), unit=F.explode("units")))
     holders = named(holders=F.count("*"), passage=F.bit_xor(F.xxhash64("node")))
     shared = units.groupBy("unit").agg(*holders).where("holders > 1")
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "passage")))["passage"]
-    ordered = lookup(units, shared, "unit").groupBy("node", "rank", "size").agg(
-        by_rarity.alias("shared")
-    )
+    by_rarity = F.expr("sort_array(collect_list(struct(holders, passage))).passage as shared")
+    ordered = lookup(units, shared, "unit").groupBy("node", "rank", "size").agg(by_rarity)
     least, size = threshold - ROUNDING, F.col("size")
 
     def with_reach(passage: Column, place: Column) -> Column:
@@ -82,9 +81,8 @@ def _shared_prefixes(sets: DataFrame, threshold: float) -> DataFrame:
         return starts & (entry["reach"] >= least * size)
 
     prefix = F.filter(F.transform("shared", with_reach), starts_in_prefix)
-    return ordered.where(
-        F.size("shared") >= least * size
-    ).withColumn("prefix", prefix).drop("shared")
+    mostly_shared = ordered.where(F.size("shared") >= least * size)
+    return mostly_shared.withColumn("prefix", prefix).drop("shared")
 
 
 def _in_blocks(prefixes: DataFrame) -> DataFrame:

@@ -27,6 +27,9 @@ from titlemart.storage.scratch import materialize
 
 SHARD_PIECES = 100_000
 
+_PIECE_COLUMNS = "piece int, start long, length long, ids binary"
+_PLACE_COLUMNS = "sequence_id long, offset long"
+
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each ``text`` with a byte-level tokenizer, append ``end_id`` and cut it into pieces.
@@ -46,8 +49,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
                 yield _pieces(batch["doc_id"][part], encode(batch["text"][part]), capacity, end_id)
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    added = StructType.fromDDL("piece int, start long, length long, ids binary")
-    return texts.mapInArrow(cut, StructType([texts.schema[0], *added]))
+    return texts.mapInArrow(cut, StructType([texts.schema[0], *StructType.fromDDL(_PIECE_COLUMNS)]))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
@@ -70,11 +72,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
         sequence_ids = np.array(sequences) * shards + key[0].as_py()
         return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
-    added = StructType.fromDDL("sequence_id long, offset long")
+    schema = StructType([*wrapped.schema[0].dataType, *StructType.fromDDL(_PLACE_COLUMNS)])
     dealt = wrapped.withColumn("shard", deal_stored(shards)).repartition(shards, "shard")
-    return dealt.groupBy("shard").applyInArrow(
-        pack, StructType([*wrapped.schema[0].dataType, *added])
-    )
+    return dealt.groupBy("shard").applyInArrow(pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -165,9 +165,8 @@ def _encoder(definition: str) -> ChunkEncoder:
     """One encoder per Python worker, so that what it remembers serves all the worker's tasks."""
     tokenizer = Tokenizer.from_str(definition)
     splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not getattr(
-        splitter, "use_regex", False
-    ) or splitter.add_prefix_space:
+    splits_words = getattr(splitter, "use_regex", False) and not splitter.add_prefix_space
+    if tokenizer.normalizer or not splits_words:
         raise ValueError("Packing needs a byte-level tokenizer that leaves the text as it is.")
     tokenizer.no_truncation()
     tokenizer.no_padding()

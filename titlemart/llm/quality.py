@@ -120,10 +120,10 @@ def select_cutoffs(
     corrected_risk = F.lit(risk / max(1, tallies.where("level = 0").count()))
 
     rejected, good = F.col("good_rejected"), F.col("n_good")
-    p_value = binomial_cdf(rejected, good, F.lit(max_false_rejection))
-    certified = tallies.where(
-        F.when(rejected <= good * max_false_rejection, p_value) <= corrected_risk
-    )
+    tail = binomial_cdf(rejected, good, F.lit(max_false_rejection))
+    # Above the expected number of rejections the test cannot pass, so its tail is not summed.
+    p_value = F.when(rejected <= good * max_false_rejection, tail)
+    certified = tallies.where(p_value <= corrected_risk)
     by_merit = Window.partitionBy("stratum").orderBy(rejected - F.col("bad_rejected"), "level")
     chosen = certified.withColumn("place", F.row_number().over(by_merit)).where("place = 1")
     cutoffs = F.struct(*[rule.cutoff(F.col("level")).alias(rule.name) for rule in rules])
@@ -160,9 +160,8 @@ def _rejections_by_level(
     """Per stratum and level, how many good and bad labelled documents the level rejects."""
 
     def rejects(level: Column) -> Column:
-        return F.array_contains(
-            F.array(*[rule.rejects(rule.cutoff(level)) for rule in rules]), True
-        )
+        verdicts = [rule.rejects(rule.cutoff(level)) for rule in rules]
+        return F.array_contains(F.array(F.lit(False), *verdicts), True)
 
     def documents(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))
@@ -189,6 +188,5 @@ def _rejections_by_level(
         n_bad=documents("not good"),
         bad_rejected=documents("not good and first_level <= level"),
     )
-    return histogram.withColumn(
-        "level", F.explode(levels)
-    ).groupBy("stratum", "level").agg(*tallies)
+    at_each_level = histogram.withColumn("level", F.explode(levels))
+    return at_each_level.groupBy("stratum", "level").agg(*tallies)

@@ -79,19 +79,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule or terms."""
-    judged = judge_urls(
-        read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES
-    )
-    return judged.select("page_id", "host", "path", "rule", "verdict", "strict_hits", "soft_hits")
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    shown = ("page_id", "host", "path", "rule", "verdict", "strict_hits", "soft_hits")
+    return judge_urls(pages, SITE_RULES).select(*shown)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the ``held_out`` third."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = _in_fold(1, of=3)
-    predicted = identify_languages(
-        docs.select("doc_id", "text"), fit_languages(docs.where(~held_out))
-    )
+    predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -121,9 +118,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces of the documents, with a checksum in place of their ids."""
-    pieces = cut_documents(
-        docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT
-    )
+    tokenizer = tokenizer_path(PACKING_TOKENIZER)
+    pieces = cut_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -68,6 +68,5 @@ def _repeated_words(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     exact = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
-    return F.when(
-        F.size(words) <= WINDOW_WORDS, 0
-    ).when(let(hashes, _repeats) == 0, 0).otherwise(exact)
+    has_repeat = (F.size(words) > WINDOW_WORDS) & (let(hashes, _repeats) > 0)
+    return F.when(has_repeat, exact).otherwise(0)

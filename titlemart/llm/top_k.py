@@ -77,10 +77,9 @@ def top_inner_products(
     shard_groups = candidates.withColumn("shard", deal_stored(shards)).groupBy("shard")
     trees = shard_groups.applyInArrow(build, "lane long, tree binary")
     tree_tiles = trees.withColumn("block", _each_of(blocks)).groupBy("block", "lane")
-    query_tiles = queries.withColumn("block", deal_stored(blocks)).withColumn(
-        "lane", _each_of(lanes)
-    )
-    tiles = query_tiles.groupBy("block", "lane").cogroup(tree_tiles)
+    query_blocks = queries.withColumn("block", deal_stored(blocks))
+    query_tiles = query_blocks.withColumn("lane", _each_of(lanes)).groupBy("block", "lane")
+    tiles = query_tiles.cogroup(tree_tiles)
     found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
     best = top_rows(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
     return best.selectExpr("query_id", "position as rank", "vec_id", "score")

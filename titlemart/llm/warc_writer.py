@@ -22,6 +22,11 @@ from titlemart.storage.files import join_path, list_names, move
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGES_PER_FILE = 5_000
 
+_CONTENT_TYPES = {
+    "request": "application/http;msgtype=request",
+    "response": "application/http;msgtype=response",
+    "metadata": "application/warc-fields",
+}
 _HOST_AND_TARGET = re.compile(r"(?:.*?://([^/?#]*))?([^#]*)")
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f<>]")
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -86,12 +91,12 @@ def _capture(date: str, page: dict, payload: bytes, original: dict | None) -> by
         name = f"{role} {of_page['page_id']} {digest} {of_page['url']}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
-    def record(kind: str, own_id: str, content_type: str, block: bytes, more: dict) -> bytes:
-        fields = {"WARC-Type": kind, "WARC-Record-ID": own_id, "WARC-Date": date}
-        fields |= {"WARC-Target-URI": uri, **more, "Content-Type": content_type}
+    def record(kind: str, block: bytes, more: dict) -> bytes:
+        role = "response" if kind == "revisit" else kind
+        fields = {"WARC-Type": kind, "WARC-Record-ID": record_id(page, role), "WARC-Date": date}
+        fields |= {"WARC-Target-URI": uri, **more, "Content-Type": _CONTENT_TYPES[role]}
         return format_record(fields, block)
 
-    capture_id = record_id(page, "response")
     kind, body, about = "response", payload, {"WARC-Payload-Digest": f"sha1:{digest}"}
     if original not in (None, page):
         kind, body = "revisit", b""
@@ -108,14 +113,9 @@ def _capture(date: str, page: dict, payload: bytes, original: dict | None) -> by
     host, target = _HOST_AND_TARGET.match(uri).groups("")
     request = f"GET /{target.removeprefix('/')} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
     notes = format_fields({"page-id": page["page_id"]})
-    link = {"WARC-Concurrent-To": capture_id}
-    return (
-        record(
-            "request", record_id(page, "request"), "application/http;msgtype=request", request, link
-        )
-        + record(kind, capture_id, "application/http;msgtype=response", answer, about)
-        + record("metadata", record_id(page, "metadata"), "application/warc-fields", notes, link)
-    )
+    link = {"WARC-Concurrent-To": record_id(page, "response")}
+    records = [("request", request, link), (kind, answer, about), ("metadata", notes, link)]
+    return b"".join(record(*each) for each in records)
 
 
 def _uri(page: dict) -> str:
