@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemart.functions.base import named, or_empty
+from titlemart.functions.base import or_empty
 from titlemart.operators.joins import lookup
 from titlemart.operators.ranking import running_sum
 from titlemart.operators.sets import union_all
@@ -103,9 +103,8 @@ def _in_parts(
         .withColumn("part", F.expr("explode(sequence(0, int(_parts) - 1))"))
     )
     filled = spread(slots, *tile).join(spread(contents, *tile), tile, "left")
-    return filled.withColumns({name: or_empty(name) for name in arrays}).drop(
-        "_parts", "_lanes", "_lane"
-    )
+    nested = filled.drop("_parts", "_lanes", "_lane")
+    return nested.withColumns({name: or_empty(name) for name in arrays})
 
 
 def _placed(rows: DataFrame, key: str, name: str, order: Sequence[str], size: int) -> DataFrame:
@@ -113,16 +112,9 @@ def _placed(rows: DataFrame, key: str, name: str, order: Sequence[str], size: in
     *leading, last = [F.col(name)[field] for field in order]
     distinct = rows.groupBy(key, "_lanes", name).count()
     stretched = distinct.withColumn("stretch", F.array(*leading, F.shiftright(last, STRETCH_BITS)))
-    ranked = running_sum(
-        materialize(stretched, "crowded-elements"), [key], "stretch", name, "count"
-    )
-    spanned = F.expr(
-        f"explode(sequence(sum_before div {size}, (sum_before + count - 1) div {size}))"
-    )
-    copies = f"least(sum_before + count, (part + 1) * {size}) - greatest(sum_before, part * {size})"
-    return ranked.withColumn("part", spanned).select(
-        key,
-        "_lanes",
-        name,
-        *named(copies=F.expr(copies).cast("int"), part=F.col("part").cast("int")),
-    )
+    ranked = running_sum(materialize(stretched, "elements"), [key], "stretch", name, "count")
+    spanned = f"sequence(int(sum_before div {size}), int((sum_before + count - 1) div {size}))"
+    start = f"bigint(part) * {size}"
+    copies = f"least(sum_before + count, {start} + {size}) - greatest(sum_before, {start})"
+    placed = ranked.withColumn("part", F.explode(F.expr(spanned)))
+    return placed.select(key, "_lanes", name, "part", F.expr(f"int({copies}) as copies"))

@@ -28,16 +28,13 @@ def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         dealt = lookup(rows, sizes, key).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
-        copied = spread(dealt, key, own).withColumn(
-            other, F.expr(f"explode(sequence(0L, {other} - 1))")
-        )
-        return spread(copied, *tile)
+        each_block = F.expr(f"explode(sequence(0L, {other} - 1))")
+        return spread(spread(dealt, key, own).withColumn(other, each_block), *tile)
 
     tile = [key, "_left", "_right"]
     sizes = blocks(left, "_left").join(blocks(right, "_right"), key)
-    return tiled(left, "_left", "_right").join(
-        tiled(right, "_right", "_left"), tile
-    ).drop(*tile[1:])
+    pairs = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tile)
+    return pairs.drop("_left", "_right")
 
 
 def element_pairs(rows: DataFrame, left: str, right: str) -> DataFrame:

@@ -62,9 +62,8 @@ def game_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     unit_length = Normalizer(inputCol="present", outputCol="features").transform(present)
     vectors = materialize(unit_length.drop("present"), "tag-vectors")
     # The seeded start depends on how the rows are laid out, so only the data decides that.
-    laid_out = vectors.repartition(
-        1 + set_count // SETS_PER_TASK, "tags"
-    ).sortWithinPartitions("tags")
+    tasks = 1 + set_count // SETS_PER_TASK
+    laid_out = vectors.repartition(tasks, "tags").sortWithinPartitions("tags")
     means = KMeans(k=SEGMENTS, seed=1, tol=1e-2, weightCol="count", predictionCol="segment")
     segments = means.fit(laid_out).transform(vectors).select("tags", "segment")
     return lookup(games, segments, "tags").selectExpr("app_id", "size(tags) tag_count", "segment")

@@ -48,9 +48,8 @@ def append_facts(mart: GrowingMart, monthly_stats: DataFrame) -> DataFrame:
     table = mart.warehouse[VIEWING_MONTH]
     arrived = mart.facts_of(chart_entries(monthly_stats)).select(*VIEWING_MONTH.schema.names)
     arrived = materialize(arrived, "arrived-facts")
-    added = materialize(
-        not_yet_stored(arrived, table.read_around(arrived), VIEWING_MONTH.key), "new-facts"
-    )
+    free = not_yet_stored(arrived, table.read_around(arrived), VIEWING_MONTH.key)
+    added = materialize(free, "new-facts")
     table.append(added)
     return added
 
@@ -73,9 +72,8 @@ def monthly_facts_append(
     if not table.exists():
         table.replace(mart.facts_of(chart_entries(rows.where(early))))
     stored = table.read()
-    both = labelled_union(
-        "origin", {"stored": stored, "added": append_facts(mart, rows.where(~early))}
-    )
+    added = append_facts(mart, rows.where(~early))
+    both = labelled_union("origin", {"stored": stored, "added": added})
     return both.select(*stored.columns, "origin")
 
 

@@ -10,6 +10,7 @@ from titlemart.functions.json_values import is_object, untag_values
 from titlemart.operators.dedup import last_wins
 from titlemart.operators.joins import lookup
 from titlemart.operators.ranking import running_sum
+from titlemart.operators.sets import union_all
 from titlemart.sources.crawls import each_listing
 from titlemart.sources.file_pieces import FILE_NAME, MODIFIED_AT, numbered, read_pieces
 from titlemart.storage.scratch import materialize
@@ -51,9 +52,7 @@ def read_crawl_files(
     body = F.format_string('{"%d":%s}', "app_id", untag_values("listing")).alias("body")
     bodies = whole.select("file_name", each_listing()).unionByName(last).select("file_name", body)
     listed = lookup(bodies, dumps.where("readable"), "file_name")
-    return listed.unionByName(
-        dumps.where("not readable"), allowMissingColumns=True
-    ).drop("readable")
+    return union_all([listed, dumps.where("not readable")]).drop("readable")
 
 
 def _fragments(pieces: DataFrame, games_per_fragment: int) -> DataFrame:

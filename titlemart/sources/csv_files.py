@@ -41,14 +41,10 @@ def read_csv_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
         source: read_pieces(spark, folder, "*.csv", "\n") for source, folder in folders.items()
     }
     lines = numbered(labelled_union("source_name", pieces))
-    raw = F.col("value").cast("binary")
-    raw = F.when(
-        F.col("source_name").isin(*BACKSLASH_SOURCES), with_doubled_quotes(raw)
-    ).otherwise(raw)
-    lines = lines.select(
-        "source_name", "file_name", "modified_at", "has_mark", "split", "position", "number",
-        raw.cast("string").alias("line"),
-    )
+    raw, escaped = F.col("value").cast("binary"), F.col("source_name").isin(*BACKSLASH_SOURCES)
+    line = F.when(escaped, with_doubled_quotes(raw)).otherwise(raw).cast("string")
+    origin = ("source_name", "file_name", "modified_at", "has_mark", "split", "position", "number")
+    lines = lines.select(*origin, line.alias("line"))
     record = F.col("line").cast("binary")
     marked = F.col("has_mark") & (F.col("position") == 1)
     return _as_records(lines).select(

@@ -41,9 +41,8 @@ def numbered(pieces: DataFrame) -> DataFrame:
             size=F.count("*"), bytes=F.sum(F.octet_length("value") + 1), first=F.min("read_order")
         )
     )
-    offsets = running_sum(
-        materialize(splits, "splits"), [], "file_name", "split", "size"
-    ).selectExpr(
+    counted = running_sum(materialize(splits, "splits"), [], "file_name", "split", "size")
+    offsets = counted.selectExpr(
         "file_name",
         "split",
         "sum(size) over (partition by file_name order by split) - size - first as in_file",

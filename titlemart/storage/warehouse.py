@@ -119,9 +119,8 @@ class StoredTable:
         pending = [change[0] for change in self._changes() if change[1] == "change_no="]
         if pending:
             root = join_path(folder, "_changes")
-            rows = self._applied(
-                rows, self._scan(root, [join_path(root, name) for name in pending])
-            )
+            changes = self._scan(root, [join_path(root, name) for name in pending])
+            rows = self._applied(rows, changes)
         return self._conform(rows)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -198,9 +197,8 @@ class StoredTable:
             return
         if exists(self.spark, self.folder):
             moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
-            move(
-                self.spark, self.folder, self._warehouse.path("_superseded", self.spec.name, moment)
-            )
+            kept = self._warehouse.path("_superseded", self.spec.name, moment)
+            move(self.spark, self.folder, kept)
         move(self.spark, self._next, self.folder)
 
     def _written_aside(self, rows: DataFrame) -> str:
