@@ -116,7 +116,7 @@ class StoredTable:
         """The rows as of now, valid until the table is replaced. Empty if never written."""
         folder = self._current()
         rows = self._scan(folder, [folder] if exists(self.spark, folder) else [])
-        pending = [change[0] for change in self._changes() if change[1] == "change_no="]
+        pending = [change[0] for change in self._changes(folder) if change[1] == "change_no="]
         if pending:
             root = join_path(folder, "_changes")
             changes = self._scan(root, [join_path(root, name) for name in pending])
@@ -126,7 +126,7 @@ class StoredTable:
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Like ``read``, but it opens only the partitions that the given rows would fall into."""
         column, folder = self.spec.partition_by, self._current()
-        if not column or self._changes():
+        if not column or self._changes(folder):
             return self.read()
         touched = {f"{column}={value}" for (value,) in rows.select(column).distinct().collect()}
         present = touched.intersection(list_names(self.spark, folder))
@@ -178,12 +178,12 @@ class StoredTable:
     def _current(self) -> str:
         return self._next if exists(self.spark, self._next) else self.folder
 
-    def _changes(self) -> list[re.Match]:
-        names = list_names(self.spark, join_path(self._current(), "_changes"))
+    def _changes(self, folder: str) -> list[re.Match]:
+        names = list_names(self.spark, join_path(folder, "_changes"))
         return list(filter(None, map(_CHANGE.fullmatch, names)))
 
     def _last_change(self) -> int:
-        return max((int(change[2]) for change in self._changes()), default=0)
+        return max((int(change[2]) for change in self._changes(self._current())), default=0)
 
     def _publish(self, folder: str, applied_change: int = 0) -> None:
         if applied_change:
