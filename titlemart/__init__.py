@@ -1,3 +1,3 @@
 """Integrate a game store, a viewing chart and a review site on Spark, linked by title."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

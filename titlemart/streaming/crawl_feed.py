@@ -45,7 +45,7 @@ UNREADABLE_ARRIVALS = TableSpec(
     "unreadable_arrivals",
     "Arrived files that are not a JSON object.",
     SCHEMAS["catalogue_json"],
-    key=("dump_id",),
+    key=CRAWL_ORDER,
 )
 TITLE_SIGHTINGS = TableSpec(
     "title_sightings",
