@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from titlemart.functions.base import named
 from titlemart.llm.adam import Adam
 from titlemart.llm.arrays import enumerate_runs, offsets_of
-from titlemart.llm.frames import text_or_empty, with_fields
+from titlemart.llm.frames import attach, text_or_empty, with_fields
 from titlemart.llm.gru import PAD, Network
 from titlemart.llm.workers import map_texts, text_bytes
 from titlemart.operators.ranking import top_rows
@@ -115,15 +115,19 @@ def fit_languages(
 
 
 def _sample(docs: DataFrame, max_per_language: int, max_examples: int) -> DataFrame:
-    text = text_or_empty()
-    draw = F.xxhash64("doc_id", text)
-    start = F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
-    excerpt = F.substring(text, start.cast("int"), EXCERPT_CHARACTERS)
-    labelled = docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-    excerpts = labelled.select(
-        *named(lang=F.col("lang").cast("string"), draw=draw, excerpt=excerpt)
+    """Each language is thinned to about twice its share in the scan, so none crowds a task."""
+    labelled = docs.where("lang is not null").select(
+        "doc_id", *named(lang=F.col("lang").cast("string"), text=text_or_empty())
     )
-    ranked = top_rows(excerpts, ["lang"], [F.col("draw")], max_per_language)
+    draw = F.xxhash64("doc_id", "text")
+    counted = attach(labelled, labelled.groupBy("lang").count(), "lang")
+    thinned = counted.where(F.pmod(draw, "count") < 2 * max_per_language)
+    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
+    excerpts = thinned.where(F.col("text").rlike(r"\p{L}")).select(
+        "lang",
+        *named(draw=draw, excerpt=F.substring("text", start.cast("int"), EXCERPT_CHARACTERS)),
+    )
+    ranked = top_rows(excerpts.distinct(), ["lang"], [F.col("draw")], max_per_language)
     return ranked.orderBy("position", "lang").limit(max_examples).select("lang", "excerpt")
 
 
