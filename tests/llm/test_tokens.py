@@ -12,7 +12,13 @@ from tokenizers import Tokenizer
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from titlemart.llm import tokenizing
-from titlemart.llm.bpe import Codec, decode_ids, encode_texts, merge_by_heap, merge_by_scanning
+from titlemart.llm.bpe import (
+    WordEncoder,
+    decode_ids,
+    encode_texts,
+    merge_by_heap,
+    merge_by_scanning,
+)
 from titlemart.llm.packing import assemble_sequences, best_fit, cut_documents, pack_pieces
 from titlemart.llm.queries import PACKING_TOKENIZER, WORD_TOKENIZER
 from titlemart.llm.tokenizing import ID_TYPE, ChunkEncoder, read_definition, tokenizer_path
@@ -44,14 +50,14 @@ def byte_tokenizer() -> Tokenizer:
 
 
 @pytest.fixture(scope="module")
-def codec() -> Codec:
-    return Codec(read_definition(tokenizer_path(WORD_TOKENIZER)))
+def encoder() -> WordEncoder:
+    return WordEncoder(read_definition(tokenizer_path(WORD_TOKENIZER)))
 
 
 @REPEATABLE
 @given(texts=strategies.lists(TEXTS, max_size=4))
-def test_any_text_is_encoded_as_by_the_library(codec, word_tokenizer, texts):
-    found = codec.encode(pa.array(texts, pa.string())).to_pylist()
+def test_any_text_is_encoded_as_by_the_library(encoder, word_tokenizer, texts):
+    found = encoder.encode(pa.array(texts, pa.string())).to_pylist()
     assert found == [as_bytes(ids_of(word_tokenizer, text)) for text in texts]
 
 

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from titlemart.llm.arrays import as_lists
-from titlemart.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, ChunkEncoder, read_definition
-from titlemart.llm.workers import map_texts, ship_package, slices, text_bytes
+from titlemart.llm.tokenizing import ID_TYPE, ChunkEncoder, read_definition
+from titlemart.llm.workers import map_slices, map_texts, text_bytes
 
 NO_MERGE = sys.maxsize
 # Scanning is quadratic in a word's length, so longer words keep their ranks in a heap instead.
 SHORT_WORD = 128
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 17
+SLICE_BYTES = 4 << 20
 
 Ranks = Mapping[tuple[str, str], int]
 
@@ -42,9 +43,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = _checked_definition(tokenizer_file)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return _codec(definition).encode(texts)
+        return _encoder(definition).encode(texts)
 
-    ids = map_texts(docs, encode, "binary", slice_bytes=ENCODING_SLICE_BYTES)
+    ids = map_texts(docs, encode, "binary", slice_bytes=SLICE_BYTES)
     n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
     return docs.withColumn("ids", ids).withColumn("n_tokens", n_tokens)
 
@@ -54,13 +55,22 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null and empty ids give the empty text, and ids outside the vocabulary are skipped.
     """
-    definition = _checked_definition(tokenizer_file)
-    ship_package(rows.sparkSession)
+    settings = json.loads(_checked_definition(tokenizer_file))
+    by_id = {number: token for token, number in settings["model"]["vocab"].items()}
+    by_id |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+    # The last entry is null and stands for every unknown id.
+    table = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.string())
 
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_codec(definition).decode(ids[part]) for part in slices(ids)])
+        data, offsets = text_bytes(ids)
+        tokens = table.take(data.view(ID_TYPE).clip(max=len(table) - 1))
+        offsets = offsets // ID_TYPE.itemsize
+        if tokens.null_count:
+            offsets -= compute.indices_nonzero(tokens.is_null()).to_numpy().searchsorted(offsets)
+        return compute.binary_join(as_lists(tokens.drop_null(), offsets), " ")
 
-    return rows.withColumn("decoded", F.arrow_udf(decode, "string")(F.coalesce("ids", F.lit(b""))))
+    ids = F.coalesce("ids", F.lit(b""))
+    return rows.withColumn("decoded", map_slices(rows.sparkSession, decode, "string", ids))
 
 
 def merge_by_scanning(word: str, length: int, ranks: Ranks) -> list[int]:
@@ -104,8 +114,8 @@ def merge_by_heap(word: str, length: int, ranks: Ranks) -> list[int]:
     return [0, *sorted(before)]
 
 
-class Codec:
-    """A BPE tokenizer that drops white space and marks the ends of words."""
+class WordEncoder:
+    """The encoder of a BPE tokenizer that drops white space and marks the ends of words."""
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
@@ -119,9 +129,6 @@ class Codec:
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        tokens = {number: token for token, number in (self._vocabulary | self._special).items()}
-        # The last entry is null and stands for every unknown id.
-        self._tokens = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.string())
 
         without_model = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
         steps = Tokenizer.from_str(json.dumps(settings | without_model))
@@ -130,15 +137,6 @@ class Codec:
         self._short_word_ids = lru_cache(REMEMBERED_WORDS)(self._word_ids)
         self.encode = ChunkEncoder(lambda chunks: [[*self._chunk_ids(each)] for each in chunks])
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The text of each row of ids."""
-        data, offsets = text_bytes(ids)
-        tokens = self._tokens.take(data.view(ID_TYPE).clip(max=len(self._tokens) - 1))
-        offsets = offsets // ID_TYPE.itemsize
-        if tokens.null_count:
-            offsets -= compute.indices_nonzero(tokens.is_null()).to_numpy().searchsorted(offsets)
-        return compute.binary_join(as_lists(tokens.drop_null(), offsets), " ")
-
     def _chunk_ids(self, chunk: str) -> Iterator[int]:
         for part in self._special_pattern.split(chunk):
             if part in self._special:
@@ -156,9 +154,9 @@ class Codec:
 
 
 @lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
-    """One codec per Python worker, so that what it remembers serves all the worker's tasks."""
-    return Codec(definition)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, so that what it remembers serves all the worker's tasks."""
+    return WordEncoder(definition)
 
 
 def _checked_definition(tokenizer_file: str) -> str:

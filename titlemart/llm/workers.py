@@ -52,13 +52,26 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column with one value of ``function`` per text of the rows; null texts are empty."""
-    ship_package(rows.sparkSession)
+    return map_slices(rows.sparkSession, function, result_type, text_or_empty(column), slice_bytes)
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts, slice_bytes)])
+
+def map_slices(
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    values: Column,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
+    """Apply ``function`` to non-null text or bytes. A slice's results leave the worker at once."""
+    ship_package(spark)
+
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch, slice_bytes):
+                yield function(batch[part])
 
     # The mark keeps the optimiser from running the function again for a filter on its result.
-    return F.arrow_udf(over_slices, result_type).asNondeterministic()(text_or_empty(column))
+    return F.arrow_udf(over_slices, result_type).asNondeterministic()(values)
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
