@@ -10,7 +10,7 @@ import heapq
 import json
 import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from itertools import pairwise
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from titlemart.llm.arrays import as_lists
+from titlemart.llm.frames import with_fields
 from titlemart.llm.tokenizing import ID_TYPE, ChunkEncoder, read_definition
 from titlemart.llm.workers import map_slices, map_texts, text_bytes
 
@@ -46,8 +47,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         return _encoder(definition).encode(texts)
 
     ids = map_texts(docs, encode, "binary", slice_bytes=SLICE_BYTES)
-    n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
-    return docs.withColumn("ids", ids).withColumn("n_tokens", n_tokens)
+    return _with_token_count(docs.withColumn("ids", ids))
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -55,24 +55,24 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null and empty ids give the empty text, and ids outside the vocabulary are skipped.
     """
-    settings = json.loads(_checked_definition(tokenizer_file))
-    by_id = {number: token for token, number in settings["model"]["vocab"].items()}
-    by_id |= {token["id"]: token["content"] for token in settings["added_tokens"]}
-    # The last entry is null and stands for every unknown id.
-    table = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.string())
-
-    def decode(ids: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(ids)
-        tokens = table.take(data.view(ID_TYPE).clip(max=len(table) - 1))
-        offsets = offsets // ID_TYPE.itemsize
-        if tokens.null_count:
-            offsets -= compute.indices_nonzero(tokens.is_null()).to_numpy().searchsorted(offsets)
-        return compute.binary_join(as_lists(tokens.drop_null(), offsets), " ")
-
+    decode = _decoder(_checked_definition(tokenizer_file))
     ids = F.coalesce("ids", F.lit(b""))
     return rows.withColumn("decoded", map_slices(rows.sparkSession, decode, "string", ids))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, with one Python worker per task instead of two."""
+    definition = _checked_definition(tokenizer_file)
+    decode = _decoder(definition)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoder(definition).encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    results = map_texts(docs, both, "ids binary, decoded string", slice_bytes=SLICE_BYTES)
+    return _with_token_count(with_fields(docs, results))
+
+
 def merge_by_scanning(word: str, length: int, ranks: Ranks) -> list[int]:
     """The boundaries of a word's tokens; what follows ``length`` belongs to the last character.
 
@@ -159,6 +159,28 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def _decoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    settings = json.loads(definition)
+    by_id = {number: token for token, number in settings["model"]["vocab"].items()}
+    by_id |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+    # The last entry is null and stands for every unknown id.
+    table = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.string())
+
+    def decode(ids: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(ids)
+        tokens = table.take(data.view(ID_TYPE).clip(max=len(table) - 1))
+        offsets = offsets // ID_TYPE.itemsize
+        if tokens.null_count:
+            offsets -= compute.indices_nonzero(tokens.is_null()).to_numpy().searchsorted(offsets)
+        return compute.binary_join(as_lists(tokens.drop_null(), offsets), " ")
+
+    return decode
+
+
+def _with_token_count(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("n_tokens", (F.octet_length("ids") / ID_TYPE.itemsize).cast("long"))
+
+
 def _checked_definition(tokenizer_file: str) -> str:
     definition = read_definition(tokenizer_file)
     settings = json.loads(definition)

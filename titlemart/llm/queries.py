@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.functions.base import named
-from titlemart.llm.bpe import decode_ids, encode_texts
+from titlemart.llm.bpe import encode_and_decode
 from titlemart.llm.language import fit_languages, identify_languages
 from titlemart.llm.licenses import scan_licenses
 from titlemart.llm.near_duplicates import group_near_duplicates
@@ -112,8 +112,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     tokenizer = tokenizer_path(WORD_TOKENIZER)
     digests = named(ids_sha256=F.sha2("ids", 256), decoded_sha256=F.sha2("decoded", 256))
-    decoded = decode_ids(encode_texts(docs, tokenizer).drop("text"), tokenizer)
-    return decoded.select("doc_id", "n_tokens", *digests)
+    return encode_and_decode(docs, tokenizer).select("doc_id", "n_tokens", *digests)
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
