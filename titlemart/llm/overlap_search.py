@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.base import named
 from titlemart.llm.arrays import enumerate_runs
-from titlemart.llm.workers import ship_package
+from titlemart.llm.workers import prepare_workers
 from titlemart.operators.joins import lookup
 from titlemart.storage.scratch import materialize
 
@@ -49,7 +49,7 @@ def links_between_groups(sets: DataFrame, threshold: float) -> DataFrame:
     prefixes = materialize(_shared_prefixes(sets, threshold), "prefixes")
     blocked = materialize(_in_blocks(prefixes), "blocks")
     roles = _roles(blocked, materialize(_probes(blocked), "probes"))
-    ship_package(sets.sparkSession)
+    prepare_workers(sets.sparkSession)
     return (
         lookup(roles, sets, "node")
         .select(*_Entry._fields)

@@ -7,6 +7,7 @@ that it leaves with the least room.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from math import ceil
@@ -22,7 +23,7 @@ from titlemart.functions.base import named
 from titlemart.llm.arrays import as_binaries, enumerate_runs, offsets_of
 from titlemart.llm.frames import deal_stored, text_or_empty
 from titlemart.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, ChunkEncoder, read_definition
-from titlemart.llm.workers import ship_package, slices, text_bytes
+from titlemart.llm.workers import prepare_workers, slices, text_bytes
 from titlemart.storage.scratch import materialize
 
 SHARD_PIECES = 100_000
@@ -40,7 +41,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     id; other columns are ignored.
     """
     definition = read_definition(tokenizer_file)
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(definition)
@@ -60,7 +61,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     the order of ``doc_id`` and ``piece``, and repeated pieces are each placed. A task packs about
     ``shard_pieces`` pieces and leaves at most one sequence half empty.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
     wrapped = materialize(wrapped, "pieces")
     shards = max(1, ceil(wrapped.count() / shard_pieces))
@@ -163,6 +164,9 @@ def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) ->
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> ChunkEncoder:
     """One encoder per Python worker, so that what it remembers serves all the worker's tasks."""
+    # A task has one core. Further threads and Arrow's own allocator would only hold on to memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    pa.set_memory_pool(pa.system_memory_pool())
     tokenizer = Tokenizer.from_str(definition)
     splitter = tokenizer.pre_tokenizer
     splits_words = getattr(splitter, "use_regex", False) and not splitter.add_prefix_space

@@ -18,7 +18,7 @@ from titlemart.functions.base import named
 from titlemart.llm.arrays import enumerate_runs
 from titlemart.llm.frames import deal_stored
 from titlemart.llm.kd_tree import NO_SCORE, KdTree, Leaders
-from titlemart.llm.workers import ship_package
+from titlemart.llm.workers import prepare_workers
 from titlemart.operators.ranking import top_rows
 from titlemart.storage.scratch import materialize
 
@@ -52,7 +52,7 @@ def top_inner_products(
     """
     if min(k, shard_rows, block_queries, lane_trees) < 1:
         raise ValueError("k and the sizes must be positive.")
-    ship_package(candidates.sparkSession)
+    prepare_workers(candidates.sparkSession)
     candidates, n_candidates, width, largest = _usable(candidates)
     queries, n_queries, _, largest_in_query = _usable(queries)
     if largest * largest_in_query * width >= 2**62:

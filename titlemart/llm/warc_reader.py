@@ -22,7 +22,7 @@ from titlemart.llm.warc_format import (
     sha1_base32,
     split_http,
 )
-from titlemart.llm.workers import ship_package
+from titlemart.llm.workers import prepare_workers
 from titlemart.operators.joins import lookup
 from titlemart.storage.scratch import materialize
 
@@ -59,7 +59,7 @@ def read_records(spark: SparkSession, folder: str, with_payloads: bool = True) -
     without an id is named by its place. A task holds one compressed file, of at most 2 GB, and a
     few megabytes of records. A damaged file fails the job with its name.
     """
-    ship_package(spark)
+    prepare_workers(spark)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

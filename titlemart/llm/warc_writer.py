@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from titlemart.functions.base import named
 from titlemart.llm.frames import attach, text_or_empty
 from titlemart.llm.warc_format import format_fields, format_record, sha1_base32
-from titlemart.llm.workers import ship_package, slices
+from titlemart.llm.workers import prepare_workers, slices
 from titlemart.storage.files import join_path, list_names, move
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -46,7 +46,7 @@ def write_archives(
     are percent-encoded. Repeated rows repeat their record ids. Other columns are ignored.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     stamp = (date or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,11 +18,23 @@ from titlemart.storage.files import join_path, locate
 from titlemart.storage.scratch import shared_folder
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _supplied_applications: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the workers this package, and bound their batches unless the session already does.
+
+    By default Spark sends 10,000 rows at a time, and holds such a batch of whole texts several
+    times over outside the heap. It reads the setting when a query runs, so the setting stays.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, unless it already came to them as an archive."""
     context = spark.sparkContext
     package = Path(__file__).resolve().parents[1]
@@ -63,7 +75,7 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Apply ``function`` to non-null text or bytes. A slice's results leave the worker at once."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
