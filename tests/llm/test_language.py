@@ -36,9 +36,8 @@ def model(spark):
 def test_backpropagation_agrees_with_finite_differences():
     random = np.random.default_rng(1)
     network = Network(*(array.astype(float) for array in Network.initial(3, 2, random)))
-    windows, labels = np.array(
-        [[1, 2, 0], [2, 2, PAD], [0, 1, PAD], [1, PAD, PAD]]
-    ), np.array([0, 1, 1])
+    windows = np.array([[1, 2, 0], [2, 2, PAD], [0, 1, PAD], [1, PAD, PAD]])
+    labels = np.array([0, 1, 1])
     loss, gradient = network.loss_and_gradient(windows, labels)
     for name, slopes in gradient._asdict().items():
         step = random.normal(size=slopes.shape)

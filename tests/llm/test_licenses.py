@@ -60,9 +60,8 @@ def test_an_edited_notice_is_one_span_across_neighbouring_diagonals(spark):
 def test_notices_and_versions_add_labels_to_the_base_ones(spark):
     (mit,) = [notice.text for notice in NOTICES if notice.label == "mit"]
     texts = [mit.replace("any person", "anybody"), "Under CC BY-NC 4.0.", "Nothing to see."]
-    reworded, variant, clean = scan_licenses(
-        documents(spark, enumerate(texts))
-    ).sort("doc_id").collect()
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    reworded, variant, clean = scanned.sort("doc_id").collect()
     assert (reworded.base_labels, reworded.labels, 0.9 < reworded.score < 1) == ("", "mit", True)
     assert (variant.base_labels, variant.labels, variant.score) == ("cc-by", "cc-by,cc-by-nc", 1.0)
     assert (clean.labels, clean.score) == ("", 0.0)

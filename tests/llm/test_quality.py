@@ -35,9 +35,8 @@ def signals(text: str | None) -> tuple:
     repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(5)}
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     symbols = sum(map(text.count, "#*$%&|<>"))
-    return len(words), len(
-        "".join(words)
-    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    duplicate_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicate_lines, len(repeated), failed
 
 
 def exact_cdf(failures: int, trials: int, rate: Fraction) -> float:

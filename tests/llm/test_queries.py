@@ -58,9 +58,8 @@ def test_every_page_is_read_back_from_its_archive(spark, small_dir):
 
 def test_quality_rules_keep_good_documents_and_reject_bad_ones(spark, large_dir):
     labels = read_corpus_table(spark, large_dir, "labels")
-    verdicts = queries.quality_verdicts(spark, large_dir).where(
-        "not base_failed"
-    ).join(labels, "doc_id")
+    judged = queries.quality_verdicts(spark, large_dir)
+    verdicts = judged.where("not base_failed").join(labels, "doc_id")
     assert share(verdicts.where("quality = 1"), "kept") >= 0.99
     assert share(verdicts.where("quality = 0"), "kept") <= 0.1
 

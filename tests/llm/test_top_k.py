@@ -71,9 +71,8 @@ def test_shards_blocks_and_lanes_give_the_exact_ranking(spark):
 def test_few_candidates_give_short_rankings(spark):
     two, none = vectors(spark, [(0, [1]), (1, [-2])]), vectors(spark, [])
     assert sorted(top_inner_products(two, two, 5).collect()) == [(0, 1, 1, -2), (1, 1, 0, -2)]
-    assert top_inner_products(
-        two, none, 5
-    ).collect() == top_inner_products(none, two, 5).collect() == []
+    assert top_inner_products(two, none, 5).collect() == []
+    assert top_inner_products(none, two, 5).collect() == []
     with pytest.raises(OverflowError):
         top_inner_products(two, vectors(spark, [(2, [2**62])]), 5)
 

@@ -68,7 +68,6 @@ def test_overlapping_terms_are_found_as_by_a_pattern_each():
 def test_tied_rules_block_and_nothing_needs_to_be_given(spark):
     tied = [SiteRule("allow", "a.test", "/"), SiteRule("block", "a.test", "/")]
     urls = pages(spark, ["http://a.test/", "http://casino.test/"]).coalesce(1)
-    assert [
-        row.verdict for row in judge_urls(urls, tied, Vocabulary((), {})).collect()
-    ] == ["block", "allow"]
+    by_rules_alone = judge_urls(urls, tied, Vocabulary((), {}))
+    assert [row.verdict for row in by_rules_alone.collect()] == ["block", "allow"]
     assert judge_urls(pages(spark, [])).collect() == []

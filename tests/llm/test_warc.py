@@ -30,9 +30,8 @@ def test_pages_come_back_byte_for_byte_with_their_request_and_metadata(spark, tm
     write_archives(pages(spark, rows), f"{tmp_path}/out")
 
     files = sorted(tmp_path.glob("out/*.warc.gz"))
-    assert b"".join(
-        gzip.decompress(file.read_bytes()) for file in files
-    ).startswith(b"WARC/1.1\r\n")
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in files)
+    assert content.startswith(b"WARC/1.1\r\n")
     captures = assemble_captures(read_records(spark, f"{tmp_path}/out"))
     found = captures.selectExpr(
         "metadata.fields[0].value", "request.http_head", "response.payload", "n_records"
