@@ -11,6 +11,8 @@ from tests.comparing import assert_matches_sql
 from tests.odd_rows import UNREADABLE, odd_tables
 from tests.tables import write_file
 from titlemart.expected_sql import expected_sql
+from titlemart.operators.sets import literal_rows
+from titlemart.storage.scratch import materialize
 from titlemart.storage.warehouse import StoredTable, Warehouse
 from titlemart.streaming import chart_feed, crawl_feed
 from titlemart.streaming.runner import catch_up
@@ -90,3 +92,19 @@ def test_the_stored_files_that_a_batch_opens_do_not_grow(spark, tmp_path, monkey
     monkeypatch.setattr(chart_feed, "catch_up", counting_catch_up)
     assert job(spark, str(tmp_path), tmp_path / "output", files_per_batch=1).count() == len(years)
     assert max(opened, default=0) <= 1
+
+
+def test_only_the_sightings_of_arriving_titles_are_regrouped(spark, tmp_path):
+    def seen(month: int, *titles: str):
+        rows = literal_rows(spark, zip(titles), "title_key string")
+        return rows.selectExpr("*", "1L as app_id", f"timestamp_ntz'2024-{month}-1' as seen_at")
+
+    sightings = Warehouse(spark, tmp_path)[crawl_feed.TITLE_SIGHTINGS]
+    sightings.merge(seen(1, "moss", "fern"))
+    arrived = materialize(seen(2, "moss"), "sightings")
+    sightings.merge(arrived)
+
+    touched = crawl_feed.sightings_of(sightings, arrived)
+    assert touched.collect() == [("moss", 1, datetime(2024, 1, 1))]
+    plan = touched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("min(seen_at") < plan.index("Join LeftSemi")

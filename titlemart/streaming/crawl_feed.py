@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.base import named
 from titlemart.functions.text import has_title_key, title_key
-from titlemart.operators.joins import lookup, with_parent
+from titlemart.operators.joins import lookup
 from titlemart.operators.sets import union_all
 from titlemart.plans.documents.collection import STORE_COLUMNS, store_documents
 from titlemart.plans.staging.typed_rows import typed_listings
@@ -15,7 +15,7 @@ from titlemart.session import concurrently
 from titlemart.sources.crawls import CRAWL_ORDER, listings, unreadable_dumps
 from titlemart.sources.tables import SCHEMAS, stream_table
 from titlemart.storage.scratch import materialized
-from titlemart.storage.warehouse import TableSpec, Warehouse
+from titlemart.storage.warehouse import StoredTable, TableSpec, Warehouse
 from titlemart.streaming.runner import catch_up
 
 # Every batch reads the sightings, so their merges are applied after this many.
@@ -106,7 +106,7 @@ def stream_title_matches(
     def apply_batch(rows: DataFrame, batch: int) -> None:
         with materialized(_earliest_sightings(rows), "sightings") as arrived:
             sightings.merge(arrived, batch)
-            touched = with_parent(sightings.read(), arrived, ["title_key"])
+            touched = sightings_of(sightings, arrived)
             warehouse[TITLE_MATCHES].merge(_new_matches(touched, arrived), batch)
         if (batch + 1) % BATCHES_PER_COMPACTION == 0:
             sightings.compact()
@@ -124,6 +124,15 @@ def stream_title_matches(
     return warehouse[TITLE_MATCHES].read()
 
 
+def sightings_of(sightings: StoredTable, titles: DataFrame) -> DataFrame:
+    """The earliest stored sightings of the given titles.
+
+    Where the titles are few enough to broadcast, Spark moves this semi join down to the scans, so
+    the sightings of all other titles are never shuffled.
+    """
+    return lookup(sightings.read(), titles.select("title_key").distinct(), "title_key", "left_semi")
+
+
 def _new_matches(sightings: DataFrame, arrived: DataFrame) -> DataFrame:
     """The matches in which the earliest sighting of at least one side has just arrived."""
 
