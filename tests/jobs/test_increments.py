@@ -118,16 +118,14 @@ def test_an_upsert_replaces_store_fields_and_keeps_timelines_and_reviews(
 
 def test_a_refresh_adds_resent_lines_once_and_writes_only_what_changes(spark, warehouse, grown_dir):
     (changed,) = timeline_refresh(spark, grown_dir, warehouse.folder).collect()
-    assert (
-        changed.added, [entry.hours_watched for entry in changed.timeline]
-    ) == (3, [99, 10, 10, 20])
+    assert changed.added == 3
+    assert [entry.hours_watched for entry in changed.timeline] == [99, 10, 10, 20]
     assert timeline_refresh(spark, grown_dir, warehouse.folder).isEmpty()
 
     documents = warehouse[GAME_DOCUMENTS].read()
     assert documents.count() == 299
-    assert documents.where("app_id = 1").select(
-        "reviews.meta_score", "timeline_length"
-    ).collect() == [([80], 4)]
+    embedded = documents.where("app_id = 1").select("reviews.meta_score", "timeline_length")
+    assert embedded.collect() == [([80], 4)]
     assert spark.read.parquet(warehouse.path("game_documents", "_changes", "*")).count() == 1
 
 

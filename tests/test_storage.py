@@ -66,9 +66,8 @@ def test_an_update_of_one_percent_writes_a_small_fraction_of_the_table(spark, wa
     before = stored_bytes()
     warehouse[PLAIN].merge(rows.where("id % 100 = 0").selectExpr("id", "year", "1000 as units"))
     assert stored_bytes() < 1.03 * before
-    assert warehouse[PLAIN].read().selectExpr(
-        "count(*)", "count_if(units = 1000)"
-    ).first() == (200_000, 2000)
+    counts = warehouse[PLAIN].read().selectExpr("count(*)", "count_if(units = 1000)")
+    assert counts.first() == (200_000, 2000)
 
 
 def test_reading_around_rows_opens_only_their_partitions(warehouse, sales):
