@@ -10,7 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemart.operators.sets import literal_rows
-from titlemart.sources.tables import SCHEMAS
 
 
 def evaluate(spark: SparkSession, function: Callable, values: Sequence, data_type: str = "string"):
@@ -23,11 +22,9 @@ def sql_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables in a folder."""
     connection = duckdb.connect()
     try:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
     finally:
