@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -71,3 +72,13 @@ def test_an_empty_table_gives_no_rows_and_a_template_needs_words(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="words"):
         scan_licenses(documents(spark, []), [Template("none", "...")])
+
+
+def test_a_row_with_very_many_copies_keeps_them_all_in_one_scan(spark, tmp_path):
+    rows = spark.range(25_001).selectExpr("least(id, 1) as doc_id", "'MIT License' as text")
+    rows.write.parquet(f"{tmp_path}/docs")
+    scanned = scan_licenses(spark.read.parquet(f"{tmp_path}/docs"))
+    found = Counter((row.doc_id, row.n_base, row.labels) for row in scanned.collect())
+    assert found == {(0, 1, "mit"): 1, (1, 1, "mit"): 25_000}
+    final_plan, _ = scanned._jdf.queryExecution().executedPlan().toString().split("Initial Plan")
+    assert final_plan.count("FileScan") == 1

@@ -54,7 +54,7 @@ def test_equal_payloads_revisit_the_page_with_the_largest_id(spark, tmp_path, co
         return page_id, len(payload.encode()), sha1_base32(payload.encode()), kind, refers_to
 
     records = read_records(spark, f"{tmp_path}/out", with_payloads=False)
-    expected = [page(n, "same", 10) for n in (1, 9, None)]
+    expected = [page(n, "same", 10) for n in (1, 1, 9, None)]
     expected += [page(10, "same"), page(20, ""), page(21, ""), page(22, "é")]
     assert_same_rows(archived_pages(assemble_captures(records)).collect(), expected)
     assert sha1_base32(b"") == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"

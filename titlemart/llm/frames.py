@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.operators.joins import lookup
+from titlemart.operators.spreading import spread
 from titlemart.storage.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.titlemart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
+COPIES_PER_RUN = 10_000
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -49,6 +51,20 @@ def deal_stored(hands: int) -> Column:
     return F.pmod(first + F.col("_metadata.row_index"), hands)
 
 
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row, without its column ``count``, that many times; the count is at least 1.
+
+    A row with many copies is cut into runs that different tasks unpack. The rows are read twice.
+    """
+    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(COPIES_PER_RUN))
+    start = spare_name(rows, "start")
+    runs = rows.where(F.col(count) > COPIES_PER_RUN).withColumn(start, F.explode(starts))
+    in_run = F.least(F.col(count) - F.col(start), F.lit(COPIES_PER_RUN))
+    runs = spread(runs, *runs.columns).withColumn(count, in_run).drop(start)
+    runs = runs.union(rows.where(F.col(count) <= COPIES_PER_RUN))
+    return runs.withColumn(count, F.explode(F.sequence(F.lit(1), count))).drop(count)
+
+
 def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a narrow table to rows that are costly to move, such as whole texts.
 

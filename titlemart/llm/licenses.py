@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from titlemart.functions.base import named
-from titlemart.llm.frames import ascii_lower, text_or_empty
+from titlemart.llm.frames import ascii_lower, repeat_rows, text_or_empty
 from titlemart.llm.license_templates import DEFAULT_TEMPLATES, Template
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -55,8 +55,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPL
         copies=F.max(F.when(F.col("template").isNull(), F.col("hits"))),
     )
     scanned = _matches(docs, templates).groupBy(*_DOCUMENT).agg(*findings)
-    per_row = scanned.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return per_row.drop("text_hash", "copies")
+    return repeat_rows(scanned.drop("text_hash"), "copies")
 
 
 def license_spans(docs: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPLATES) -> DataFrame:

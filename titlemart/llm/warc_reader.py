@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from titlemart.functions.base import named
+from titlemart.llm.frames import repeat_rows
 from titlemart.llm.warc_format import (
     DamagedArchiveError,
     Fields,
@@ -105,7 +106,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     ``response`` is the content record, so it may be a revisit. A record that is missing is null.
     Where a capture has several records of a kind, or copies, the first in file order is nested;
-    ``n_records`` counts them all and ``link_records`` lists them. Other columns are ignored.
+    ``n_records`` counts them all, ``n_copies`` those of the content, and ``link_records`` lists
+    them. Other columns are ignored.
     """
     record = F.struct(*_RECORDS.names)
 
@@ -118,6 +120,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         response=first(*CONTENT_TYPES),
         metadata=first("metadata"),
         n_records=F.count("*"),
+        n_copies=F.count_if(F.col("record_type").isin(*CONTENT_TYPES)),
     )
     in_transaction = F.col("record_type").isin("request", "metadata", *CONTENT_TYPES)
     linked = link_records(records.select(*_RECORDS.names).where(in_transaction))
@@ -125,10 +128,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def archived_pages(captures: DataFrame) -> DataFrame:
-    """Per capture with content: ``page_id``, its payload's size and digest, and ``record_type``.
+    """Per content record: ``page_id``, its payload's size and digest, and ``record_type``.
 
     A revisit shows the payload of the response that it refers to, and that response's page in
-    ``refers_to``. All three are null if the response is not among the captures.
+    ``refers_to``. All three are null if the response is not among the captures. A page that was
+    archived several times comes back as often.
     """
     noted = "get(filter(metadata.fields, field -> field.name = 'page-id'), 0).value"
     pages = captures.where("response is not null").selectExpr(
@@ -138,6 +142,7 @@ def archived_pages(captures: DataFrame) -> DataFrame:
         "response.payload_digest",
         "response.record_type",
         "response.refers_to as original",
+        "n_copies",
     )
     pages = materialize(pages, "archived-pages")
     responses = pages.where("record_type != 'revisit'")
@@ -146,7 +151,8 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     )
     revisits = pages.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     resolved = lookup(revisits, originals, "original", "left")
-    return responses.unionByName(resolved, allowMissingColumns=True).drop("capture_id", "original")
+    both = responses.unionByName(resolved, allowMissingColumns=True)
+    return repeat_rows(both.drop("capture_id", "original"), "n_copies")
 
 
 def _record_batches(file: str, archive: bytes, with_payloads: bool) -> Iterator[pa.RecordBatch]:
