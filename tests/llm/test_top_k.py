@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, evaluate
 from tests.llm.corpus import with_clashing_columns
 from titlemart.llm.kd_tree import KdTree, Leaders
-from titlemart.llm.top_k import quantize, top_inner_products
+from titlemart.llm.top_k import QUERIES_PER_PASS, quantize, top_inner_products
 from titlemart.operators.sets import literal_rows
 
 
@@ -68,6 +68,13 @@ def test_shards_blocks_and_lanes_give_the_exact_ranking(spark):
     )
 
 
+def test_a_block_of_several_passes_gives_the_exact_ranking(spark):
+    points = np.random.default_rng(4).integers(-9, 10, (2 * QUERIES_PER_PASS + 1, 3))
+    rows = list(enumerate(points.tolist()))
+    found = top_inner_products(vectors(spark, rows), vectors(spark, rows[:60]), 2, shard_rows=3)
+    assert_same_rows(found.collect(), by_all_pairs(rows, rows[:60], 2))
+
+
 def test_few_candidates_give_short_rankings(spark):
     two, none = vectors(spark, [(0, [1]), (1, [-2])]), vectors(spark, [])
     assert sorted(top_inner_products(two, two, 5).collect()) == [(0, 1, 1, -2), (1, 1, 0, -2)]

@@ -7,6 +7,7 @@ more than its best corner, so a box whose corner falls short of the k-th score i
 from __future__ import annotations
 
 import io
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,13 @@ class Leaders:
         self.scores = np.full((len(query_ids), k), NO_SCORE)
         self.ids = np.zeros((len(query_ids), k), np.int64)
 
+    def __getitem__(self, queries: slice) -> Leaders:
+        """A view of some queries' leaders; what it is offered improves these too."""
+        view = copy(self)
+        view.query_ids = self.query_ids[queries]
+        view.scores, view.ids = self.scores[queries], self.ids[queries]
+        return view
+
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Consider a row of candidates for each of the queries, except for a query's own id."""
         scores[ids == self.query_ids[queries, None]] = NO_SCORE

@@ -3,6 +3,8 @@
 Candidates are dealt to shards, and each shard's tree is built once. Queries are dealt to blocks. A
 task takes one block through a lane of several trees and carries each query's k-th score from tree
 to tree, so later trees are pruned from their root. Only ``k`` rows per query leave a task.
+
+Every tree is shuffled once per block, so blocks are large, and are searched in small passes.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from titlemart.llm.workers import prepare_workers
 from titlemart.operators.ranking import top_rows
 from titlemart.storage.scratch import materialize
 
+BLOCK_COMPONENTS = 1 << 21
+QUERIES_PER_PASS = 2048
+
 
 def quantize(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` of each component; null if one is null, not finite or beyond 64 bits."""
@@ -39,7 +44,7 @@ def top_inner_products(
     candidates: DataFrame,
     k: int,
     shard_rows: int = 8192,
-    block_queries: int = 2048,
+    block_queries: int | None = None,
     lane_trees: int = 16,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -48,9 +53,10 @@ def top_inner_products(
     A query never finds its own id, and ties go to the smaller id. Rows with a null id, vector or
     component take no part, and a shorter vector counts as padded with zeros. Every row is used, so
     a repeated candidate may be found twice, and queries that share an id share one ranking.
-    Raises ``OverflowError`` if scores might not fit 64 bits.
+    Raises ``OverflowError`` if scores might not fit 64 bits. By default a block holds as many
+    queries as fill 16 MB.
     """
-    if min(k, shard_rows, block_queries, lane_trees) < 1:
+    if min(k, shard_rows, lane_trees) < 1 or (block_queries is not None and block_queries < 1):
         raise ValueError("k and the sizes must be positive.")
     prepare_workers(candidates.sparkSession)
     candidates, n_candidates, width, largest = _usable(candidates)
@@ -58,6 +64,7 @@ def top_inner_products(
     if largest * largest_in_query * width >= 2**62:
         raise OverflowError("The components are too large for 64-bit inner products.")
     shards = max(1, ceil(n_candidates / shard_rows))
+    block_queries = block_queries or ceil(BLOCK_COMPONENTS / width)
     blocks = max(1, ceil(n_queries / block_queries))
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     lanes = min(shards, max(ceil(shards / lane_trees), cores // blocks))
@@ -68,8 +75,11 @@ def top_inner_products(
 
     def search(block: pa.Table, lane: pa.Table) -> pa.Table:
         leaders, vectors = Leaders(block["vec_id"].to_numpy(), k), _matrix(block["vector"], width)
-        for stored in lane["tree"] if len(block) else ():
-            KdTree.from_bytes(stored.as_py()).search(vectors, leaders)
+        passes = [slice(at, at + QUERIES_PER_PASS) for at in range(0, len(block), QUERIES_PER_PASS)]
+        for stored in lane["tree"]:
+            tree = KdTree.from_bytes(stored.as_py())
+            for part in passes:
+                tree.search(vectors[part], leaders[part])
         found = np.nonzero(leaders.scores > NO_SCORE)
         columns = [leaders.query_ids[found[0]], leaders.ids[found], leaders.scores[found]]
         return pa.table(columns, ["query_id", "vec_id", "score"])
