@@ -4,17 +4,17 @@ import zlib
 from hashlib import sha256
 from pathlib import Path
 
-import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from titlemart.expected_sql import expected_sql
+from titlemart.expected_sql import expected_sql, has_expected_sql
 from titlemart.llm import queries
 from titlemart.llm.queries import read_corpus_table
 from titlemart.llm.tokenizing import ID_TYPE, tokenizer_path
@@ -32,13 +32,34 @@ def share(rows, condition: str) -> float:
     return rows.select(F.avg(F.expr(condition).cast("int"))).first()[0]
 
 
-def test_nearest_embeddings_are_those_of_the_sql(spark, small_dir):
-    with duckdb.connect() as database:
-        database.execute(
-            f"CREATE VIEW embeddings AS FROM read_parquet('{small_dir}/embeddings.parquet')"
-        )
-        expected = database.execute(expected_sql(queries.nearest_embeddings)).fetchall()
-    assert_same_rows(queries.nearest_embeddings(spark, small_dir).collect(), expected)
+@pytest.fixture(scope="module")
+def odd_corpus_dir(tmp_path_factory) -> str:
+    """Made-up tables with nulls, ties, repeated rows and repeated ids."""
+    texts = [*ODD_TEXTS, "CC BY cc-by MIT\nlicense", "a b c d e\n" * 9, "# Apache License 2.0 | <é>"]
+    urls = [None, "", "com/", "x://COM", "http://a.Example.com/en/?x", "a://www.example.com/en/#"]
+    urls += ["http://notexample.com/en/", "http://net/es/://com/", "://É.net/fr/", "a://b.net:1/es/"]
+    vectors = [None, [1.0, None], [float("nan"), 0.0], [0.0, float("inf")], [-0.001, 0.5]]
+    vectors += [[0.5, 0.5]] * 7
+    docs = [(n, text, None) for n, text in [*enumerate(texts), (8, texts[8]), (8, "x"), (None, "y")]]
+    pages = [(n, url, texts[n % 4]) for n, url in enumerate(urls)]
+    pages += [pages[0], pages[-1], (9, "http://other.test/", ""), (None, "http://com/", "one")]
+    tables = {
+        "documents": (("doc_id", "text", "lang"), docs),
+        "labels": (("doc_id", "quality"), [(8, 1), (8, 0), (None, 1), (9, None)]),
+        "pages": (("page_id", "url", "html"), pages),
+        "embeddings": (("vec_id", "embedding"), [(25 * n, x) for n, x in enumerate(vectors)]),
+    }
+    folder = tmp_path_factory.mktemp("odd-corpus")
+    for name, (columns, rows) in tables.items():
+        parquet.write_table(pa.table(dict(zip(columns, zip(*rows)))), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_corpus_dir"])
+@pytest.mark.parametrize("query", list(filter(has_expected_sql, queries.QUERIES)))
+def test_a_query_has_the_rows_of_its_sql(spark, request, query, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, data_dir), expected_sql(query), data_dir)
 
 
 def test_token_digests_are_those_of_the_library(spark, small_dir):

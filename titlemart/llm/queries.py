@@ -115,6 +115,20 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_and_decode(docs, tokenizer).select("doc_id", "n_tokens", *digests)
 
 
+QUERIES = (
+    document_licenses,
+    packed_sequences,
+    quality_verdicts,
+    near_duplicate_classes,
+    toxicity_scores,
+    url_verdicts,
+    document_languages,
+    archive_round_trip,
+    nearest_embeddings,
+    token_round_trip,
+)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces of the documents, with a checksum in place of their ids."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER)
