@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlemart.llm.cli import run_alone
 from titlemart.llm.near_duplicates import drop_near_duplicates
 from titlemart.llm.quality import drop_low_quality
 from titlemart.llm.queries import TOXIC_SCORE, packing_plan, read_corpus_table, toxicity_model
@@ -66,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    run_alone(run)
