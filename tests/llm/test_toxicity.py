@@ -49,6 +49,14 @@ def test_odd_rows_get_scores_and_keep_their_columns(spark, model):
     assert drop_toxic(docs, model, 0.3).collect() == [(*row, "extra", "extra") for row in rows[:-2]]
 
 
+def test_an_insult_seen_only_beside_a_commoner_one_counts_alone_too(spark):
+    insults = {0: " zorx", 5: " zorx quuz"}
+    rows = [(n, comment(n, False) + insults.get(n % 10, "")) for n in range(600)]
+    fitted = fit_toxicity(documents(spark, rows), ids(spark, range(0, 600, 5)), prior=0.2)
+    new = documents(spark, [(n, comment(700, False) + " quuz" * n) for n in (0, 3)])
+    assert [row.doc_id for row in drop_toxic(new, fitted, 0.3).collect()] == [0]
+
+
 def test_without_confirmed_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "zorx")])
     assert score_toxicity(docs, fit_toxicity(docs, ids(spark, []), 0.2)).first().score == 0

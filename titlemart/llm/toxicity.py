@@ -32,6 +32,9 @@ MIN_CONFIRMED_PER_FEATURE = 2
 STEPS, LEARNING_RATE = 400, 0.3
 # The L1 penalty, which falls with the root of the number of confirmed examples.
 WEIGHT_PENALTY = 0.008
+# The share of the evidence that each step hides. Toxic words come together, and without this the
+# first ones learned explain the examples and leave the others almost no weight.
+DROPOUT = 0.5
 _FILTER_BITS = 20
 
 
@@ -116,10 +119,12 @@ def _minimize_risk(examples: pa.Table, n_features: int, prior: float) -> tuple[n
 
     weights, bias = np.zeros(n_features), np.zeros(1)
     optimizer, penalty = Adam([weights, bias]), prior * WEIGHT_PENALTY / confirmed.sum() ** 0.5
+    random = np.random.default_rng(0)
     for step in range(STEPS):
-        margins = np.bincount(example, weights[feature] * value, len(examples)) + bias
+        shown = value * (random.random(len(value), np.float32) >= DROPOUT) / (1 - DROPOUT)
+        margins = np.bincount(example, weights[feature] * shown, len(examples)) + bias
         _, slopes = non_negative_risk(margins, confirmed, unlabelled, prior)
-        gradient = np.bincount(feature, slopes[example] * value, n_features)
+        gradient = np.bincount(feature, slopes[example] * shown, n_features)
         rate = LEARNING_RATE * (1 - step / STEPS)
         optimizer.step([gradient + penalty, slopes.sum(keepdims=True)], rate)
         np.maximum(weights, 0, out=weights)
