@@ -12,7 +12,7 @@ from titlemart.functions.base import named, or_zero
 from titlemart.functions.dates import is_before
 from titlemart.model import Model
 from titlemart.model.names import NAME_LISTS, distinct_names
-from titlemart.model.viewing import chart_entries
+from titlemart.model.viewing import PERIOD, chart_entries
 from titlemart.operators.dedup import first_wins
 from titlemart.operators.merge import not_yet_stored
 from titlemart.operators.sets import labelled_union
@@ -43,13 +43,15 @@ DELIVERED_ROWS = {
 def append_facts(mart: GrowingMart, monthly_stats: DataFrame) -> DataFrame:
     """Add the facts of newly received rows for games and months not stored yet; return them.
 
-    Only the stored years that the rows fall into are read.
+    Only the stored years that the rows fall into are read, and only their months are compared.
     """
     table = mart.warehouse[VIEWING_MONTH]
     arrived = mart.facts_of(chart_entries(monthly_stats)).select(*VIEWING_MONTH.schema.names)
     arrived = materialize(arrived, "arrived-facts")
-    free = not_yet_stored(arrived, table.read_around(arrived), VIEWING_MONTH.key)
-    added = materialize(free, "new-facts")
+    # Periods lie in the years 2000 to 2100, so there are at most 1,212 to broadcast.
+    months = F.broadcast(arrived.select(*PERIOD).distinct())
+    rivals = table.read_around(arrived).join(months, list(PERIOD), "left_semi")
+    added = materialize(not_yet_stored(arrived, rivals, VIEWING_MONTH.key), "new-facts")
     table.append(added)
     return added
 
