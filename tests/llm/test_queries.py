@@ -35,12 +35,15 @@ def share(rows, condition: str) -> float:
 @pytest.fixture(scope="module")
 def odd_corpus_dir(tmp_path_factory) -> str:
     """Made-up tables with nulls, ties, repeated rows and repeated ids."""
-    texts = [*ODD_TEXTS, "CC BY cc-by MIT\nlicense", "a b c d e\n" * 9, "# Apache License 2.0 | <é>"]
+    texts = [*ODD_TEXTS, "CC BY cc-by MIT\nlicense", "a b c d e\n" * 9]
+    texts += ["# Apache License 2.0 | <é>"]
     urls = [None, "", "com/", "x://COM", "http://a.Example.com/en/?x", "a://www.example.com/en/#"]
-    urls += ["http://notexample.com/en/", "http://net/es/://com/", "://É.net/fr/", "a://b.net:1/es/"]
+    urls += ["http://notexample.com/en/", "http://net/es/://com/"]
+    urls += ["://É.net/fr/", "a://b.net:1/es/"]
     vectors = [None, [1.0, None], [float("nan"), 0.0], [0.0, float("inf")], [-0.001, 0.5]]
     vectors += [[0.5, 0.5]] * 7
-    docs = [(n, text, None) for n, text in [*enumerate(texts), (8, texts[8]), (8, "x"), (None, "y")]]
+    docs = [(n, text, None) for n, text in enumerate(texts)]
+    docs += [docs[8], (8, "x", None), (None, "y", None)]
     pages = [(n, url, texts[n % 4]) for n, url in enumerate(urls)]
     pages += [pages[0], pages[-1], (9, "http://other.test/", ""), (None, "http://com/", "one")]
     tables = {
