@@ -8,10 +8,12 @@ from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from titlemart.sources.crawl_files import read_crawl_files
+from titlemart.sources.crawl_files import _fragments, read_crawl_files
 from titlemart.sources.csv_files import read_csv_files
+from titlemart.sources.file_pieces import read_pieces
 from titlemart.sources.raw_files import import_files
 from titlemart.sources.tables import MissingInputError, read_table
 
@@ -143,3 +145,18 @@ def test_a_crawl_file_is_one_dump_of_its_last_listings_at_any_size(
         [(row.dump_id, row.body and json.dumps(json.loads(row.body))) for row in dumps], expected
     )
     assert {row.fetched_at for row in dumps} == {arrival}
+
+
+def test_the_fragments_of_one_crawl_file_reach_many_tasks(spark, configure, tmp_path):
+    configure(TINY_SPLITS)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    listings = {number: {"name": f"Game {number}"} for number in range(1000)}
+    (tmp_path / "crawl.json").write_text(json.dumps(listings))
+
+    fragments = _fragments(read_pieces(spark, str(tmp_path), "*.json", "}"), 5)
+
+    tasks = fragments.groupBy(F.spark_partition_id()).agg(F.expr("sum(regexp_count(body, 'Game'))"))
+    games = [count for _, count in tasks.collect()]
+    assert sum(games) == len(listings)
+    assert max(games) < len(listings) / 2

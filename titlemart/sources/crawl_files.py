@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from titlemart.functions.base import named
 from titlemart.functions.csv_records import without_byte_order_mark
 from titlemart.functions.json_values import is_object, untag_values
 from titlemart.operators.dedup import last_wins
@@ -12,7 +13,13 @@ from titlemart.operators.joins import lookup
 from titlemart.operators.ranking import running_sum
 from titlemart.operators.sets import union_all
 from titlemart.sources.crawls import each_listing
-from titlemart.sources.file_pieces import FILE_NAME, MODIFIED_AT, numbered, read_pieces
+from titlemart.sources.file_pieces import (
+    FILE_NAME,
+    IN_FILE_ORDER,
+    MODIFIED_AT,
+    numbered,
+    read_pieces,
+)
 from titlemart.storage.scratch import materialize
 
 # A larger file is parsed in fragments by many tasks. The rows are the same either way.
@@ -58,46 +65,61 @@ def read_crawl_files(
 def _fragments(pieces: DataFrame, games_per_fragment: int) -> DataFrame:
     """Regroup the pieces between closing braces into small objects of whole members.
 
+    All fragments of a file are valid objects exactly if the file is. The text is never shuffled by
+    file or by split, since one task would then hold all of it.
+    """
+    pieces = numbered(pieces)
+    places = materialize(_places(pieces, games_per_fragment), "json-places")
+    texts = pieces.withColumn("text", F.expr("if(unterminated, value, concat(value, '}'))"))
+    # A later fragment starts with a comma, so a member that is no listing goes before it.
+    body = """concat(
+        if(fragment = 0, '', '{"": {}'),
+        array_join(sort_array(collect_list(struct(number, text))).text, ''),
+        if(bool_or(is_last), '', '}')
+    ) as body"""
+    fragments = texts.join(places, "number").groupBy("file_name", "fragment").agg(F.expr(body))
+    return materialize(fragments, "json-fragments")
+
+
+def _places(pieces: DataFrame, games_per_fragment: int) -> DataFrame:
+    """For each piece's ``number``, the ``fragment`` of its file that it belongs to.
+
     A running count of quotes tells which pieces start inside a string. With that, a running
     count of brackets gives the depth, and a file is cut only where the depth is back at one.
     """
 
     def with_sum_before(rows: DataFrame, amount: str) -> DataFrame:
         counted = rows.withColumn("amount", F.expr(amount))
-        return running_sum(counted, ["file_name"], "split", "position", "amount")
-
-    signs = F.regexp_replace("value", r'\\.|[^"{\[\]\\]+', "")
-    rows = numbered(pieces.withColumn("signs", signs)).selectExpr(
-        "file_name",
-        "split",
-        "position",
-        "if(unterminated, value, concat(value, '}')) as text",
-        "if(unterminated, signs, concat(signs, '}')) as signs",
-    )
-    rows = with_sum_before(rows, "regexp_count(signs, '\"')")
+        return running_sum(counted, *IN_FILE_ORDER, "amount")
 
-    reopened = F.expr("if(sum_before % 2 = 1, concat('\"', signs), signs)")
+    rows = with_sum_before(materialize(_sign_counts(pieces), "json-signs"), "quotes")
     rows = rows.withColumns(
         {
-            "brackets": F.regexp_replace(reopened, '"[^"]*+"?', ""),
             "ends_in_string": F.expr("(sum_before + amount) % 2 = 1"),
             "balanced": F.expr("sum_of_all % 2 = 0"),
         }
     )
-    rows = with_sum_before(rows, "length(brackets) - 2 * length(translate(brackets, '{[', ''))")
+    rows = with_sum_before(rows, "if(sum_before % 2 = 1, rise_from_string, rise)")
     rows = rows.withColumn("balanced", F.expr("balanced and sum_of_all = 0"))
     rows = with_sum_before(rows, "int(sum_before + amount = 1 and not ends_in_string)")
 
     # A damaged file may never come back to that depth, so it is cut anywhere.
-    fragment = F.expr(f"if(balanced, sum_before, position) div {games_per_fragment} as fragment")
-    joined = F.expr("array_join(sort_array(collect_list(struct(position, text))).text, '') as text")
-    fragments = rows.groupBy("file_name", fragment).agg(joined)
-    return _as_objects(materialize(fragments, "json-fragments"))
+    fragment = f"if(balanced, sum_before, position) div {games_per_fragment} as fragment"
+    return rows.selectExpr("number", fragment)
 
 
-def _as_objects(fragments: DataFrame) -> DataFrame:
-    """Open and close a file's fragments. All of them are valid objects exactly if the file is."""
-    ends = fragments.groupBy("file_name").agg(F.max("fragment").alias("last"))
-    # A later fragment starts with a comma, so a member that is no listing goes before it.
-    body = """concat(if(fragment = 0, '', '{"": {}'), text, if(fragment = last, '', '}'))"""
-    return lookup(fragments, ends, "file_name").selectExpr("file_name", "fragment", f"{body} body")
+def _sign_counts(pieces: DataFrame) -> DataFrame:
+    """Each piece's ``quotes``, and its rise in depth if it starts outside or inside a string."""
+
+    def rise(signs: Column) -> Column:
+        brackets = F.regexp_replace(signs, '"[^"]*+"?', "")
+        return F.length(brackets) - 2 * F.length(F.translate(brackets, "{[", ""))
+
+    inner = F.regexp_replace("value", r'\\.|[^"{\[\]\\]+', "")
+    signed = pieces.withColumn("signs", F.concat(inner, F.expr("if(unterminated, '', '}')")))
+    counts = named(
+        quotes=F.regexp_count("signs", F.lit('"')),
+        rise=rise(F.col("signs")),
+        rise_from_string=rise(F.concat(F.lit('"'), "signs")),
+    )
+    return signed.select("file_id", "split", "position", "number", *counts)

@@ -3,6 +3,7 @@
 Whether a line starts inside a quoted field depends on all lines before it. Each line either passes
 that state on, reverses it, or fixes it whatever it was. So the state follows from the last line
 that fixed it and the reversals since, which are two running aggregates over a few flags per line.
+A line without a quote always passes the state on, so it takes no part in them.
 """
 
 from __future__ import annotations
@@ -22,14 +23,12 @@ from titlemart.functions.csv_records import (
 from titlemart.operators.joins import lookup
 from titlemart.operators.ranking import running_max, running_sum
 from titlemart.operators.sets import labelled_union
-from titlemart.sources.file_pieces import numbered, read_pieces
+from titlemart.sources.file_pieces import IN_FILE_ORDER, numbered, read_pieces
 from titlemart.storage.scratch import materialize
 
 # The sources that escape quotes and backslashes with a backslash.
 BACKSLASH_SOURCES = ("catalogue",)
 
-_IN_FILE_ORDER = (["file_name"], "split", "position")
-
 
 def read_csv_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The undecoded records of each source's files, as ``source_lines`` with ``received_at``.
@@ -43,8 +42,8 @@ def read_csv_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
     lines = numbered(labelled_union("source_name", pieces))
     raw, escaped = F.col("value").cast("binary"), F.col("source_name").isin(*BACKSLASH_SOURCES)
     line = F.when(escaped, with_doubled_quotes(raw)).otherwise(raw).cast("string")
-    origin = ("source_name", "file_name", "modified_at", "has_mark", "split", "position", "number")
-    lines = lines.select(*origin, line.alias("line"))
+    origin = ("source_name", "file_name", "file_id", "modified_at", "has_mark")
+    lines = lines.select(*origin, "split", "position", "number", line.alias("line"))
     record = F.col("line").cast("binary")
     marked = F.col("has_mark") & (F.col("position") == 1)
     return _as_records(lines).select(
@@ -63,15 +62,11 @@ def read_csv_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
 def _as_records(lines: DataFrame) -> DataFrame:
     """The lines, with those of one record joined. Only these are gathered."""
     inside = F.concat(F.lit('"'), "line")
-    has_quote = F.col("line").contains('"')
     effects = named(
-        opens=has_quote & ends_in_open_field("line"),
-        stays=~has_quote | ends_in_open_field(inside),
-        closes=has_quote & is_record(inside),
-    )
-    flags = materialize(
-        lines.select("file_name", "split", "position", "number", *effects), "quotes"
+        opens=ends_in_open_field("line"), stays=ends_in_open_field(inside), closes=is_record(inside)
     )
+    quoted = lines.where(F.col("line").contains('"'))
+    flags = materialize(quoted.select("file_id", "split", "position", "number", *effects), "quotes")
     if flags.where("opens").isEmpty():
         return lines
     placed = lookup(lines, materialize(_first_lines(flags), "long-records"), "number", "left")
@@ -90,14 +85,12 @@ def _first_lines(flags: DataFrame) -> DataFrame:
     # A line that cannot go on from an open field is read as if it started outside one.
     open_after_open = "(stays or (opens and not closes))"
     reverses = F.expr(f"int(opens and not {open_after_open})")
-    rows = running_sum(flags.withColumn("reverses", reverses), *_IN_FILE_ORDER, "reverses")
+    rows = running_sum(flags.withColumn("reverses", reverses), *IN_FILE_ORDER, "reverses")
     fixed = f"if(opens = {open_after_open}, struct(position, int(opens) + sum_before state), null)"
-    rows = running_max(rows.withColumn("fixed", F.expr(fixed)), *_IN_FILE_ORDER, "fixed")
+    rows = running_max(rows.withColumn("fixed", F.expr(fixed)), *IN_FILE_ORDER, "fixed")
     continues = "(coalesce(max_before.state, 0) + sum_before) % 2 = 1 and (stays or closes)"
     rows = materialize(rows.select(*flags.columns, F.expr(continues).alias("continues")), "states")
 
     starts = rows.withColumn("start", F.expr("if(continues, null, number)"))
-    rows = running_max(starts, *_IN_FILE_ORDER, "start").where("continues or opens")
-    rows = rows.withColumn("first_line", F.coalesce("start", "max_before"))
-    closed = rows.where("continues and closes").select("first_line")
-    return lookup(rows, closed, "first_line").select("number", "first_line")
+    ends = running_max(starts, *IN_FILE_ORDER, "start").where("continues and closes")
+    return ends.selectExpr("explode(sequence(max_before, number)) number", "max_before first_line")

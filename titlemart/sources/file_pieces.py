@@ -11,6 +11,8 @@ from titlemart.storage.scratch import materialize
 
 FILE_NAME = "url_decode(replace(_metadata.file_path, '+', '%2B')) as file_name"
 MODIFIED_AT = "convert_timezone('UTC', _metadata.file_modification_time) as modified_at"
+# The group, stretch and order of a running aggregate over numbered pieces.
+IN_FILE_ORDER = (["file_id"], "split", "position")
 
 
 def read_pieces(
@@ -31,6 +33,7 @@ def read_pieces(
 def numbered(pieces: DataFrame) -> DataFrame:
     """Add each piece's ``position`` in its file and ``number`` among all, from one row per split.
 
+    ``file_id`` stands for the file in less room than its name, and ``is_last`` marks its end.
     The text reader hides a byte order mark and whether a separator ends the file. Both follow
     from the bytes that are left over: three for the mark, minus one for an ``unterminated`` end.
     """
@@ -54,6 +57,8 @@ def numbered(pieces: DataFrame) -> DataFrame:
         *pieces.columns,
         "read_order + in_file + 1 as position",
         "read_order + in_all + 1 as number",
+        "in_all - in_file as file_id",
+        "read_order + in_file + 1 = last as is_last",
         "left_over > 0 as has_mark",
         "left_over in (-1, 2) and read_order + in_file + 1 = last as unterminated",
     )
