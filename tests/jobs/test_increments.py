@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from tests.counting import CountingReader
 from tests.tables import write_tables
 from titlemart.plans.documents.collection import GAME_DOCUMENTS
 from titlemart.plans.documents.rebuild import document_elt
@@ -129,6 +130,14 @@ def test_a_refresh_adds_resent_lines_once_and_writes_only_what_changes(spark, wa
     assert spark.read.parquet(warehouse.path("game_documents", "_changes", "*")).count() == 1
 
 
+def test_a_refresh_types_each_chart_row_once(spark, grown_dir, monkeypatch):
+    reader = CountingReader(spark, "monthly_stats", "hours_watched")
+    monkeypatch.setattr("titlemart.plans.documents.updates.read_table", reader)
+    changed = timeline_refresh(spark, grown_dir).select("app_id", "added", "timeline.hours_watched")
+    assert sorted(changed.collect()) == [(1, 2, [99, 10, 10, 20]), (5000, 2, [99, 10, 10, 20])]
+    assert reader.reads.value == len(FIRST["monthly_stats"] + ADDED["monthly_stats"])
+
+
 def test_child_loads_keep_to_the_stored_games(spark, warehouse, grown_dir):
     assert loads.game_platforms_load(spark, grown_dir, warehouse.folder).isEmpty()
     assert loads.review_entries_load(spark, grown_dir, warehouse.folder).count() == 1

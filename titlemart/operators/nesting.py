@@ -89,9 +89,13 @@ def _in_parts(
         repeated = F.when(F.col(name).isNotNull(), F.array_repeat(name, "copies"))
         return F.sort_array(F.flatten(F.collect_list(repeated))).alias(name)
 
-    lanes, tile = crowded.select(key, "_lanes"), [key, "part", "_lane"]
+    def lanes(name: str) -> DataFrame:
+        # Where keys are crowded by their parents alone, this is empty and no child is read.
+        return crowded.where(f"{name}_length > 0").select(key, "_lanes")
+
+    tile = [key, "part", "_lane"]
     placed = union_all(
-        _placed(lookup(rows, lanes, key), key, name, order[name], size)
+        _placed(lookup(rows, lanes(name), key), key, name, order[name], size)
         for name, rows in arrays.items()
     )
     # Copies are unpacked only after the shuffle has spread them.

@@ -73,10 +73,12 @@ def store_documents(listings: DataFrame) -> DataFrame:
     return listings.select("app_id", "dump_id", "fetched_at", *_store_fields())
 
 
-def timeline_entries(chart_rows: DataFrame, figures: Sequence[str] = TIMELINE_FIGURES) -> DataFrame:
+def timeline_entries(
+    chart_rows: DataFrame, figures: Sequence[str] = TIMELINE_FIGURES, carried: Sequence[str] = ()
+) -> DataFrame:
     """Every typed chart row with a title key, as that key and a ``timeline`` element."""
     rows = chart_rows.where(has_title_key("game")).withColumnRenamed("rank_in_month", "rank")
-    return rows.select(TITLE, F.struct(*TIMELINE_ORDER, *figures).alias("timeline"))
+    return rows.select(TITLE, F.struct(*TIMELINE_ORDER, *figures).alias("timeline"), *carried)
 
 
 def review_elements(review_rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from titlemart.plans.staging.typed_rows import typed_chart_rows, typed_listings
 from titlemart.session import concurrently
 from titlemart.sources.crawls import CRAWL_ORDER, current_listings
 from titlemart.sources.tables import read_table
-from titlemart.storage.scratch import materialize
+from titlemart.storage.scratch import materialize, materialized
 from titlemart.storage.warehouse import StoredTable, Warehouse
 
 FIRST_CRAWL_UNTIL = datetime(2025, 2, 1)
@@ -117,14 +117,17 @@ def timeline_refresh(
     document's number of new entries and its whole timeline afterwards.
     """
     rows = typed_chart_rows(read_table(spark, data_dir, "monthly_stats"))
-    early = is_before("received_at", cutoff)
+    rows = rows.withColumn("early", is_before("received_at", cutoff))
     collection = Warehouse(spark, output_dir)[GAME_DOCUMENTS]
-    if not collection.exists():
-        listings = typed_listings(current_listings(read_table(spark, data_dir, "catalogue_json")))
-        collection.replace(game_documents(listings, timeline_entries(rows.where(early))))
-    # A title's earlier rows are offered too, or a late copy would pass for the one already held.
-    offered = with_parent(timeline_entries(rows), rows.where(~early), [TITLE])
-    changed = refresh_timelines(collection, offered)
+    # The entries are read several times, and typing them costs far more than reading them.
+    with materialized(timeline_entries(rows, carried=["early"]), "chart-entries") as entries:
+        if not collection.exists():
+            listings = current_listings(read_table(spark, data_dir, "catalogue_json"))
+            first = entries.where("early").drop("early")
+            collection.replace(game_documents(typed_listings(listings), first))
+        # A title's earlier rows are offered too, or a late copy would pass for one already held.
+        offered = with_parent(entries.drop("early"), entries.where("not early"), [TITLE])
+        changed = refresh_timelines(collection, offered)
 
     needed = [F.col(f"timeline.{name}").alias(name) for name in (*TIMELINE_ORDER, *SHOWN_FIGURES)]
     shown = ", ".join(f"e.{name}" for name in (*PERIOD, *SHOWN_FIGURES))
