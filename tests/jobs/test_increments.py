@@ -181,3 +181,33 @@ def test_deliveries_add_new_games_with_their_earlier_rows_and_change_nothing(
     hours = warehouse[VIEWING_MONTH].read().select("app_id", "hours_watched")
     assert sorted(hours.collect()) == [(1, 10), (900, 7), (901, 3)]
     assert integrity_report(warehouse, MODEL_TABLES).where("breaches > 0").collect() == []
+
+
+def test_a_delivery_links_the_chart_rows_of_a_new_model_without_typing_them_again(
+    spark, tmp_path, monkeypatch
+):
+    chart = [*FIRST["monthly_stats"], chart_row(7, "Game 2", 3, 30, EARLY)]
+    lines = [
+        delivered("catalogue", app_id="001", name="Newcomer", developers="Impostor"),
+        delivered("catalogue", app_id="900", name="Newcomer", developers="STUDIO 2"),
+        delivered("catalogue", app_id="901", name="Game 300", developers="Fresh"),
+        delivered("monthly_totals", year="2022", month="3"),
+        delivered("monthly_stats", game="Game 1", year="2022", month="1", hours_watched="99"),
+        delivered("monthly_stats", game="Game 2", year="2022", month="3", hours_watched="99"),
+        delivered("monthly_stats", game="Newcomer", year="2022", month="1", hours_watched="99"),
+        delivered("monthly_stats", game="Game 3", year="2022", month="2", hours_watched="4"),
+    ]
+    tables = FIRST | {"monthly_stats": chart, "source_lines": lines}
+    data_dir, warehouse = write_tables(tmp_path / "input", **tables), Warehouse(spark)
+    reader = CountingReader(spark, "monthly_stats", "hours_watched")
+    monkeypatch.setattr("titlemart.model.read_table", reader)
+
+    counts = mart_delivery_append(spark, data_dir, warehouse.folder).collect()
+
+    assert {table: after - before for table, before, after in counts if after != before} == {
+        "game": 2, "developer": 1, "game_developer": 2, "review_entry": 1,
+        "viewing_total": 1, "viewing_month": 3,
+    }
+    hours = warehouse[VIEWING_MONTH].read().select("app_id", "hours_watched")
+    assert sorted(hours.collect()) == [(1, 10), (2, 30), (3, 4), (900, 7)]
+    assert reader.reads.value == len(chart)

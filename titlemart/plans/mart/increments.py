@@ -12,12 +12,13 @@ from titlemart.functions.base import named, or_zero
 from titlemart.functions.dates import is_before
 from titlemart.model import Model
 from titlemart.model.names import NAME_LISTS, distinct_names
-from titlemart.model.viewing import PERIOD, chart_entries
+from titlemart.model.viewing import ENTRY_KEY, PERIOD, chart_entries, chart_rows
 from titlemart.operators.dedup import first_wins
+from titlemart.operators.joins import lookup
 from titlemart.operators.merge import not_yet_stored
 from titlemart.operators.sets import labelled_union
 from titlemart.plans.mart.build import GrowingMart
-from titlemart.plans.mart.schema import MODEL_TABLES, VIEWING_MONTH
+from titlemart.plans.mart.schema import GAME, MODEL_TABLES, VIEWING_MONTH
 from titlemart.plans.staging.csv_loads import stage_delivery
 from titlemart.session import concurrently
 from titlemart.sources.crawls import current_listings
@@ -111,26 +112,56 @@ def mart_delivery_append(
     require_tables(spark, data_dir, [*TEXT_COLUMNS, "source_lines"])
     first = _open(spark, data_dir, output_dir)
     model, warehouse = first.model, first.warehouse
-    if not all(warehouse[table].exists() for table in MODEL_TABLES):
-        first.load_all()
+    stored = [warehouse[table].exists() for table in MODEL_TABLES]
 
     def counts(name: str) -> DataFrame:
         counted = row_counts(warehouse, MODEL_TABLES).selectExpr("table_name", f"row_count {name}")
         return materialize(counted, "row-counts")
 
-    stage = partial(stage_delivery, model.table("source_lines"), warehouse)
-    before, delivered = concurrently(spark, [partial(counts, "rows_before"), stage])
-    combined = concurrently(
-        spark, [partial(_after_staged_rows, model, warehouse, *item) for item in delivered.items()]
-    )
-    GrowingMart(Model(dict(zip(delivered, combined, strict=True)).get), warehouse).load_all()
+    def store_first_model() -> DataFrame:
+        if not any(stored):
+            model.chart_entries = materialize(model.chart_entries, "chart-entries")
+        if not all(stored):
+            first.load_all()
+        return counts("rows_before")
+
+    def receive() -> dict[str, DataFrame]:
+        loaded = stage_delivery(model.table("source_lines"), warehouse)
+        jobs = [partial(_after_staged_rows, model, warehouse, *item) for item in loaded.items()]
+        return dict(zip(loaded, concurrently(spark, jobs), strict=True))
+
+    before, delivered = concurrently(spark, [store_first_model, receive])
+    combined = {
+        source: model.table(source).select("line_no", *TEXT_COLUMNS[source]).unionByName(rows)
+        for source, rows in delivered.items()
+    }
+    both = Model(combined.get)
+    # Tables from an earlier run may lack any staged row, so they are compared with all of them.
+    # Those just written lack only what the delivery brings or links.
+    if not any(stored):
+        delivery = Model(delivered.get)
+        both.games = not_yet_stored(delivery.games, first.stored_games(), GAME.key)
+        new_totals = not_yet_stored(delivery.totals, model.totals, PERIOD)
+        linked = _entries_of(model.chart_entries, both.games, new_totals)
+        offered = linked.unionByName(chart_rows(delivered["monthly_stats"]))
+        both.chart_entries = first_wins(offered, ENTRY_KEY, ["line_no"])
+    GrowingMart(both, warehouse).load_all()
     return before.join(counts("rows_after"), "table_name")
 
 
+def _entries_of(entries: DataFrame, games: DataFrame, totals: DataFrame) -> DataFrame:
+    """The chart entries that have the title of one of the games or the period of a total."""
+    titles = games.selectExpr("title_key", "true as of_game").distinct()
+    # Periods lie in the years 2000 to 2100, so there are at most 1,212 to broadcast.
+    months = F.broadcast(totals.selectExpr(*PERIOD, "true as of_total"))
+    marked = lookup(entries, titles, "title_key", "left").join(months, list(PERIOD), "left")
+    return marked.where("of_game or of_total").select(*entries.columns)
+
+
 def _after_staged_rows(
     model: Model, warehouse: Warehouse, source: str, rows: DataFrame
 ) -> DataFrame:
-    """Remember a source's delivered rows, and return its staged rows followed by all remembered."""
+    """Remember a source's delivered rows; return all remembered, numbered after the staged ones."""
 
     def following(earlier: DataFrame, later: DataFrame) -> DataFrame:
         end = earlier.select(or_zero(F.max("line_no"))).scalar()
@@ -142,8 +173,7 @@ def _after_staged_rows(
     distinct = first_wins(rows.withColumn("fingerprint", fingerprint), table.spec.key, ["line_no"])
     new = materialize(not_yet_stored(distinct, table.read(), table.spec.key), "delivered-rows")
     table.merge(following(table.read(), new))
-    staged = model.table(source).select("line_no", *TEXT_COLUMNS[source])
-    return staged.unionByName(following(staged, table.read().drop("fingerprint")))
+    return following(model.table(source), table.read().drop("fingerprint"))
 
 
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> GrowingMart:
