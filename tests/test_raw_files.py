@@ -8,9 +8,11 @@ from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tests.sessions import assert_models_can_score
 from titlemart.sources.crawl_files import _fragments, read_crawl_files
 from titlemart.sources.csv_files import read_csv_files
 from titlemart.sources.file_pieces import read_pieces
@@ -107,6 +109,81 @@ def test_an_import_stages_whole_records_and_reports_the_unreadable(spark, tmp_pa
     assert [name for _, name, _ in reviews()] == ["Moss", "Fern", "Café", "Last"]
 
 
+def write_raw_files(folder, files: dict[str, bytes]) -> str:
+    """The files arrive on 1, 2, 3... January 2025, in the order given."""
+    for day, (name, content) in enumerate(files.items(), 1):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (0, datetime(2025, 1, day, tzinfo=timezone.utc).timestamp()))
+    return str(folder)
+
+
+@pytest.fixture
+def text_scans(configure, monkeypatch) -> list[str]:
+    """Gathers the scans of CSV text from the plans of everything that is written."""
+    configure({"spark.sql.maxMetadataStringLength": 9999})
+    scans = []
+
+    def recording(write):
+        def apply(writer, *args, **kwargs):
+            plan = writer._df._jdf.queryExecution().executedPlan().toString()
+            scans.extend(re.findall(r"FileScan .*ReadSchema: \S*\b(?:value|raw_line):", plan))
+            return write(writer, *args, **kwargs)
+
+        return apply
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return scans
+
+
+def test_line_breaks_and_damage_cost_further_scans_only_of_their_own_source(
+    spark, text_scans, tmp_path
+):
+    files = {
+        "monthly_stats/a.csv": b'h\n1,"Moss, Fern"\n2,Reed\n',
+        "critic_reviews/a.csv": b'h\nMoss,PC,,"one\ntwo"\nCut,"off\n',
+    }
+    report = import_files(spark, write_raw_files(tmp_path / "raw", files), str(tmp_path / "tables"))
+
+    assert report == (["source_lines", "monthly_stats", "critic_reviews"], 1)
+    only_reviews = r"(?<!Not\()EqualTo\(source_name,critic_reviews\)|raw/critic_reviews"
+    # To read the files, to measure their splits, to store the lines and to stage them.
+    assert len([scan for scan in text_scans if not re.search(only_reviews, scan)]) == 4
+
+
+def test_an_import_keeps_empty_and_repeated_records_and_each_files_arrival(spark, tmp_path):
+    files = {
+        "monthly_stats/b +%20.csv": b'h\n1,Moss\n1,Moss\n\n,\n2,Re"ed',
+        "monthly_stats/a.csv": b"h\n3,Fern\n",
+        "monthly_stats/empty.csv": b"",
+        "monthly_totals/only a header.csv": b"h\n",
+        "critic_reviews/all broken.csv": b'h\nx"y\n\xff\n',
+        "catalogue/empty.csv": b"",
+    }
+    data_dir = str(tmp_path / "tables")
+    report = import_files(spark, write_raw_files(tmp_path / "raw", files), data_dir)
+
+    chart = read_table(spark, data_dir, "monthly_stats").select("line_no", "game", "received_at")
+    assert sorted(chart.collect()) == [
+        (1, "Fern", datetime(2025, 1, 2)),
+        (2, "Moss", datetime(2025, 1, 1)),
+        (3, "Moss", datetime(2025, 1, 1)),
+        (4, None, datetime(2025, 1, 1)),
+        (5, None, datetime(2025, 1, 1)),
+    ]
+    for source in ("catalogue", "monthly_totals", "critic_reviews"):
+        assert read_table(spark, data_dir, source).isEmpty()
+    set_aside = spark.read.parquet(f"{data_dir}/unreadable_records.parquet")
+    assert sorted(set_aside.select("source_name", "line_pos", "reason").collect()) == [
+        ("critic_reviews", 2, "bad quoting"),
+        ("critic_reviews", 3, "invalid UTF-8"),
+        ("monthly_stats", 6, "bad quoting"),
+    ]
+    assert report.unreadable == 3
+    assert_models_can_score(spark)
+
+
 @pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20])
 def test_a_crawl_file_is_one_dump_of_its_last_listings_at_any_size(
     spark, configure, tmp_path, whole_file_bytes

Pass over the CSV lines fewer times in raw_files_import

Symptom: The file import went over every CSV line nine times, however few sources had line breaks or damage.
Evidence: On the tenfold tables, 1.32 million lines were read again to flag quotes, to gather 283 multi-line records, to copy a scratch table into source_lines and to look for broken lines.
Fix: Store source_lines once and stage from it. Join lines only in sources that leave a quote open, and look for broken lines only in sources that staged fewer records than they delivered. That count runs in a second session, because observing rows breaks MLlib models in the caller's.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2514 -> 2673 s, shuffle 3.60 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 13.49 -> 9.97 GB, longest task 58 -> 74 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 11934 -> 9538 s, shuffle 24.99 -> 24.67 GB, spill 0.00 -> 0.00 GB, read 82.43 -> 61.11 GB, longest task 138 -> 134 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 3045 -> 2388 s, shuffle 3.61 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 13.50 -> 9.98 GB, longest task 77 -> 53 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -34,6 +34,18 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def observing_session(spark: SparkSession) -> SparkSession:
+    """A second session with the same settings, for rows that carry an ``Observation``.
+
+    In Spark 4.1 a session that has had an observation can no longer be serialised, which makes
+    MLlib models fail in it. So the caller's session must never have one.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together and return their results in order.
 

@@ -3,7 +3,8 @@
 Whether a line starts inside a quoted field depends on all lines before it. Each line either passes
 that state on, reverses it, or fixes it whatever it was. So the state follows from the last line
 that fixed it and the reversals since, which are two running aggregates over a few flags per line.
-A line without a quote always passes the state on, so it takes no part in them.
+A line without a quote always passes the state on, so it takes no part in them. Nor does a source
+in which no line leaves a field open.
 """
 
 from __future__ import annotations
@@ -39,11 +40,13 @@ def read_csv_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
     pieces = {
         source: read_pieces(spark, folder, "*.csv", "\n") for source, folder in folders.items()
     }
-    lines = numbered(labelled_union("source_name", pieces))
     raw, escaped = F.col("value").cast("binary"), F.col("source_name").isin(*BACKSLASH_SOURCES)
     line = F.when(escaped, with_doubled_quotes(raw)).otherwise(raw).cast("string")
+    # Stored with the pieces, so that Parquet's statistics lead to the few lines that have it.
+    opens = F.col("value").contains('"') & ends_in_open_field(line)
+    lines = numbered(labelled_union("source_name", pieces).withColumn("opens", opens))
     origin = ("source_name", "file_name", "file_id", "modified_at", "has_mark")
-    lines = lines.select(*origin, "split", "position", "number", line.alias("line"))
+    lines = lines.select(*origin, "split", "position", "number", "opens", line.alias("line"))
     record = F.col("line").cast("binary")
     marked = F.col("has_mark") & (F.col("position") == 1)
     return _as_records(lines).select(
@@ -60,15 +63,20 @@ def read_csv_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
 
 
 def _as_records(lines: DataFrame) -> DataFrame:
+    """The lines as records, which they already are in a source where none ``opens`` a field."""
+    sources = lines.where("opens").select("source_name").distinct().collect()
+    if not sources:
+        return lines
+    may_go_on = F.col("source_name").isin(sorted(source for (source,) in sources))
+    return lines.where(~may_go_on).unionByName(_join_lines(lines.where(may_go_on)))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
     """The lines, with those of one record joined. Only these are gathered."""
     inside = F.concat(F.lit('"'), "line")
-    effects = named(
-        opens=ends_in_open_field("line"), stays=ends_in_open_field(inside), closes=is_record(inside)
-    )
+    effects = named(opens="opens", stays=ends_in_open_field(inside), closes=is_record(inside))
     quoted = lines.where(F.col("line").contains('"'))
     flags = materialize(quoted.select("file_id", "split", "position", "number", *effects), "quotes")
-    if flags.where("opens").isEmpty():
-        return lines
     placed = lookup(lines, materialize(_first_lines(flags), "long-records"), "number", "left")
     shared = [name for name in lines.columns if name != "line"]
     text = F.expr("array_join(sort_array(collect_list(struct(number, line))).line, '\n') as line")

@@ -30,6 +30,13 @@ def read_pieces(
     )
 
 
+def modification_times(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Each file's ``file_name`` and ``modified_at`` as in ``read_pieces``, without opening it."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    # Unless it is stored, the optimiser takes this list to be as large as the files.
+    return materialize(files.selectExpr(FILE_NAME, MODIFIED_AT), "files")
+
+
 def numbered(pieces: DataFrame) -> DataFrame:
     """Add each piece's ``position`` in its file and ``number`` among all, from one row per split.
 

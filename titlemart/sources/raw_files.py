@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.operators.ranking import running_sum
 from titlemart.operators.sets import union_all
+from titlemart.session import concurrently, observing_session
 from titlemart.sources.crawl_files import read_crawl_files
 from titlemart.sources.csv_files import read_csv_files
 from titlemart.sources.delivery import broken_lines, loaded_records, with_detected_encoding
+from titlemart.sources.file_pieces import modification_times
 from titlemart.sources.tables import SCHEMAS, TEXT_COLUMNS, MissingInputError
 from titlemart.storage.files import join_path, list_names
-from titlemart.storage.scratch import materialize
 from titlemart.storage.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,36 +58,57 @@ def import_files(
     if not folders:
         raise MissingInputError(f"{raw_dir} has no files in a folder that is named after a source.")
 
-    tables, unreadable = {}, []
+    spark = observing_session(spark)
+    warehouse, tables, loads = Warehouse(spark, data_dir), [], []
     if crawls := folders.pop("catalogue_json", None):
-        dumps = tables["catalogue_json"] = read_crawl_files(spark, crawls)
-        unreadable.append(_unreadable_files(dumps))
+        tables.append("catalogue_json")
+        loads.append(partial(_load_crawls, warehouse, read_crawl_files(spark, crawls)))
     if folders:
-        lines = tables["source_lines"] = materialize(read_csv_files(spark, folders), "records")
+        tables += ["source_lines", *folders]
+        lines = warehouse[_input_table("source_lines")].replace(read_csv_files(spark, folders))
         lines = with_detected_encoding(lines) if detect_encoding else lines
-        tables |= {source: _staged(lines, source) for source in folders}
-        unreadable.append(broken_lines(lines))
+        loads += [partial(_load_csv_source, warehouse, lines, *item) for item in folders.items()]
 
-    specs = {
-        TableSpec(f"{name}.parquet", f"The input table {name}.", SCHEMAS[name]): rows
-        for name, rows in tables.items()
-    }
-    *_, set_aside = Warehouse(spark, data_dir).replace_all(
-        specs | {UNREADABLE_RECORDS: union_all(unreadable)}
-    )
-    report = ImportReport(list(tables), set_aside.count())
+    set_aside = warehouse[UNREADABLE_RECORDS].replace(union_all(concurrently(spark, loads)))
+    report = ImportReport(tables, set_aside.count())
     if report.unreadable:
         log.warning("%d unreadable records are in %s", report.unreadable, UNREADABLE_RECORDS.name)
     return report
 
 
-def _staged(lines: DataFrame, source: str) -> DataFrame:
-    own = lines.where((F.col("source_name") == source) & (F.col("line_pos") > 1))
-    own = own.withColumns({"stretch": F.expr(f"line_id div {LINES_PER_STRETCH}"), "one": F.lit(1)})
-    counted = running_sum(own, [], "stretch", "line_id", "one")
-    return loaded_records(
-        counted.withColumn("line_id", F.col("sum_before") + 1), source, "received_at"
+def _input_table(name: str) -> TableSpec:
+    return TableSpec(f"{name}.parquet", f"The input table {name}.", SCHEMAS[name])
+
+
+def _load_crawls(warehouse: Warehouse, dumps: DataFrame) -> DataFrame:
+    """Replace the table of crawls, and return the unreadable files."""
+    warehouse[_input_table("catalogue_json")].replace(dumps)
+    return _unreadable_files(dumps)
+
+
+def _load_csv_source(warehouse: Warehouse, lines: DataFrame, source: str, folder: str) -> DataFrame:
+    """Replace a source's table, and return its broken lines, sought only if a record is missing."""
+    spec, carried = _input_table(source), []
+    own = records = lines.where((F.col("source_name") == source) & (F.col("line_pos") > 1))
+    if "received_at" in spec.schema.names:
+        files = modification_times(warehouse.spark, folder, "*.csv")
+        arrivals = files.withColumnRenamed("modified_at", "received_at")
+        records, carried = own.join(arrivals, "file_name", "left"), ["received_at"]
+
+    loaded, complete = Observation(), F.expr("count(*) = max(delivered) as complete")
+    warehouse[spec].replace(_staged(records, source, *carried).observe(loaded, complete))
+    broken = broken_lines(own)
+    return broken.limit(0) if loaded.get["complete"] else broken
+
+
+def _staged(records: DataFrame, source: str, *carried: str) -> DataFrame:
+    """The readable records. ``line_no`` and the total ``delivered`` count broken ones too."""
+    stretch = F.expr(f"line_id div {LINES_PER_STRETCH}")
+    records = records.withColumns({"stretch": stretch, "one": F.lit(1)})
+    counted = running_sum(records, [], "stretch", "line_id", "one").withColumns(
+        {"line_id": F.col("sum_before") + 1, "delivered": F.col("sum_of_all")}
     )
+    return loaded_records(counted, source, "delivered", *carried)
 
 
 def _unreadable_files(dumps: DataFrame) -> DataFrame:
