@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.odd_rows import UNREADABLE, odd_tables
+from tests.sessions import assert_models_can_score
 from tests.tables import write_tables
 from titlemart.model import Model
 from titlemart.plans.profiling.report import REPORT_NAME, source_profile_report
@@ -31,6 +32,34 @@ def test_json_lines_are_typed_and_survive_the_trip_back(spark, odd_dir, tmp_path
     assert {type(json.loads(line)["user_review"]) for line in lines} == {float, type(None)}
 
 
+def test_the_export_report_does_not_scan_the_sources_again(spark, configure, odd_dir, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": 9999})
+    report = json_loads.jsonl_staging_export(spark, odd_dir, tmp_path)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == len(json_loads.STAGING_SETS)
+    assert odd_dir not in plan
+
+
+def test_the_export_counts_dropped_and_repeated_rows_as_read(spark, tmp_path):
+    resent = {"line_no": 9, "game": "Moss"}
+    data_dir = write_tables(
+        tmp_path / "tables",
+        catalogue_json=[{"body": None}, {"body": "{}"}],
+        monthly_stats=[{"game": None}, {"game": " "}, {"game": "?"}, resent, resent],
+        monthly_totals=[{"year": "2020", "month": None}],
+    )
+    report = json_loads.jsonl_staging_export(spark, data_dir, tmp_path / "out")
+    expected = [
+        ("catalogue_json", 2, 0, 0, 0),
+        ("monthly_stats", 5, 3, 1, 1),
+        ("monthly_totals", 1, 0, None, None),
+        ("critic_reviews", 0, 0, 0, 0),
+    ]
+    assert_same_rows(report.collect(), expected)
+    assert dict(report.dtypes)["rows_read"] == "bigint"
+    assert_models_can_score(report.sparkSession)
+
+
 def test_unreadable_crawls_are_set_aside(spark, odd_dir, tmp_path):
     json_loads.catalogue_json_unnest(spark, odd_dir, tmp_path)
     set_aside = Warehouse(spark, tmp_path)[json_loads.UNREADABLE_DUMPS].read().collect()

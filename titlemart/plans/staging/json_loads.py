@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.functions.base import named
@@ -14,7 +14,7 @@ from titlemart.model import Model
 from titlemart.operators.sets import labelled_union
 from titlemart.plans.staging import typed_rows
 from titlemart.plans.staging.csv_loads import TYPED_CHART, TYPED_REVIEWS, TYPED_TOTALS
-from titlemart.session import concurrently
+from titlemart.session import concurrently, observing_session
 from titlemart.sources.crawls import current_listings, listings, unreadable_dumps
 from titlemart.sources.tables import SCHEMAS, read_table, require_tables
 from titlemart.storage.warehouse import TableSpec, Warehouse
@@ -71,24 +71,31 @@ def jsonl_staging_export(
 ) -> DataFrame:
     """Export the four sources as typed JSON Lines, import them as staging, and count both ends."""
     require_tables(spark, data_dir, STAGING_SETS)
-    model, warehouse = Model.read(spark, data_dir), Warehouse(spark, output_dir)
+    model, warehouse = Model.read(observing_session(spark), data_dir), Warehouse(spark, output_dir)
+    # Rows are counted as they are exported, except the crawls: they pass before a shuffle, where
+    # a task that is run again would count them twice.
+    tallies = {source: Observation() for source in STAGING_SETS if source != "catalogue_json"}
+
+    def tallied(source: str) -> DataFrame:
+        rows, count = model.table(source), F.count("*").alias("rows")
+        return rows.observe(tallies[source], count) if source in tallies else rows
 
     def export_and_import(source: str, rows: DataFrame) -> DataFrame:
         exported = warehouse[json_lines_table(source)].replace(rows)
         imported = warehouse[STAGING_SETS[source]].replace(exported)
-        return _arrivals(model.table(source), imported)
+        read = tallies[source].get["rows"] if source in tallies else model.table(source).count()
+        return _arrivals(read, imported)
 
-    sources = typed_sources(model)
+    sources = typed_sources(Model(tallied))
     reports = concurrently(spark, [partial(export_and_import, *item) for item in sources.items()])
     return labelled_union("source_name", dict(zip(sources, reports, strict=True)))
 
 
-def _arrivals(source_rows: DataFrame, imported: DataFrame) -> DataFrame:
+def _arrivals(rows_read: int, imported: DataFrame) -> DataFrame:
     figures = named(documents=F.count("*"))
     if "name_normalized" in imported.columns:
         figures += named(
             title_keys=F.count_distinct(null_if_empty("name_normalized")),
             empty_keys=F.count_if(F.col("name_normalized") == ""),
         )
-    rows_read = source_rows.select(F.count("*")).scalar()
-    return imported.agg(*figures).select(rows_read.alias("rows_read"), "*")
+    return imported.agg(*figures).select(F.lit(rows_read).cast("bigint").alias("rows_read"), "*")
