@@ -16,6 +16,13 @@ def plan_of(spark, name: str, data_dir: str) -> str:
     return JOBS[name](spark, data_dir)._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan_of(spark, name: str, data_dir: str) -> str:
+    """The plan as it was run, in which a shuffle that is used twice is spelt out only once."""
+    result = JOBS[name](spark, data_dir)
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
 @pytest.fixture(autouse=True)
 def plans_for_large_tables(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
@@ -52,6 +59,12 @@ def test_timeline_queries_shuffle_once_for_the_entries_and_once_by_title(spark,
     assert plan_of(spark, name, small_dir).count("Exchange") == 2
 
 
+def test_rank_moves_count_the_hours_of_each_month_once(spark, odd_dir):
+    plan = final_plan_of(spark, "chart_rank_moves", odd_dir)
+    assert plan.count("partial_count") == 1
+    assert plan.count("FileScan") == 2
+
+
 def test_top_games_are_limited_before_the_shuffle(spark, small_dir):
     plan = plan_of(spark, "genre_yearly_top_games", small_dir)
     assert re.search(r"WindowGroupLimit .*Partial", plan)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from titlemart.operators.dedup import first_wins, last_wins
-from titlemart.operators.ranking import exact_median, with_value_ranks
+from titlemart.operators.ranking import exact_median, value_ranks, with_value_ranks
 from titlemart.operators.runs import value_runs
 from titlemart.operators.sets import literal_rows
 from titlemart.operators.surrogate_keys import assign_ids
@@ -35,6 +35,15 @@ def test_value_ranks_count_ties_and_smaller_rows(spark):
     assert_same_rows(with_value_ranks(as_rows(spark, groups), ["g"], "value").collect(), expected)
 
 
+def test_nulls_get_no_rank_and_a_null_value_counts_as_smallest(spark):
+    rows = as_rows(spark, {1: [None, 0, 7, None, -5, 0], 2: [None], None: [3]})
+    lowest, tied, highest = (1, -5, 1, 2, 6), (1, 0, 2, 3, 6), (1, 7, 1, 5, 6)
+    assert_same_rows(value_ranks(rows, ["g"], "value").collect(), [lowest, tied, highest])
+    ranked = with_value_ranks(rows, ["g"], "value")
+    assert_same_rows(ranked.collect(), [lowest, tied, tied, highest])
+    assert with_value_ranks(as_rows(spark, {}), ["g"], "value").isEmpty()
+
+
 def test_exact_median(spark):
     groups = {group: [n % 1000 for n in values] for group, values in grouped_values().items()}
     expected = [(group, float(statistics.median(values))) for group, values in groups.items()]

Count each month's hours once when chart_rank_moves ranks them

Symptom: chart_rank_moves shuffled 180 MB for a 35 MB table.
Evidence: On the tenfold tables, value_ranks scanned the entries and shuffled their value counts twice (8.1 MB each), once for the sums within bands and once for the bands' totals, which took a further 4.5 MB shuffle.
Fix: Shuffle the value counts by band once and take both sums from that shuffle. Ties still collapse before it, and nulls are treated as before. The other ranks and medians use the same operator.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 484 -> 433 s, shuffle 1.67 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.38 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 176 -> 143 MB; at 6 GB of input CPU 1690 -> 1298 s, shuffle 9.04 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.29 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 505 -> 564 s, shuffle 1.67 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.38 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 176 -> 143 MB.

@@ -13,6 +13,7 @@ from titlemart.operators.joins import lookup
 
 # Values are sorted in bands about 0.4% wide. All 64-bit integers fall into some 22,000 bands.
 BANDS_PER_E_FOLD = 256
+LOWEST_BAND = -(2**63)
 
 
 def top_rows(
@@ -75,9 +76,14 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     sorted on its own.
     """
     figure = as_double(value)
-    band = F.floor(F.signum(figure) * F.log1p(F.abs(figure)) * BANDS_PER_E_FOLD)
-    values = rows.groupBy(*group, value).agg(F.count("*").alias("ties")).withColumn("_band", band)
-    return running_sum(values, group, "_band", value, "ties").selectExpr(
+    scaled = F.signum(figure) * F.log1p(F.abs(figure)) * BANDS_PER_E_FOLD
+    band = F.coalesce(F.floor(scaled), F.lit(LOWEST_BAND))
+    values = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
+    # The sums within bands and the bands' totals share this shuffle, so values are counted once.
+    # That needs a band that is never null, or Spark would filter only one of the two by it.
+    banded = values.repartition(*group, band).withColumn("_band", band)
+    ranked = running_sum(banded, group, "_band", value, "ties").where(F.col(value).isNotNull())
+    return ranked.selectExpr(
         *group, value, "ties", "sum_before as below", "sum_of_all as group_size"
     )
 
