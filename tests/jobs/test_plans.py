@@ -65,6 +65,12 @@ def test_rank_moves_count_the_hours_of_each_month_once(spark, odd_dir):
     assert plan.count("FileScan") == 2
 
 
+def test_rank_moves_shuffle_no_hash_and_the_period_only_as_an_index(spark, odd_dir):
+    _, _, shuffled = plan_of(spark, "chart_rank_moves", odd_dir).partition("Exchange")
+    assert "title_key" in shuffled
+    assert not re.search(r"xxhash64|\b(year|month)#", shuffled)
+
+
 def test_top_games_are_limited_before_the_shuffle(spark, small_dir):
     plan = plan_of(spark, "genre_yearly_top_games", small_dir)
     assert re.search(r"WindowGroupLimit .*Partial", plan)

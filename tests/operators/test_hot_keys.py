@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from titlemart.operators.joins import lookup
 from titlemart.operators.nesting import PART_SIZE_SETTING, nest
+from titlemart.operators.ranking import with_value_ranks
 from titlemart.operators.sets import literal_rows
 from titlemart.operators.spreading import element_pairs, pair_up
 
@@ -35,6 +36,14 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, co
     assert not plain_join_split
 
 
+def test_the_rows_of_a_hot_value_get_their_rank_in_many_tasks(spark, configure):
+    configure(AS_IF_LARGE)
+    rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as value", "id")
+    figures = with_value_ranks(rows, [], "value").selectExpr("sum(below)", "max(ties)", "max(id)")
+    assert figures.collect() == [(sum(range(100_000, 300_000)), 100_000, 299_999)]
+    assert "skew=true" in figures._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nest_gives_the_same_ordered_parts_at_every_size(spark, configure):
     size = 64
     configure({PART_SIZE_SETTING: size})

Shuffle narrower rows in chart_rank_moves

Symptom: chart_rank_moves still shuffled 165 MB for a 35 MB table.
Evidence: On the tenfold tables, the join of entries and ranks moved 63 MB, with a 64-bit hash that does not compress in each of 1.8 million rows. The shuffle by title carried the period as year, month and month index.
Fix: Let lookup take a smaller routing column, and give the rank join a flag, so Spark can still split a hot value. Carry only the month index and restore year and month at the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 484 -> 433 s, shuffle 1.67 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.38 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 176 -> 143 MB; at 6 GB of input CPU 1690 -> 1298 s, shuffle 9.04 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.29 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 505 -> 564 s, shuffle 1.67 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.38 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 176 -> 143 MB.

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    route: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may crowd on one key, to a table with few rows per key.
 
@@ -18,9 +22,12 @@ def lookup(
     shuffle and nothing after the join relies on their partitioning, which is not so when
     ``table`` was just aggregated by the key. Joining on the key's hash as well gives the join
     shuffles of its own, at the price of moving the already reduced ``table`` once more.
+
+    The hash adds eight bytes to each row that do not compress. For narrow rows, ``route`` can give
+    a smaller function of the key, even a mere flag. It must not be null unless the key is.
     """
     key = [key] if isinstance(key, str) else list(key)
-    route = F.xxhash64(*key)
+    route = F.xxhash64(*key) if route is None else route
     routed = rows.withColumn("_route", route)
     return routed.join(table.withColumn("_route", route), [*key, "_route"], how).drop("_route")
 

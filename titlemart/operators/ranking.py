@@ -90,7 +90,7 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 
 def with_value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """The rows with ``ties``, ``below`` and ``group_size`` as in ``value_ranks``."""
-    return lookup(rows, value_ranks(rows, group, value), [*group, value])
+    return lookup(rows, value_ranks(rows, group, value), [*group, value], route=F.col(value) > 0)
 
 
 def rows_above() -> Column:

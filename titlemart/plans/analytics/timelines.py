@@ -26,16 +26,17 @@ def chart_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = Model.read(spark, data_dir).chart_entries.selectExpr(
         *ENTRY_KEY, "hours_watched", "rank_in_month as reported_rank"
     )
-    ranked = with_value_ranks(materialize(entries, "entries"), PERIOD, "hours_watched").withColumns(
-        {"hours_rank": rows_above() + 1, "at": month_index()}
+    # The period goes through the shuffles as its month index alone.
+    series = materialize(entries.withColumn("at", month_index()).drop(*PERIOD), "entries")
+    ranked = with_value_ranks(series, ["at"], "hours_watched").withColumn(
+        "hours_rank", rows_above() + 1
     )
     absence = F.col("at") - F.lag("at").over(_along_timeline()) - 1
     movement = F.when(absence == 0, "stayed").when(absence > 0, "returned").otherwise("new")
     gain = F.lag("hours_rank").over(_along_timeline()) - F.col("hours_rank")
-    return ranked.select(
-        *entries.columns,
-        "hours_rank",
-        *named(movement=movement, places_gained=F.when(absence == 0, gain)),
+    moves = ranked.withColumns({"movement": movement, "places_gained": F.when(absence == 0, gain)})
+    return moves.withColumns({"year": year_at("at"), "month": month_at("at")}).select(
+        *entries.columns, "hours_rank", "movement", "places_gained"
     )
 
 
